@@ -2,10 +2,12 @@
 
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, timedelta
 from decimal import Decimal
+from io import StringIO
 from pathlib import Path
+from unittest.mock import patch
 from uuid import uuid4
 
 import duckdb
@@ -17,6 +19,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DateType, DecimalType, StructType
 
 from tillbook.model import ALL_TABLES, INCOMING, Table, Tables
+from tillbook.sources.files import Location
+from tillbook.sources.stored_table import StoredTable
 
 EXTRACTS = (*ALL_TABLES, *INCOMING.values())
 
@@ -54,9 +58,11 @@ def tables(spark: SparkSession, **rows: Iterable[Sequence]) -> Tables:
 
 
 def add_file(data_dir: Path | str, table: Table, rows: Iterable[Sequence]) -> None:
+    """Deliver one more file of an extract. It stays hidden until it is complete, as streams require."""
     folder = Path(data_dir) / f"{table.name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table.schema, rows), folder / f"{uuid4().hex}.parquet")
+    pq.write_table(arrow_table(table.schema, rows), folder / ".incomplete")
+    (folder / ".incomplete").rename(folder / f"{uuid4().hex}.parquet")
 
 
 def write_extracts(data_dir: Path, **rows: Iterable[Sequence]) -> str:
@@ -105,11 +111,38 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in values}
+    before = spark.conf.getAll
     for name, value in values.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+        for name in values:
+            spark.conf.unset(name)
+            if name in before:
+                spark.conf.set(name, before[name])
+
+
+class Stopped(Exception):
+    """Stands in for the application being killed."""
+
+
+@contextmanager
+def stopping_before_commit(table: StoredTable) -> Iterator[None]:
+    """Expect the body to fail at the moment when it has written files for `table` but not yet listed them."""
+    rename = Location.rename
+
+    def rename_or_stop(draft: Location, target: Location) -> None:
+        if target.path.startswith(f"{table.location.path}/"):
+            raise Stopped("stopped on purpose")
+        rename(draft, target)
+
+    with patch.object(Location, "rename", rename_or_stop), pytest.raises(Exception, match="stopped on purpose"):
+        yield
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as `explain` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()

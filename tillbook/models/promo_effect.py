@@ -11,9 +11,6 @@ several campaigns is shared among them, so no unit is credited twice. Sales that
 from other products or from later weeks are not subtracted.
 """
 
-from collections.abc import Mapping
-from math import prod
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,14 +22,16 @@ from tillbook.operators.shelves import along_shelf, complete_counts
 from tillbook.operators.totals import sums
 from tillbook.sources.scratch import materialize
 
-# The baseline's factors and the columns that each depends on.
-_FACTORS = {"level": SHELF, "markdown": ("category", "marked_down"), "season": ("day",)}
-_FITTING_PASSES = 3
+# Fitting the season stops once the days' expected units are off by less than this part of all units.
+_SEASON_TOLERANCE = 0.005
+_MAX_SEASON_PASSES = 30
 
 # A shelf with neither a sale nor a count for longer than this was not on offer in between.
 _LONGEST_PAUSE_DAYS = 28
 # A price before campaign discounts that is below this part of the shelf's regular one is a markdown.
 _MARKDOWN_BELOW = 0.75
+# A day whose mean price is this many times the regular one holds a typing error, and is left out.
+_MISTYPED_FROM = 3
 
 
 def promo_incremental_effect(t: Tables) -> DataFrame:
@@ -45,10 +44,14 @@ def promo_incremental_effect(t: Tables) -> DataFrame:
     campaign_days = materialize(_campaign_days(lines))
     covered = campaign_days.selectExpr("product_id", "day", "true AS covered").distinct()
     panel = materialize(_offered_days(lines, t).join(covered, ["product_id", "day"], "left"))
-    factors = _fit_baseline(panel.where("covered IS NULL"))
+    # The season has one row per calendar day.
+    seasoned = panel.join(F.broadcast(_fit_season(panel.where("covered IS NULL AND NOT marked_down"))), "day", "left")
+    rates = materialize(_shelf_rates(seasoned.where("covered IS NULL AND season > 0")))
 
     product_days = (
-        _with_expected_units(panel.where("covered"), factors)
+        seasoned.where("covered")
+        .join(rates, list(SHELF), "left")
+        .withColumn("expected", F.expr("season * if(marked_down, markdown_rate, full_price_rate)"))
         .groupBy("product_id", "day")
         .agg(
             F.expr("count(*) AS shelf_days"),
@@ -134,7 +137,7 @@ def _offered_days(lines: DataFrame, t: Tables) -> DataFrame:
                 "pause": F.datediff(F.lead("day").over(along_shelf()), "day") - 1,
             }
         )
-        .where("regular_price IS NOT NULL AND (stock_qty > 0 OR stock_qty IS NULL)")
+        .where(f"(stock_qty <= 0 OR price >= {_MISTYPED_FROM} * regular_price OR regular_price IS NULL) IS NOT TRUE")
     )
     products = t.products.selectExpr("product_id", "coalesce(category, '') AS category", "double(cost_price) AS cost")
     return (
@@ -147,24 +150,55 @@ def _offered_days(lines: DataFrame, t: Tables) -> DataFrame:
             "cost",
             "if(days_on = 0, coalesce(qty, 0), 0) AS units",
             "if(days_on = 0, coalesce(revenue, 0), 0) AS revenue",
-            "coalesce(last_price, regular_price) AS price",
+            f"if(last_price < {_MISTYPED_FROM} * regular_price, last_price, regular_price) AS price",
             f"(last_price < {_MARKDOWN_BELOW} * regular_price) IS TRUE AS marked_down",
         )
     )
 
 
-def _fit_baseline(control: DataFrame) -> dict[str, DataFrame]:
-    """Poisson regression by proportional fitting: each factor in turn explains what the others leave."""
-    factors: dict[str, DataFrame] = {}
-    for name in [*_FACTORS] * _FITTING_PASSES + ["level"]:
-        others = {other: table for other, table in factors.items() if other != name}
-        cells = _with_expected_units(control, others).where("expected > 0").groupBy(*_FACTORS[name])
-        factors[name] = materialize(cells.agg(F.expr(f"sum(units) / sum(expected) AS {name}")))
-    return factors
-
+def _fit_season(control: DataFrame) -> DataFrame:
+    """Each day's `season` factor, by Poisson regression with a level for every shelf.
 
-def _with_expected_units(days: DataFrame, factors: Mapping[str, DataFrame]) -> DataFrame:
-    """Add `expected`, the product of the factors; null where one of them could not be fitted."""
-    for name, table in factors.items():
-        days = lookup(days, table, _FACTORS[name], "left")
-    return days.withColumn("expected", prod(map(F.col, factors), start=F.lit(1.0)))
+    A pass spreads each shelf's units over its days by the factors so far, and corrects each day's factor
+    by how far that misses the day's units. Shelves that come and go thus do not pass for a season.
+    """
+    by_shelf = control.select(*SHELF, "day", "units").repartition(*SHELF).sortWithinPartitions(*SHELF).persist()
+    shelf = Window.partitionBy(*SHELF)
+    expected = F.col("season") * F.try_divide(F.sum("units").over(shelf), F.sum("season").over(shelf))
+    days = by_shelf.withColumn("season", F.lit(1.0))
+    try:
+        for _ in range(_MAX_SEASON_PASSES):
+            totals = days.withColumn("expected", expected).groupBy("day", "season").agg(*sums("units", "expected"))
+            calendar = totals.where("expected > 0").toArrow()
+            season = control.sparkSession.createDataFrame(calendar).selectExpr("day", "season * units / expected AS season")
+            units = calendar["units"].to_numpy()
+            if abs(units - calendar["expected"].to_numpy()).sum() <= _SEASON_TOLERANCE * units.sum():
+                break
+            days = by_shelf.join(F.broadcast(season), "day")
+    finally:
+        by_shelf.unpersist()
+    return season
+
+
+def _shelf_rates(control: DataFrame) -> DataFrame:
+    """Each shelf's daily units in an average season, at full price and marked down.
+
+    The two differ by a factor per category: the Mantel-Haenszel rate ratio over its shelves.
+    """
+    shelves = materialize(
+        control.groupBy(*SHELF, "category").agg(
+            F.expr("sum(units) AS units"),
+            F.expr("sum(if(marked_down, units, 0)) AS marked_units"),
+            F.expr("sum(season) AS days"),
+            F.expr("sum(if(marked_down, season, 0)) / sum(season) AS marked_part"),
+        )
+    )
+    markdowns = shelves.groupBy("category").agg(
+        F.expr("try_divide(sum(marked_units * (1 - marked_part)), sum((units - marked_units) * marked_part)) AS factor")
+    )
+    full_price_days = "days * if(marked_part = 0, 1, 1 - marked_part + marked_part * factor)"
+    return (
+        lookup(shelves, markdowns, "category")
+        .withColumn("full_price_rate", F.expr(f"try_divide(units, {full_price_days})"))
+        .selectExpr(*SHELF, "full_price_rate", "full_price_rate * factor AS markdown_rate")
+    )

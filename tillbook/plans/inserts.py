@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillbook.model import FULL, Profile, Table, Unique
 from tillbook.operators.conflicts import losing_batches
-from tillbook.operators.joins import lookup, stack
+from tillbook.operators.joins import estimated_bytes, lookup, stack
 from tillbook.operators.numbering import number_rows
 from tillbook.quality.screening import screen_lines
 from tillbook.session import run_together
@@ -70,7 +70,7 @@ def append_batches(warehouse: Warehouse, table: Table, lines: DataFrame, profile
 
     def append() -> None:
         keyed = number_rows(accepted, ["batch_id", "line_id"], table.key, first_key)
-        append_clustered(stored, table, keyed.select(*table.columns, "batch_id", "line_id"))
+        append_clustered(stored, table, keyed.select(*table.columns, "batch_id", "line_id"), estimated_bytes(keyed))
 
     run_together(spark, [append, partial(quarantine_lines, warehouse.quarantine(f"{table.name}_inserts"), rejected)])
     appended = _stored_lines(stored.read(), lines).select("line_id", "batch_id", *table.columns)

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.model import ALL_TABLES, FACT_TABLES, FULL, MASTER_TABLES, Profile, Table, Tables, Unique
-from tillbook.operators.joins import lookup, stack
+from tillbook.operators.joins import estimated_bytes, lookup, stack
 from tillbook.plans.catalog import drop_views_and_functions
 from tillbook.plans.rollup import ROLLUP
 from tillbook.quality.screening import screen_rows
 from tillbook.session import run_together
 from tillbook.sources.csv_files import read_csv, write_csv
-from tillbook.sources.layout import fills_day_folders, replace_clustered
+from tillbook.sources.layout import replace_clustered
 from tillbook.sources.scratch import materialize
 from tillbook.sources.warehouse import Warehouse
 
@@ -47,7 +47,7 @@ def _load(source: Tables, table: Table, parents: Tables, warehouse: Warehouse, p
     accepted = screened.where("reason IS NULL").drop("reason").distinct()
     rejected = screened.where("reason IS NOT NULL").distinct()
     writes = [
-        partial(replace_clustered, warehouse.table(table.name), table, accepted, fills_day_folders(source[table])),
+        partial(replace_clustered, warehouse.table(table.name), table, accepted, estimated_bytes(source[table])),
         partial(warehouse.quarantine(table.name).replace, rejected),
     ]
     run_together(warehouse.spark, writes)
@@ -70,7 +70,7 @@ def store_clustered(source: Tables, warehouse: Warehouse, tables: Sequence[Table
     """Replace stored tables with all of their source rows, unchecked, laid out for lookups."""
 
     def store(table: Table) -> None:
-        replace_clustered(warehouse.table(table.name), table, source[table], fills_day_folders(source[table]))
+        replace_clustered(warehouse.table(table.name), table, source[table], estimated_bytes(source[table]))
 
     run_together(warehouse.spark, [partial(store, table) for table in tables])
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_of
 from tillbook.model import PRODUCTS, SNAPSHOTS, Table
-from tillbook.operators.joins import lookup, stack
+from tillbook.operators.joins import estimated_bytes, lookup, stack
 from tillbook.operators.numbering import number_rows
 from tillbook.plans.inserts import next_key, quarantine_lines
 from tillbook.quality.screening import screen_lines, screen_rows
@@ -85,7 +85,7 @@ def upsert_products(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     inserted = number_rows(unknown, ["line_id"], "product_id", first_key).select(
         *PRODUCTS.columns, F.lit("inserted").alias("action")
     )
-    replace_clustered(stored, PRODUCTS, stack([updated, inserted]))
+    replace_clustered(stored, PRODUCTS, stack([updated, inserted]), estimated_bytes(products) + estimated_bytes(inserted))
     return stored.read().select(*PRODUCTS.columns, "action")
 
 

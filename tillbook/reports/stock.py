@@ -23,6 +23,7 @@ from tillbook.operators.shelves import (
     stock_ledger,
 )
 from tillbook.operators.sorting import ascending, sort_listing
+from tillbook.sources.scratch import materialize
 
 # Stock of this many units or fewer is low.
 LOW_STOCK = 10
@@ -90,7 +91,7 @@ def stock_valuation(t: Tables) -> DataFrame:
 
 def days_of_cover(t: Tables) -> DataFrame:
     """Each shelf's latest stock, and how many days it lasts at the rate of the 28 days before the count."""
-    latest = complete_counts(t.snapshots).groupBy(*SHELF).agg(*latest_count())
+    latest = materialize(complete_counts(t.snapshots).groupBy(*SHELF).agg(*latest_count()))
     recent_sales = lookup(t.sales, latest, SHELF).where("datediff(snapshot_dt, sale_dt) BETWEEN 1 AND 28")
     stock, sold = F.col("stock_qty").cast("bigint"), F.col("sold_28d")
     return (

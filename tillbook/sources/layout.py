@@ -6,17 +6,20 @@ those that cannot match a filter. So a lookup reads little if the rows that it w
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.model import PRODUCTS, SALES, SHELF, SNAPSHOTS, Table
-from tillbook.operators.joins import estimated_bytes
 from tillbook.sources.stored_table import StoredTable
 
 # From this size on, a year or two of facts fill a decent file per day. Smaller tables would drown in
 # tiny files, and get date ranges per file instead.
 DAY_FOLDERS_FROM_BYTES = 16 * 2**30
 
+# Files get about the first size. A small table is split further, down to the second, to keep all cores busy.
+FILE_BYTES = 128 * 2**20
+_SMALLEST_FILE_BYTES = 2**19
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -34,29 +37,31 @@ LAYOUTS = {
 }
 
 
-def fills_day_folders(source: DataFrame) -> bool:
-    return estimated_bytes(source) >= DAY_FOLDERS_FROM_BYTES
+def replace_clustered(stored: StoredTable, table: Table, rows: DataFrame, n_bytes: int) -> None:
+    """Make `rows` the whole stored table. Their rough size as Parquet decides how they are split up."""
+    partition_by = LAYOUTS.get(table, Layout()).day if n_bytes >= DAY_FOLDERS_FROM_BYTES else None
+    stored.replace(_clustered(rows, table, n_bytes, partition_by), partition_by)
+
+
+def append_clustered(stored: StoredTable, table: Table, rows: DataFrame, n_bytes: int) -> None:
+    """Add `rows` in the layout that the stored table already has."""
+    stored.append(_clustered(rows, table, n_bytes, stored.version().partition_by))
 
 
-def clustered(rows: DataFrame, table: Table, day_folders: bool) -> DataFrame:
-    """`rows` partitioned and sorted for writing as `table`."""
+def _clustered(rows: DataFrame, table: Table, n_bytes: int, partition_by: str | None) -> DataFrame:
     layout = LAYOUTS.get(table, Layout())
     day = [layout.day] if layout.day else []
     order = [*day, *layout.lookup, table.key]
+    n_files = _file_count(rows.sparkSession, n_bytes)
     # The key and the source partition let a busy shelf day, or a heap of copies, span several files.
-    files = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order, "_origin")
-    return files.drop("_origin").sortWithinPartitions(*(day if day_folders else []), *layout.inner, *order)
+    files = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(n_files, *order, "_origin")
+    return files.drop("_origin").sortWithinPartitions(*(day if partition_by else []), *layout.inner, *order)
 
 
-def replace_clustered(stored: StoredTable, table: Table, rows: DataFrame, day_folders: bool = False) -> None:
-    """Make `rows` the whole stored table; with `day_folders`, a fact table gets a folder per day."""
-    partition_by = LAYOUTS.get(table, Layout()).day if day_folders else None
-    stored.replace(clustered(rows, table, day_folders), partition_by)
-
-
-def append_clustered(stored: StoredTable, table: Table, rows: DataFrame) -> None:
-    """Add `rows` in the layout that the stored table already has."""
-    stored.append(clustered(rows, table, day_folders=stored.version().partition_by is not None))
+def _file_count(spark: SparkSession, n_bytes: int) -> int:
+    busy_cores = min(spark.sparkContext.defaultParallelism, n_bytes // _SMALLEST_FILE_BYTES)
+    # Spark takes a source of unknown size to be endless, so the session's own width is the limit.
+    return min(max(n_bytes // FILE_BYTES + 1, busy_cores), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def by_month(rows: DataFrame, *order: str) -> DataFrame:
