@@ -18,7 +18,7 @@ NAMES = [
     " CAP ",
     "Boot",
     "Ёлка",
-    "Ёлка",
+    "Е\u0308лка",
     "",
     'a "quoted", name\\',
     "two\nlines\r\nthree\r",

@@ -19,7 +19,8 @@ def test_help_lists_every_query(capsys):
 
 def test_options_reach_the_query_and_output_is_written(spark, data_dir, tmp_path):
     output = str(tmp_path / "out")
-    main(["store_category_profit", data_dir, "--date-from", "2024-03-01", "--date-to", "2024-03-31", "--output", output])
+    march = ["--date-from", "2024-03-01", "--date-to", "2024-03-31"]
+    main(["store_category_profit", data_dir, *march, "--output", output])
     assert as_text(spark.read.parquet(output)) == [(1, "Aria", "Hats", 1, "10.00", "6.00")]
 
 

@@ -1,9 +1,9 @@
 import pytest
 
 from tests.sample import SAMPLE, sample_with
-from tests.support import assert_same_rows, rows_of, tables
+from tests.support import as_text, assert_same_rows, rows_of, tables
 from tillbook.model import LITE
-from tillbook.quality import constraints, validations
+from tillbook.quality import constraints, typos, validations
 
 # Each of these rows is made up to break something.
 DEFECTS = {
@@ -79,3 +79,15 @@ def test_orphans_include_null_ids_and_copies_but_ignore_promotions(dirty):
 
 def test_undated_snapshots_are_duplicates_of_each_other(dirty):
     assert (None, 1, 1, 2) in rows_of(validations.duplicate_snapshots(dirty))
+
+
+def test_slipped_decimal_points_are_found_but_markdowns_and_gifts_are_not(spark):
+    prices = ["1999", "1999", "1999", "499", "0", "199900", "199.90"]
+    t = tables(spark, store_sales=[(n, "2024-01-01", 1, 1, 1, price, None) for n, price in enumerate(prices)])
+    found = typos.mistyped_prices(t).select("sale_price", "usual_price")
+    assert_same_rows(as_text(found), [("199900.00", "1990.00"), ("199.90", "1990.00")])
+
+
+def test_rare_spellings_point_to_the_common_one(spark):
+    t = tables(spark, **sample_with(stores=[(0, "Mill", "ARIA ", "N", "mall")]))
+    assert rows_of(typos.spelling_variants(t)) == [("stores", "city", "ARIA ", "Aria", 1, 0)]

@@ -10,7 +10,9 @@ from tests.support import rows_of, run_duckdb, tables
 from tillbook.model import SALES
 from tillbook.reports import estimates, queries
 
-LINES = "SELECT city, sale_dt, product_id, qty * sale_price::DECIMAL(24, 2) FROM store_sales JOIN stores USING (store_id)"
+LINES = """
+SELECT city, sale_dt, product_id, qty * sale_price::DECIMAL(24, 2) FROM store_sales JOIN stores USING (store_id)
+"""
 
 
 @pytest.fixture(params=["medium_dir", "awkward_dir"])

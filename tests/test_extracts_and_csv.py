@@ -29,11 +29,13 @@ def test_column_order_extra_columns_and_day_folders_do_not_matter(spark, tmp_pat
 
 def test_any_text_survives_csv(spark, tmp_path):
     # Deliberately corrupted text, made up for the test.
-    pieces = ['"', '""', ",", "\\", '\\"', "\n", "\r", "\r\n", " ", "\t", "#", "\\N", "null", "\0", "﻿", " ", "я", "👗"]
+    pieces = ['"', '""', ",", "\\", '\\"', "\n", "\r", "\r\n", " ", "\t", "#", "\\N", "null"]
+    pieces += ["\0", "\ufeff", "\u2028", "я", "👗"]
     random = Random(1)
     texts = [None, "", "x" * 70_000, ",".join(PRODUCTS.columns), *pieces]
     texts += ["".join(random.choices(pieces, k=random.randint(2, 5))) for _ in range(1000)]
-    rows = [(n, text, *random.choices(texts[:40], k=3), random.choice([None, "-0.01", "9999999999.99"])) for n, text in enumerate(texts)]
+    costs = [None, "-0.01", "9999999999.99"]
+    rows = [(n, text, *random.choices(texts[:40], k=3), random.choice(costs)) for n, text in enumerate(texts)]
     products = frame(spark, PRODUCTS, rows)
     write_csv(products, str(tmp_path / "csv"))
     assert_same_rows(rows_of(read_csv(spark, str(tmp_path / "csv"), PRODUCTS)), rows_of(products))

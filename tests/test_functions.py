@@ -111,5 +111,5 @@ def test_parsing_is_strict(any_mode, data_type, good, malformed, overflow):
 
 
 def test_normalized_ignores_case_outer_spaces_and_unicode_form(spark):
-    texts = frame(spark, "text string", [(" ЁЛКА ",), ("ёлка",), ("a  b\t",), ("  ",), (None,)])
+    texts = frame(spark, "text string", [(" ЁЛКА ",), ("е\u0308лка",), ("a  b\t",), ("  ",), (None,)])
     assert rows_of(texts.select(normalized("text"))) == [("ёлка",), ("ёлка",), ("a  b\t",), (None,), (None,)]

@@ -126,7 +126,8 @@ def test_product_upserts_keep_keys_and_can_be_repeated(spark, stocked):
     ]
     lines = frame(spark, INCOMING[PRODUCTS], sent)
     merged = upsert_products(stocked, lines)
-    assert sorted(as_text(merged.where("action != 'unchanged'").select("product_id", "sku", "cost_price", "action"))) == [
+    changes = merged.where("action != 'unchanged'").select("product_id", "sku", "cost_price", "action")
+    assert sorted(as_text(changes)) == [
         (2, "A-2", "5.01", "updated"),
         (8, "B-2", "2.00", "inserted"),
         (9, "B-1", "3.00", "inserted"),
@@ -140,7 +141,8 @@ def test_deduplication_accounts_for_every_row_and_a_second_run_removes_nothing(s
     kept = deduplicate_sales(warehouse, frame(spark, SALES, [*SAMPLE["store_sales"], first, second]))
     assert sorted(rows_of(kept.where("n_removed > 0").select("sale_id", "qty", "n_removed"))) == [(1, 5, 3), (8, 2, 1)]
     removed = warehouse.quarantine(DEDUPLICATED_SALES)
-    assert sorted(rows_of(removed.read().select("sale_id", "kept_sale_id", "n_rows"))) == [(1, 1, 1), (2, 1, 2), (9, 8, 1)]
+    set_aside = removed.read().select("sale_id", "kept_sale_id", "n_rows")
+    assert sorted(rows_of(set_aside)) == [(1, 1, 1), (2, 1, 2), (9, 8, 1)]
 
     assert deduplicate_sales(warehouse, kept.drop("n_removed")).count() == 8
     assert removed.read().isEmpty()
@@ -148,5 +150,6 @@ def test_deduplication_accounts_for_every_row_and_a_second_run_removes_nothing(s
 
 def test_renumbered_sales_are_stored_whole(spark, warehouse):
     stored = renumber_sales(warehouse, frame(spark, SALES, SAMPLE["store_sales"] * 2))
-    assert [old for _, old in sorted(rows_of(stored.select("sale_id", "old_sale_id")))] == [1, 2, 3, 4, 8, 9, 6, 7, 5, 10]
+    old_ids_in_order = [1, 2, 3, 4, 8, 9, 6, 7, 5, 10]
+    assert sorted(rows_of(stored.select("sale_id", "old_sale_id"))) == list(enumerate(old_ids_in_order, 1))
     assert sorted(as_text(stored.select("old_sale_id", *SALES.columns[1:]))) == SAMPLE["store_sales"]

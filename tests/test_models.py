@@ -81,7 +81,8 @@ def test_stockout_risk_ranks_held_out_cases_without_seeing_the_future(spark, med
 
 def test_stockout_risk_without_history_still_prefers_the_emptier_shelf(spark):
     counts = [(1, day(0), 1, 1, 1), (2, day(1), 1, 1, 0), (3, day(0), 1, 2, 90), (4, day(1), 1, 2, 90)]
-    risk = dict(rows_of(stockouts.stockout_risk(tables(spark, inventory_snapshots=counts), day(0), day(0)).select("product_id", "risk")))
+    scored = stockouts.stockout_risk(tables(spark, inventory_snapshots=counts), day(0), day(0))
+    risk = dict(rows_of(scored.select("product_id", "risk")))
     assert 1 > risk[1] > risk[2] > 0
 
 
@@ -175,7 +176,10 @@ def test_campaign_effect_is_recovered_through_season_markdown_overlap_and_stocko
     t = tables(
         spark,
         products=SAMPLE["products"],
-        promotions=[(n, "Sale", day(days[0]), day(days[-1]), round(100 - 100 * paid)) for n, (days, paid, _) in campaigns.items()],
+        promotions=[
+            (promo_id, "Sale", day(days[0]), day(days[-1]), round(100 - 100 * paid))
+            for promo_id, (days, paid, _) in campaigns.items()
+        ],
         store_sales=lines + odd_lines,
         inventory_snapshots=counts,
     )
@@ -187,7 +191,8 @@ def test_campaign_effect_is_recovered_through_season_markdown_overlap_and_stocko
 
 
 def test_deeper_discounts_show_more_lift_in_the_sample_tables(spark, medium_dir):
-    result = queries.promo_incremental_effect(spark, medium_dir).where("discount_pct BETWEEN 0 AND 100 AND units_sold > 200")
+    effects = queries.promo_incremental_effect(spark, medium_dir)
+    result = effects.where("discount_pct BETWEEN 0 AND 100 AND units_sold > 200")
     assert result.count() > 30
     assert result.selectExpr("corr(discount_pct, lift_pct)").first()[0] > 0.5
 

@@ -30,7 +30,8 @@ def largest_share(rows) -> float:
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_lookup_with_hot_keys_equals_a_plain_join(large, how):
-    rows = large.range(60_000, numPartitions=8).selectExpr("CASE id % 4 WHEN 0 THEN 8 WHEN 1 THEN 7 WHEN 2 THEN id END AS k")
+    key = "CASE id % 4 WHEN 0 THEN 8 WHEN 1 THEN 7 WHEN 2 THEN id END AS k"
+    rows = large.range(60_000, numPartitions=8).selectExpr(key)
     table = large.range(0, 1000, 2).selectExpr("id AS k", "-id AS v")
     assert_same_rows(rows_of(lookup(rows, table, "k", how)), rows_of(rows.join(table, "k", how)))
 
@@ -76,7 +77,8 @@ def test_dense_rank_survives_ties_and_nulls_that_span_slices(large):
     ]
     values = {group: {v for g, v, _ in rows if g == group and v is not None} for group, _, _ in rows}
     expected = [(g, v, n, 1 + sum(v is None or other > v for other in values[g])) for g, v, n in rows]
-    assert_same_rows(rows_of(dense_rank_descending(frame(large, "g string, v int, n int", rows), "g", "v", "r")), expected)
+    ranked = dense_rank_descending(frame(large, "g string, v int, n int", rows), "g", "v", "r")
+    assert_same_rows(rows_of(ranked), expected)
 
 
 def components_by_flooding(edges):

@@ -7,7 +7,7 @@ import pytest
 from tests.sample import SAMPLE, sample_with
 from tests.support import as_text, day, tables
 from tillbook.quality import audits, validations
-from tillbook.reports import families, promotions, rankings, sales, stock, trends
+from tillbook.reports import families, promotions, rankings, replenishment, sales, stock, trends
 
 JAN_1, JAN_31, FEB_29 = date(2024, 1, 1), date(2024, 1, 31), date(2024, 2, 29)
 
@@ -137,7 +137,9 @@ def test_store_revenue(t):
     ]
 
 
-@pytest.mark.parametrize("arguments", [(None, JAN_1, FEB_29), (1, None, FEB_29), (1, FEB_29, JAN_1), (9, JAN_1, FEB_29)])
+@pytest.mark.parametrize(
+    "arguments", [(None, JAN_1, FEB_29), (1, None, FEB_29), (1, FEB_29, JAN_1), (9, JAN_1, FEB_29)]
+)
 def test_store_revenue_is_empty_for_unusable_arguments(t, arguments):
     assert sales.store_revenue(t, *arguments).isEmpty()
 
@@ -193,7 +195,7 @@ def test_uplift_copes_with_a_promotion_that_spans_the_whole_calendar(spark):
 def test_families_follow_chains_of_codes_and_styles(spark):
     products = [
         (5, "X-1", "Ёлка", "Toys", "Kite", "1"),
-        (4, "X-2", " ЁЛКА", "toys", "Kite ", "1"),
+        (4, "X-2", " Е\u0308ЛКА", "toys", "Kite ", "1"),
         (3, "x-2 ", "Fir", "Toys", "Kite", "1"),
         (2, "", "Fir", "Toys", "", "1"),
         (1, "", "Fir", "Toys", "", "1"),
@@ -207,6 +209,20 @@ def test_families_follow_chains_of_codes_and_styles(spark):
     ]
 
 
+def test_replenishment_uses_surplus_in_the_region_before_ordering(spark):
+    # Stock and recent units per store. Store 5 lies in another region, and store 7's count is too old.
+    shelves = {1: (2, 24), 2: (-1, 9), 3: (8, 1), 4: (5, 0), 5: (99, 0), 6: (6, 10)}
+    t = tables(
+        spark,
+        stores=[(n, "Shop", "Aria", "N" if n != 5 else "S", "mall") for n in range(1, 8)],
+        products=SAMPLE["products"],
+        inventory_snapshots=[(7, day(3), 7, 1, 99), *((n, day(10), n, 1, held) for n, (held, _) in shelves.items())],
+        store_sales=[(n, day(0), n, 1, sold, "10", None) for n, (_, sold) in shelves.items()],
+    )
+    moves = replenishment.replenishment_plan(t).select("from_store_id", "to_store_id", "units")
+    assert set(as_text(moves)) == {(3, 1, 7), (4, 1, 3), (4, 2, 2), (None, 2, 3)}
+
+
 class TestOneShelf:
     """A shelf that is counted on some days, runs out twice and is recounted once."""
 

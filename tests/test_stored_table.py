@@ -5,7 +5,7 @@ import pytest
 
 from tests.support import frame, rows_of, settings, stopping_before_commit
 from tillbook.sources.files import Location
-from tillbook.sources.scratch import materialize, shared_folder
+from tillbook.sources.scratch import materialize, shared_folder, short_lived_scratch
 
 
 @pytest.fixture
@@ -38,8 +38,9 @@ def test_a_reader_keeps_the_version_that_it_opened(table, letters):
 
 def test_a_write_that_fails_or_stops_changes_nothing(spark, table, letters):
     table.replace(letters((1, "a")))
+    failing = spark.range(99).selectExpr("int(id) AS part", "if(id = 98, raise_error('bad row'), 'x') AS letter")
     with pytest.raises(Exception, match="bad row"):
-        table.append(spark.range(99).selectExpr("int(id) AS part", "if(id = 98, raise_error('bad row'), 'x') AS letter"))
+        table.append(failing)
     with stopping_before_commit(table):
         table.replace(letters((2, "b")))
     assert contents(table) == {(1, "a")}
@@ -119,6 +120,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark, tmp_path):
             assert all(str(tmp_path) in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_short_lived_scratch_removes_only_what_was_made_inside_it(spark):
+    earlier = materialize(spark.range(3))
+    with short_lived_scratch():
+        files = materialize(earlier).inputFiles()
+    later = materialize(earlier)
+    assert files and not any(Location(spark, file).is_file() for file in files)
+    assert earlier.count() == later.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -92,7 +92,8 @@ def test_a_running_watchlist_follows_the_latest_count(spark, warehouse, inbox):
 def test_an_oversold_finding_is_withdrawn_by_a_return_or_a_recount(spark, warehouse, inbox):
     def after(table, row):
         add_file(inbox, table, [row])
-        return rows_of(queries.stream_oversold_stock(spark, inbox, warehouse.location.path).select("sold_qty", "stock_qty"))
+        findings = queries.stream_oversold_stock(spark, inbox, warehouse.location.path)
+        return rows_of(findings.select("sold_qty", "stock_qty"))
 
     assert after(SALES, (1, "2026-01-01", 1, 1, 6, "1", None)) == []
     assert after(SNAPSHOTS, (1, "2026-01-01", 1, 1, 5)) == [(6, 5)]
@@ -120,3 +121,14 @@ def test_live_tables_fold_their_parts_without_changing_their_rows(spark, warehou
         assert len(latest.stored.version().folders) <= 2
     assert dict(rows_of(totals.read())) == {None: 1, "a": 6, "b": 5}
     assert dict(rows_of(latest.read())) == {None: None, "b": 5}
+
+
+@pytest.mark.parametrize("name", ["streamed_sales", "live_daily_store_sales"])
+def test_a_stream_can_start_before_its_first_file(spark, warehouse, tmp_path, name):
+    query = STREAMS[name][1]
+    for table in MASTER_TABLES:
+        add_file(tmp_path, table, SAMPLE[table.name])
+    (tmp_path / "store_sales.parquet").mkdir()
+    assert rows_of(query(spark, str(tmp_path), warehouse.location.path)) == []
+    add_file(tmp_path, SALES, SAMPLE["store_sales"][:1])
+    assert query(spark, str(tmp_path), warehouse.location.path).count() == 1

@@ -48,14 +48,15 @@ def _parser(commands: dict[str, Command]) -> argparse.ArgumentParser:
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, command in commands.items():
         description = inspect.getdoc(command)
-        options = subparsers.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        options = subparsers.add_parser(name, help=summary, description=description)
         for parameter in list(inspect.signature(command).parameters.values())[1:]:
             convert = converters.get(parameter.annotation, str)
             if parameter.default is parameter.empty:
                 options.add_argument(parameter.name, type=convert)
             else:
                 options.add_argument(f"--{parameter.name.replace('_', '-')}", type=convert, default=parameter.default)
-        options.add_argument("--output", help="write the result to this new Parquet folder instead of showing its start")
+        options.add_argument("--output", help="write the whole result to this new Parquet folder")
     return parser
 
 

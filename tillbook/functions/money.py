@@ -18,10 +18,10 @@ def cents_sql(price: str) -> str:
 def amount_sql(qty: str, price: str) -> str:
     """SQL for `sum(qty * price)` as money, with the same value and the same treatment of nulls.
 
-    Spark adds decimals of more than 18 digits as Java objects, which costs several times as much as
-    the rest of a report. So each product is taken in cents and cut into three integers of base one
-    million, which are summed apart and put together once per group. No part can overflow in a group
-    of fewer than nine trillion rows whose units fit a bigint.
+    Spark adds decimals of more than 18 digits as Java objects, which doubles the time of a report. So
+    each product is taken in cents and cut into three integers of base one million, which are summed
+    apart and put together once per group. No part can overflow in a group of fewer than nine trillion
+    rows whose units fit a bigint.
     """
     cents = cents_sql(price)
     low = f"({qty} * ({cents} % 1000000))"
@@ -44,7 +44,7 @@ def or_zero(value: Column | str) -> Column:
 def ratio(numerator: Column, denominator: Column) -> Column:
     """The exact quotient rounded to two decimals, halves away from zero; null for a zero denominator.
 
-    Spark rounds a quotient of wide decimals to six places, so rounding that again would turn
+    A quotient of wide decimals comes rounded to six places, so rounding it again would turn
     12.3449999 into 12.35. Taking off a remainder first cuts the quotient after three places.
     """
     dividend = numerator.cast(_OPERAND)

@@ -1,5 +1,7 @@
 """Products that a store has never carried but that are selling well in stores like it."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from tillbook.models.history import usable_sales
 from tillbook.models.segments import store_segments
 from tillbook.operators.joins import lookup, stack
 from tillbook.operators.numbering import number_rows
+from tillbook.operators.shelves import last_busy_day
 from tillbook.operators.totals import sales_totals
 from tillbook.session import run_together
 from tillbook.sources.scratch import materialize
@@ -22,11 +25,10 @@ def assortment_recommendations(t: Tables, per_store: int = 10, recent_days: int
     a hit in two stores below an equal hit in twenty. `expected_revenue` is that share of the store's own
     revenue in the last `recent_days`.
     """
-    segments, recent = run_together(
-        t.sales.sparkSession,
-        [lambda: store_segments(t).select("store_id", "segment_id"), lambda: materialize(_recent_shelves(t, recent_days))],
-    )
-    stores = materialize(recent.groupBy("store_id").agg(F.sum("revenue").alias("store_revenue")).join(segments, "store_id"))
+    steps = [partial(store_segments, t), partial(_recent_shelves, t, recent_days)]
+    segments, recent = run_together(t.sales.sparkSession, steps)
+    turnover = recent.groupBy("store_id").agg(F.sum("revenue").alias("store_revenue"))
+    stores = materialize(turnover.join(segments.select("store_id", "segment_id"), "store_id"))
     scores = (
         lookup(recent, stores, "store_id")
         .groupBy("segment_id", "product_id")
@@ -59,12 +61,10 @@ def assortment_recommendations(t: Tables, per_store: int = 10, recent_days: int
 
 def _recent_shelves(t: Tables, recent_days: int) -> DataFrame:
     """Revenue per shelf of an existing product in the last days of trading."""
-    # A few lines with a mistyped year must not move the end of trading, so a day needs some volume.
-    days = t.sales.where("sale_dt IS NOT NULL").groupBy("sale_dt").count()
-    last_day = days.where(F.col("count") * 10 >= days.agg(F.avg("count")).scalar()).agg(F.max("sale_dt")).scalar()
+    last_day = last_busy_day(t.sales, "sale_dt")
     in_period = F.col("sale_dt").between(F.date_sub(last_day, recent_days - 1), last_day)
     shelves = sales_totals(usable_sales(t.sales.where(in_period).where("sale_price > 0")), *SHELF)
-    return shelves.join(t.products, "product_id", "semi").select(*SHELF, "revenue")
+    return materialize(shelves.join(t.products, "product_id", "semi").select(*SHELF, "revenue"))
 
 
 def _best_not_carried(ranking: DataFrame, stores: DataFrame, carried: DataFrame, n: int) -> DataFrame:

@@ -64,7 +64,12 @@ def _cases(sales: DataFrame, cutoff: date) -> DataFrame:
         usable_sales(sales.where(F.col("sale_dt") <= F.date_add(day_literal(cutoff), 7)))
         .withColumn("day", F.datediff("sale_dt", day_literal(cutoff)))
         .groupBy(*SHELF, F.expr("ceil(day / 7) AS week"))
-        .agg(F.expr("sum(qty) AS units"), F.expr("count(*) AS lines"), F.expr("min(day) AS first"), F.expr("max(day) AS last"))
+        .agg(
+            F.expr("sum(qty) AS units"),
+            F.expr("count(*) AS lines"),
+            F.expr("min(day) AS first"),
+            F.expr("max(day) AS last"),
+        )
         .withColumn("launch", F.min("first").over(Window.partitionBy(*SHELF)))
     )
     # A week is the outcome of the origin before it, and history for itself and the next three.

@@ -165,12 +165,13 @@ def _fit_season(control: DataFrame) -> DataFrame:
     by_shelf = control.select(*SHELF, "day", "units").repartition(*SHELF).sortWithinPartitions(*SHELF).persist()
     shelf = Window.partitionBy(*SHELF)
     expected = F.col("season") * F.try_divide(F.sum("units").over(shelf), F.sum("season").over(shelf))
+    corrected = F.expr("season * units / expected AS season")
     days = by_shelf.withColumn("season", F.lit(1.0))
     try:
         for _ in range(_MAX_SEASON_PASSES):
             totals = days.withColumn("expected", expected).groupBy("day", "season").agg(*sums("units", "expected"))
             calendar = totals.where("expected > 0").toArrow()
-            season = control.sparkSession.createDataFrame(calendar).selectExpr("day", "season * units / expected AS season")
+            season = control.sparkSession.createDataFrame(calendar).select("day", corrected)
             units = calendar["units"].to_numpy()
             if abs(units - calendar["expected"].to_numpy()).sum() <= _SEASON_TOLERANCE * units.sum():
                 break

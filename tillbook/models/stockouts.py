@@ -13,13 +13,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import day_literal, within
-from tillbook.functions.money import or_zero
 from tillbook.model import SHELF, Tables
-from tillbook.operators.shelves import complete_counts, shelf_days
+from tillbook.operators.shelves import along_shelf, stock_ledger
 from tillbook.sources.scratch import materialize
 
 HORIZON_DAYS = 7
 
+# The rate of sale is taken over this many earlier days with a sale or a count.
 _RATE_DAYS = 28
 _FEATURES = ("log_stock", "log_daily_units", "log_out_share")
 
@@ -29,7 +29,7 @@ _PRIOR = "VALUES (0D, 1D, -1D, true, 1L), (4D, -1D, -4D, false, 1L)"
 
 
 def stockout_risk(t: Tables, date_from: date, date_to: date) -> DataFrame:
-    """The `risk` for every stocked count in a period that has a later count within the week to judge it by.
+    """The `risk` for every stocked count in a period that has a later count within the week to score it by.
 
     `ran_out` tells whether one of those later counts found no stock. The model learns only from counts
     whose week ended before `date_from`, and a count's features use nothing that happened after it.
@@ -43,20 +43,22 @@ def stockout_risk(t: Tables, date_from: date, date_to: date) -> DataFrame:
 
 
 def _cases(t: Tables) -> DataFrame:
-    calendar = Window.partitionBy(*SHELF).orderBy("day_number")
-    so_far = calendar.rowsBetween(Window.unboundedPreceding, 0)
-    recent_units = F.greatest(or_zero(F.sum("sold_qty").over(calendar.rangeBetween(-_RATE_DAYS, -1))), F.lit(0))
-    days_known = F.least(F.col("day_number") - F.min("day_number").over(so_far), F.lit(_RATE_DAYS))
-    out_days, counted_days = F.count_if(F.col("stock_qty") <= 0).over(so_far), F.count("stock_qty").over(so_far)
+    so_far = along_shelf().rowsBetween(Window.unboundedPreceding, 0)
+    coming_week = Window.partitionBy(*SHELF).orderBy(F.unix_date("day")).rangeBetween(1, HORIZON_DAYS)
+
+    def a_while_ago(column: str) -> Column:
+        return F.coalesce(F.lag(column, _RATE_DAYS).over(along_shelf()), F.first(column).over(so_far))
 
+    recent_units = F.greatest(F.col("sold_before") - a_while_ago("sold_before"), F.lit(0))
+    recent_days = F.datediff("day", a_while_ago("day"))
+    out_days, counted_days = F.count_if(F.col("stock_qty") <= 0).over(so_far), F.count("stock_qty").over(so_far)
     # The added constants pull shelves with little history towards one unit a day and one stock-out in 20.
-    features = (F.col("stock_qty"), (recent_units + 1) / (days_known + 1), (out_days + 0.5) / (counted_days + 10))
-    days = shelf_days(t.sales, complete_counts(t.snapshots)).withColumn("day_number", F.unix_date("day"))
-    cases = days.select(
+    features = (F.col("stock_qty"), (recent_units + 1) / (recent_days + 1), (out_days + 0.5) / (counted_days + 10))
+    cases = stock_ledger(t).select(
         F.col("day").alias("snapshot_dt"),
         *SHELF,
         "stock_qty",
-        (F.min("stock_qty").over(calendar.rangeBetween(1, HORIZON_DAYS)) <= 0).alias("ran_out"),
+        (F.min("stock_qty").over(coming_week) <= 0).alias("ran_out"),
         *(_coarse_log(feature).alias(name) for name, feature in zip(_FEATURES, features)),
     )
     return cases.where("stock_qty > 0 AND ran_out IS NOT NULL")
@@ -69,7 +71,7 @@ def _coarse_log(value: Column) -> Column:
 def _fit(cases: DataFrame) -> LogisticRegressionModel:
     cells = cases.groupBy(*_FEATURES, "ran_out").count().union(cases.sparkSession.sql(_PRIOR))
     # Sorted cells are added up in the same order on every run, so the same history gives the same model.
-    training = cells.orderBy(cells.columns).select(
-        array_to_vector(F.array(*_FEATURES)).alias("features"), F.col("ran_out").cast("double").alias("label"), "count"
-    )
+    in_order = materialize(cells).orderBy(cells.columns)
+    features = array_to_vector(F.array(*_FEATURES)).alias("features")
+    training = in_order.select(features, F.col("ran_out").cast("double").alias("label"), "count")
     return LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-5).fit(training)

@@ -29,12 +29,12 @@ def losing_batches(claims: DataFrame, key: Sequence[str], claims_per_task: int =
         n_claims = contested.count()
         if n_claims == 0:
             break
-        verdicts = materialize(_judge(contested, key, ceil(n_claims / claims_per_task)))
-        losers.append(verdicts.where("lost").select("batch_id"))
-        undecided = verdicts.where("NOT won AND NOT lost")
+        fates = materialize(_decide(contested, key, ceil(n_claims / claims_per_task)))
+        losers.append(fates.where("lost").select("batch_id"))
+        undecided = fates.where("NOT won AND NOT lost")
         if undecided.isEmpty():
             break
-        taken = lookup(contested, verdicts.where("won"), "batch_id", "semi").select(*key)
+        taken = lookup(contested, fates.where("won"), "batch_id", "semi").select(*key)
         waiting = lookup(contested, undecided, "batch_id", "semi").select("batch_id", *key)
         beaten = materialize(lookup(waiting, taken, key, "semi").select("batch_id").distinct())
         losers.append(beaten)
@@ -49,14 +49,14 @@ def _contested(claims: DataFrame, key: Sequence[str]) -> DataFrame:
     return contested.select("batch_id", *key, F.expr("batch_id = earliest AS is_first"))
 
 
-def _judge(contested: DataFrame, key: Sequence[str], n_slices: int) -> DataFrame:
+def _decide(contested: DataFrame, key: Sequence[str], n_slices: int) -> DataFrame:
     """Per batch, whether it surely `won` or surely `lost`. The earliest batch always wins."""
 
     def follow_chains(chunks):
         claims = (row for chunk in chunks for row in zip(*(column.to_pylist() for column in chunk.columns)))
         taken = set()
         released = set()
-        verdicts = []
+        fates = []
         for (batch_id, n_claims), own in groupby(claims, itemgetter(0, 1)):
             first_on = {claim[3:]: claim[2] for claim in own}
             free = {wanted for wanted, is_first in first_on.items() if is_first or wanted in released}
@@ -67,9 +67,9 @@ def _judge(contested: DataFrame, key: Sequence[str], n_slices: int) -> DataFrame
                 released -= free
                 if len(free) == n_claims:
                     taken |= free
-            verdicts.append({"batch_id": batch_id, "n_claims": n_claims, "n_free": len(free), "lost": lost})
-        if verdicts:
-            yield pa.RecordBatch.from_pylist(verdicts)
+            fates.append({"batch_id": batch_id, "n_claims": n_claims, "n_free": len(free), "lost": lost})
+        if fates:
+            yield pa.RecordBatch.from_pylist(fates)
 
     sizes = contested.groupBy("batch_id").agg(F.count("*").alias("n_claims"))
     # Cutting by key as well lets a huge batch span slices. It wins if its keys are free in all of them.

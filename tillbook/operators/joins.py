@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.sources.scratch import materialize
+
 # A key is hot if it is among this many heaviest keys and has at least this many rows. Any other key
 # holds too small a share of the rows to hold up a stage.
 _HEAVIEST_KEYS = 1000
@@ -48,10 +50,15 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def flag_known(rows: DataFrame, parent: DataFrame, key: str, flag: str) -> DataFrame:
-    """Add the boolean column `flag`: whether the row's `key` occurs in `parent`. A null key does not."""
-    flagged = lookup(rows, parent.select(key, F.lit(True).alias(flag)), key, "left")
-    return flagged.withColumn(flag, F.col(flag).isNotNull())
+def flag_unknown(rows: DataFrame, parent: DataFrame, key: str, flag: str) -> DataFrame:
+    """Add the boolean column `flag`: whether the row has a `key` that does not occur in `parent`."""
+    known = parent.select(key, F.lit(True).alias(flag))
+    if fits_broadcast(known):
+        flagged = rows.join(F.broadcast(known), key, "left")
+        return flagged.withColumn(flag, F.expr(f"{key} IS NOT NULL AND {flag} IS NULL"))
+    # The unknown keys are mostly few. Finding them first, from one column, spares the rows a shuffle.
+    unknown = materialize(rows.select(key).distinct().join(parent, key, "anti").withColumn(flag, F.lit(True)))
+    return lookup(rows, unknown, key, "left").withColumn(flag, F.col(flag).isNotNull())
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

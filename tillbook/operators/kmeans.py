@@ -14,6 +14,7 @@ Centre = Sequence[float]
 
 # Centres that move less than this have only met the rounding of their sums.
 _AT_REST = 1e-12
+_MAX_STEPS = 1000
 
 
 def kmeans(points: DataFrame, vector: str, k: int) -> DataFrame:
@@ -24,13 +25,14 @@ def kmeans(points: DataFrame, vector: str, k: int) -> DataFrame:
     """
     k = min(k, points.select(vector).distinct().count())
     centres: list[Centre] = []
-    while True:
+    for _ in range(_MAX_STEPS):
         while len(centres) < k:
             centres.append(_next_centre(points, vector, centres))
         means = _means(_assign(points, vector, centres), vector)
         if len(means) == k and np.allclose(means, centres, rtol=0, atol=_AT_REST):
             return _assign(points, vector, centres)
         centres = means
+    raise RuntimeError(f"K-means did not come to rest in {_MAX_STEPS} steps.")
 
 
 def _assign(points: DataFrame, vector: str, centres: Sequence[Centre]) -> DataFrame:

@@ -6,6 +6,7 @@ before it comes from a summary with one row per slice.
 """
 
 from collections.abc import Sequence
+from decimal import localcontext
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,6 +16,8 @@ from tillbook.sources.scratch import materialize
 
 # monotonically_increasing_id() counts the rows of a partition in its low 33 bits.
 _ROWS_PER_PARTITION = 1 << 33
+# Spark's decimals are wider than Python's default.
+_DECIMAL_DIGITS = 38
 
 
 def _slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -29,7 +32,8 @@ def _cumulative(sliced: DataFrame, *aggregates: Column) -> list[Column]:
     by_slice = {row[0]: row[1:] for row in sliced.groupBy("_slice").agg(*aggregates).collect()}
     nothing = (0,) * len(aggregates)
     in_order = [by_slice.get(index, nothing) for index in range(max(by_slice, default=0) + 1)]
-    return [F.lit(list(accumulate(values, initial=0))) for values in zip(*in_order)]
+    with localcontext(prec=_DECIMAL_DIGITS):
+        return [F.lit(list(accumulate(values, initial=0))) for values in zip(*in_order)]
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:

@@ -76,3 +76,9 @@ def stock_ledger(t: Tables) -> DataFrame:
     days = shelf_days(t.sales, complete_counts(t.snapshots)).withColumn("sold_qty", or_zero("sold_qty"))
     so_far = along_shelf().rowsBetween(Window.unboundedPreceding, 0)
     return days.withColumn("sold_before", F.sum("sold_qty").over(so_far) - F.col("sold_qty"))
+
+
+def last_busy_day(rows: DataFrame, day: str) -> Column:
+    """The last day with at least a tenth of a mean day's rows, which a few mistyped years do not move."""
+    days = rows.where(F.col(day).isNotNull()).groupBy(day).count()
+    return days.where(F.col("count") * 10 >= days.agg(F.avg("count")).scalar()).agg(F.max(day)).scalar()

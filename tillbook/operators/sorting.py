@@ -14,4 +14,5 @@ def sort_listing(rows: DataFrame, *order: Column) -> DataFrame:
     Spark gives all rows with one sort value to one task. Breaking ties by the remaining columns, and
     those between exact copies by the partition that they come from, lets it cut anywhere.
     """
-    return rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order, *rows.columns, "_origin").drop("_origin")
+    traced = rows.withColumn("_origin", F.spark_partition_id())
+    return traced.orderBy(*order, *rows.columns, "_origin").drop("_origin")

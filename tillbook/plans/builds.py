@@ -78,12 +78,12 @@ def full_build(source: Tables, warehouse: Warehouse, date_from: date, date_to: d
 
     The rollup is stored early, so that SQL users have it while the reports run, and refreshed at the end.
     """
-    spark = warehouse.spark
     reload_tables(source, warehouse, FULL)
 
     def publish() -> None:
         catalog.publish_warehouse(warehouse)
         refresh_rollup(warehouse)
 
-    run_together(spark, [publish, partial(save_results, warehouse.tables(), warehouse, full_results(date_from, date_to))])
+    report = partial(save_results, warehouse.tables(), warehouse, full_results(date_from, date_to))
+    run_together(warehouse.spark, [publish, report])
     return refresh_rollup(warehouse)

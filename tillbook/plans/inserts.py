@@ -1,7 +1,7 @@
 """Inserting batches of lines into a stored table, each batch whole or not at all.
 
 The outcome is that of inserting the batches one by one in order of `batch_id`, but all of them are
-judged together and appended in one write. Appended rows keep their `batch_id` and `line_id`. By
+checked together and appended in one write. Appended rows keep their `batch_id` and `line_id`. By
 these a later run knows the batch, so a replay or a restart appends nothing twice.
 """
 
@@ -53,17 +53,14 @@ def append_batches(warehouse: Warehouse, table: Table, lines: DataFrame, profile
     is in the table or an earlier appended batch. Such batches go to the quarantine `<table>_inserts`.
     The other lines get the next keys, without gaps, in order of `batch_id` and `line_id`.
     """
-    spark, stored = warehouse.spark, warehouse.table(table.name)
+    stored = warehouse.table(table.name)
     before = stored.read()
-    pending = lines
-    if "batch_id" in before.columns:
-        pending = lookup(lines, materialize(_stored_lines(before, lines).select("batch_id").distinct()), "batch_id", "anti")
-
-    # The lines are written out once, so that the rows judged are the rows appended.
-    screened, first_key = run_together(
-        spark,
-        [lambda: materialize(screen_lines(pending, table, warehouse.tables(), profile)), partial(next_key, before, table)],
-    )
+
+    def screen() -> DataFrame:
+        # The lines are written out once, so that the rows checked are the rows appended.
+        return materialize(screen_lines(_pending_lines(lines, before), table, warehouse.tables(), profile))
+
+    screened, first_key = run_together(warehouse.spark, [screen, partial(next_key, before, table)])
     refused = materialize(_refused_batches(screened, before, profile.unique(table)))
     rejected = lookup(screened, refused, "batch_id").select("line_id", "batch_id", "sent.*", "status", "reason")
     accepted = lookup(screened, refused, "batch_id", "anti").drop("sent", "reason")
@@ -72,7 +69,8 @@ def append_batches(warehouse: Warehouse, table: Table, lines: DataFrame, profile
         keyed = number_rows(accepted, ["batch_id", "line_id"], table.key, first_key)
         append_clustered(stored, table, keyed.select(*table.columns, "batch_id", "line_id"), estimated_bytes(keyed))
 
-    run_together(spark, [append, partial(quarantine_lines, warehouse.quarantine(f"{table.name}_inserts"), rejected)])
+    set_aside = partial(quarantine_lines, warehouse.quarantine(f"{table.name}_inserts"), rejected)
+    run_together(warehouse.spark, [append, set_aside])
     appended = _stored_lines(stored.read(), lines).select("line_id", "batch_id", *table.columns)
     return InsertOutcome(table, appended, rejected)
 
@@ -85,7 +83,9 @@ def next_key(stored_rows: DataFrame, table: Table) -> int:
 
 def quarantine_lines(quarantine: StoredTable, lines: DataFrame) -> None:
     """Add those of `lines` that an earlier run has not set aside already."""
-    quarantine.append(lines.join(quarantine.read(), ["line_id", "batch_id"], "anti") if quarantine.exists() else lines)
+    if quarantine.exists():
+        lines = lines.join(quarantine.read(), ["line_id", "batch_id"], "anti")
+    quarantine.append(lines)
 
 
 def _stored_lines(stored_rows: DataFrame, lines: DataFrame) -> DataFrame:
@@ -94,6 +94,14 @@ def _stored_lines(stored_rows: DataFrame, lines: DataFrame) -> DataFrame:
     return lookup(inserted, lines.select("batch_id").distinct(), "batch_id", "semi")
 
 
+def _pending_lines(lines: DataFrame, stored_rows: DataFrame) -> DataFrame:
+    """The lines of the batches that are not in the table yet."""
+    if "batch_id" not in stored_rows.columns:
+        return lines
+    done = materialize(_stored_lines(stored_rows, lines).select("batch_id").distinct())
+    return lookup(lines, done, "batch_id", "anti")
+
+
 def _refused_batches(screened: DataFrame, stored_rows: DataFrame, unique: Unique | None) -> DataFrame:
     invalid = screened.where("reason IS NOT NULL").select("batch_id").distinct()
     refused = [invalid.withColumn("status", F.lit("invalid"))]
@@ -109,6 +117,7 @@ def _conflicting_batches(valid: DataFrame, stored_rows: DataFrame, unique: Uniqu
     # The table is searched for the claimed values, not the other way round, so a small insert does
     # not shuffle a large table.
     taken = lookup(stored_rows.select(key), claims.select(key).distinct(), key, "semi").distinct()
-    hopeless = materialize(stack([claims.where("count > 1"), lookup(claims, taken, key, "semi")]).select("batch_id").distinct())
+    clashes = stack([claims.where("count > 1"), lookup(claims, taken, key, "semi")])
+    hopeless = materialize(clashes.select("batch_id").distinct())
     contenders = lookup(claims, hopeless, "batch_id", "anti").drop("count")
     return stack([hopeless, losing_batches(contenders, key)])

@@ -34,10 +34,12 @@ def reload_tables(source: Tables, warehouse: Warehouse, profile: Profile = FULL)
 
 def rejected_rows(warehouse: Warehouse) -> DataFrame:
     """`table_name`, `row_id` and `reason` of every row that the last reload kept out."""
-    return stack(
-        warehouse.quarantine(table.name).read().selectExpr(f"'{table.name}' AS table_name", f"{table.key} AS row_id", "reason")
-        for table in ALL_TABLES
-    )
+
+    def listed(table: Table) -> DataFrame:
+        rows = warehouse.quarantine(table.name).read()
+        return rows.select(F.lit(table.name).alias("table_name"), F.col(table.key).alias("row_id"), "reason")
+
+    return stack(map(listed, ALL_TABLES))
 
 
 def _load(source: Tables, table: Table, parents: Tables, warehouse: Warehouse, profile: Profile) -> None:

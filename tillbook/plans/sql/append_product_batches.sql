@@ -3,18 +3,19 @@ WITH RECURSIVE lines AS (
            CASE WHEN trim(cost_price, ' ') SIMILAR TO '[+-]?[0-9]+([.][0-9]+)?'
                 THEN try_cast(trim(cost_price, ' ') AS DECIMAL(12, 2)) END AS cost_price
     FROM incoming_products
-), judged AS (
+), checked AS (
     SELECT *, length(sku) <= 40 AND length(product_name) <= 120 AND length(category) <= 60 AND length(brand) <= 60
               AND cost_price BETWEEN 0 AND 9999999999.99 AS good
     FROM lines
 ), claims AS (
     SELECT *, count(*) OVER (PARTITION BY batch_id, sku) = 1
               AND sku NOT IN (SELECT sku FROM products WHERE sku IS NOT NULL) AS fresh
-    FROM judged
+    FROM checked
 ), contenders AS (
     FROM claims QUALIFY bool_and((good AND fresh) IS TRUE) OVER (PARTITION BY batch_id)
 ), rivalries AS (
-    SELECT later.batch_id, list(DISTINCT earlier.batch_id) AS rivals, row_number() OVER (ORDER BY later.batch_id) AS turn
+    SELECT later.batch_id, list(DISTINCT earlier.batch_id) AS rivals,
+           row_number() OVER (ORDER BY later.batch_id) AS turn
     FROM contenders later JOIN contenders earlier ON earlier.sku = later.sku AND earlier.batch_id < later.batch_id
     GROUP BY later.batch_id
 ), turns (turn, losers) AS (

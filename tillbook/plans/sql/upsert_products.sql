@@ -3,12 +3,12 @@ WITH lines AS (
            CASE WHEN trim(cost_price, ' ') SIMILAR TO '[+-]?[0-9]+([.][0-9]+)?'
                 THEN try_cast(trim(cost_price, ' ') AS DECIMAL(12, 2)) END AS cost_price
     FROM incoming_products
-), judged AS (
+), checked AS (
     SELECT *, length(sku) <= 40 AND length(product_name) <= 120 AND length(category) <= 60 AND length(brand) <= 60
               AND cost_price BETWEEN 0 AND 9999999999.99 AS good
     FROM lines
 ), winners AS (
-    FROM judged WHERE good QUALIFY line_id = max(line_id) OVER (PARTITION BY sku)
+    FROM checked WHERE good QUALIFY line_id = max(line_id) OVER (PARTITION BY sku)
 )
 SELECT *, 'unchanged' AS action FROM products ANTI JOIN winners USING (sku)
 UNION ALL

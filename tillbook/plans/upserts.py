@@ -85,7 +85,8 @@ def upsert_products(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     inserted = number_rows(unknown, ["line_id"], "product_id", first_key).select(
         *PRODUCTS.columns, F.lit("inserted").alias("action")
     )
-    replace_clustered(stored, PRODUCTS, stack([updated, inserted]), estimated_bytes(products) + estimated_bytes(inserted))
+    n_bytes = estimated_bytes(products) + estimated_bytes(inserted)
+    replace_clustered(stored, PRODUCTS, stack([updated, inserted]), n_bytes)
     return stored.read().select(*PRODUCTS.columns, "action")
 
 
@@ -96,5 +97,6 @@ def _winning_lines(warehouse: Warehouse, table: Table, lines: DataFrame) -> Data
     key = table.unique.columns
     latest = [F.max_by(f.name, "line_id").alias(f.name) for f in table.attributes if f.name not in key]
     winners = screened.where("reason IS NULL").groupBy(*key).agg(F.max("line_id").alias("line_id"), *latest)
-    steps = [partial(materialize, winners), partial(quarantine_lines, warehouse.quarantine(f"{table.name}_upserts"), bad)]
-    return run_together(warehouse.spark, steps)[0]
+    set_aside = partial(quarantine_lines, warehouse.quarantine(f"{table.name}_upserts"), bad)
+    written, _ = run_together(warehouse.spark, [partial(materialize, winners), set_aside])
+    return written

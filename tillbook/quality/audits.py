@@ -1,10 +1,10 @@
 """Audits that measure how far dirty or missing rows bend the reports."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_of
-from tillbook.functions.money import amount, or_zero
+from tillbook.functions.money import or_zero
 from tillbook.model import SHELF, Tables
 from tillbook.operators.joins import stack
 from tillbook.operators.shelves import along_shelf, shelf_days, stock_ledger
@@ -76,7 +76,7 @@ def oversold_last_known_stock(t: Tables) -> DataFrame:
     """Days by which a shelf had sold more than its last count showed, however old that count is."""
     so_far = along_shelf().rowsBetween(Window.unboundedPreceding, 0)
 
-    def at_last_count(column: str):
+    def at_last_count(column: str) -> Column:
         return F.last(F.when(F.col("stock_qty").isNotNull(), F.col(column)), ignorenulls=True).over(so_far)
 
     days = stock_ledger(t).select(

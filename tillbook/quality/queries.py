@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.model import FULL, Profile
-from tillbook.quality import audits, constraints, profiling, validations
+from tillbook.quality import audits, constraints, profiling, typos, validations
 from tillbook.sources.extracts import read_extracts
 
 
@@ -90,3 +90,13 @@ def sales_outside_promo_period(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each store's stock counts cover the days on which it sold."""
     return audits.snapshot_coverage(read_extracts(spark, data_dir))
+
+
+def mistyped_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales priced so far from their product's usual price that a decimal point probably slipped."""
+    return typos.mistyped_prices(read_extracts(spark, data_dir))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names and codes that are spelt in several ways, each with the spelling to change it to."""
+    return typos.spelling_variants(read_extracts(spark, data_dir))

@@ -1,4 +1,4 @@
-"""Judging rows one by one against a table's declared constraints.
+"""Checking rows one by one against a table's declared constraints.
 
 Parquet enforces no constraints, so loads, inserts, streams and checks all apply these expressions.
 """
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.parsing import parse, parse_fault
 from tillbook.model import FULL, Profile, Table, Tables, sent_as_text
-from tillbook.operators.joins import flag_known
+from tillbook.operators.joins import flag_unknown
 
 Faults = dict[str, Column]
 
@@ -34,8 +34,8 @@ def broken_rules(table: Table, profile: Profile) -> Faults:
 def broken_links(rows: DataFrame, table: Table, parents: Tables) -> tuple[DataFrame, Faults]:
     """`rows` joined to their parents, and per link: whether its value names no parent. A null passes."""
     for link in table.links:
-        rows = flag_known(rows, parents[link.parent], link.name, f"_known_{link.name}")
-    return rows, {f.name: F.expr(f"{f.name} IS NOT NULL AND NOT _known_{f.name}") for f in table.links}
+        rows = flag_unknown(rows, parents[link.parent], link.name, f"_unknown_{link.name}")
+    return rows, {link.name: F.col(f"_unknown_{link.name}") for link in table.links}
 
 
 def any_of(faults: Faults) -> Column:
@@ -55,7 +55,7 @@ def screen_rows(rows: DataFrame, table: Table, parents: Tables, profile: Profile
 
 
 def screen_lines(lines: DataFrame, table: Table, parents: Tables, profile: Profile = FULL) -> DataFrame:
-    """Convert and judge incoming lines for `table`.
+    """Convert and check incoming lines for `table`.
 
     The result has `line_id`, `batch_id`, the converted attributes, the struct `sent` with their
     original values, and `reason`. That is null for a good line, else the first that applies of 'null',

@@ -14,7 +14,7 @@ WITH limits (name, max_length) AS (
     UNION ALL
     SELECT 'incoming_products', line_id, name, value
     FROM (UNPIVOT incoming_products ON sku, product_name, category, brand, cost_price)
-), judged AS (
+), checked AS (
     SELECT table_name, id, name, trim(value, ' ') AS bare,
            CASE WHEN length(value) > max_length THEN 'too_long'
                 WHEN name LIKE '%dt' THEN
@@ -30,5 +30,5 @@ WITH limits (name, max_length) AS (
     FROM cells LEFT JOIN limits USING (name)
 )
 SELECT table_name, name || ':' || fault AS rule, id::VARCHAR AS row_key, 1::BIGINT AS n_rows
-FROM judged
+FROM checked
 WHERE fault IS NOT NULL

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.model import FULL, SALE_BUSINESS_KEY, SALES, SHELF, SNAPSHOTS, Tables
-from tillbook.operators.joins import flag_known
+from tillbook.operators.joins import flag_unknown
 from tillbook.operators.shelves import paired_days
 from tillbook.quality.screening import any_of, broken_rules
 
@@ -22,9 +22,9 @@ def duplicate_sales(t: Tables) -> DataFrame:
 
 def orphan_sales(t: Tables) -> DataFrame:
     """The id of every sales row whose store or product is null or unknown. Promotions are not checked."""
-    flagged = flag_known(t.sales, t.stores, "store_id", "has_store")
-    flagged = flag_known(flagged, t.products, "product_id", "has_product")
-    return flagged.where("NOT (has_store AND has_product)").select("sale_id")
+    flagged = flag_unknown(t.sales, t.stores, "store_id", "unknown_store")
+    flagged = flag_unknown(flagged, t.products, "product_id", "unknown_product")
+    return flagged.where("unknown_store OR unknown_product OR store_id IS NULL OR product_id IS NULL").select("sale_id")
 
 
 def invalid_promo_dates(t: Tables) -> DataFrame:

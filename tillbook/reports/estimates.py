@@ -35,7 +35,7 @@ def _merged_sketches() -> list[Column]:
 
 def products_sold(sketches: DataFrame) -> DataFrame:
     """Different products sold per city, for each month as `period` YYYY-MM and for the period 'all'."""
-    period = F.explode(F.array(F.col("month_dt").cast("string").substr(1, 7), F.lit("all")))
+    period = F.explode(F.array(F.date_format("month_dt", "yyyy-MM"), F.lit("all")))
     return sketches.withColumn("period", period).groupBy("city", "period").agg(*_merged_sketches())
 
 
@@ -70,7 +70,8 @@ def receipt_quantiles(t: Tables) -> DataFrame:
     )
     value = F.expr("coalesce(exact, CAST(cents AS DECIMAL(30, 0)) * 0.01BD)").cast(MONEY)
     picks = [F.max(F.when(F.col("position") == index, value)).alias(name) for index, name in enumerate(_QUANTILES)]
-    return quantiles.select("*", line).join(outsize, "line", "left").groupBy("city", "month_dt", "sales_rows").agg(*picks)
+    matched = quantiles.select("*", line).join(outsize, "line", "left")
+    return matched.groupBy("city", "month_dt", "sales_rows").agg(*picks)
 
 
 def best_sellers(t: Tables, min_share: float = 0.0015) -> DataFrame:

@@ -23,13 +23,10 @@ def family_members(products: DataFrame) -> DataFrame:
     """
     texts = materialize(products.select("product_id", *(normalized(c).alias(c) for c in ["sku", *_STYLE])))
     styles = texts.groupBy(_STYLE).agg(F.min("product_id").alias("lowest"))
-    styled = materialize(
-        lookup(texts, styles, _STYLE, "left").selectExpr("product_id", "sku", "coalesce(lowest, product_id) AS node")
-    )
-    shared_codes = (
-        styled.groupBy("sku").agg(F.min("node").alias("lowest"), F.max("node").alias("highest")).where("lowest < highest")
-    )
-    roots = connected_components(lookup(styled, shared_codes, "sku").select("node", "lowest"))
+    node = F.coalesce("lowest", "product_id").alias("node")
+    styled = materialize(lookup(texts, styles, _STYLE, "left").select("product_id", "sku", node))
+    codes = styled.groupBy("sku").agg(F.min("node").alias("lowest"), F.max("node").alias("highest"))
+    roots = connected_components(lookup(styled, codes.where("lowest < highest"), "sku").select("node", "lowest"))
     return lookup(styled, roots, "node", "left").selectExpr("product_id", "coalesce(root, node) AS family_id")
 
 

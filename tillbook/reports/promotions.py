@@ -1,6 +1,6 @@
 """What promotions sold and earned. A sale counts for the promotion that it names, whatever its date."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import amount, margin_pct, or_zero, percentage, ratio
@@ -100,7 +100,7 @@ def promo_uplift(t: Tables) -> DataFrame:
         or_zero(F.sum("revenue").over(through_day)).alias("revenue"),
     )
 
-    def gain(measure: str, since: str, until: str):
+    def gain(measure: str, since: str, until: str) -> Column:
         return F.expr(f"sum(CASE reading WHEN '{until}' THEN {measure} WHEN '{since}' THEN -{measure} END)")
 
     during, before = F.col("units_during"), F.col("units_before")

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.reports import estimates, families, promotions, rankings, sales, stock, trends
+from tillbook.reports import estimates, families, promotions, rankings, replenishment, sales, stock, trends
 from tillbook.sources.extracts import read_extracts
 from tillbook.sources.warehouse import Warehouse
 
@@ -141,6 +141,11 @@ def days_of_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock.days_of_cover(read_extracts(spark, data_dir))
 
 
+def replenishment_plan(spark: SparkSession, data_dir: str, target_days: int = 14) -> DataFrame:
+    """What to move between stores, and what to order, so that every shelf's stock lasts."""
+    return replenishment.replenishment_plan(read_extracts(spark, data_dir), target_days)
+
+
 def stockout_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each shelf ran empty, and when it was filled again."""
     return stock.stockout_episodes(read_extracts(spark, data_dir))

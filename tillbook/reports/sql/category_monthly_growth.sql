@@ -1,6 +1,7 @@
 -- DuckDB divides decimals as doubles, so quotients are cut to thousandths in integers and then rounded.
 WITH months AS (
-    SELECT date_trunc('month', sale_dt)::DATE AS month_dt, city, category, sum(sale_price::DECIMAL(24, 2) * qty) AS revenue
+    SELECT date_trunc('month', sale_dt)::DATE AS month_dt, city, category,
+           sum(sale_price::DECIMAL(24, 2) * qty) AS revenue
     FROM store_sales JOIN stores USING (store_id) JOIN products USING (product_id)
     WHERE sale_dt IS NOT NULL
     GROUP BY ALL

@@ -4,7 +4,8 @@ WITH counted AS (
     WHERE COLUMNS(*) IS NOT NULL
     GROUP BY ALL
 ), held AS (
-    SELECT date_trunc('month', snapshot_dt)::DATE AS month_dt, store_id, product_id, avg(greatest(stock_qty, 0)) AS stock
+    SELECT date_trunc('month', snapshot_dt)::DATE AS month_dt, store_id, product_id,
+           avg(greatest(stock_qty, 0)) AS stock
     FROM counted
     GROUP BY ALL
 ), sold AS (

@@ -5,7 +5,8 @@ WITH counted AS (
     WHERE COLUMNS(*) IS NOT NULL
     GROUP BY ALL
 ), sold AS (
-    SELECT store_id, product_id, sale_dt AS snapshot_dt, sum(qty) AS units, sum(sale_price::DECIMAL(24, 2) * qty) AS value
+    SELECT store_id, product_id, sale_dt AS snapshot_dt,
+           sum(qty) AS units, sum(sale_price::DECIMAL(24, 2) * qty) AS value
     FROM store_sales
     GROUP BY ALL
 ), days AS (

@@ -4,7 +4,10 @@ WITH offers AS (
                 THEN try_cast(trim(cost_price, ' ') AS DECIMAL(12, 2)) END AS new_cost
     FROM incoming_products
 ), new_costs AS (
-    SELECT sku, arg_max(new_cost, line_id) AS new_cost FROM offers WHERE new_cost BETWEEN 0 AND 9999999999.99 GROUP BY sku
+    SELECT sku, arg_max(new_cost, line_id) AS new_cost
+    FROM offers
+    WHERE new_cost BETWEEN 0 AND 9999999999.99
+    GROUP BY sku
 ), profits AS (
     SELECT date_trunc('month', sale_dt)::DATE AS month_dt, category,
            sum((sale_price::DECIMAL(24, 2) - cost_price) * qty) AS profit_before,

@@ -4,7 +4,8 @@ WITH counted AS (
     WHERE COLUMNS(*) IS NOT NULL
     GROUP BY ALL
 ), closing AS (
-    SELECT date_trunc('month', snapshot_dt)::DATE AS month_dt, store_id, product_id, arg_max(stock_qty, snapshot_dt) AS units
+    SELECT date_trunc('month', snapshot_dt)::DATE AS month_dt, store_id, product_id,
+           arg_max(stock_qty, snapshot_dt) AS units
     FROM counted
     GROUP BY ALL
 )

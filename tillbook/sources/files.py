@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -57,10 +59,19 @@ class Location:
         if file_system.exists(target_path) or not file_system.rename(path, target_path):
             raise FileExistsError(target.path)
 
-    def make_temporary_folder(self) -> None:
-        """Create this folder, which must be new, and remove it when the application ends."""
+    def make_temporary_folder(self) -> Callable[[], None]:
+        """Create this folder, which must be new, to last until the application ends.
+
+        Returns a function that removes it sooner.
+        """
         file_system, path = self._resolve()
         if file_system.exists(path):
             raise FileExistsError(self.path)
         file_system.mkdirs(path)
         file_system.deleteOnExit(path)
+
+        def remove() -> None:
+            file_system.cancelDeleteOnExit(path)
+            file_system.delete(path, True)
+
+        return remove

@@ -1,12 +1,17 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.sources.files import Location
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder named by `spark.checkpoint.dir`. Only a local session may do without one."""
@@ -31,6 +36,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, fixes values that could differ on a retry, and tells Spark the true size.
     """
     folder = new_folder(rows.sparkSession, "scratch")
-    folder.make_temporary_folder()
+    remove = folder.make_temporary_folder()
+    if scope := _scope.get():
+        scope.callback(remove)
     rows.write.mode("append").parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove what this thread materializes inside the block at its end, for work that repeats without end."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield

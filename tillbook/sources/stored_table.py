@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,10 @@ class Version:
     progress: Progress | None = None
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
+
+
 def _view_setting(view: str) -> str:
     return f"tillbook.view.{view}"
 
@@ -77,10 +82,7 @@ class StoredTable:
         if version.folders:
             reader = self.spark.read.schema(schema).option("basePath", self._data.path)
             parts.append(reader.parquet(*((self._data / folder).path for folder in version.folders)))
-        if not parts:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
-        first, *rest = (part.select(schema.names) for part in parts)
-        return first.union(*rest) if rest else first
+        return reduce(DataFrame.union, [part.select(schema.names) for part in parts] or [no_rows(self.spark, schema)])
 
     def appended_between(self, earlier: Version, later: Version) -> DataFrame | None:
         """The rows added from one version to a later one, or None if rows were also replaced."""
@@ -105,7 +107,7 @@ class StoredTable:
         current = self.version()
         folders = [*current.folders, *self._write(rows, current.partition_by)]
         schema = _widened(current.schema, rows.schema)
-        self._commit(current, replace(current, schema=schema, folders=folders, progress=progress))
+        self._commit(current, replace(current, schema=schema, folders=folders, progress=progress or current.progress))
 
     def replace_partitions(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Replace the partitions that occur in `rows`. The files of all others stay as they are."""

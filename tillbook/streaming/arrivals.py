@@ -11,7 +11,7 @@ from tillbook.sources.files import Location
 BYTES_PER_BATCH = 8 * 2**30
 
 
-def stream_extract(spark: SparkSession, data_dir: str, table: Table, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
+def stream_extract(spark: SparkSession, data_dir: str, table: Table, bytes_per_batch: int) -> DataFrame:
     """One extract as a stream, under its declared schema."""
     path = extract_path(data_dir, table)
     if Location(spark, path).is_file():

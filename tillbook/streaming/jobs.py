@@ -5,14 +5,10 @@ no result depends on the order or the cuts of the input. State therefore never e
 need any keep it in RocksDB, on disk.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.model import SALE_BUSINESS_KEY, SALES, SHELF, Tables
 from tillbook.operators.joins import stack
@@ -26,60 +22,7 @@ from tillbook.session import run_together
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.arrivals import first_deliveries
 from tillbook.streaming.live_table import PRESENT, LiveTable
-
-# Used wherever the session does not set them itself.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
-@dataclass(frozen=True)
-class StreamJob:
-    """A stream of changes, the function that stores a micro-batch of them, and the one that reads the result."""
-
-    changes: DataFrame
-    checkpoint: str
-    write: Callable[[DataFrame, int], None]
-    read: Callable[[], DataFrame]
-    stateful: bool = True
-
-    def start(self, every: str | None = None) -> StreamingQuery:
-        """Resume from the checkpoint. Runs at an interval such as '1 minute', or else until caught up."""
-        writer = self.changes.writeStream.outputMode("update").option("checkpointLocation", self.checkpoint)
-        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with _state_on_disk(self.changes.sparkSession):
-            return writer.foreachBatch(self._write_computed if self.stateful else self.write).start()
-
-    def catch_up(self) -> DataFrame:
-        """Take in everything that has arrived, stop, and return the stored result."""
-        self.start().awaitTermination()
-        return self.read()
-
-    def _write_computed(self, changes: DataFrame, batch_id: int) -> None:
-        # State advances only when a micro-batch is computed. That must happen in full, even on a replay
-        # that `write` skips, and should not happen again for each use of the rows.
-        changes.persist()
-        try:
-            changes.count()
-            self.write(changes, batch_id)
-        finally:
-            changes.unpersist()
+from tillbook.streaming.runner import StreamJob
 
 
 def sales_ingest(t: Tables, warehouse: Warehouse) -> StreamJob:
@@ -156,8 +99,8 @@ def low_stock_watchlist(t: Tables, warehouse: Warehouse, threshold: int = LOW_ST
     )
 
     def update(shelves: DataFrame, batch_id: int) -> None:
-        described = describe_shelves(shelves, t)
-        table.write(described.select(*SHELF, "city", "sku", "product_name", "snapshot_dt", "stock_qty", PRESENT), batch_id)
+        columns = [*SHELF, "city", "sku", "product_name", "snapshot_dt", "stock_qty", PRESENT]
+        table.write(describe_shelves(shelves, t).select(columns), batch_id)
 
     return StreamJob(changes, warehouse.checkpoint(name), update, table.read)
 
