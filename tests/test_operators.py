@@ -32,10 +32,15 @@ def largest_share(rows) -> float:
 def test_lookup_with_hot_keys_equals_a_plain_join(large, how):
     key = "CASE id % 4 WHEN 0 THEN 8 WHEN 1 THEN 7 WHEN 2 THEN id END AS k"
     rows = large.range(60_000, numPartitions=8).selectExpr(key)
-    table = large.range(0, 1000, 2).selectExpr("id AS k", "-id AS v")
+    table = large.range(0, 1000, 2).selectExpr("int(id) AS k", "-id AS v")
     assert_same_rows(rows_of(lookup(rows, table, "k", how)), rows_of(rows.join(table, "k", how)))
 
 
+def test_lookup_matches_a_hot_struct_key_that_holds_a_null(large):
+    key = "struct(if(id % 2 = 0, NULL, id) AS part) AS k"
+    assert lookup(large.range(40_000).selectExpr(key), large.range(2).selectExpr(key), "k").count() == 20_001
+
+
 def test_lookup_spreads_exact_copies_over_tasks(large):
     rows = large.range(64_000, numPartitions=64).selectExpr("if(id % 10 = 0, id, 7) AS k")
     table = large.range(64_000).toDF("k")

@@ -1,3 +1,4 @@
+from os.path import relpath
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -79,7 +80,8 @@ def test_a_linked_table_grows_without_touching_its_source(table, letters, tmp_pa
     source = tmp_path / "source"
     letters((1, "a")).write.parquet(str(source), partitionBy="part")
     files = set(source.rglob("*"))
-    table.link(str(source), letters().schema)
+    table.link(relpath(source), letters().schema)
+    assert table.version().linked == f"file:{source}"
     table.append(letters((2, "b")).selectExpr("*", "7 AS extra"))
     assert contents(table) == {(1, "a", None), (2, "b", 7)}
     table.drop()

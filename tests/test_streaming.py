@@ -123,6 +123,15 @@ def test_live_tables_fold_their_parts_without_changing_their_rows(spark, warehou
     assert dict(rows_of(latest.read())) == {None: None, "b": 5}
 
 
+def test_a_live_table_skips_a_replay_but_refuses_a_stream_that_starts_over(spark, warehouse):
+    table = LiveTable(warehouse.table("numbers"))
+    for batch_id in (0, 1, 1):
+        table.write(spark.range(1), batch_id)
+    assert table.read().count() == 2
+    with pytest.raises(RuntimeError, match="ahead of its stream"):
+        table.write(spark.range(1), 0)
+
+
 @pytest.mark.parametrize("name", ["streamed_sales", "live_daily_store_sales"])
 def test_a_stream_can_start_before_its_first_file(spark, warehouse, tmp_path, name):
     query = STREAMS[name][1]

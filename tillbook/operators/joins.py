@@ -36,7 +36,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
 
-    key_hash = F.xxhash64(*keys)
+    # Both sides hash their keys in the same type, or a hot int would not be recognised as a bigint.
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
     counts = rows.groupBy(key_hash.alias("key_hash")).count().where(F.col("count") >= _HOT_KEY_ROWS)
     hot_hashes = [row.key_hash for row in counts.orderBy(F.desc("count")).take(_HEAVIEST_KEYS)]
     if not hot_hashes:

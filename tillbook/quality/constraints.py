@@ -6,7 +6,7 @@ Clean tables give no rows.
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.parsing import parse_fault
@@ -47,10 +47,14 @@ def _counted(findings: Iterable[DataFrame]) -> DataFrame:
     return stack(findings).groupBy("table_name", "rule", "row_key").agg(F.count("*").alias("n_rows"))
 
 
-def _value_counts(rows: DataFrame, table: Table, rule: str, columns: Sequence[str], text: Column) -> DataFrame:
+def _null_or_repeated(rows: DataFrame, table: Table, rule: str, columns: Sequence[str]) -> DataFrame:
+    present = F.col(columns[0]).isNotNull()
     counts = rows.groupBy(*columns).agg(F.count("*").alias("n_rows"))
-    return counts.select(
-        F.lit(table.name).alias("table_name"), F.lit(rule).alias("rule"), text.alias("row_key"), "n_rows"
+    return counts.where(~present | (F.col("n_rows") > 1)).select(
+        F.lit(table.name).alias("table_name"),
+        F.lit(rule).alias("rule"),
+        F.when(present, F.concat_ws("|", *columns)).alias("row_key"),
+        "n_rows",
     )
 
 
@@ -61,21 +65,16 @@ def check_not_null(t: Tables) -> DataFrame:
 
 def check_primary_keys(t: Tables) -> DataFrame:
     """Primary keys that are null or on several rows, exact copies included."""
-    counts = stack(
-        _value_counts(t[table], table, table.key, [table.key], F.col(table.key).cast("string"))
-        for table in ALL_TABLES
-    )
-    return counts.where("n_rows > 1 OR row_key IS NULL")
+    return stack(_null_or_repeated(t[table], table, table.key, [table.key]) for table in ALL_TABLES)
 
 
 def check_unique(t: Tables, profile: Profile = FULL) -> DataFrame:
     """Values of unique keys that are on several rows, their parts joined by '|'. Nulls never collide."""
-    counts = stack(
-        _value_counts(t[table].dropna(subset=key.columns), table, key.name, key.columns, F.concat_ws("|", *key.columns))
+    return stack(
+        _null_or_repeated(t[table].dropna(subset=key.columns), table, key.name, key.columns)
         for table in ALL_TABLES
         if (key := profile.unique(table))
     )
-    return counts.where("n_rows > 1")
 
 
 def check_foreign_keys(t: Tables) -> DataFrame:

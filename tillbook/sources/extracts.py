@@ -34,10 +34,10 @@ def read_extract(spark: SparkSession, data_dir: str, table: Table, verify: bool
     `verify` first compares that schema with the files', at the price of a small Spark job. Without
     it, a wrong type fails in the scan and a missing column reads as nulls.
     """
-    reader = spark.read if verify else spark.read.schema(table.schema)
-    rows = reader.parquet(extract_path(data_dir, table))
-    verify_schema(table, rows.schema)
-    return rows if rows.columns == table.columns else rows.select(table.columns)
+    path = extract_path(data_dir, table)
+    if verify:
+        verify_schema(table, spark.read.parquet(path).schema)
+    return spark.read.schema(table.schema).parquet(path).selectExpr(table.columns)
 
 
 def read_extracts(spark: SparkSession, data_dir: str, verify: bool = False) -> Tables:

@@ -21,6 +21,11 @@ class Location:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def uri(self) -> str:
+        """The full name, which holds in any working directory."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toString()
+
     def is_file(self) -> bool:
         file_system, path = self._resolve()
         return file_system.isFile(path)

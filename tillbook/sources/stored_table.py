@@ -93,7 +93,7 @@ class StoredTable:
 
     def link(self, path: str, schema: StructType) -> None:
         """Start the table from Parquet files that lie elsewhere and stay there, without copying them."""
-        self._commit(self.version(), Version(schema=schema.jsonValue(), linked=path))
+        self._commit(self.version(), Version(schema=schema.jsonValue(), linked=Location(self.spark, path).uri()))
 
     def replace(self, rows: DataFrame, partition_by: str | None = None, progress: Progress | None = None) -> None:
         """Make `rows` the whole table. `partition_by` also holds for later writes."""

@@ -52,7 +52,9 @@ class LiveTable:
     def write(self, changes: DataFrame, batch_id: int) -> None:
         """Take in one micro-batch, unless it was taken in just before the stream stopped."""
         version = self.stored.version()
-        if version.progress and version.progress["batch_id"] >= batch_id:
+        if version.progress and version.progress["batch_id"] > batch_id:
+            raise RuntimeError(f"{self.stored.location.path} is ahead of its stream. Was the checkpoint lost?")
+        if version.progress and version.progress["batch_id"] == batch_id:
             return
         part = changes.withColumn(_BATCH, F.lit(batch_id).cast("bigint"))
         progress = {"batch_id": batch_id}
