@@ -4,16 +4,19 @@ Views and functions are registered as SQL text, which Spark resolves anew on eve
 from a DataFrame would keep the list of files that it first saw and miss rows appended later.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.money import MONEY, amount_sql
 from tillbook.model import ALL_TABLES, SALES, Table
+from tillbook.operators.joins import stack
 from tillbook.reports.promotions import NO_PROMO
 from tillbook.reports.stock import LOW_STOCK
+from tillbook.session import run_together
 from tillbook.sources.extracts import extract_path
-from tillbook.sources.stored_table import drop_view
+from tillbook.sources.stored_table import drop_view, release_view
 from tillbook.sources.warehouse import Warehouse
 
 _REVENUE = amount_sql("qty", "sale_price")
@@ -76,10 +79,12 @@ FUNCTIONS = {
 
 def publish_extracts(spark: SparkSession, data_dir: str, tables: Iterable[Table] = ALL_TABLES) -> None:
     """Let SQL read extracts by their table names. Each query sees the files that are there by then."""
-    for table in tables:
+
+    def scan(table: Table) -> str:
         path = extract_path(data_dir, table).replace("`", "``")
-        drop_view(spark, table.name)
-        spark.sql(f"CREATE TEMPORARY VIEW {table.name} AS SELECT {', '.join(table.columns)} FROM parquet.`{path}`")
+        return f"SELECT {', '.join(table.columns)} FROM parquet.`{path}`"
+
+    _define_views(spark, {table.name: scan(table) for table in tables})
 
 
 def publish_warehouse(warehouse: Warehouse) -> None:
@@ -92,8 +97,16 @@ def publish_warehouse(warehouse: Warehouse) -> None:
 
 def publish_views(spark: SparkSession) -> None:
     """Create or replace the report views over the published tables, and `sales` as a short name."""
-    for name, query in {"sales": f"SELECT {', '.join(SALES.columns)} FROM {SALES.name}", **VIEWS}.items():
-        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query}")
+    _define_views(spark, {"sales": f"SELECT {', '.join(SALES.columns)} FROM {SALES.name}", **VIEWS})
+
+
+def _define_views(spark: SparkSession, queries: Mapping[str, str]) -> None:
+    def define(name: str) -> None:
+        release_view(spark, name)
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {queries[name]}")
+
+    # Spark lists the files of a view's tables when it is defined, which is worth doing side by side.
+    run_together(spark, [partial(define, name) for name in queries])
 
 
 def publish_functions(spark: SparkSession, names: Iterable[str] = tuple(FUNCTIONS)) -> None:
@@ -120,4 +133,4 @@ def view_totals(spark: SparkSession) -> DataFrame:
         f"SELECT '{view}' AS view_name, count(*) AS n_rows, sum({column}) AS total_units FROM {view}"
         for view, column in units.items()
     )
-    return spark.sql(" UNION ALL ".join(totals))
+    return stack(run_together(spark, [partial(spark.sql, query) for query in totals]))

@@ -14,7 +14,7 @@ from tillbook.quality.screening import screen_rows
 from tillbook.session import run_together
 from tillbook.sources.csv_files import read_csv, write_csv
 from tillbook.sources.layout import replace_clustered
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import materialize, short_lived_scratch
 from tillbook.sources.warehouse import Warehouse
 
 
@@ -42,12 +42,14 @@ def rejected_rows(warehouse: Warehouse) -> DataFrame:
     return stack(map(listed, ALL_TABLES))
 
 
+@short_lived_scratch()
 def _load(source: Tables, table: Table, parents: Tables, warehouse: Warehouse, profile: Profile) -> None:
-    screened = screen_rows(source[table], table, parents, profile)
+    # Written out once, the checked rows feed both outputs without their joins and shuffle running again.
+    screened = materialize(screen_rows(source[table], table, parents, profile).distinct())
     if unique := profile.unique(table):
         screened = _reject_duplicates(screened, table, unique)
-    accepted = screened.where("reason IS NULL").drop("reason").distinct()
-    rejected = screened.where("reason IS NOT NULL").distinct()
+    accepted = screened.where("reason IS NULL").drop("reason")
+    rejected = screened.where("reason IS NOT NULL")
     writes = [
         partial(replace_clustered, warehouse.table(table.name), table, accepted, estimated_bytes(source[table])),
         partial(warehouse.quarantine(table.name).replace, rejected),

@@ -45,7 +45,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def short_lived_scratch() -> Iterator[None]:
-    """Remove what this thread materializes inside the block at its end, for work that repeats without end."""
+    """Remove what this thread materializes inside the block at its end. For work whose results are stored."""
     with ExitStack() as scope:
         scope.callback(_scope.reset, _scope.set(scope))
         yield

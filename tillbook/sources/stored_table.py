@@ -48,9 +48,13 @@ def _view_setting(view: str) -> str:
     return f"tillbook.view.{view}"
 
 
-def drop_view(spark: SparkSession, view: str) -> None:
-    """Drop a temporary view, so that no stored table brings it back."""
+def release_view(spark: SparkSession, view: str) -> None:
+    """Stop a view from following the stored table that published it."""
     spark.conf.unset(_view_setting(view))
+
+
+def drop_view(spark: SparkSession, view: str) -> None:
+    release_view(spark, view)
     spark.catalog.dropTempView(view)
 
 
