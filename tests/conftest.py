@@ -5,12 +5,12 @@ import pytest
 
 from tests.awkward import awkward_rows
 from tests.support import write_extracts
-from tillbook import Warehouse, build_session
+from tillbook import Warehouse, local_session
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
+    session = local_session(settings={"spark.sql.shuffle.partitions": "8"})
     session.sparkContext.setLogLevel("OFF")
     return session
 

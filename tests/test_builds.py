@@ -1,14 +1,18 @@
 from datetime import date
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from tests.sample import SAMPLE, sample_with
 from tests.support import as_text, assert_same_rows, frame, rows_of, stopping_before_commit, tables
 from tillbook import read_extracts
-from tillbook.model import ALL_TABLES, SALES
+from tillbook.model import ALL_TABLES, SALES, SHELF
+from tillbook.operators.totals import presummed
 from tillbook.plans import builds, catalog, maintenance
 from tillbook.plans.load import rejected_rows, reload_tables
 from tillbook.plans.rollup import ROLLUP, refresh_rollup
 from tillbook.quality import constraints
-from tillbook.reports.sales import monthly_sales
+from tillbook.reports.sales import city_avg_receipt, monthly_sales, product_margin
 
 PERIOD = date(2026, 1, 1), date(2026, 1, 31)
 
@@ -45,6 +49,16 @@ def test_a_full_build_that_stopped_is_simply_run_again(spark, warehouse, awkward
     assert as_text(maintenance.sql(spark.newSession(), warehouse.location.path, call)) == [("6.00",)]
 
 
+def test_reports_give_the_same_from_shared_totals_or_refuse_them(spark, awkward_dir):
+    lines = read_extracts(spark, awkward_dir)
+    totals = presummed(lines, *SHELF)
+    for report in (product_margin, city_avg_receipt):
+        assert report(totals).dtypes == report(lines).dtypes
+        assert_same_rows(rows_of(report(totals)), rows_of(report(lines)))
+    with pytest.raises(AnalysisException, match="sale_dt"):
+        monthly_sales(totals)
+
+
 def test_a_reload_replaces_the_tables_and_drops_what_was_derived_from_them(spark, warehouse):
     reload_tables(tables(spark, **SAMPLE), warehouse)
     catalog.publish_warehouse(warehouse)

@@ -1,8 +1,20 @@
+import csv
+from pathlib import Path
+
 import pytest
 
-from tests.sample import SAMPLE
-from tests.support import as_text, write_extracts
+from tests.sample import SAMPLE, sample_with
+from tests.support import as_text, rows_of, write_extracts
 from tillbook.cli import all_queries, main
+from tillbook.model import ALL_TABLES, SALES, STORES, incoming
+from tillbook.plans import maintenance
+from tillbook.reports import queries as reports
+
+
+def write_csv_file(path: Path, table, rows) -> str:
+    with path.open("w", encoding="utf-8", newline="") as file:
+        csv.writer(file, lineterminator="\n").writerows([table.columns, *rows])
+    return str(path)
 
 
 @pytest.fixture
@@ -33,6 +45,37 @@ def test_a_warehouse_can_be_loaded_refreshed_and_queried(data_dir, tmp_path, cap
     assert "350.01" in capsys.readouterr().out
 
 
+def test_a_warehouse_lives_on_csv_files_alone(spark, warehouse, tmp_path):
+    folder = warehouse.location.path
+    exported = sample_with(store_sales=[(11, "2024-03-01", 9, 1, 1, "10.00", None)])
+    for table in ALL_TABLES:
+        write_csv_file(tmp_path / f"{table.name}.csv", table, exported[table.name])
+    assert rows_of(maintenance.load_csv(spark, folder, str(tmp_path))) == [("store_sales", 11, "parent")]
+
+    shop = write_csv_file(tmp_path / "shop.csv", incoming(STORES, "lines"), [(1, 1, "Quay, East", "Dale", "S", "mall")])
+    sale = write_csv_file(tmp_path / "sale.csv", incoming(SALES, "lines"), [(1, 1, "2024-03-02", 5, 1, 2, 7.5, None)])
+    main(["insert_csv", folder, "stores", shop])
+    main(["insert_csv", folder, "store_sales", sale])
+    assert ("Dale", 1, "15.00", "15.00") in as_text(reports.city_avg_receipt(spark, folder))
+
+    assert maintenance.unused_folders(spark, folder).isEmpty()
+    maintenance.recluster(spark, folder)
+    assert len(warehouse.table(SALES.name).version().folders) == 1
+    assert maintenance.unused_folders(spark, folder).count() == 4
+    assert rows_of(maintenance.insert_csv(spark, folder, SALES, sale)) == [(1, 1, "appended", 11)]
+    assert warehouse.tables().sales.count() == 11
+
+
+def test_a_bad_csv_record_stops_a_load_before_any_table_changes(spark, warehouse, tmp_path):
+    # The broken sale is made up for the test.
+    exported = sample_with(store_sales=[(11, "2024-03-01", 1, 1, "many", "10.00", None)])
+    for table in ALL_TABLES:
+        write_csv_file(tmp_path / f"{table.name}.csv", table, exported[table.name])
+    with pytest.raises(Exception, match="store_sales.csv"):
+        maintenance.load_csv(spark, warehouse.location.path, str(tmp_path))
+    assert warehouse.stored_tables() == []
+
+
 def test_an_unknown_profile_is_a_usage_error(capsys):
     with pytest.raises(SystemExit):
         main(["check_unique", "anywhere", "--profile", "strict"])

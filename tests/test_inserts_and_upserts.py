@@ -70,6 +70,14 @@ def test_a_replay_appends_only_the_batches_that_are_new(stocked):
     assert stocked.quarantine("store_sales_inserts").read().count() == 2
 
 
+def test_keys_continue_after_rows_that_another_job_appended(spark, stocked):
+    insert(stocked, SALES, SALES_LINES)
+    stocked.table(SALES.name).append(frame(spark, SALES, [(500, "2024-03-03", 1, 1, 1, "1", None)]))
+    outcome = insert(stocked, SALES, [(6, 0, "2024-03-03", 1, 1, "1", "1", None)])
+    assert rows_of(outcome.appended.select("sale_id")) == [(501,)]
+    assert not any("/extracts/" in file for file in outcome.appended.inputFiles())
+
+
 @pytest.mark.parametrize("stop_at", ["table", "quarantine"])
 def test_rejected_batches_block_nothing_and_a_restart_ends_the_same(stocked, stop_at):
     stored = {"table": stocked.table(SNAPSHOTS.name), "quarantine": stocked.quarantine("inventory_snapshots_inserts")}

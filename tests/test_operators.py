@@ -14,6 +14,7 @@ from tillbook.operators.conflicts import losing_batches
 from tillbook.operators.joins import lookup
 from tillbook.operators.kmeans import kmeans
 from tillbook.operators.numbering import dense_rank_descending, number_rows, running_sum
+from tillbook.operators.skew import hot_keys
 from tillbook.operators.sorting import sort_listing
 
 
@@ -48,6 +49,16 @@ def test_lookup_spreads_exact_copies_over_tasks(large):
     assert largest_share(lookup(rows, table, "k")) < 0.3
 
 
+def test_hot_keys_are_cut_in_proportion_to_their_share_and_the_width_of_the_cluster(spark):
+    rows = spark.range(1_200_000).selectExpr("CASE WHEN id % 3 = 0 THEN NULL WHEN id % 12 = 1 THEN 1 ELSE id END AS k")
+    for width in (50, 500):
+        with settings(spark, {"spark.sql.shuffle.partitions": str(width)}):
+            pieces = sorted(n for _, n in rows_of(hot_keys(rows, ["k"])))
+        assert pieces == pytest.approx([8 * width / 12, 8 * width / 3], rel=0.15)
+    assert hot_keys(rows.where("k > 1"), ["k"]) is None
+    assert hot_keys(rows.where("k < 0"), ["k"]) is None
+
+
 def test_lookup_broadcasts_only_within_the_threshold(spark):
     rows = spark.range(2_000_000)
     assert "BroadcastExchange" in plan_of(lookup(rows, spark.range(1000), "id"))

@@ -98,6 +98,17 @@ def test_appended_rows_are_known_until_the_table_is_replaced(table, letters):
     assert table.appended_between(first, table.version()) is None
 
 
+def test_rows_with_a_later_column_are_found_without_the_earlier_files(table, letters):
+    table.replace(letters((1, "a")), partition_by="part")
+    earlier_files = set(table.read().inputFiles())
+    table.append(letters((2, "b")).selectExpr("*", "7 AS extra"))
+    table.append(letters((3, "c")))
+    assert rows_of(table.rows_with("extra")) == [(2, "b", 7)]
+    assert earlier_files.isdisjoint(table.rows_with("extra").inputFiles())
+    table.replace_partitions(letters((1, "A")).selectExpr("*", "8 AS extra"))
+    assert sorted(rows_of(table.rows_with("extra"))) == [(1, "A", 8), (2, "b", 7)]
+
+
 def test_unused_folders_are_those_of_earlier_versions(table, letters):
     table.replace(letters((1, "a")))
     old_folders = {str(Path(file.removeprefix("file://")).parent) for file in table.read().inputFiles()}

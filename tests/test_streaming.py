@@ -111,8 +111,8 @@ def test_a_backlog_is_worked_off_in_several_micro_batches(spark, warehouse, inbo
 
 
 def test_live_tables_fold_their_parts_without_changing_their_rows(spark, warehouse):
-    totals = replace(LiveTable.totals(warehouse.table("totals"), ["n"]), max_parts=2)
-    latest = replace(LiveTable.latest(warehouse.table("latest"), ["k"]), max_parts=2)
+    totals = replace(LiveTable.totals(warehouse.table("totals"), ["n"]), fold_size=2)
+    latest = replace(LiveTable.latest(warehouse.table("latest"), ["k"]), fold_size=2)
     changes = [(None, 1, True), ("a", 2, True), (None, None, True), ("a", 4, False), ("b", 5, True)]
     for batch_id, change in enumerate(changes):
         rows = frame(spark, f"k string, n bigint, {PRESENT} boolean", [change])
@@ -123,6 +123,21 @@ def test_live_tables_fold_their_parts_without_changing_their_rows(spark, warehou
     assert dict(rows_of(latest.read())) == {None: None, "b": 5}
 
 
+def test_folding_new_parts_keeps_their_removals_and_leaves_old_parts_alone(spark, warehouse):
+    latest = replace(LiveTable.latest(warehouse.table("latest"), ["k"]), fold_size=2)
+    log = LiveTable(warehouse.table("log"), fold_size=2)
+    parts = []
+    for batch_id, change in enumerate([("a", True), ("b", True), ("c", True), ("b", False), ("a", False), ("d", True)]):
+        rows = frame(spark, f"k string, {PRESENT} boolean", [change])
+        latest.write(rows, batch_id)
+        log.write(rows.drop(PRESENT), batch_id)
+        parts.append(log.stored.version().folders)
+    assert [len(folders) for folders in parts] == [1, 1, 2, 1, 2, 2]
+    assert parts[5][0] == parts[3][0]
+    assert sorted(key for (key,) in rows_of(log.read())) == list("aabbcd")
+    assert sorted(key for (key,) in rows_of(latest.read())) == list("cd")
+
+
 def test_a_live_table_skips_a_replay_but_refuses_a_stream_that_starts_over(spark, warehouse):
     table = LiveTable(warehouse.table("numbers"))
     for batch_id in (0, 1, 1):

@@ -1,8 +1,8 @@
 """Sales and stock analytics for a retail chain, on PySpark."""
 
 from tillbook.model import FULL, LITE, Tables
-from tillbook.session import build_session
+from tillbook.session import build_session, local_session
 from tillbook.sources.extracts import read_extracts
 from tillbook.sources.warehouse import Warehouse
 
-__all__ = ["FULL", "LITE", "Tables", "Warehouse", "build_session", "read_extracts"]
+__all__ = ["FULL", "LITE", "Tables", "Warehouse", "build_session", "local_session", "read_extracts"]

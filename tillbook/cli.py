@@ -3,24 +3,22 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tillbook.model import FULL, LITE, Profile
+from tillbook.model import ALL_TABLES, FULL, LITE, Profile, Table
 from tillbook.models import queries as models
 from tillbook.plans import maintenance
 from tillbook.plans import queries as plans
 from tillbook.quality import queries as quality
 from tillbook.reports import queries as reports
-from tillbook.session import build_session
+from tillbook.session import build_session, local_session
 from tillbook.streaming import queries as streaming
 
 Command = Callable[..., DataFrame]
 
-_PROFILES = {"full": FULL, "lite": LITE}
-
 
 def _public_functions(*modules) -> dict[str, Command]:
     return {
@@ -36,14 +34,22 @@ def all_queries() -> dict[str, Command]:
     return _public_functions(reports, quality, plans, streaming, models)
 
 
-def _profile(name: str) -> Profile:
-    if name not in _PROFILES:
-        raise argparse.ArgumentTypeError(f"choose from {', '.join(_PROFILES)}")
-    return _PROFILES[name]
+def _one_of(choices: Mapping[str, object]) -> Callable[[str], object]:
+    def choose(name: str) -> object:
+        if name not in choices:
+            raise argparse.ArgumentTypeError(f"choose from {', '.join(choices)}")
+        return choices[name]
+
+    return choose
 
 
 def _parser(commands: dict[str, Command]) -> argparse.ArgumentParser:
-    converters = {int: int, date: date.fromisoformat, Profile: _profile}
+    converters = {
+        int: int,
+        date: date.fromisoformat,
+        Profile: _one_of({"full": FULL, "lite": LITE}),
+        Table: _one_of({table.name: table for table in ALL_TABLES}),
+    }
     parser = argparse.ArgumentParser(prog="tillbook", description="Sales and stock analytics on Spark.")
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, command in commands.items():
@@ -57,6 +63,7 @@ def _parser(commands: dict[str, Command]) -> argparse.ArgumentParser:
             else:
                 options.add_argument(f"--{parameter.name.replace('_', '-')}", type=convert, default=parameter.default)
         options.add_argument("--output", help="write the whole result to this new Parquet folder")
+        options.add_argument("--local-cores", type=int, help="run on this machine alone, tuned for this many cores")
     return parser
 
 
@@ -66,8 +73,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     command, output = commands[arguments.pop("command")], arguments.pop("output")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tillbook").setLevel(logging.INFO)
-    result = command(build_session(), **arguments)
+    cores = arguments.pop("local_cores")
+    result = command(local_session(cores) if cores else build_session(), **arguments)
     if output:
         result.write.parquet(output)
     else:
-        result.show(truncate=60)
+        result.show(truncate=120)

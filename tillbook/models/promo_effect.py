@@ -40,10 +40,9 @@ def promo_incremental_effect(t: Tables) -> DataFrame:
     `measured_pct` is the part of the campaign's stocked shelf days that have a baseline and so are in
     the figures. A shelf that only ever sold during campaigns has none.
     """
-    lines = _lines(t)
-    campaign_days = materialize(_campaign_days(lines))
+    campaign_days = materialize(_campaign_days(_lines(t.sales.where("promo_id IS NOT NULL"), t.promotions)))
     covered = campaign_days.selectExpr("product_id", "day", "true AS covered").distinct()
-    panel = materialize(_offered_days(lines, t).join(covered, ["product_id", "day"], "left"))
+    panel = materialize(_offered_days(t).join(covered, ["product_id", "day"], "left"))
     # The season has one row per calendar day.
     seasoned = panel.join(F.broadcast(_fit_season(panel.where("covered IS NULL AND NOT marked_down"))), "day", "left")
     rates = materialize(_shelf_rates(seasoned.where("covered IS NULL AND season > 0")))
@@ -84,9 +83,9 @@ def promo_incremental_effect(t: Tables) -> DataFrame:
     )
 
 
-def _lines(t: Tables) -> DataFrame:
+def _lines(sales: DataFrame, promotions: DataFrame) -> DataFrame:
     """Usable sales with `price` before the campaign's discount. `promo_id` stays only within its dates."""
-    lines = lookup(usable_sales(t.sales.where("sale_price >= 0")), t.promotions, "promo_id", "left")
+    lines = lookup(usable_sales(sales.where("sale_price >= 0")), promotions, "promo_id", "left")
     running = "sale_dt BETWEEN start_dt AND end_dt"
     paid_part = f"if({running} AND discount_pct > 0 AND discount_pct < 100, 1 - double(discount_pct) / 100, 1)"
     return lines.selectExpr(
@@ -119,7 +118,7 @@ def _campaign_days(lines: DataFrame) -> DataFrame:
     return days.select("promo_id", "product_id", "day", share.alias("share"))
 
 
-def _offered_days(lines: DataFrame, t: Tables) -> DataFrame:
+def _offered_days(t: Tables) -> DataFrame:
     """Every day on which a shelf was on offer and in stock, days without sales included."""
     counts = complete_counts(t.snapshots).selectExpr(*SHELF, "snapshot_dt AS day", "stock_qty")
     so_far = along_shelf().rowsBetween(Window.unboundedPreceding, 0)
@@ -127,7 +126,7 @@ def _offered_days(lines: DataFrame, t: Tables) -> DataFrame:
     # The upper quartile is the regular price even after a long markdown, and ignores mistyped prices.
     regular_price = F.percentile("price", 0.75).over(whole_life)
     recorded = (
-        stack([lines, counts])
+        stack([_lines(t.sales, t.promotions), counts])
         .groupBy(*SHELF, "day")
         .agg(*sums("qty", "revenue"), F.avg("price").alias("price"), F.max("stock_qty").alias("stock_qty"))
         .withColumns(

@@ -1,40 +1,40 @@
-"""The models over a folder of extracts."""
+"""The models over a folder of extracts or a warehouse."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.models import assortment, demand, elasticity, promo_effect, segments, stockouts
-from tillbook.sources.extracts import read_extracts
+from tillbook.sources.warehouse import read_tables
 
 
 def demand_forecast(spark: SparkSession, data_dir: str, cutoff: date = date(2026, 3, 24)) -> DataFrame:
     """Each shelf's units in the week after `cutoff`: forecast, four-week mean and what really sold."""
-    return demand.demand_forecast(read_extracts(spark, data_dir), cutoff)
+    return demand.demand_forecast(read_tables(spark, data_dir), cutoff)
 
 
 def stockout_risk(
     spark: SparkSession, data_dir: str, date_from: date = date(2026, 3, 1), date_to: date = date(2026, 3, 24)
 ) -> DataFrame:
     """How likely each stocked shelf was to run empty within a week of a count, and whether it did."""
-    return stockouts.stockout_risk(read_extracts(spark, data_dir), date_from, date_to)
+    return stockouts.stockout_risk(read_tables(spark, data_dir), date_from, date_to)
 
 
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """By how many percent each category's daily units change when its price rises by one percent."""
-    return elasticity.price_elasticity(read_extracts(spark, data_dir))
+    return elasticity.price_elasticity(read_tables(spark, data_dir))
 
 
 def store_segments(spark: SparkSession, data_dir: str, n_segments: int = 4) -> DataFrame:
     """Groups of stores whose revenue comes from a similar mix of categories."""
-    return segments.store_segments(read_extracts(spark, data_dir), n_segments)
+    return segments.store_segments(read_tables(spark, data_dir), n_segments)
 
 
 def promo_incremental_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """The units, revenue and profit that each campaign added over a baseline without campaigns."""
-    return promo_effect.promo_incremental_effect(read_extracts(spark, data_dir))
+    return promo_effect.promo_incremental_effect(read_tables(spark, data_dir))
 
 
 def assortment_recommendations(spark: SparkSession, data_dir: str, per_store: int = 10) -> DataFrame:
     """The best current sellers of similar stores that each store has never carried."""
-    return assortment.assortment_recommendations(read_extracts(spark, data_dir), per_store)
+    return assortment.assortment_recommendations(read_tables(spark, data_dir), per_store)

@@ -3,17 +3,12 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.skew import hot_keys, key_hash
 from tillbook.sources.scratch import materialize
 
-# A key is hot if it is among this many heaviest keys and has at least this many rows. Any other key
-# holds too small a share of the rows to hold up a stage.
-_HEAVIEST_KEYS = 1000
-_HOT_KEY_ROWS = 10_000
-_SALTS = 512
-
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's size estimate: file sizes for a scan, and more than the truth for filters and joins."""
@@ -29,26 +24,26 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """`rows.join(table, on, how)` for a `table` with one row per key; inner, left, semi or anti.
 
-    A small table is broadcast. For a larger one, a first job counts the rows per key, and the rows
-    of hot keys are then spread over many tasks, each of which gets a copy of the table's row.
+    A small table is broadcast. For a larger one, a first job looks for hot keys. Their rows are then
+    spread over many tasks, each of which gets a copy of the table's row.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-
-    # Both sides hash their keys in the same type, or a hot int would not be recognised as a bigint.
-    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    counts = rows.groupBy(key_hash.alias("key_hash")).count().where(F.col("count") >= _HOT_KEY_ROWS)
-    hot_hashes = [row.key_hash for row in counts.orderBy(F.desc("count")).take(_HEAVIEST_KEYS)]
-    if not hot_hashes:
+    hot = hot_keys(rows, keys)
+    if hot is None:
         return rows.join(table, keys, how)
 
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.withColumn("_key_hash", key_hash(rows, keys)).join(F.broadcast(hot), "_key_hash", "left")
+        return marked.select(*side.columns, salt.alias("_salt"))
+
     # Unlike a hash of the row, its partition also spreads exact copies. Unlike a random number, it is
     # the same when a lost task runs again.
-    hot = key_hash.isin(hot_hashes)
-    salted = rows.withColumn("_salt", F.when(hot, F.spark_partition_id() % _SALTS).otherwise(0))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(hot, _SALTS - 1).otherwise(0))))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    pieces = F.coalesce("_pieces", F.lit(1))
+    spread = salted(rows, F.spark_partition_id() % pieces)
+    copies = salted(table, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def flag_unknown(rows: DataFrame, parent: DataFrame, key: str, flag: str) -> DataFrame:

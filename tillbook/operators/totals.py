@@ -7,22 +7,38 @@ the map side. A best seller or a flagship store then weighs no more in the join
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import amount
-from tillbook.model import Tables
+from tillbook.functions.money import amount_sql
+from tillbook.model import SALES, Tables
+from tillbook.sources.scratch import materialize
+
+# `priced_qty` is the part of `total_qty` behind `revenue`, and `valued_rows` that of `sales_rows`.
+_MEASURES = {
+    "sales_rows": "count(*)",
+    "valued_rows": "count(qty, sale_price)",
+    "total_qty": "sum(qty)",
+    "priced_qty": "sum(if(sale_price IS NULL, NULL, qty))",
+    "revenue": amount_sql("qty", "sale_price"),
+}
 
 
 def sales_totals(sales: DataFrame, *keys: Column | str, **extra: Column) -> DataFrame:
-    """Additive measures per group of sales lines, and `extra` ones. Spark computes only those in use.
+    """Additive measures per group of sales, and `extra` ones. Spark computes only those in use.
+
+    `sales` are lines, or the totals of smaller groups as `presummed` leaves them.
+    """
+    if set(_MEASURES) <= set(sales.columns):
+        measures = sums(*_MEASURES)
+    else:
+        measures = [F.expr(f"{aggregate} AS {name}") for name, aggregate in _MEASURES.items()]
+    return sales.groupBy(*keys).agg(*measures, *(measure.alias(name) for name, measure in extra.items()))
+
+
+def presummed(t: Tables, *keys: str) -> Tables:
+    """The tables with their sales summed by `keys` now, so that several reports share one scan of the lines.
 
-    `priced_qty` is the part of `total_qty` that has a price, and so the part behind `revenue`.
+    A report that needs any other column of the sales fails to resolve it.
     """
-    return sales.groupBy(*keys).agg(
-        F.expr("count(*) AS sales_rows"),
-        F.expr("sum(qty) AS total_qty"),
-        F.expr("sum(if(sale_price IS NULL, NULL, qty)) AS priced_qty"),
-        amount("qty", "sale_price").alias("revenue"),
-        *(measure.alias(name) for name, measure in extra.items()),
-    )
+    return t.replacing(SALES, materialize(sales_totals(t.sales, *keys)))
 
 
 def gross_profit(cost: str = "cost_price") -> Column:

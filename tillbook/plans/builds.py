@@ -4,53 +4,73 @@ Every step replaces its output all at once and reads only the source and earlier
 stopped is therefore simply run again.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.model import FULL, LITE, Tables
+from tillbook.model import FULL, LITE, SHELF, Tables
 from tillbook.operators.joins import stack
+from tillbook.operators.totals import presummed
 from tillbook.plans import catalog
 from tillbook.plans.load import reload_tables
 from tillbook.plans.rollup import refresh_rollup
 from tillbook.quality import validations
 from tillbook.reports import promotions, rankings, sales, stock, trends
 from tillbook.session import run_together
+from tillbook.sources.scratch import short_lived_scratch
 from tillbook.sources.warehouse import Warehouse
 
-Reports = Mapping[str, Callable[[Tables], DataFrame]]
+Reports = dict[str, Callable[[Tables], DataFrame]]
 
 
 def _named(*reports: Callable[[Tables], DataFrame]) -> Reports:
     return {report.__name__: report for report in reports}
 
 
-def lite_results(date_from: date, date_to: date) -> Reports:
-    """The three reports and two validations of the lite build."""
+# These need only the sales per shelf.
+_PRODUCT_REPORTS = _named(
+    sales.category_revenue_share,
+    sales.product_margin,
+    rankings.top_products_by_city,
+    rankings.product_rank_in_category,
+)
+# These need only the sales per day, store and promotion.
+_CITY_AND_PROMO_REPORTS = _named(
+    sales.city_avg_receipt,
+    trends.running_revenue,
+    trends.revenue_delta,
+    promotions.promo_summary,
+    promotions.city_promo_revenue,
+)
+_VALIDATIONS = _named(*validations.VALIDATIONS)
+
+
+def _line_reports(date_from: date, date_to: date) -> Reports:
+    """The two reports that need each line's own day and shelf."""
     return {
         "store_category_profit": partial(sales.store_category_profit, date_from=date_from, date_to=date_to),
-        **_named(stock.low_stock_high_sales, promotions.promo_summary),
-        **_named(validations.duplicate_sales, validations.orphan_sales),
+        "low_stock_high_sales": stock.low_stock_high_sales,
     }
 
 
+def lite_results(date_from: date, date_to: date) -> Reports:
+    """The three reports and two validations of the lite build."""
+    others = _named(promotions.promo_summary, validations.duplicate_sales, validations.orphan_sales)
+    return _line_reports(date_from, date_to) | others
+
+
 def full_results(date_from: date, date_to: date) -> Reports:
     """The eleven reports and six validations of the full build."""
-    return {
-        **lite_results(date_from, date_to),
-        **_named(sales.category_revenue_share, sales.product_margin, sales.city_avg_receipt),
-        **_named(rankings.top_products_by_city, rankings.product_rank_in_category),
-        **_named(trends.running_revenue, trends.revenue_delta, promotions.city_promo_revenue),
-        **_named(*validations.VALIDATIONS),
-    }
+    return _line_reports(date_from, date_to) | _PRODUCT_REPORTS | _CITY_AND_PROMO_REPORTS | _VALIDATIONS
 
 
 def save_results(t: Tables, warehouse: Warehouse, reports: Reports) -> None:
     """Run reports side by side, and save each under its name in place of an earlier run's."""
 
+    @short_lived_scratch()
     def save(name: str) -> None:
         warehouse.result(name).replace(reports[name](t))
 
@@ -59,11 +79,10 @@ def save_results(t: Tables, warehouse: Warehouse, reports: Reports) -> None:
 
 def run_validations(t: Tables, warehouse: Warehouse) -> DataFrame:
     """Save the findings of all six validations, and return `n_findings` per `check_name`."""
-    checks = _named(*validations.VALIDATIONS)
-    save_results(t, warehouse, checks)
+    save_results(t, warehouse, _VALIDATIONS)
     return stack(
         warehouse.result(name).read().select(F.lit(name).alias("check_name"), F.count("*").alias("n_findings"))
-        for name in checks
+        for name in _VALIDATIONS
     )
 
 
@@ -76,14 +95,25 @@ def lite_build(source: Tables, warehouse: Warehouse, date_from: date, date_to: d
 def full_build(source: Tables, warehouse: Warehouse, date_from: date, date_to: date) -> DataFrame:
     """Load the tables under all constraints, publish them, save `full_results` and return the rollup.
 
-    The rollup is stored early, so that SQL users have it while the reports run, and refreshed at the end.
+    Nine of the reports share two scans of the sales. The rollup is stored early, so that SQL users have
+    it while the reports run, and refreshed at the end.
     """
     reload_tables(source, warehouse, FULL)
+    loaded = warehouse.tables()
 
     def publish() -> None:
         catalog.publish_warehouse(warehouse)
         refresh_rollup(warehouse)
 
-    report = partial(save_results, warehouse.tables(), warehouse, full_results(date_from, date_to))
-    run_together(warehouse.spark, [publish, report])
+    @short_lived_scratch()
+    def save_from_totals(reports: Reports, *keys: str) -> None:
+        save_results(presummed(loaded, *keys), warehouse, reports)
+
+    steps = [
+        publish,
+        partial(save_from_totals, _PRODUCT_REPORTS, *SHELF),
+        partial(save_from_totals, _CITY_AND_PROMO_REPORTS, "sale_dt", "store_id", "promo_id"),
+        partial(save_results, loaded, warehouse, _line_reports(date_from, date_to) | _VALIDATIONS),
+    ]
+    run_together(warehouse.spark, steps)
     return refresh_rollup(warehouse)

@@ -3,6 +3,10 @@
 The outcome is that of inserting the batches one by one in order of `batch_id`, but all of them are
 checked together and appended in one write. Appended rows keep their `batch_id` and `line_id`. By
 these a later run knows the batch, so a replay or a restart appends nothing twice.
+
+An insert is small beside its table, so it reads as little of the table as it can: only earlier inserts
+to find replayed batches, only the days that it touches to find conflicts, and, after the first time,
+only the newest keys to find the next one.
 """
 
 from dataclasses import dataclass
@@ -11,17 +15,20 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.model import FULL, Profile, Table, Unique
+from tillbook.model import DAY, FULL, Profile, Table, Unique
 from tillbook.operators.conflicts import losing_batches
 from tillbook.operators.joins import estimated_bytes, lookup, stack
 from tillbook.operators.numbering import number_rows
 from tillbook.quality.screening import screen_lines
 from tillbook.session import run_together
-from tillbook.sources.layout import append_clustered
+from tillbook.sources.layout import append_clustered, on_dates_of
 from tillbook.sources.scratch import materialize
 from tillbook.sources.stored_table import StoredTable
 from tillbook.sources.warehouse import Warehouse
 
+# The progress entry with the highest key that the last insert found. Appends cannot lower that key.
+_KEY_FLOOR = "key_floor"
+
 
 @dataclass(frozen=True)
 class InsertOutcome:
@@ -54,30 +61,34 @@ def append_batches(warehouse: Warehouse, table: Table, lines: DataFrame, profile
     The other lines get the next keys, without gaps, in order of `batch_id` and `line_id`.
     """
     stored = warehouse.table(table.name)
-    before = stored.read()
 
     def screen() -> DataFrame:
         # The lines are written out once, so that the rows checked are the rows appended.
-        return materialize(screen_lines(_pending_lines(lines, before), table, warehouse.tables(), profile))
+        return materialize(screen_lines(_pending_lines(lines, stored), table, warehouse.tables(), profile))
 
-    screened, first_key = run_together(warehouse.spark, [screen, partial(next_key, before, table)])
-    refused = materialize(_refused_batches(screened, before, profile.unique(table)))
+    screened, first_key = run_together(warehouse.spark, [screen, partial(next_key, stored, table)])
+    refused = materialize(_refused_batches(screened, stored.read(), profile.unique(table)))
     rejected = lookup(screened, refused, "batch_id").select("line_id", "batch_id", "sent.*", "status", "reason")
     accepted = lookup(screened, refused, "batch_id", "anti").drop("sent", "reason")
 
     def append() -> None:
         keyed = number_rows(accepted, ["batch_id", "line_id"], table.key, first_key)
-        append_clustered(stored, table, keyed.select(*table.columns, "batch_id", "line_id"), estimated_bytes(keyed))
+        rows = keyed.select(*table.columns, "batch_id", "line_id")
+        append_clustered(stored, table, rows, estimated_bytes(rows), {_KEY_FLOOR: first_key - 1})
 
     set_aside = partial(quarantine_lines, warehouse.quarantine(f"{table.name}_inserts"), rejected)
     run_together(warehouse.spark, [append, set_aside])
-    appended = _stored_lines(stored.read(), lines).select("line_id", "batch_id", *table.columns)
+    appended = _stored_lines(stored, lines).select("line_id", "batch_id", *table.columns)
     return InsertOutcome(table, appended, rejected)
 
 
-def next_key(stored_rows: DataFrame, table: Table) -> int:
+def next_key(stored: StoredTable, table: Table) -> int:
     """The highest stored key plus one, or 1 for an empty table."""
-    highest = stored_rows.agg(F.max(table.key)).first()[0]
+    version = stored.version()
+    rows = stored.read(version)
+    if _KEY_FLOOR in version.progress:
+        rows = rows.where(F.col(table.key) >= version.progress[_KEY_FLOOR])
+    highest = rows.agg(F.max(table.key)).first()[0]
     return 1 if highest is None else highest + 1
 
 
@@ -88,17 +99,16 @@ def quarantine_lines(quarantine: StoredTable, lines: DataFrame) -> None:
     quarantine.append(lines)
 
 
-def _stored_lines(stored_rows: DataFrame, lines: DataFrame) -> DataFrame:
+def _stored_lines(stored: StoredTable, lines: DataFrame) -> DataFrame:
     """The stored rows that came from one of the batches in `lines`."""
-    inserted = stored_rows.where("batch_id IS NOT NULL")
-    return lookup(inserted, lines.select("batch_id").distinct(), "batch_id", "semi")
+    return lookup(stored.rows_with("batch_id"), lines.select("batch_id").distinct(), "batch_id", "semi")
 
 
-def _pending_lines(lines: DataFrame, stored_rows: DataFrame) -> DataFrame:
+def _pending_lines(lines: DataFrame, stored: StoredTable) -> DataFrame:
     """The lines of the batches that are not in the table yet."""
-    if "batch_id" not in stored_rows.columns:
+    if "batch_id" not in stored.read().columns:
         return lines
-    done = materialize(_stored_lines(stored_rows, lines).select("batch_id").distinct())
+    done = materialize(_stored_lines(stored, lines).select("batch_id").distinct())
     return lookup(lines, done, "batch_id", "anti")
 
 
@@ -114,6 +124,9 @@ def _refused_batches(screened: DataFrame, stored_rows: DataFrame, unique: Unique
 def _conflicting_batches(valid: DataFrame, stored_rows: DataFrame, unique: Unique) -> DataFrame:
     key = list(unique.columns)
     claims = materialize(valid.groupBy("batch_id", *key).count())
+    for column in key:
+        if claims.schema[column].dataType == DAY:
+            stored_rows = on_dates_of(stored_rows, claims, column)
     # The table is searched for the claimed values, not the other way round, so a small insert does
     # not shuffle a large table.
     taken = lookup(stored_rows.select(key), claims.select(key).distinct(), key, "semi").distinct()

@@ -44,30 +44,29 @@ def rejected_rows(warehouse: Warehouse) -> DataFrame:
 
 @short_lived_scratch()
 def _load(source: Tables, table: Table, parents: Tables, warehouse: Warehouse, profile: Profile) -> None:
-    # Written out once, the checked rows feed both outputs without their joins and shuffle running again.
-    screened = materialize(screen_rows(source[table], table, parents, profile).distinct())
+    # Both outputs screen the source for themselves. A second scan costs far less than a checked copy.
+    screened = screen_rows(source[table], table, parents, profile)
+    valid, rejected = screened.where("reason IS NULL").drop("reason"), screened.where("reason IS NOT NULL")
     if unique := profile.unique(table):
-        screened = _reject_duplicates(screened, table, unique)
-    accepted = screened.where("reason IS NULL").drop("reason")
-    rejected = screened.where("reason IS NOT NULL")
+        accepted, duplicates = _split_off_duplicates(valid, table, unique)
+        rejected = stack([rejected, duplicates.withColumn("reason", F.lit("duplicate"))])
+    else:
+        accepted = valid.distinct()
     writes = [
         partial(replace_clustered, warehouse.table(table.name), table, accepted, estimated_bytes(source[table])),
-        partial(warehouse.quarantine(table.name).replace, rejected),
+        partial(warehouse.quarantine(table.name).replace, rejected.distinct()),
     ]
     run_together(warehouse.spark, writes)
 
 
-def _reject_duplicates(screened: DataFrame, table: Table, unique: Unique) -> DataFrame:
-    """Among otherwise good rows with the same unique value, reject all but the one with the lowest id."""
-    shared_values = materialize(
-        screened.where("reason IS NULL")
-        .groupBy(*unique.columns)
-        .agg(F.min(table.key).alias("first_id"), F.max(table.key).alias("last_id"))
-        .where("first_id < last_id")
-        .drop("last_id")
-    )
-    reason = F.coalesce("reason", F.when(F.col(table.key) > F.col("first_id"), "duplicate"))
-    return lookup(screened, shared_values, unique.columns, "left").select(*table.columns, reason.alias("reason"))
+def _split_off_duplicates(rows: DataFrame, table: Table, unique: Unique) -> tuple[DataFrame, DataFrame]:
+    """One copy of the row with the lowest id for each unique value, and the rows with higher ids."""
+    key = table.key
+    others = [F.min_by(f.name, key).alias(f.name) for f in table.attributes if f.name not in unique.columns]
+    firsts = materialize(rows.groupBy(*unique.columns).agg(F.min(key).alias(key), F.max(key).alias("last_id"), *others))
+    shared_values = firsts.where(F.col(key) < F.col("last_id")).select(*unique.columns, F.col(key).alias("first_id"))
+    duplicates = lookup(rows, shared_values, unique.columns).where(F.col(key) > F.col("first_id"))
+    return firsts.select(table.columns), duplicates.select(table.columns)
 
 
 def store_clustered(source: Tables, warehouse: Warehouse, tables: Sequence[Table]) -> None:

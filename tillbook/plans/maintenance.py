@@ -1,11 +1,43 @@
-"""Everyday commands on a warehouse that has been built already."""
+"""Everyday commands around a warehouse: bringing data in, querying it and keeping its files tidy."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.plans import catalog, rollup
+from tillbook.model import ALL_TABLES, FULL, Profile, Table, Tables, incoming
+from tillbook.operators.joins import estimated_bytes
+from tillbook.plans import catalog, inserts, load, rollup, summaries
+from tillbook.session import run_together
+from tillbook.sources.csv_files import read_csv
+from tillbook.sources.layout import LAYOUTS, replace_clustered
+from tillbook.sources.scratch import materialize
 from tillbook.sources.warehouse import Warehouse
 
 
+def load_csv(spark: SparkSession, warehouse_dir: str, csv_dir: str, profile: Profile = FULL) -> DataFrame:
+    """Replace the five tables with the valid rows of `<csv_dir>/<table>.csv`. Returns the rejected ids.
+
+    All files are parsed before any table changes, so a record that does not fit its schema changes nothing.
+    """
+
+    def parsed(table: Table) -> tuple[str, DataFrame]:
+        return table.name, materialize(read_csv(spark, f"{csv_dir}/{table.name}.csv", table))
+
+    source = Tables.of(**dict(run_together(spark, [partial(parsed, table) for table in ALL_TABLES])))
+    warehouse = Warehouse(spark, warehouse_dir)
+    load.reload_tables(source, warehouse, profile)
+    return load.rejected_rows(warehouse)
+
+
+def insert_csv(spark: SparkSession, warehouse_dir: str, table: Table, path: str, profile: Profile = FULL) -> DataFrame:
+    """Insert batches of CSV lines into any of the five tables. Returns the fate of each batch.
+
+    The columns are `line_id`, `batch_id` and those of the table without its key.
+    """
+    lines = read_csv(spark, path, incoming(table, "lines"))
+    return inserts.append_batches(Warehouse(spark, warehouse_dir), table, lines, profile).batches()
+
+
 def sql(spark: SparkSession, warehouse_dir: str, statement: str) -> DataFrame:
     """Run Spark SQL over a warehouse's tables, report views, table functions and monthly rollup."""
     warehouse = Warehouse(spark, warehouse_dir)
@@ -18,3 +50,25 @@ def sql(spark: SparkSession, warehouse_dir: str, statement: str) -> DataFrame:
 def refresh_rollup(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Recompute a warehouse's monthly rollup and replace all of it at once. Returns its rows."""
     return rollup.refresh_rollup(Warehouse(spark, warehouse_dir))
+
+
+def recluster(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Lay the three large tables out afresh, after many inserts have left small files. Returns their summary.
+
+    A table that started from an extract no longer depends on it afterwards.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+
+    def rewrite(table: Table) -> None:
+        stored = warehouse.table(table.name)
+        rows = stored.read()
+        replace_clustered(stored, table, rows, estimated_bytes(rows))
+
+    run_together(spark, [partial(rewrite, table) for table in LAYOUTS])
+    return summaries.lookup_summary(warehouse.tables())
+
+
+def unused_folders(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """List the superseded and unfinished writes that a retention job may remove while no job is running."""
+    folders = [path for stored in Warehouse(spark, warehouse_dir).stored_tables() for path in stored.unused_folders()]
+    return spark.createDataFrame([(path,) for path in folders], "folder string")

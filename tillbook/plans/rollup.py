@@ -6,7 +6,7 @@ from tillbook.model import PRODUCTS, SALES, SHELF, STORES, Tables
 from tillbook.operators.joins import stack
 from tillbook.operators.totals import sums
 from tillbook.reports.sales import MEASURES, shelf_month_totals
-from tillbook.sources.layout import by_month, in_months_of
+from tillbook.sources.layout import by_month, on_dates_of
 from tillbook.sources.scratch import materialize
 from tillbook.sources.stored_table import Progress, Version
 from tillbook.sources.warehouse import Warehouse
@@ -35,7 +35,7 @@ def merge_appended_sales(warehouse: Warehouse) -> DataFrame:
     covered, current = rollup.version().progress, _progress(versions)
     if covered == current:
         return read_rollup(warehouse)
-    if covered is None or any(covered[table.name] != current[table.name] for table in (STORES, PRODUCTS)):
+    if any(covered.get(table.name) != current[table.name] for table in (STORES, PRODUCTS)):
         return refresh_rollup(warehouse)
     new_sales = sales.appended_between(sales.version(covered[SALES.name]), versions[SALES.name])
     if new_sales is None:
@@ -44,7 +44,7 @@ def merge_appended_sales(warehouse: Warehouse) -> DataFrame:
     additions = materialize(shelf_month_totals(_inputs(warehouse, versions).replacing(SALES, new_sales)))
     groups = [column for column in additions.columns if column not in MEASURES]
     # A group has at most two rows here, so the shuffle that lays the files out also serves the sums.
-    both = by_month(stack([in_months_of(rollup.read(), additions), additions]), *SHELF)
+    both = by_month(stack([on_dates_of(rollup.read(), additions, "month_dt"), additions]), *SHELF)
     merged = both.groupBy(groups).agg(*sums(*MEASURES)).sortWithinPartitions("month_dt", *SHELF)
     rollup.replace_partitions(merged, current)
     return read_rollup(warehouse)

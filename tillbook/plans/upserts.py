@@ -16,7 +16,7 @@ from tillbook.operators.numbering import number_rows
 from tillbook.plans.inserts import next_key, quarantine_lines
 from tillbook.quality.screening import screen_lines, screen_rows
 from tillbook.session import run_together
-from tillbook.sources.layout import by_month, in_months_of, replace_clustered
+from tillbook.sources.layout import by_month, on_dates_of, replace_clustered
 from tillbook.sources.scratch import materialize
 from tillbook.sources.warehouse import Warehouse
 
@@ -46,7 +46,7 @@ def upsert_snapshots(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     old, new = F.max("stock_qty"), F.max("new_qty")
     # A key has at most two rows here, so the shuffle that lays the files out also serves the merge.
     merged = (
-        by_month(stack([in_months_of(stock.read(version), counts), counts]), *_STOCK_KEY)
+        by_month(stack([on_dates_of(stock.read(version), counts, "month_dt"), counts]), *_STOCK_KEY)
         .groupBy("month_dt", *_STOCK_KEY)
         .agg(
             F.coalesce(new, old).alias("stock_qty"),
@@ -70,7 +70,7 @@ def upsert_products(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     stored = warehouse.table(PRODUCTS.name)
     products = stored.read()
     winners, first_key = run_together(
-        warehouse.spark, [partial(_winning_lines, warehouse, PRODUCTS, lines), partial(next_key, products, PRODUCTS)]
+        warehouse.spark, [partial(_winning_lines, warehouse, PRODUCTS, lines), partial(next_key, stored, PRODUCTS)]
     )
     details = [field.name for field in PRODUCTS.attributes if field.name != "sku"]
 

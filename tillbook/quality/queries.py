@@ -1,102 +1,102 @@
-"""The checks, validations and audits over a folder of extracts."""
+"""The checks, validations and audits over a folder of extracts or a warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.model import FULL, Profile
 from tillbook.quality import audits, constraints, profiling, typos, validations
-from tillbook.sources.extracts import read_extracts
+from tillbook.sources.warehouse import read_tables
 
 
 def scan_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verify the extracts' schemas, then count the rows, nulls and different values of each column."""
-    return profiling.profile_tables(read_extracts(spark, data_dir, verify=True))
+    return profiling.profile_tables(read_tables(spark, data_dir, verify=True))
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Required values that are missing."""
-    return constraints.check_not_null(read_extracts(spark, data_dir))
+    return constraints.check_not_null(read_tables(spark, data_dir))
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids that are missing or occur more than once."""
-    return constraints.check_primary_keys(read_extracts(spark, data_dir))
+    return constraints.check_primary_keys(read_tables(spark, data_dir))
 
 
 def check_unique(spark: SparkSession, data_dir: str, profile: Profile = FULL) -> DataFrame:
     """Article codes and snapshot days that should occur once and do not."""
-    return constraints.check_unique(read_extracts(spark, data_dir), profile)
+    return constraints.check_unique(read_tables(spark, data_dir), profile)
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids in sales and snapshots that the master tables do not know."""
-    return constraints.check_foreign_keys(read_extracts(spark, data_dir))
+    return constraints.check_foreign_keys(read_tables(spark, data_dir))
 
 
 def check_row_rules(spark: SparkSession, data_dir: str, profile: Profile = FULL) -> DataFrame:
     """Costs, discounts, dates, quantities, prices and stock outside their allowed range."""
-    return constraints.check_row_rules(read_extracts(spark, data_dir), profile)
+    return constraints.check_row_rules(read_tables(spark, data_dir), profile)
 
 
 def check_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values that their column cannot hold: too long, malformed or too large."""
-    return constraints.check_types(read_extracts(spark, data_dir))
+    return constraints.check_types(read_tables(spark, data_dir))
 
 
 def duplicate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales that look like the same line entered again."""
-    return validations.duplicate_sales(read_extracts(spark, data_dir))
+    return validations.duplicate_sales(read_tables(spark, data_dir))
 
 
 def orphan_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales without a known store or product."""
-    return validations.orphan_sales(read_extracts(spark, data_dir))
+    return validations.orphan_sales(read_tables(spark, data_dir))
 
 
 def invalid_promo_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Promotions whose dates are the wrong way round."""
-    return validations.invalid_promo_dates(read_extracts(spark, data_dir))
+    return validations.invalid_promo_dates(read_tables(spark, data_dir))
 
 
 def invalid_sales_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales with an impossible quantity or price."""
-    return validations.invalid_sales_values(read_extracts(spark, data_dir))
+    return validations.invalid_sales_values(read_tables(spark, data_dir))
 
 
 def duplicate_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shelves that have several counts for one day."""
-    return validations.duplicate_snapshots(read_extracts(spark, data_dir))
+    return validations.duplicate_snapshots(read_tables(spark, data_dir))
 
 
 def oversold_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shelves that sold more in a day than they held that morning."""
-    return validations.oversold_stock(read_extracts(spark, data_dir))
+    return validations.oversold_stock(read_tables(spark, data_dir))
 
 
 def oversold_last_known_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shelves that have sold more since their last count than it showed."""
-    return audits.oversold_last_known_stock(read_extracts(spark, data_dir))
+    return audits.oversold_last_known_stock(read_tables(spark, data_dir))
 
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly revenue that some reports lose to unknown ids, and that all of them gain from copies."""
-    return audits.revenue_reconciliation(read_extracts(spark, data_dir))
+    return audits.revenue_reconciliation(read_tables(spark, data_dir))
 
 
 def sales_outside_promo_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales that name a promotion on a day when it did not run."""
-    return audits.sales_outside_promo_period(read_extracts(spark, data_dir))
+    return audits.sales_outside_promo_period(read_tables(spark, data_dir))
 
 
 def snapshot_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each store's stock counts cover the days on which it sold."""
-    return audits.snapshot_coverage(read_extracts(spark, data_dir))
+    return audits.snapshot_coverage(read_tables(spark, data_dir))
 
 
 def mistyped_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales priced so far from their product's usual price that a decimal point probably slipped."""
-    return typos.mistyped_prices(read_extracts(spark, data_dir))
+    return typos.mistyped_prices(read_tables(spark, data_dir))
 
 
 def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names and codes that are spelt in several ways, each with the spelling to change it to."""
-    return typos.spelling_variants(read_extracts(spark, data_dir))
+    return typos.spelling_variants(read_tables(spark, data_dir))

@@ -18,24 +18,21 @@ def with_promo_name(totals: DataFrame, promotions: DataFrame, no_promo_label: st
     return named.withColumn("promo_name", F.coalesce("promo_name", F.lit(no_promo_label)))
 
 
-def promo_effectiveness(t: Tables, no_promo_label: str = NO_PROMO) -> DataFrame:
-    """Lines, units, revenue and mean price per promotion name. The mean is not weighted by quantity."""
-    by_id = sales_totals(t.sales, "promo_id", price_sum=amount("1", "sale_price"), prices=F.count("sale_price"))
-    return (
-        with_promo_name(by_id, t.promotions, no_promo_label)
-        .withColumnRenamed("total_qty", "units_sold")
-        .groupBy("promo_name")
-        .agg(
-            *sums("sales_rows", "units_sold", "revenue"),
-            ratio(F.sum("price_sum"), F.sum("prices")).alias("avg_sale_price"),
-        )
-        .orderBy(F.desc("revenue"))
-    )
+def _promo_name_totals(t: Tables, no_promo_label: str, **extra: Column) -> DataFrame:
+    by_id = sales_totals(t.sales, "promo_id", **extra).withColumnRenamed("total_qty", "units_sold")
+    names = with_promo_name(by_id, t.promotions, no_promo_label).groupBy("promo_name")
+    return names.agg(*sums("sales_rows", "units_sold", "revenue", *extra)).orderBy(F.desc("revenue"))
 
 
 def promo_summary(t: Tables, no_promo_label: str = NO_PROMO) -> DataFrame:
     """Lines, units and revenue per promotion name. Every sales line is in exactly one row."""
-    return promo_effectiveness(t, no_promo_label).drop("avg_sale_price")
+    return _promo_name_totals(t, no_promo_label)
+
+
+def promo_effectiveness(t: Tables, no_promo_label: str = NO_PROMO) -> DataFrame:
+    """`promo_summary` with the mean price, which is not weighted by quantity."""
+    totals = _promo_name_totals(t, no_promo_label, price_sum=amount("1", "sale_price"), prices=F.count("sale_price"))
+    return totals.withColumn("avg_sale_price", ratio(F.col("price_sum"), F.col("prices"))).drop("price_sum", "prices")
 
 
 def city_promo_revenue(t: Tables, no_promo_label: str = NO_PROMO) -> DataFrame:

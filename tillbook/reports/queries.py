@@ -1,12 +1,11 @@
-"""The reports over a folder of extracts. The functions that they call take tables from any source."""
+"""The reports over a folder of extracts or a warehouse. The functions that they call take tables from any source."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.reports import estimates, families, promotions, rankings, replenishment, sales, stock, trends
-from tillbook.sources.extracts import read_extracts
-from tillbook.sources.warehouse import Warehouse
+from tillbook.sources.warehouse import Warehouse, read_tables
 
 # The period of the profit report unless another is given.
 PERIOD_START, PERIOD_END = date(2026, 1, 1), date(2026, 1, 31)
@@ -14,175 +13,175 @@ PERIOD_START, PERIOD_END = date(2026, 1, 1), date(2026, 1, 31)
 
 def daily_store_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each store sold and earned on each day."""
-    return sales.daily_store_sales(read_extracts(spark, data_dir))
+    return sales.daily_store_sales(read_tables(spark, data_dir))
 
 
 def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each product sold and earned per store and month, computed afresh."""
-    return sales.monthly_sales(read_extracts(spark, data_dir))
+    return sales.monthly_sales(read_tables(spark, data_dir))
 
 
 def store_category_profit(
     spark: SparkSession, data_dir: str, date_from: date = PERIOD_START, date_to: date = PERIOD_END
 ) -> DataFrame:
     """What each category sold and earned in each store during a period."""
-    return sales.store_category_profit(read_extracts(spark, data_dir), date_from, date_to)
+    return sales.store_category_profit(read_tables(spark, data_dir), date_from, date_to)
 
 
 def category_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the chain's revenue divides among categories."""
-    return sales.category_revenue_share(read_extracts(spark, data_dir))
+    return sales.category_revenue_share(read_tables(spark, data_dir))
 
 
 def product_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each article brought in, cost and earned, most profitable first."""
-    return sales.product_margin(read_extracts(spark, data_dir))
+    return sales.product_margin(read_tables(spark, data_dir))
 
 
 def city_avg_receipt(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much a sales line is worth on average in each city."""
-    return sales.city_avg_receipt(read_extracts(spark, data_dir))
+    return sales.city_avg_receipt(read_tables(spark, data_dir))
 
 
 def region_city_store_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly totals at four levels: store, city, region and chain."""
-    return sales.region_city_store_totals(read_extracts(spark, data_dir))
+    return sales.region_city_store_totals(read_tables(spark, data_dir))
 
 
 def store_monthly_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """A store's month on one line: revenue, margin, promotions, rank in the city and low stock."""
-    return sales.store_monthly_scorecard(read_extracts(spark, data_dir))
+    return sales.store_monthly_scorecard(read_tables(spark, data_dir))
 
 
 def restate_profit_after_cost_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """How loading the waiting cost prices would change the profit of past months."""
-    return sales.restate_profit_after_cost_change(read_extracts(spark, data_dir))
+    return sales.restate_profit_after_cost_change(read_tables(spark, data_dir))
 
 
 def top_products_by_city(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """Each city's leading products by revenue, with ties."""
-    return rankings.top_products_by_city(read_extracts(spark, data_dir), n)
+    return rankings.top_products_by_city(read_tables(spark, data_dir), n)
 
 
 def product_rank_in_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each sold product stands in its category by revenue."""
-    return rankings.product_rank_in_category(read_extracts(spark, data_dir))
+    return rankings.product_rank_in_category(read_tables(spark, data_dir))
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that make the first 80% of revenue (A), the next 15% (B) and the rest (C)."""
-    return rankings.product_abc_classes(read_extracts(spark, data_dir))
+    return rankings.product_abc_classes(read_tables(spark, data_dir))
 
 
 def running_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's revenue per day and to date."""
-    return trends.running_revenue(read_extracts(spark, data_dir))
+    return trends.running_revenue(read_tables(spark, data_dir))
 
 
 def revenue_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each city's revenue moved from one day with sales to the next."""
-    return trends.revenue_delta(read_extracts(spark, data_dir))
+    return trends.revenue_delta(read_tables(spark, data_dir))
 
 
 def category_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-on-month and year-on-year revenue growth per city and category."""
-    return trends.category_monthly_growth(read_extracts(spark, data_dir))
+    return trends.category_monthly_growth(read_tables(spark, data_dir))
 
 
 def city_revenue_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a city took over twice or under half its usual revenue."""
-    return trends.city_revenue_anomalies(read_extracts(spark, data_dir))
+    return trends.city_revenue_anomalies(read_tables(spark, data_dir))
 
 
 def promo_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
     """What was sold under each promotion name, and at what mean price."""
-    return promotions.promo_effectiveness(read_extracts(spark, data_dir))
+    return promotions.promo_effectiveness(read_tables(spark, data_dir))
 
 
 def promo_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """What was sold under each promotion name."""
-    return promotions.promo_summary(read_extracts(spark, data_dir))
+    return promotions.promo_summary(read_tables(spark, data_dir))
 
 
 def city_promo_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which promotions brought in how much in which city."""
-    return promotions.city_promo_revenue(read_extracts(spark, data_dir))
+    return promotions.city_promo_revenue(read_tables(spark, data_dir))
 
 
 def promo_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much margin each promotion gave up in each category."""
-    return promotions.promo_profitability(read_extracts(spark, data_dir))
+    return promotions.promo_profitability(read_tables(spark, data_dir))
 
 
 def promo_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more the promoted shelves sold during each promotion than just before it."""
-    return promotions.promo_uplift(read_extracts(spark, data_dir))
+    return promotions.promo_uplift(read_tables(spark, data_dir))
 
 
 def low_stock_products(spark: SparkSession, data_dir: str, threshold: int = stock.LOW_STOCK) -> DataFrame:
     """All stock counts that were low, whenever they were taken."""
-    return stock.low_stock_products(read_extracts(spark, data_dir), threshold)
+    return stock.low_stock_products(read_tables(spark, data_dir), threshold)
 
 
 def low_stock_high_sales(
     spark: SparkSession, data_dir: str, min_sold: int = stock.HIGH_SALES, max_stock: int = stock.THIN_STOCK
 ) -> DataFrame:
     """Articles that a city sells briskly from thin stock."""
-    return stock.low_stock_high_sales(read_extracts(spark, data_dir), min_sold, max_stock)
+    return stock.low_stock_high_sales(read_tables(spark, data_dir), min_sold, max_stock)
 
 
 def stock_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each store's stock was worth at cost at the end of each month, by category."""
-    return stock.stock_valuation(read_extracts(spark, data_dir))
+    return stock.stock_valuation(read_tables(spark, data_dir))
 
 
 def days_of_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each shelf's latest stock will last, or that it is out or idle."""
-    return stock.days_of_cover(read_extracts(spark, data_dir))
+    return stock.days_of_cover(read_tables(spark, data_dir))
 
 
 def replenishment_plan(spark: SparkSession, data_dir: str, target_days: int = 14) -> DataFrame:
     """What to move between stores, and what to order, so that every shelf's stock lasts."""
-    return replenishment.replenishment_plan(read_extracts(spark, data_dir), target_days)
+    return replenishment.replenishment_plan(read_tables(spark, data_dir), target_days)
 
 
 def stockout_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each shelf ran empty, and when it was filled again."""
-    return stock.stockout_episodes(read_extracts(spark, data_dir))
+    return stock.stockout_episodes(read_tables(spark, data_dir))
 
 
 def stock_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries and losses, inferred from counts and the sales between them."""
-    return stock.stock_movements(read_extracts(spark, data_dir))
+    return stock.stock_movements(read_tables(spark, data_dir))
 
 
 def inventory_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each store turned over its stock of each category in a month."""
-    return stock.inventory_turnover(read_extracts(spark, data_dir))
+    return stock.inventory_turnover(read_tables(spark, data_dir))
 
 
 def lost_sales_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The units and revenue that empty shelves cost."""
-    return stock.lost_sales_estimate(read_extracts(spark, data_dir))
+    return stock.lost_sales_estimate(read_tables(spark, data_dir))
 
 
 def approx_products_sold(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """About how many different products each city sold, from monthly sketches kept as `product_sketches`."""
     sketches = Warehouse(spark, warehouse_dir).table("product_sketches")
-    sketches.replace(estimates.product_sketches(read_extracts(spark, data_dir)))
+    sketches.replace(estimates.product_sketches(read_tables(spark, data_dir)))
     return estimates.products_sold(sketches.read())
 
 
 def approx_receipt_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value of a typical, a large and a very large sales line per city and month."""
-    return estimates.receipt_quantiles(read_extracts(spark, data_dir))
+    return estimates.receipt_quantiles(read_tables(spark, data_dir))
 
 
 def approx_best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product names that ring up most often in each city."""
-    return estimates.best_sellers(read_extracts(spark, data_dir))
+    return estimates.best_sellers(read_tables(spark, data_dir))
 
 
 def product_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Articles that belong together by code or style, with their joint revenue."""
-    return families.product_families(read_extracts(spark, data_dir))
+    return families.product_families(read_tables(spark, data_dir))

@@ -87,8 +87,8 @@ def product_margin(t: Tables) -> DataFrame:
 
 def city_avg_receipt(t: Tables) -> DataFrame:
     """Lines, revenue and the mean value of a line per city. Sales carry no basket, so a line stands in."""
-    by_store = sales_totals(t.sales, "store_id", valued_rows=F.expr("count(qty, sale_price)"))
-    cities = by_store.join(t.stores, "store_id").groupBy("city").agg(*sums("sales_rows", "revenue", "valued_rows"))
+    stores = sales_totals(t.sales, "store_id").join(t.stores, "store_id")
+    cities = stores.groupBy("city").agg(*sums("sales_rows", "revenue", "valued_rows"))
     mean = ratio(F.col("revenue"), F.col("valued_rows")).alias("avg_receipt")
     return cities.select("city", "sales_rows", "revenue", mean).orderBy(F.desc("revenue"))
 

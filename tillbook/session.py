@@ -1,5 +1,6 @@
 """Starting a Spark session, and running independent Spark actions side by side."""
 
+import os
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -17,8 +18,22 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A sales line takes about five bytes of Parquet, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
+    # A build compiles many hundreds of small classes. Let its reports and a stream's micro-batches share them.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Where every part of a shuffled lookup table turns out this small, the facts need not be sorted to join it.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Views and ad hoc SQL cannot salt their joins, so Spark should always split the skewed ones.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# On one machine, batch jobs run faster with the throughput collector and room for generated code.
+_LOCAL_JVM_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+    " -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+)
+
 _ACTIONS_AT_ONCE = 8
 
 
@@ -28,6 +43,27 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def local_session(
+    cores: int | None = None, memory: str = "4g", settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """A session on this machine alone, with shuffles as wide as its `cores`: all of them by default."""
+    cores = cores or os.cpu_count()
+    sized = {
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+        "spark.buffer.pageSize": "4m",
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": f"-Xms{memory} {_LOCAL_JVM_OPTIONS}",
+    }
+    return build_session(f"local[{cores}]", {**sized, **(settings or {})})
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of tasks that the session spreads a large shuffle over."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Run steps that do not depend on each other at the same time, and return their results in order.
 

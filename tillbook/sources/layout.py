@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.model import PRODUCTS, SALES, SHELF, SNAPSHOTS, Table
-from tillbook.sources.stored_table import StoredTable
+from tillbook.session import shuffle_width
+from tillbook.sources.stored_table import Progress, StoredTable
 
 # From this size on, a year or two of facts fill a decent file per day. Smaller tables would drown in
 # tiny files, and get date ranges per file instead.
@@ -43,9 +44,11 @@ def replace_clustered(stored: StoredTable, table: Table, rows: DataFrame, n_byte
     stored.replace(_clustered(rows, table, n_bytes, partition_by), partition_by)
 
 
-def append_clustered(stored: StoredTable, table: Table, rows: DataFrame, n_bytes: int) -> None:
+def append_clustered(
+    stored: StoredTable, table: Table, rows: DataFrame, n_bytes: int, progress: Progress | None = None
+) -> None:
     """Add `rows` in the layout that the stored table already has."""
-    stored.append(_clustered(rows, table, n_bytes, stored.version().partition_by))
+    stored.append(_clustered(rows, table, n_bytes, stored.version().partition_by), progress)
 
 
 def _clustered(rows: DataFrame, table: Table, n_bytes: int, partition_by: str | None) -> DataFrame:
@@ -61,7 +64,7 @@ def _clustered(rows: DataFrame, table: Table, n_bytes: int, partition_by: str |
 def _file_count(spark: SparkSession, n_bytes: int) -> int:
     busy_cores = min(spark.sparkContext.defaultParallelism, n_bytes // _SMALLEST_FILE_BYTES)
     # Spark takes a source of unknown size to be endless, so the session's own width is the limit.
-    return min(max(n_bytes // FILE_BYTES + 1, busy_cores), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return min(max(n_bytes // FILE_BYTES + 1, busy_cores), shuffle_width(spark))
 
 
 def by_month(rows: DataFrame, *order: str) -> DataFrame:
@@ -69,8 +72,9 @@ def by_month(rows: DataFrame, *order: str) -> DataFrame:
     return rows.repartitionByRange("month_dt", *order).sortWithinPartitions("month_dt", *order)
 
 
-def in_months_of(stored_rows: DataFrame, changes: DataFrame) -> DataFrame:
-    """The stored rows of the months that occur in `changes`. Other months' folders are not opened."""
-    months = [row.month for row in changes.selectExpr("string(month_dt) AS month").distinct().collect()]
-    wanted = F.col("month_dt").cast("string").isin(months)
-    return stored_rows.where(wanted | F.col("month_dt").isNull() if None in months else wanted)
+def on_dates_of(stored_rows: DataFrame, changes: DataFrame, column: str) -> DataFrame:
+    """The stored rows whose date in `column` occurs in `changes`. Other dates' folders and files are skipped."""
+    # The calendar bounds this list, and only a filter of literals reaches the scan.
+    days = {day for (day,) in changes.select(F.unix_date(column)).distinct().collect()}
+    wanted = F.col(column).isin([F.expr(f"date_from_unix_date({day})") for day in sorted(days - {None})])
+    return stored_rows.where(wanted | F.col(column).isNull() if None in days else wanted)

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from uuid import uuid4
 
@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from tillbook.sources.files import Location
 
-# How far a table has got through each input that feeds it. It is committed together with the rows.
+# How far the job that feeds a table has got, in its own terms. It is committed together with the rows.
 Progress = Mapping[str, int]
 
 
@@ -37,11 +37,13 @@ class Version:
     linked: str | None = None
     folders: Sequence[str] = ()
     partition_by: str | None = None
-    progress: Progress | None = None
+    progress: Progress = field(default_factory=dict)
+    # For each column that an append brought in: the number of the last version without it.
+    added_after: Mapping[str, int] = field(default_factory=dict)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
+    return spark.range(0).select(*(F.lit(None).cast(column.dataType).alias(column.name) for column in schema))
 
 
 def _view_setting(view: str) -> str:
@@ -95,6 +97,14 @@ class StoredTable:
             return None
         return self.read(replace(later, linked=None, folders=[f for f in later.folders if f not in kept]))
 
+    def rows_with(self, column: str) -> DataFrame:
+        """The rows with a value in `column`. Files from before the table had that column are not opened."""
+        current = self.version()
+        rows = None
+        if column in current.added_after:
+            rows = self.appended_between(self.version(current.added_after[column]), current)
+        return (self.read(current) if rows is None else rows).where(F.col(column).isNotNull())
+
     def link(self, path: str, schema: StructType) -> None:
         """Start the table from Parquet files that lie elsewhere and stay there, without copying them."""
         self._commit(self.version(), Version(schema=schema.jsonValue(), linked=Location(self.spark, path).uri()))
@@ -103,15 +113,22 @@ class StoredTable:
         """Make `rows` the whole table. `partition_by` also holds for later writes."""
         current = self.version()
         folders = self._write(rows, partition_by)
-        schema = rows.schema.jsonValue()
-        self._commit(current, Version(schema=schema, folders=folders, partition_by=partition_by, progress=progress))
+        version = Version(schema=rows.schema.jsonValue(), folders=folders, partition_by=partition_by)
+        self._commit(current, version, progress)
 
-    def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
-        """Add `rows`. Columns that the table did not have are null in its earlier rows."""
+    def append(self, rows: DataFrame, progress: Progress | None = None, in_place_of: Sequence[str] = ()) -> None:
+        """Add `rows`, and take out the folders `in_place_of`. New columns are null in the earlier rows."""
         current = self.version()
-        folders = [*current.folders, *self._write(rows, current.partition_by)]
-        schema = _widened(current.schema, rows.schema)
-        self._commit(current, replace(current, schema=schema, folders=folders, progress=progress or current.progress))
+        kept = [folder for folder in current.folders if folder not in in_place_of]
+        known = StructType.fromJson(current.schema) if current.schema else rows.schema
+        added = [column for column in rows.schema if column.name not in known.names]
+        version = replace(
+            current,
+            schema=StructType([*known, *added]).jsonValue(),
+            folders=kept + self._write(rows, current.partition_by),
+            added_after={**current.added_after, **{column.name: current.number for column in added}},
+        )
+        self._commit(current, version, progress)
 
     def replace_partitions(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Replace the partitions that occur in `rows`. The files of all others stay as they are."""
@@ -121,7 +138,7 @@ class StoredTable:
         written = self._write(rows, current.partition_by)
         partitions = {folder.split("/")[1] for folder in written}
         untouched = [folder for folder in current.folders if folder.split("/")[1] not in partitions]
-        self._commit(current, replace(current, folders=untouched + written, progress=progress))
+        self._commit(current, replace(current, folders=untouched + written), progress)
 
     def drop(self) -> None:
         """Make the table cease to exist. Its files become `unused_folders`."""
@@ -147,8 +164,8 @@ class StoredTable:
         rows.write.parquet(folder.path, partitionBy=partition_by)
         return [f"{name}/{part}" for part in folder.folder_names()] if partition_by else [name]
 
-    def _commit(self, previous: Version, version: Version) -> None:
-        version = replace(version, number=previous.number + 1)
+    def _commit(self, previous: Version, version: Version, progress: Progress | None = None) -> None:
+        version = replace(version, number=previous.number + 1, progress=progress or version.progress)
         draft = self.location / f"draft-{uuid4().hex}.json"
         draft.create(json.dumps(asdict(version)))
         draft.rename(self._version_file(version.number))
@@ -157,8 +174,3 @@ class StoredTable:
                 drop_view(self.spark, self.name)
             else:
                 self.publish()
-
-
-def _widened(stored: dict | None, added: StructType) -> dict:
-    schema = StructType.fromJson(stored) if stored else StructType()
-    return StructType([*schema, *(column for column in added if column.name not in schema.names)]).jsonValue()

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from tillbook.model import Table, Tables
 from tillbook.session import run_together
-from tillbook.sources.extracts import extract_path, read_extract
+from tillbook.sources.extracts import extract_path, read_extract, read_extracts
 from tillbook.sources.files import Location
 from tillbook.sources.scratch import new_folder
 from tillbook.sources.stored_table import StoredTable
@@ -34,6 +34,11 @@ class Warehouse:
         """The saved output of a report or validation."""
         return StoredTable(self.location / "results" / name)
 
+    def stored_tables(self) -> list[StoredTable]:
+        """Every table, quarantine and result that has a folder here, dropped ones included."""
+        areas = [self.location / area for area in ("tables", "quarantine", "results")]
+        return [StoredTable(area / name) for area in areas for name in area.folder_names()]
+
     def checkpoint(self, stream: str) -> str:
         """The folder in which a stream records its position and state."""
         return (self.location / "checkpoints" / stream).path
@@ -52,3 +57,10 @@ class Warehouse:
                 stored.link(extract_path(data_dir, table), extract.schema)
 
         run_together(self.spark, [partial(start, table) for table in tables])
+
+
+def read_tables(spark: SparkSession, folder: str, verify: bool = False) -> Tables:
+    """The stored tables if `folder` is a warehouse, else its extracts, for which `verify` checks the schemas."""
+    if (Location(spark, folder) / "tables").child_count():
+        return Warehouse(spark, folder).tables()
+    return read_extracts(spark, folder, verify)

@@ -1,19 +1,21 @@
 """Stored tables that a stream keeps current, taking each micro-batch exactly once.
 
 A micro-batch only appends its own changes, so its cost does not grow with the table. Readers combine
-these parts, and every so often a micro-batch writes the combined rows back as a single part.
+these parts. To keep them few, every sixteenth part of one size is written together with the fifteen
+before it, as a counter carries a digit. After a million micro-batches a table has at most 75 parts,
+and no row has been written more than five times.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.totals import sums
-from tillbook.sources.stored_table import StoredTable
+from tillbook.sources.stored_table import StoredTable, Version
 
 # The column by which a change to a `latest` table says that its key has a row (true) or no longer has one.
 PRESENT = "_present"
@@ -27,7 +29,7 @@ class LiveTable:
 
     stored: StoredTable
     combine: Callable[[DataFrame], DataFrame] | None = None
-    max_parts: int = 16
+    fold_size: int = 16
 
     @classmethod
     def totals(cls, stored: StoredTable, measures: Sequence[str]) -> LiveTable:
@@ -45,7 +47,7 @@ class LiveTable:
 
         def last_change(parts: DataFrame) -> DataFrame:
             values = [F.max_by(column, _BATCH).alias(column) for column in parts.columns if column not in key]
-            return parts.groupBy(*key).agg(*values).where(PRESENT)
+            return parts.groupBy(*key).agg(*values)
 
         return cls(stored, last_change)
 
@@ -54,20 +56,32 @@ class LiveTable:
         version = self.stored.version()
         if version.progress and version.progress["batch_id"] > batch_id:
             raise RuntimeError(f"{self.stored.location.path} is ahead of its stream. Was the checkpoint lost?")
-        if version.progress and version.progress["batch_id"] == batch_id:
+        if version.progress.get("batch_id") == batch_id:
             return
         part = changes.withColumn(_BATCH, F.lit(batch_id).cast("bigint"))
-        progress = {"batch_id": batch_id}
-        if self.combine and len(version.folders) >= self.max_parts:
-            combined = self.combine(self.stored.read(version).unionByName(part))
-            self.stored.replace(combined.select(part.columns), progress=progress)
-        else:
-            self.stored.append(part, progress)
+        if folded := self._parts_to_fold(version):
+            part = self._combined(self.stored.read(replace(version, folders=folded)).unionByName(part))
+        # A removal is kept for as long as an older part may hold the row that it removes.
+        if len(folded) == len(version.folders):
+            part = _present(part)
+        self.stored.append(part, {"batch_id": batch_id}, in_place_of=folded)
 
     def read(self) -> DataFrame:
         """The rows as of the last finished micro-batch."""
         version = self.stored.version()
         rows = self.stored.read(version)
-        if self.combine and len(version.folders) > 1:
-            rows = self.combine(rows).select(rows.columns)
-        return (rows.where(PRESENT) if PRESENT in rows.columns else rows).drop(_BATCH, PRESENT)
+        return _present(self._combined(rows) if len(version.folders) > 1 else rows).drop(_BATCH, PRESENT)
+
+    def _combined(self, parts: DataFrame) -> DataFrame:
+        return self.combine(parts).select(parts.columns) if self.combine else parts
+
+    def _parts_to_fold(self, version: Version) -> Sequence[str]:
+        n_writes, n_parts = version.number + 1, 0
+        while n_writes % self.fold_size == 0:
+            n_writes //= self.fold_size
+            n_parts += self.fold_size - 1
+        return version.folders[-n_parts:] if n_parts else []
+
+
+def _present(rows: DataFrame) -> DataFrame:
+    return rows.where(PRESENT) if PRESENT in rows.columns else rows
