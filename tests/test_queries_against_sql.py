@@ -1,36 +1,32 @@
 """Every query that has a DuckDB statement returns exactly that statement's rows."""
 
+from functools import partial
+
 import pytest
 
 from tests.support import AS_IF_LARGE, assert_same_rows, rows_of, run_duckdb, settings
 from tillbook.cli import all_queries
+from tillbook.session import run_together
 from tillbook.sql_text import sql_for
 
 WITH_SQL = [query for query in all_queries().values() if sql_for(query)]
 WITHOUT_SQL = [query for query in all_queries().values() if not sql_for(query)]
 
 
-def assert_matches_sql(spark, query, data_dir):
-    result = query(spark, data_dir)
-    columns, expected = run_duckdb(sql_for(query), data_dir)
-    assert result.columns == columns
-    assert_same_rows(rows_of(result), expected)
-
-
-@pytest.mark.parametrize("query", WITH_SQL)
-def test_on_sample_tables(spark, query, small_dir):
-    assert_matches_sql(spark, query, small_dir)
-
-
-@pytest.mark.parametrize("query", WITH_SQL)
-def test_on_awkward_tables_without_broadcasts(spark, query, awkward_dir):
-    with settings(spark, AS_IF_LARGE):
-        assert_matches_sql(spark, query, awkward_dir)
+def assert_matches_sql(spark, query, data_dir, session_settings):
+    session = spark.newSession()
+    with settings(session, session_settings):
+        result = query(session, data_dir)
+        columns, expected = run_duckdb(sql_for(query), data_dir)
+        assert result.columns == columns
+        assert_same_rows(rows_of(result), expected)
 
 
 @pytest.mark.parametrize("query", WITH_SQL)
-def test_on_empty_tables(spark, query, empty_dir):
-    assert_matches_sql(spark, query, empty_dir)
+def test_on_sample_awkward_and_empty_tables(spark, query, small_dir, awkward_dir, empty_dir):
+    """Such small jobs mostly wait, so the three cases run side by side, each in a session of its own."""
+    cases = [(small_dir, {}), (awkward_dir, AS_IF_LARGE), (empty_dir, {})]
+    run_together(spark, [partial(assert_matches_sql, spark, query, *case) for case in cases])
 
 
 @pytest.mark.parametrize("query", WITHOUT_SQL)

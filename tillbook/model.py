@@ -165,6 +165,9 @@ SALE_BUSINESS_KEY = ("sale_dt", "store_id", "product_id", "sale_price", "promo_i
 # A shelf is one product in one store.
 SHELF = ("store_id", "product_id")
 
+# The sizes of one style are products that agree in these columns.
+STYLE = ("product_name", "category", "brand")
+
 
 def sent_as_text(field: Field) -> bool:
     """Whether insert batches carry this field as text to convert: dates, counts and money."""

@@ -78,6 +78,24 @@ def stock_ledger(t: Tables) -> DataFrame:
     return days.withColumn("sold_before", F.sum("sold_qty").over(so_far) - F.col("sold_qty"))
 
 
+def count_steps(t: Tables) -> DataFrame:
+    """Each counted `day` beside the one before, if any, and the `movement` that the sales between do not explain."""
+
+    def previous(column: str) -> Column:
+        return F.lag(column).over(along_shelf())
+
+    counts = stock_ledger(t).where("stock_qty IS NOT NULL")
+    steps = counts.select(
+        *SHELF,
+        "day",
+        previous("day").alias("prev_dt"),
+        previous("stock_qty").alias("prev_stock"),
+        "stock_qty",
+        (F.col("sold_before") - previous("sold_before")).alias("sold_qty"),
+    )
+    return steps.withColumn("movement", F.expr("sold_qty + stock_qty - prev_stock"))
+
+
 def last_busy_day(rows: DataFrame, day: str) -> Column:
     """The last day with at least a tenth of a mean day's rows, which a few mistyped years do not move."""
     days = rows.where(F.col(day).isNotNull()).groupBy(day).count()

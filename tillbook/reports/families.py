@@ -5,14 +5,12 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import or_zero
 from tillbook.functions.text import normalized
-from tillbook.model import Tables
+from tillbook.model import STYLE, Tables
 from tillbook.operators.components import connected_components
 from tillbook.operators.joins import lookup
 from tillbook.operators.totals import sales_totals
 from tillbook.sources.scratch import materialize
 
-_STYLE = ["product_name", "category", "brand"]
-
 
 def family_members(products: DataFrame) -> DataFrame:
     """Each `product_id` with its `family_id`, the lowest id that it is linked to through any chain.
@@ -21,10 +19,10 @@ def family_members(products: DataFrame) -> DataFrame:
     outer spaces and Unicode form are ignored, and missing text equals nothing. Each style is first
     reduced to one node, so the graph only has the few edges where a code spans styles.
     """
-    texts = materialize(products.select("product_id", *(normalized(c).alias(c) for c in ["sku", *_STYLE])))
-    styles = texts.groupBy(_STYLE).agg(F.min("product_id").alias("lowest"))
+    texts = materialize(products.select("product_id", *(normalized(c).alias(c) for c in ["sku", *STYLE])))
+    styles = texts.groupBy(*STYLE).agg(F.min("product_id").alias("lowest"))
     node = F.coalesce("lowest", "product_id").alias("node")
-    styled = materialize(lookup(texts, styles, _STYLE, "left").select("product_id", "sku", node))
+    styled = materialize(lookup(texts, styles, STYLE, "left").select("product_id", "sku", node))
     codes = styled.groupBy("sku").agg(F.min("node").alias("lowest"), F.max("node").alias("highest"))
     roots = connected_components(lookup(styled, codes.where("lowest < highest"), "sku").select("node", "lowest"))
     return lookup(styled, roots, "node", "left").selectExpr("product_id", "coalesce(root, node) AS family_id")

@@ -4,11 +4,24 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.reports import estimates, families, promotions, rankings, replenishment, sales, stock, trends
+from tillbook.reports import (
+    estimates,
+    families,
+    prices,
+    promotions,
+    rankings,
+    replenishment,
+    sales,
+    slow_stock,
+    stock,
+    trends,
+)
 from tillbook.sources.warehouse import Warehouse, read_tables
 
 # The period of the profit report unless another is given.
 PERIOD_START, PERIOD_END = date(2026, 1, 1), date(2026, 1, 31)
+# The day of the reports on slow stock unless another is given.
+STOCK_DAY = date(2026, 3, 31)
 
 
 def daily_store_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,6 +131,21 @@ def promo_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
     return promotions.promo_uplift(read_tables(spark, data_dir))
 
 
+def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shelf's regular prices and when they held, rebuilt from its sales."""
+    return prices.price_history(read_tables(spark, data_dir))
+
+
+def realized_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each promotion gave the discount that it declares, and what that cost."""
+    return prices.realized_discounts(read_tables(spark, data_dir))
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each category's monthly change came from volume, price, new and dropped products."""
+    return prices.revenue_bridge(read_tables(spark, data_dir))
+
+
 def low_stock_products(spark: SparkSession, data_dir: str, threshold: int = stock.LOW_STOCK) -> DataFrame:
     """All stock counts that were low, whenever they were taken."""
     return stock.low_stock_products(read_tables(spark, data_dir), threshold)
@@ -145,6 +173,16 @@ def replenishment_plan(spark: SparkSession, data_dir: str, target_days: int = 14
     return replenishment.replenishment_plan(read_tables(spark, data_dir), target_days)
 
 
+def stock_aging(spark: SparkSession, data_dir: str, day: date = STOCK_DAY) -> DataFrame:
+    """How long the units on hand have been in each store, by category and at cost."""
+    return slow_stock.stock_aging(read_tables(spark, data_dir), day)
+
+
+def broken_size_runs(spark: SparkSession, data_dir: str, day: date = STOCK_DAY) -> DataFrame:
+    """Styles that a store still holds, but no longer in every size."""
+    return slow_stock.broken_size_runs(read_tables(spark, data_dir), day)
+
+
 def stockout_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each shelf ran empty, and when it was filled again."""
     return stock.stockout_episodes(read_tables(spark, data_dir))

@@ -16,11 +16,11 @@ from tillbook.operators.joins import lookup, stack
 from tillbook.operators.shelves import (
     along_shelf,
     complete_counts,
+    count_steps,
     counted_days,
     latest_count,
     paired_days,
     shelf_days,
-    stock_ledger,
 )
 from tillbook.operators.sorting import ascending, sort_listing
 from tillbook.sources.scratch import materialize
@@ -127,20 +127,7 @@ def stockout_episodes(t: Tables) -> DataFrame:
 
 def stock_movements(t: Tables) -> DataFrame:
     """The change between two successive counts that sales do not explain: net deliveries and losses."""
-
-    def previous(column: str) -> Column:
-        return F.lag(column).over(along_shelf())
-
-    counts = stock_ledger(t).where("stock_qty IS NOT NULL")
-    steps = counts.select(
-        *SHELF,
-        F.col("day").alias("snapshot_dt"),
-        previous("day").alias("prev_dt"),
-        previous("stock_qty").alias("prev_stock"),
-        "stock_qty",
-        (F.col("sold_before") - previous("sold_before")).alias("sold_qty"),
-    )
-    return steps.withColumn("movement", F.expr("sold_qty + stock_qty - prev_stock")).where("movement != 0")
+    return count_steps(t).where("movement != 0").withColumnRenamed("day", "snapshot_dt")
 
 
 def inventory_turnover(t: Tables) -> DataFrame:

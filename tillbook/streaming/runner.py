@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -18,6 +19,9 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A stream copies the session's settings as it starts, so streams from several threads start in turn.
+_starting = Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -33,7 +37,7 @@ class StreamJob:
         """Resume from the checkpoint. Runs at an interval such as '1 minute', or else until caught up."""
         writer = self.changes.writeStream.outputMode("update").option("checkpointLocation", self.checkpoint)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with _state_settings(self.changes.sparkSession):
+        with _starting, _state_settings(self.changes.sparkSession):
             return writer.foreachBatch(self._take_in).start()
 
     def catch_up(self) -> DataFrame:
