@@ -146,3 +146,9 @@ def plan_of(result: DataFrame) -> str:
     with redirect_stdout(StringIO()) as printed:
         result.explain("formatted")
     return printed.getvalue()
+
+
+def largest_share(result: DataFrame) -> float:
+    """The part of the rows that the busiest task of the last stage holds."""
+    sizes = Counter(rows_of(result.selectExpr("spark_partition_id()")))
+    return max(sizes.values()) / sizes.total()

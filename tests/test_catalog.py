@@ -3,7 +3,16 @@ from datetime import date
 import pytest
 
 from tests.sample import SAMPLE
-from tests.support import add_file, as_text, assert_same_rows, rows_of, write_extracts
+from tests.support import (
+    AS_IF_LARGE,
+    add_file,
+    as_text,
+    assert_same_rows,
+    largest_share,
+    rows_of,
+    settings,
+    write_extracts,
+)
 from tillbook import read_extracts
 from tillbook.model import SALES, SNAPSHOTS
 from tillbook.plans import catalog
@@ -64,3 +73,17 @@ def test_the_mean_price_in_the_view_is_rounded_once(spark, tmp_path):
     lines = [(n, "2024-01-01", 1, 1, 1, "0.01" if n < 10_000 else "0", None) for n in range(20_001)]
     publish(spark, write_extracts(tmp_path, store_sales=lines))
     assert as_text(spark.sql("SELECT avg_sale_price FROM vw_promo_effectiveness")) == [("0.00",)]
+
+
+@pytest.mark.parametrize("name", ["vw_low_stock_products", "get_low_stock_products(10, DATE '2024-02-29')"])
+def test_a_heap_of_copied_counts_is_spread_over_tasks(spark, tmp_path, name):
+    data_dir = write_extracts(tmp_path, **SAMPLE)
+    for _ in range(8):
+        add_file(data_dir, SNAPSHOTS, SAMPLE["inventory_snapshots"][-1:] * 5000)
+    publish(spark, data_dir)
+    small_limits = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    with settings(spark, AS_IF_LARGE | small_limits):
+        assert largest_share(spark.sql(f"SELECT * FROM {name}")) < 0.3

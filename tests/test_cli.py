@@ -51,6 +51,7 @@ def test_a_warehouse_lives_on_csv_files_alone(spark, warehouse, tmp_path):
     for table in ALL_TABLES:
         write_csv_file(tmp_path / f"{table.name}.csv", table, exported[table.name])
     assert rows_of(maintenance.load_csv(spark, folder, str(tmp_path))) == [("store_sales", 11, "parent")]
+    assert rows_of(maintenance.sql(spark, folder, "SELECT store_id FROM quarantine_store_sales")) == [(9,)]
 
     shop = write_csv_file(tmp_path / "shop.csv", incoming(STORES, "lines"), [(1, 1, "Quay, East", "Dale", "S", "mall")])
     sale = write_csv_file(tmp_path / "sale.csv", incoming(SALES, "lines"), [(1, 1, "2024-03-02", 5, 1, 2, 7.5, None)])
@@ -73,7 +74,7 @@ def test_a_bad_csv_record_stops_a_load_before_any_table_changes(spark, warehouse
         write_csv_file(tmp_path / f"{table.name}.csv", table, exported[table.name])
     with pytest.raises(Exception, match="store_sales.csv"):
         maintenance.load_csv(spark, warehouse.location.path, str(tmp_path))
-    assert warehouse.stored_tables() == []
+    assert warehouse.contents() == {}
 
 
 def test_an_unknown_profile_is_a_usage_error(capsys):

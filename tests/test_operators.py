@@ -1,6 +1,5 @@
 """The general operators against brute force."""
 
-from collections import Counter
 from itertools import accumulate
 from random import Random
 
@@ -8,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import AS_IF_LARGE, assert_same_rows, frame, plan_of, rows_of, settings
+from tests.support import AS_IF_LARGE, assert_same_rows, frame, largest_share, plan_of, rows_of, settings
 from tillbook.operators.components import connected_components
 from tillbook.operators.conflicts import losing_batches
 from tillbook.operators.joins import lookup
@@ -24,11 +23,6 @@ def large(spark):
         yield spark
 
 
-def largest_share(rows) -> float:
-    sizes = Counter(rows_of(rows.select(F.spark_partition_id())))
-    return max(sizes.values()) / sizes.total()
-
-
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_lookup_with_hot_keys_equals_a_plain_join(large, how):
     key = "CASE id % 4 WHEN 0 THEN 8 WHEN 1 THEN 7 WHEN 2 THEN id END AS k"

@@ -37,6 +37,13 @@ def test_a_reader_keeps_the_version_that_it_opened(table, letters):
     assert contents(table) == {(2, "b")}
 
 
+def test_the_newest_version_is_found_whatever_else_lies_beside_it(table, letters):
+    (table.location / "versions" / "notes.txt").create("")
+    for number in range(1, 19):
+        table.link("anywhere", letters().schema)
+        assert table.version().number == number
+
+
 def test_a_write_that_fails_or_stops_changes_nothing(spark, table, letters):
     table.replace(letters((1, "a")))
     failing = spark.range(99).selectExpr("int(id) AS part", "if(id = 98, raise_error('bad row'), 'x') AS letter")

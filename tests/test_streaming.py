@@ -17,10 +17,11 @@ from tests.support import (
     write_extracts,
 )
 from tillbook.model import FACT_TABLES, MASTER_TABLES, SALES, SNAPSHOTS
+from tillbook.plans import maintenance
 from tillbook.sql_text import sql_for
 from tillbook.streaming import jobs, queries
 from tillbook.streaming.arrivals import stream_extracts
-from tillbook.streaming.live_table import PRESENT, LiveTable
+from tillbook.streaming.live_table import PRESENT, LiveTable, adding_up, keeping_latest
 
 STREAMS = {
     "streamed_sales": (jobs.sales_ingest, queries.stream_sales_ingest),
@@ -108,11 +109,13 @@ def test_a_backlog_is_worked_off_in_several_micro_batches(spark, warehouse, inbo
     totals = jobs.daily_store_sales(stream_extracts(spark, inbox, bytes_per_batch=1), warehouse).catch_up()
     assert sorted(as_text(totals.select("store_id", "revenue"))) == [(1, "90.00"), (2, "30.00")]
     assert warehouse.table("live_daily_store_sales").version().number == 4
+    elsewhere = maintenance.sql(spark.newSession(), warehouse.location.path, "SELECT * FROM live_daily_store_sales")
+    assert_same_rows(rows_of(elsewhere), rows_of(totals))
 
 
 def test_live_tables_fold_their_parts_without_changing_their_rows(spark, warehouse):
-    totals = replace(LiveTable.totals(warehouse.table("totals"), ["n"]), fold_size=2)
-    latest = replace(LiveTable.latest(warehouse.table("latest"), ["k"]), fold_size=2)
+    totals = LiveTable(warehouse.table("totals"), adding_up(["n"]), fold_size=2)
+    latest = LiveTable(warehouse.table("latest"), keeping_latest(["k"]), fold_size=2)
     changes = [(None, 1, True), ("a", 2, True), (None, None, True), ("a", 4, False), ("b", 5, True)]
     for batch_id, change in enumerate(changes):
         rows = frame(spark, f"k string, n bigint, {PRESENT} boolean", [change])
@@ -124,7 +127,7 @@ def test_live_tables_fold_their_parts_without_changing_their_rows(spark, warehou
 
 
 def test_folding_new_parts_keeps_their_removals_and_leaves_old_parts_alone(spark, warehouse):
-    latest = replace(LiveTable.latest(warehouse.table("latest"), ["k"]), fold_size=2)
+    latest = LiveTable(warehouse.table("latest"), keeping_latest(["k"]), fold_size=2)
     log = LiveTable(warehouse.table("log"), fold_size=2)
     parts = []
     for batch_id, change in enumerate([("a", True), ("b", True), ("c", True), ("b", False), ("a", False), ("d", True)]):

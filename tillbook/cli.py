@@ -6,7 +6,7 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.model import ALL_TABLES, FULL, LITE, Profile, Table
 from tillbook.models import queries as models
@@ -14,7 +14,8 @@ from tillbook.plans import maintenance
 from tillbook.plans import queries as plans
 from tillbook.quality import queries as quality
 from tillbook.reports import queries as reports
-from tillbook.session import build_session, local_session
+from tillbook.session import build_session, local_session, widen_shuffles
+from tillbook.sources.files import Location
 from tillbook.streaming import queries as streaming
 
 Command = Callable[..., DataFrame]
@@ -67,14 +68,23 @@ def _parser(commands: dict[str, Command]) -> argparse.ArgumentParser:
     return parser
 
 
+def _input_bytes(spark: SparkSession, arguments: Mapping[str, object]) -> int:
+    folders = [folder for name, folder in arguments.items() if name.endswith("_dir") and folder]
+    return max(Location(spark, folder).size() for folder in folders)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     commands = {**all_queries(), **_public_functions(maintenance)}
     arguments = vars(_parser(commands).parse_args(argv))
-    command, output = commands[arguments.pop("command")], arguments.pop("output")
+    name, output, cores = (arguments.pop(option) for option in ("command", "output", "local_cores"))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tillbook").setLevel(logging.INFO)
-    cores = arguments.pop("local_cores")
-    result = command(local_session(cores) if cores else build_session(), **arguments)
+
+    spark = local_session(cores) if cores else build_session()
+    # A stream only ever shuffles one micro-batch, however large its folder has grown.
+    if name not in _public_functions(streaming):
+        widen_shuffles(spark, _input_bytes(spark, arguments))
+    result = commands[name](spark, **arguments)
     if output:
         result.write.parquet(output)
     else:

@@ -213,8 +213,8 @@ class Tables:
 
     @classmethod
     def of(cls, **frames: DataFrame) -> Tables:
-        """Bundle DataFrames from any source, given under their table names."""
-        return cls(lambda table: frames[table.name])
+        """Bundle DataFrames from any source, given under their table names, and bring them to the declared types."""
+        return cls(lambda table: frames[table.name].select(table.columns).to(table.schema))
 
     def replacing(self, table: Table, rows: DataFrame) -> Tables:
         """The same bundle with other rows for one table."""

@@ -29,11 +29,14 @@ def _slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
 def _cumulative(sliced: DataFrame, *aggregates: Column) -> list[Column]:
     """For each aggregate, an array of its sums over the first 0, 1, 2, ... slices, up to all of them."""
-    by_slice = {row[0]: row[1:] for row in sliced.groupBy("_slice").agg(*aggregates).collect()}
+    totals = sliced.groupBy("_slice").agg(*aggregates)
+    by_slice = {row[0]: row[1:] for row in totals.collect()}
     nothing = (0,) * len(aggregates)
     in_order = [by_slice.get(index, nothing) for index in range(max(by_slice, default=0) + 1)]
+    # An array goes to Spark as one text, because a list would go element by element.
     with localcontext(prec=_DECIMAL_DIGITS):
-        return [F.lit(list(accumulate(values, initial=0))) for values in zip(*in_order)]
+        texts = [",".join(map(str, accumulate(values, initial=0))) for values in zip(*in_order)]
+    return [F.split(F.lit(text), ",").cast(f"array<{kind}>") for text, (_, kind) in zip(texts, totals.dtypes[1:])]
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:

@@ -67,12 +67,16 @@ FUNCTIONS = {
         GROUP BY sale_dt
         ORDER BY sale_dt
     """,
+    # As in `sort_listing`, the last sort columns let Spark cut through ties and heaps of copies.
     "get_low_stock_products": """
         (threshold INT, day DATE) RETURNS TABLE RETURN
         SELECT snapshot_dt, store_name, city, sku, product_name, stock_qty
-        FROM inventory_snapshots JOIN stores USING (store_id) JOIN products USING (product_id)
-        WHERE snapshot_dt = day AND stock_qty <= threshold
-        ORDER BY stock_qty, city NULLS LAST, product_name NULLS LAST, sku
+        FROM (
+            SELECT *, spark_partition_id() AS origin
+            FROM inventory_snapshots
+            WHERE snapshot_dt = day AND stock_qty <= threshold
+        ) JOIN stores USING (store_id) JOIN products USING (product_id)
+        ORDER BY stock_qty, city NULLS LAST, product_name NULLS LAST, sku, store_name, origin
     """,
 }
 

@@ -11,7 +11,9 @@ from tillbook.session import run_together
 from tillbook.sources.csv_files import read_csv
 from tillbook.sources.layout import LAYOUTS, replace_clustered
 from tillbook.sources.scratch import materialize
+from tillbook.sources.stored_table import drop_view
 from tillbook.sources.warehouse import Warehouse
+from tillbook.streaming.tables import LIVE_TABLES, live_table
 
 
 def load_csv(spark: SparkSession, warehouse_dir: str, csv_dir: str, profile: Profile = FULL) -> DataFrame:
@@ -39,11 +41,18 @@ def insert_csv(spark: SparkSession, warehouse_dir: str, table: Table, path: str,
 
 
 def sql(spark: SparkSession, warehouse_dir: str, statement: str) -> DataFrame:
-    """Run Spark SQL over a warehouse's tables, report views, table functions and monthly rollup."""
+    """Run Spark SQL over all that a warehouse holds, and over the report views and table functions.
+
+    Saved reports are named `result_<name>`, and rows that were set aside `quarantine_<name>`.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
-    catalog.publish_warehouse(warehouse)
-    if warehouse.table(rollup.ROLLUP).exists():
-        warehouse.table(rollup.ROLLUP).publish()
+    existing = {name: stored for name, stored in warehouse.contents().items() if stored.exists()}
+    for name, stored in existing.items():
+        drop_view(spark, name)
+        (live_table(warehouse, name) if name in LIVE_TABLES else stored).read().createTempView(name)
+    if all(table.name in existing for table in ALL_TABLES):
+        catalog.publish_views(spark)
+        catalog.publish_functions(spark)
     return spark.sql(statement)
 
 
@@ -70,5 +79,5 @@ def recluster(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 
 def unused_folders(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """List the superseded and unfinished writes that a retention job may remove while no job is running."""
-    folders = [path for stored in Warehouse(spark, warehouse_dir).stored_tables() for path in stored.unused_folders()]
-    return spark.createDataFrame([(path,) for path in folders], "folder string")
+    contents = Warehouse(spark, warehouse_dir).contents().values()
+    return spark.createDataFrame([(path,) for stored in contents for path in stored.unused_folders()], "folder string")

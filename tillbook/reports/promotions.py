@@ -11,6 +11,8 @@ from tillbook.operators.totals import sales_totals, sums
 # The name under which sales without a promotion are reported: "no promo" in Russian.
 NO_PROMO = "Без промо"
 
+PROMO_MEASURES = ("sales_rows", "units_sold", "revenue")
+
 
 def with_promo_name(totals: DataFrame, promotions: DataFrame, no_promo_label: str) -> DataFrame:
     """Add `promo_name` to totals by `promo_id`. A missing promotion or name becomes `no_promo_label`."""
@@ -21,7 +23,7 @@ def with_promo_name(totals: DataFrame, promotions: DataFrame, no_promo_label: st
 def _promo_name_totals(t: Tables, no_promo_label: str, **extra: Column) -> DataFrame:
     by_id = sales_totals(t.sales, "promo_id", **extra).withColumnRenamed("total_qty", "units_sold")
     names = with_promo_name(by_id, t.promotions, no_promo_label).groupBy("promo_name")
-    return names.agg(*sums("sales_rows", "units_sold", "revenue", *extra)).orderBy(F.desc("revenue"))
+    return names.agg(*sums(*PROMO_MEASURES, *extra)).orderBy(F.desc("revenue"))
 
 
 def promo_summary(t: Tables, no_promo_label: str = NO_PROMO) -> DataFrame:

@@ -34,6 +34,13 @@ _LOCAL_JVM_OPTIONS = (
     " -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
 )
 
+_FIXED_WIDTH = "spark.sql.shuffle.partitions"
+_ADAPTIVE_WIDTH = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+# This much Parquet is a few million sales lines, which one task can sort or sum in memory.
+_PARQUET_BYTES_PER_TASK = 32 * 2**20
+# Beyond this, keeping track of the shuffle blocks costs more than spilling does.
+_WIDEST_SHUFFLE = 200_000
+
 _ACTIONS_AT_ONCE = 8
 
 
@@ -49,7 +56,7 @@ def local_session(
     """A session on this machine alone, with shuffles as wide as its `cores`: all of them by default."""
     cores = cores or os.cpu_count()
     sized = {
-        "spark.sql.shuffle.partitions": str(cores),
+        _FIXED_WIDTH: str(cores),
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
         "spark.buffer.pageSize": "4m",
         "spark.driver.memory": memory,
@@ -60,8 +67,17 @@ def local_session(
 
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a large shuffle over."""
-    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_ADAPTIVE_WIDTH, None) or spark.conf.get(_FIXED_WIDTH))
+
+
+def widen_shuffles(spark: SparkSession, n_bytes: int) -> None:
+    """Make batch shuffles wide enough for `n_bytes` of Parquet, unless the session was given a width.
+
+    Adaptive execution narrows those again that turn out small.
+    """
+    if not (spark.conf.get(_ADAPTIVE_WIDTH, None) or spark.conf.get(_FIXED_WIDTH, None)):
+        width = min(n_bytes // _PARQUET_BYTES_PER_TASK, _WIDEST_SHUFFLE)
+        spark.conf.set(_ADAPTIVE_WIDTH, max(width, spark.sparkContext.defaultParallelism))
 
 
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:

@@ -30,9 +30,14 @@ class Location:
         file_system, path = self._resolve()
         return file_system.isFile(path)
 
-    def child_count(self) -> int:
+    def exists(self) -> bool:
         file_system, path = self._resolve()
-        return len(file_system.listStatus(path)) if file_system.exists(path) else 0
+        return file_system.exists(path)
+
+    def size(self) -> int:
+        """The bytes in this file, or in all files under this folder."""
+        file_system, path = self._resolve()
+        return file_system.getContentSummary(path).getLength() if file_system.exists(path) else 0
 
     def folder_names(self) -> list[str]:
         file_system, path = self._resolve()

@@ -13,6 +13,7 @@ Nothing is overwritten or deleted. A table takes one writer at a time, and any n
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
@@ -72,7 +73,7 @@ class StoredTable:
 
     def version(self, number: int | None = None) -> Version:
         """The current version, or an earlier one."""
-        number = self._versions.child_count() if number is None else number
+        number = self._newest_number() if number is None else number
         return Version(**json.loads(self._version_file(number).read_text())) if number else Version()
 
     def exists(self) -> bool:
@@ -158,6 +159,17 @@ class StoredTable:
     def _version_file(self, number: int) -> Location:
         return self._versions / f"{number:08d}.json"
 
+    def _newest_number(self) -> int:
+        """Versions have no gaps, so the newest is found without listing all that a stream has left."""
+
+        def missing(number: int) -> bool:
+            return not self._version_file(number).exists()
+
+        beyond = 1
+        while not missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=missing) - 1
+
     def _write(self, rows: DataFrame, partition_by: str | None) -> list[str]:
         name = f"write=w{uuid4().hex}"
         folder = self._data / name

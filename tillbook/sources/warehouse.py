@@ -34,10 +34,14 @@ class Warehouse:
         """The saved output of a report or validation."""
         return StoredTable(self.location / "results" / name)
 
-    def stored_tables(self) -> list[StoredTable]:
-        """Every table, quarantine and result that has a folder here, dropped ones included."""
-        areas = [self.location / area for area in ("tables", "quarantine", "results")]
-        return [StoredTable(area / name) for area in areas for name in area.folder_names()]
+    def contents(self) -> dict[str, StoredTable]:
+        """All that was ever stored here: tables by name, the rest as `quarantine_<name>` and `result_<name>`."""
+        prefixes = {"tables": "", "quarantine": "quarantine_", "results": "result_"}
+        return {
+            prefix + name: StoredTable(self.location / area / name)
+            for area, prefix in prefixes.items()
+            for name in (self.location / area).folder_names()
+        }
 
     def checkpoint(self, stream: str) -> str:
         """The folder in which a stream records its position and state."""
@@ -61,6 +65,6 @@ class Warehouse:
 
 def read_tables(spark: SparkSession, folder: str, verify: bool = False) -> Tables:
     """The stored tables if `folder` is a warehouse, else its extracts, for which `verify` checks the schemas."""
-    if (Location(spark, folder) / "tables").child_count():
+    if (Location(spark, folder) / "tables").exists():
         return Warehouse(spark, folder).tables()
     return read_extracts(spark, folder, verify)

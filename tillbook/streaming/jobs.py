@@ -15,11 +15,12 @@ from tillbook.operators.joins import stack
 from tillbook.operators.shelves import complete_counts, latest_count, shelf_events
 from tillbook.operators.totals import sales_totals, sums
 from tillbook.quality.screening import screen_rows
-from tillbook.reports.promotions import NO_PROMO, with_promo_name
-from tillbook.reports.sales import MEASURES, store_day_totals
+from tillbook.reports.promotions import NO_PROMO, PROMO_MEASURES, with_promo_name
+from tillbook.reports.sales import store_day_totals
 from tillbook.reports.stock import LOW_STOCK, describe_shelves
 from tillbook.session import run_together
 from tillbook.sources.warehouse import Warehouse
+from tillbook.streaming import tables
 from tillbook.streaming.arrivals import first_deliveries
 from tillbook.streaming.live_table import PRESENT, LiveTable
 from tillbook.streaming.runner import StreamJob
@@ -27,8 +28,8 @@ from tillbook.streaming.runner import StreamJob
 
 def sales_ingest(t: Tables, warehouse: Warehouse) -> StreamJob:
     """Route each new sale to the table `streamed_sales`, or with its `status` to that table's quarantine."""
-    name = "streamed_sales"
-    accepted, rejected = LiveTable(warehouse.table(name)), LiveTable(warehouse.quarantine(name))
+    name = tables.STREAMED_SALES
+    accepted, rejected = tables.live_table(warehouse, name), LiveTable(warehouse.quarantine(name))
 
     def route(sales: DataFrame, batch_id: int) -> None:
         screened = screen_rows(sales, SALES, t).withColumnRenamed("reason", "status")
@@ -46,8 +47,8 @@ def sales_ingest(t: Tables, warehouse: Warehouse) -> StreamJob:
 
 def daily_store_sales(t: Tables, warehouse: Warehouse) -> StreamJob:
     """Keep units, revenue and gross profit per store and day in `live_daily_store_sales`."""
-    name = "live_daily_store_sales"
-    table = LiveTable.totals(warehouse.table(name), MEASURES)
+    name = tables.DAILY_STORE_SALES
+    table = tables.live_table(warehouse, name)
 
     def add(sales: DataFrame, batch_id: int) -> None:
         table.write(store_day_totals(t.replacing(SALES, sales)), batch_id)
@@ -57,9 +58,8 @@ def daily_store_sales(t: Tables, warehouse: Warehouse) -> StreamJob:
 
 def promo_trailing_week(t: Tables, warehouse: Warehouse, no_promo_label: str = NO_PROMO) -> StreamJob:
     """Keep totals per promotion name for the seven days up to every date in `live_promo_weeks`."""
-    name = "live_promo_weeks"
-    measures = ("sales_rows", "units_sold", "revenue")
-    table = LiveTable.totals(warehouse.table(name), measures)
+    name = tables.PROMO_WEEKS
+    table = tables.live_table(warehouse, name)
 
     def add(sales: DataFrame, batch_id: int) -> None:
         # Days are summed first, so it is a few totals that are copied into seven weeks, not every line.
@@ -69,15 +69,15 @@ def promo_trailing_week(t: Tables, warehouse: Warehouse, no_promo_label: str = N
             .selectExpr("*", "total_qty AS units_sold", "explode(sequence(0, 6)) AS days_later")
             .groupBy("promo_name", F.date_add("sale_dt", "days_later").alias("week_end_dt"))
         )
-        table.write(weeks.agg(*sums(*measures)), batch_id)
+        table.write(weeks.agg(*sums(*PROMO_MEASURES)), batch_id)
 
     return StreamJob(t.sales, warehouse.checkpoint(name), add, table.read, stateful=False)
 
 
 def duplicate_sales(t: Tables, warehouse: Warehouse) -> StreamJob:
     """Keep the business keys that have come more than once in `live_duplicate_sales`."""
-    name = "live_duplicate_sales"
-    table = LiveTable.latest(warehouse.table(name), SALE_BUSINESS_KEY)
+    name = tables.DUPLICATE_SALES
+    table = tables.live_table(warehouse, name)
     seen = t.sales.groupBy(*SALE_BUSINESS_KEY).agg(
         F.count("*").alias("cnt"), F.min("sale_id").alias("min_sale_id"), F.max("sale_id").alias("max_sale_id")
     )
@@ -87,8 +87,8 @@ def duplicate_sales(t: Tables, warehouse: Warehouse) -> StreamJob:
 
 def low_stock_watchlist(t: Tables, warehouse: Warehouse, threshold: int = LOW_STOCK) -> StreamJob:
     """Keep the shelves whose latest count is at most `threshold` in `live_low_stock`."""
-    name = "live_low_stock"
-    table = LiveTable.latest(warehouse.table(name), SHELF)
+    name = tables.LOW_STOCK_WATCHLIST
+    table = tables.live_table(warehouse, name)
     # A shelf that has never been low has no entry to remove.
     changes = (
         complete_counts(t.snapshots)
@@ -111,8 +111,8 @@ def oversold_stock(t: Tables, warehouse: Warehouse) -> StreamJob:
     Each sale counts once, and recounts do not multiply it. The two streams are stacked and summed
     rather than joined, so either side of a day may come first, and a day's state is four numbers.
     """
-    name = "live_oversold_stock"
-    table = LiveTable.latest(warehouse.table(name), ("sale_dt", *SHELF))
+    name = tables.OVERSOLD_STOCK
+    table = tables.live_table(warehouse, name)
     days = (
         shelf_events(first_deliveries(t.sales), t.snapshots)
         .groupBy("day", *SHELF)

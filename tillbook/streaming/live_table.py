@@ -17,39 +17,42 @@ from pyspark.sql import functions as F
 from tillbook.operators.totals import sums
 from tillbook.sources.stored_table import StoredTable, Version
 
-# The column by which a change to a `latest` table says that its key has a row (true) or no longer has one.
+# The column by which a change under `keeping_latest` says that its key has a row (true) or no longer has one.
 PRESENT = "_present"
 
 _BATCH = "_batch"
 
+# Reduces the rows of several micro-batches to the current ones.
+Combine = Callable[[DataFrame], DataFrame]
 
-@dataclass(frozen=True)
-class LiveTable:
-    """`combine` reduces rows from several micro-batches to the current ones. Without it, rows only pile up."""
 
-    stored: StoredTable
-    combine: Callable[[DataFrame], DataFrame] | None = None
-    fold_size: int = 16
+def adding_up(measures: Sequence[str]) -> Combine:
+    """Each micro-batch adds to `measures`, per value of all other columns."""
+
+    def combine(parts: DataFrame) -> DataFrame:
+        key = [column for column in parts.columns if column not in (*measures, _BATCH)]
+        return parts.groupBy(key).agg(*sums(*measures), F.max(_BATCH).alias(_BATCH))
+
+    return combine
 
-    @classmethod
-    def totals(cls, stored: StoredTable, measures: Sequence[str]) -> LiveTable:
-        """A table to which each micro-batch adds `measures`, per value of all other columns."""
 
-        def add_up(parts: DataFrame) -> DataFrame:
-            key = [column for column in parts.columns if column not in (*measures, _BATCH)]
-            return parts.groupBy(key).agg(*sums(*measures), F.max(_BATCH).alias(_BATCH))
+def keeping_latest(key: Sequence[str]) -> Combine:
+    """Each micro-batch replaces or removes the rows of some values of `key`."""
 
-        return cls(stored, add_up)
+    def combine(parts: DataFrame) -> DataFrame:
+        values = [F.max_by(column, _BATCH).alias(column) for column in parts.columns if column not in key]
+        return parts.groupBy(*key).agg(*values)
 
-    @classmethod
-    def latest(cls, stored: StoredTable, key: Sequence[str]) -> LiveTable:
-        """A table in which each micro-batch replaces or removes the rows of some keys."""
+    return combine
 
-        def last_change(parts: DataFrame) -> DataFrame:
-            values = [F.max_by(column, _BATCH).alias(column) for column in parts.columns if column not in key]
-            return parts.groupBy(*key).agg(*values)
 
-        return cls(stored, last_change)
+@dataclass(frozen=True)
+class LiveTable:
+    """A stored table and the way in which its parts combine. Without one, rows only pile up."""
+
+    stored: StoredTable
+    combine: Combine | None = None
+    fold_size: int = 16
 
     def write(self, changes: DataFrame, batch_id: int) -> None:
         """Take in one micro-batch, unless it was taken in just before the stream stopped."""
