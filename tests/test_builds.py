@@ -4,15 +4,17 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tests.sample import SAMPLE, sample_with
-from tests.support import as_text, assert_same_rows, frame, rows_of, stopping_before_commit, tables
+from tests.support import as_text, assert_same_rows, frame, plan_of, rows_of, stopping_before_commit, tables
 from tillbook import read_extracts
 from tillbook.model import ALL_TABLES, SALES, SHELF
+from tillbook.operators.shelves import sharing_shelf_days
 from tillbook.operators.totals import presummed
 from tillbook.plans import builds, catalog, maintenance
 from tillbook.plans.load import rejected_rows, reload_tables
 from tillbook.plans.rollup import ROLLUP, refresh_rollup
 from tillbook.quality import constraints
 from tillbook.reports.sales import city_avg_receipt, monthly_sales, product_margin
+from tillbook.reports.stock import lost_sales_estimate, stock_movements
 
 PERIOD = date(2026, 1, 1), date(2026, 1, 31)
 
@@ -98,3 +100,21 @@ def test_validation_findings_replace_those_of_an_earlier_run(spark, warehouse, a
     counts = builds.run_validations(tables(spark, **SAMPLE), warehouse)
     assert dict(rows_of(counts.where("n_findings > 0"))) == {"duplicate_sales": 2, "oversold_stock": 1}
     assert warehouse.result("orphan_sales").read().isEmpty()
+
+
+def test_the_stock_suite_saves_what_each_report_gives_on_its_own(spark, warehouse, awkward_dir):
+    source, day = read_extracts(spark, awkward_dir), date(2026, 3, 1)
+    sizes = dict(rows_of(builds.stock_report_suite(source, warehouse, day)))
+    assert len(sizes) == 7
+    for name, report in builds.stock_results(day).items():
+        expected = rows_of(report(source))
+        assert sizes[name] == len(expected) > 0
+        assert_same_rows(rows_of(warehouse.result(name).read()), expected)
+
+
+def test_shared_shelf_days_are_neither_shuffled_nor_sorted_again(spark, awkward_dir):
+    with sharing_shelf_days(read_extracts(spark, awkward_dir)) as shared:
+        for report in (stock_movements, lost_sales_estimate):
+            own_steps, _ = plan_of(report(shared)).split("InMemoryTableScan", 1)
+            assert "Exchange" not in own_steps and "Sort" not in own_steps
+    assert not shared.shelf_days.is_cached

@@ -77,6 +77,13 @@ def test_a_bad_csv_record_stops_a_load_before_any_table_changes(spark, warehouse
     assert warehouse.contents() == {}
 
 
+def test_stored_sketches_answer_for_a_range_of_months(spark, data_dir, warehouse, tmp_path):
+    folder, output = warehouse.location.path, str(tmp_path / "out")
+    main(["approx_products_sold", data_dir, "--warehouse-dir", folder])
+    main(["products_sold_between", folder, "2024-02-01", "2024-03-01", "--output", output])
+    assert sorted(rows_of(spark.read.parquet(output))) == [("Aria", 5, 5), ("Brill", 2, 1)]
+
+
 def test_an_unknown_profile_is_a_usage_error(capsys):
     with pytest.raises(SystemExit):
         main(["check_unique", "anywhere", "--profile", "strict"])

@@ -6,11 +6,12 @@ import pytest
 
 from tests.support import AS_IF_LARGE, assert_same_rows, rows_of, run_duckdb, settings
 from tillbook.cli import all_queries
+from tillbook.plans.queries import stock_report_suite
 from tillbook.session import run_together
 from tillbook.sql_text import sql_for
 
 WITH_SQL = [query for query in all_queries().values() if sql_for(query)]
-WITHOUT_SQL = [query for query in all_queries().values() if not sql_for(query)]
+WITHOUT_SQL = [query for query in all_queries().values() if not sql_for(query) and query is not stock_report_suite]
 
 
 def assert_matches_sql(spark, query, data_dir, session_settings):
@@ -32,3 +33,7 @@ def test_on_sample_awkward_and_empty_tables(spark, query, small_dir, awkward_dir
 @pytest.mark.parametrize("query", WITHOUT_SQL)
 def test_estimates_and_models_have_no_rows_for_empty_tables(spark, query, empty_dir):
     assert rows_of(query(spark, empty_dir)) == []
+
+
+def test_the_stock_suite_saves_empty_reports_for_empty_tables(spark, empty_dir):
+    assert [n_rows for _, n_rows in rows_of(stock_report_suite(spark, empty_dir))] == [0] * 7

@@ -205,9 +205,13 @@ LITE = Profile(waived=frozenset({"date_order", "day_store_product"}))
 
 
 class Tables:
-    """The rows of the chain's tables. A table is opened when it is first used."""
+    """The rows of the chain's tables. A table is opened when it is first used.
 
-    def __init__(self, open_table: Callable[[Table], DataFrame]):
+    `shelf_days` holds the facts summed per shelf and day while several reports share them.
+    """
+
+    def __init__(self, open_table: Callable[[Table], DataFrame], shelf_days: DataFrame | None = None):
+        self.shelf_days = shelf_days
         self._open_table = open_table
         self._opened: dict[str, DataFrame] = {}
 
@@ -217,7 +221,7 @@ class Tables:
         return cls(lambda table: frames[table.name].select(table.columns).to(table.schema))
 
     def replacing(self, table: Table, rows: DataFrame) -> Tables:
-        """The same bundle with other rows for one table."""
+        """The same bundle with other rows for one table, and nothing that was summed from the old ones."""
         return Tables(lambda wanted: rows if wanted == table else self[wanted])
 
     def __getitem__(self, table: Table) -> DataFrame:

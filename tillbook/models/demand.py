@@ -8,6 +8,7 @@ followed, which is the factor with the least absolute error.
 """
 
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -90,9 +91,9 @@ def _cases(sales: DataFrame, cutoff: date) -> DataFrame:
 
 
 def _states() -> Column:
-    """A case's state as text, from the coarsest form to the finest."""
-    bands = [F.expr(" + ".join(f"int({part} >= {edge})" for edge in edges)) for part, edges in _BANDS.items()]
-    return F.array(*(F.concat_ws("/", *bands[: depth + 1]) for depth in range(len(bands))))
+    """A case's state from the coarsest form to the finest, each as a number with two digits per part."""
+    bands = [1 + F.expr(" + ".join(f"int({part} >= {edge})" for edge in edges)) for part, edges in _BANDS.items()]
+    return F.array(*accumulate(bands, lambda state, band: 100 * state + band))
 
 
 def _learn_factors(cases: DataFrame) -> DataFrame:

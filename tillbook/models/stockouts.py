@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import day_literal, within
 from tillbook.model import SHELF, Tables
-from tillbook.operators.shelves import along_shelf, stock_ledger
+from tillbook.operators.shelves import along_shelf, shelf_days, stock_ledger
 from tillbook.sources.scratch import materialize
 
 HORIZON_DAYS = 7
@@ -44,7 +44,8 @@ def stockout_risk(t: Tables, date_from: date, date_to: date) -> DataFrame:
 
 def _cases(t: Tables) -> DataFrame:
     so_far = along_shelf().rowsBetween(Window.unboundedPreceding, 0)
-    coming_week = Window.partitionBy(*SHELF).orderBy(F.unix_date("day")).rangeBetween(1, HORIZON_DAYS)
+    # Only SQL takes a range of days over a date, which lets this frame share the others' sort.
+    coming_week = f"PARTITION BY {', '.join(SHELF)} ORDER BY day RANGE BETWEEN 1 FOLLOWING AND {HORIZON_DAYS} FOLLOWING"
 
     def a_while_ago(column: str) -> Column:
         return F.coalesce(F.lag(column, _RATE_DAYS).over(along_shelf()), F.first(column).over(so_far))
@@ -54,11 +55,11 @@ def _cases(t: Tables) -> DataFrame:
     out_days, counted_days = F.count_if(F.col("stock_qty") <= 0).over(so_far), F.count("stock_qty").over(so_far)
     # The added constants pull shelves with little history towards one unit a day and one stock-out in 20.
     features = (F.col("stock_qty"), (recent_units + 1) / (recent_days + 1), (out_days + 0.5) / (counted_days + 10))
-    cases = stock_ledger(t).select(
+    cases = stock_ledger(shelf_days(t)).select(
         F.col("day").alias("snapshot_dt"),
         *SHELF,
         "stock_qty",
-        (F.min("stock_qty").over(coming_week) <= 0).alias("ran_out"),
+        F.expr(f"min(stock_qty) OVER ({coming_week}) <= 0 AS ran_out"),
         *(_coarse_log(feature).alias(name) for name, feature in zip(_FEATURES, features)),
     )
     return cases.where("stock_qty > 0 AND ran_out IS NOT NULL")

@@ -5,6 +5,9 @@ one shuffle. However many lines or recounts a day has, a shelf keeps at most one
 day, which also bounds every window over a shelf.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -20,10 +23,12 @@ def shelf_events(sales: DataFrame, snapshots: DataFrame) -> DataFrame:
     return stack([sold, counted]).where("store_id IS NOT NULL AND product_id IS NOT NULL AND day IS NOT NULL")
 
 
-def shelf_days(sales: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """One row per shelf and day with a sale or a count. A day's `stock_qty` is its highest count."""
+def shelf_days(t: Tables) -> DataFrame:
+    """One row per shelf and day with a sale or a snapshot. `stock_qty` is the day's highest count, if any."""
+    if t.shelf_days is not None:
+        return t.shelf_days
     return (
-        shelf_events(sales, snapshots)
+        shelf_events(t.sales, t.snapshots)
         .groupBy(*SHELF, "day")
         .agg(
             F.expr("count_if(NOT is_count) AS sales_rows"),
@@ -35,12 +40,27 @@ def shelf_days(sales: DataFrame, snapshots: DataFrame) -> DataFrame:
     )
 
 
+@contextmanager
+def sharing_shelf_days(t: Tables) -> Iterator[Tables]:
+    """The tables with their `shelf_days` summed once, and held by shelf and in calendar order.
+
+    Reports then need no shuffle or sort of their own to follow a shelf. What a lost executor held is
+    computed again from the facts.
+    """
+    days = shelf_days(t).repartition(*SHELF).sortWithinPartitions(*SHELF, "day").persist()
+    try:
+        days.count()
+        yield Tables(lambda table: t[table], shelf_days=days)
+    finally:
+        days.unpersist()
+
+
 def paired_days(t: Tables) -> DataFrame:
     """Shelf days with both sales and counts, as if each sale were paired with each count of its day.
 
     A day that was counted twice therefore shows twice its `sold_qty`.
     """
-    days = shelf_days(t.sales, t.snapshots).where("sales_rows > 0 AND snapshot_rows > 0")
+    days = shelf_days(t).where("sales_rows > 0 AND snapshot_rows > 0")
     return days.selectExpr(*SHELF, "day", "sold_qty * snapshot_rows AS sold_qty", "stock_qty")
 
 
@@ -67,24 +87,24 @@ def along_shelf() -> WindowSpec:
     return Window.partitionBy(*SHELF).orderBy("day")
 
 
-def stock_ledger(t: Tables) -> DataFrame:
-    """`shelf_days` from complete counts, with `sold_before`: all units the shelf sold on earlier days.
+def stock_ledger(days: DataFrame) -> DataFrame:
+    """The `shelf_days` with a sale or a complete count, and `sold_before`: all units sold on earlier days.
 
     `stock_qty` is null on uncounted days, and `sold_qty` is 0 on days without sales. The units sold
     between two days are the difference of their `sold_before`.
     """
-    days = shelf_days(t.sales, complete_counts(t.snapshots)).withColumn("sold_qty", or_zero("sold_qty"))
+    days = days.where("sales_rows > 0 OR stock_qty IS NOT NULL").withColumn("sold_qty", or_zero("sold_qty"))
     so_far = along_shelf().rowsBetween(Window.unboundedPreceding, 0)
     return days.withColumn("sold_before", F.sum("sold_qty").over(so_far) - F.col("sold_qty"))
 
 
-def count_steps(t: Tables) -> DataFrame:
-    """Each counted `day` beside the one before, if any, and the `movement` that the sales between do not explain."""
+def count_steps(days: DataFrame) -> DataFrame:
+    """The counted `shelf_days`, each beside the one before, and the `movement` that sales do not explain."""
 
     def previous(column: str) -> Column:
         return F.lag(column).over(along_shelf())
 
-    counts = stock_ledger(t).where("stock_qty IS NOT NULL")
+    counts = stock_ledger(days).where("stock_qty IS NOT NULL")
     steps = counts.select(
         *SHELF,
         "day",

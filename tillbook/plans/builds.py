@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from tillbook.model import FULL, LITE, SHELF, Tables
 from tillbook.operators.joins import stack
+from tillbook.operators.shelves import sharing_shelf_days
 from tillbook.operators.totals import presummed
 from tillbook.plans import catalog
 from tillbook.plans.load import reload_tables
 from tillbook.plans.rollup import refresh_rollup
-from tillbook.quality import validations
-from tillbook.reports import promotions, rankings, sales, stock, trends
+from tillbook.quality import audits, validations
+from tillbook.reports import promotions, rankings, sales, slow_stock, stock, trends
 from tillbook.session import run_together
 from tillbook.sources.scratch import short_lived_scratch
 from tillbook.sources.warehouse import Warehouse
@@ -77,13 +78,34 @@ def save_results(t: Tables, warehouse: Warehouse, reports: Reports) -> None:
     run_together(warehouse.spark, [partial(save, name) for name in reports])
 
 
+def _saved_row_counts(warehouse: Warehouse, reports: Reports) -> DataFrame:
+    return stack(
+        warehouse.result(name).read().select(F.lit(name).alias("report"), F.count("*").alias("n_rows"))
+        for name in reports
+    )
+
+
 def run_validations(t: Tables, warehouse: Warehouse) -> DataFrame:
     """Save the findings of all six validations, and return `n_findings` per `check_name`."""
     save_results(t, warehouse, _VALIDATIONS)
-    return stack(
-        warehouse.result(name).read().select(F.lit(name).alias("check_name"), F.count("*").alias("n_findings"))
-        for name in _VALIDATIONS
-    )
+    return _saved_row_counts(warehouse, _VALIDATIONS).toDF("check_name", "n_findings")
+
+
+def stock_results(day: date) -> Reports:
+    """The seven reports that set each shelf's daily sales against its counts. `day` is that of the stock aging."""
+    return {
+        "stock_aging": partial(slow_stock.stock_aging, day=day),
+        **_named(stock.low_stock_high_sales, stock.stock_movements, stock.lost_sales_estimate),
+        **_named(validations.oversold_stock, audits.oversold_last_known_stock, audits.snapshot_coverage),
+    }
+
+
+def stock_report_suite(t: Tables, warehouse: Warehouse, day: date) -> DataFrame:
+    """Save `stock_results` from one scan of the sales and counts, and return `n_rows` per `report`."""
+    reports = stock_results(day)
+    with sharing_shelf_days(t) as shared:
+        save_results(shared, warehouse, reports)
+    return _saved_row_counts(warehouse, reports)
 
 
 def lite_build(source: Tables, warehouse: Warehouse, date_from: date, date_to: date) -> None:

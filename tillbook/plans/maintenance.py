@@ -1,5 +1,6 @@
 """Everyday commands around a warehouse: bringing data in, querying it and keeping its files tidy."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.model import ALL_TABLES, FULL, Profile, Table, Tables, incoming
 from tillbook.operators.joins import estimated_bytes
 from tillbook.plans import catalog, inserts, load, rollup, summaries
+from tillbook.reports import estimates
 from tillbook.session import run_together
 from tillbook.sources.csv_files import read_csv
 from tillbook.sources.layout import LAYOUTS, replace_clustered
@@ -56,6 +58,12 @@ def sql(spark: SparkSession, warehouse_dir: str, statement: str) -> DataFrame:
     return spark.sql(statement)
 
 
+def products_sold_between(spark: SparkSession, warehouse_dir: str, first_month: date, last_month: date) -> DataFrame:
+    """About how many different products each city sold in a range of months, from the stored sketches alone."""
+    sketches = Warehouse(spark, warehouse_dir).table(estimates.SKETCHES).read()
+    return estimates.products_sold_between(sketches, first_month, last_month)
+
+
 def refresh_rollup(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Recompute a warehouse's monthly rollup and replace all of it at once. Returns its rows."""
     return rollup.refresh_rollup(Warehouse(spark, warehouse_dir))

@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.model import FULL, INCOMING, PRODUCTS, SALES, SNAPSHOTS, STORES, Profile, Table
 from tillbook.plans import builds, catalog, cleanup, inserts, load, rollup, summaries, upserts
-from tillbook.reports.queries import PERIOD_END, PERIOD_START
+from tillbook.reports.queries import PERIOD_END, PERIOD_START, STOCK_DAY
 from tillbook.reports.sales import in_monthly_order
 from tillbook.reports.stock import LOW_STOCK
 from tillbook.sources.extracts import read_extract, read_extracts
 from tillbook.sources.layout import LAYOUTS
 from tillbook.sources.scratch import new_folder
-from tillbook.sources.warehouse import Warehouse
+from tillbook.sources.warehouse import Warehouse, read_tables
 
 
 def full_build_and_report(
@@ -54,8 +54,15 @@ def reload_tables(
 
 
 def validation_suite(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Save the findings of all six validations on the extracts. Returns how many each has."""
-    return builds.run_validations(read_extracts(spark, data_dir), Warehouse(spark, warehouse_dir))
+    """Save the findings of all six validations. Returns how many each has."""
+    return builds.run_validations(read_tables(spark, data_dir), Warehouse(spark, warehouse_dir))
+
+
+def stock_report_suite(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, day: date = STOCK_DAY
+) -> DataFrame:
+    """Save the seven reports that set sales against counts, from one pass over both. Returns their sizes."""
+    return builds.stock_report_suite(read_tables(spark, data_dir), Warehouse(spark, warehouse_dir), day)
 
 
 def write_clustered(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

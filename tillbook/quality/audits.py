@@ -62,7 +62,7 @@ def snapshot_coverage(t: Tables) -> DataFrame:
 
     The same-day stock reports miss the former and multiply the sales of the latter.
     """
-    selling = shelf_days(t.sales, t.snapshots).where("sales_rows > 0").withColumn("units", or_zero("sold_qty"))
+    selling = shelf_days(t).where("sales_rows > 0").withColumn("units", or_zero("sold_qty"))
     return selling.groupBy(month_of("day"), "store_id").agg(
         F.expr("count(*) AS selling_days"),
         F.expr("count_if(snapshot_rows = 0) AS days_uncounted"),
@@ -79,7 +79,7 @@ def oversold_last_known_stock(t: Tables) -> DataFrame:
     def at_last_count(column: str) -> Column:
         return F.last(F.when(F.col("stock_qty").isNotNull(), F.col(column)), ignorenulls=True).over(so_far)
 
-    days = stock_ledger(t).select(
+    days = stock_ledger(shelf_days(t)).select(
         F.col("day").alias("sale_dt"),
         *SHELF,
         at_last_count("day").alias("snapshot_dt"),

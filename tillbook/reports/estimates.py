@@ -11,6 +11,9 @@ from tillbook.model import SHELF, Tables
 from tillbook.operators.joins import lookup
 from tillbook.operators.totals import sales_totals, shelf_totals, sums
 
+# The name under which a warehouse keeps `product_sketches`.
+SKETCHES = "product_sketches"
+
 # 2^14 buckets give a standard error of 0.8%, so an estimate is as good as never off by 5%.
 _SKETCH_BITS = 14
 

@@ -205,7 +205,7 @@ def lost_sales_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_products_sold(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """About how many different products each city sold, from monthly sketches kept as `product_sketches`."""
-    sketches = Warehouse(spark, warehouse_dir).table("product_sketches")
+    sketches = Warehouse(spark, warehouse_dir).table(estimates.SKETCHES)
     sketches.replace(estimates.product_sketches(read_tables(spark, data_dir)))
     return estimates.products_sold(sketches.read())
 

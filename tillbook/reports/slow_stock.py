@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import day_literal, within
 from tillbook.functions.money import amount
-from tillbook.model import SALES, SHELF, SNAPSHOTS, STYLE, Tables
-from tillbook.operators.shelves import along_shelf, complete_counts, count_steps, latest_count
+from tillbook.model import SHELF, STYLE, Tables
+from tillbook.operators.shelves import along_shelf, complete_counts, count_steps, latest_count, shelf_days
 
 
 def _week_up_to(day: date) -> tuple[date, date]:
@@ -25,8 +25,7 @@ def stock_aging(t: Tables, day: date, band_days: int = 30) -> DataFrame:
     Deliveries are not recorded, so units date from the count that first showed them. The oldest units
     are taken to leave first, which makes a shelf's stock that of its newest deliveries.
     """
-    known = t.replacing(SALES, t.sales.where(F.col("sale_dt") <= day_literal(day)))
-    known = known.replacing(SNAPSHOTS, t.snapshots.where(F.col("snapshot_dt") <= day_literal(day)))
+    known = shelf_days(t).where(F.col("day") <= day_literal(day))
     so_far = along_shelf().rowsBetween(Window.unboundedPreceding, 0)
     whole_life = along_shelf().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     delivered = F.sum(F.greatest("movement", F.lit(0)))

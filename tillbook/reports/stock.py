@@ -127,7 +127,7 @@ def stockout_episodes(t: Tables) -> DataFrame:
 
 def stock_movements(t: Tables) -> DataFrame:
     """The change between two successive counts that sales do not explain: net deliveries and losses."""
-    return count_steps(t).where("movement != 0").withColumnRenamed("day", "snapshot_dt")
+    return count_steps(shelf_days(t)).where("movement != 0").withColumnRenamed("day", "snapshot_dt")
 
 
 def inventory_turnover(t: Tables) -> DataFrame:
@@ -167,7 +167,7 @@ def lost_sales_estimate(t: Tables) -> DataFrame:
     stocked = F.col("stock_qty") > 0
     stocked_days, out_days = F.count_if(stocked), F.count_if(~stocked)
     return (
-        shelf_days(t.sales, complete_counts(t.snapshots))
+        shelf_days(t)
         .where("stock_qty IS NOT NULL")
         .groupBy(*SHELF)
         .agg(
