@@ -123,6 +123,16 @@ def test_count_upserts_rewrite_only_their_months_and_can_be_repeated(spark, stoc
     assert rows_of(stocked.quarantine("inventory_snapshots_upserts").read()) == [(*COUNT_LINES[7], "range")]
 
 
+def test_a_large_stock_table_has_only_the_merged_days_rewritten(spark, stocked, monkeypatch):
+    monkeypatch.setattr("tillbook.plans.upserts.DAY_FOLDERS_FROM_BYTES", 0)
+    build_stock_table(stocked, stocked.tables().snapshots)
+    before = set(stocked.table(STOCK).read().inputFiles())
+    merged = upsert_snapshots(stocked, frame(spark, INCOMING[SNAPSHOTS], [(1, 1, "2024-02-29", 1, 5, "3")]))
+    assert as_text(merged.where("action != 'unchanged'")) == [("2024-02-29", 1, 5, 3, "updated")]
+    assert merged.count() == len(SAMPLE["inventory_snapshots"])
+    assert {file.split("/")[-2] for file in before - set(merged.inputFiles())} == {"snapshot_dt=2024-02-29"}
+
+
 def test_product_upserts_keep_keys_and_can_be_repeated(spark, stocked):
     sent = [
         (1, 1, "B-1", "Scarf", "Knits", "Kite", "1"),

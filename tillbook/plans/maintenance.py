@@ -13,7 +13,6 @@ from tillbook.session import run_together
 from tillbook.sources.csv_files import read_csv
 from tillbook.sources.layout import LAYOUTS, replace_clustered
 from tillbook.sources.scratch import materialize
-from tillbook.sources.stored_table import drop_view
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.tables import LIVE_TABLES, live_table
 
@@ -48,10 +47,12 @@ def sql(spark: SparkSession, warehouse_dir: str, statement: str) -> DataFrame:
     Saved reports are named `result_<name>`, and rows that were set aside `quarantine_<name>`.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    existing = {name: stored for name, stored in warehouse.contents().items() if stored.exists()}
+    existing = {stored.name: stored for stored in warehouse.contents() if stored.exists()}
     for name, stored in existing.items():
-        drop_view(spark, name)
-        (live_table(warehouse, name) if name in LIVE_TABLES else stored).read().createTempView(name)
+        if name in LIVE_TABLES:
+            live_table(warehouse, name).read().createOrReplaceTempView(name)
+        else:
+            stored.publish()
     if all(table.name in existing for table in ALL_TABLES):
         catalog.publish_views(spark)
         catalog.publish_functions(spark)

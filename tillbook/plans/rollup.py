@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 
 from tillbook.model import PRODUCTS, SALES, SHELF, STORES, Tables
-from tillbook.operators.joins import stack
 from tillbook.operators.totals import sums
 from tillbook.reports.sales import MEASURES, shelf_month_totals
-from tillbook.sources.layout import by_month, on_dates_of
+from tillbook.sources.layout import merge_by_date, replace_by_date
 from tillbook.sources.scratch import materialize
 from tillbook.sources.stored_table import Progress, Version
 from tillbook.sources.warehouse import Warehouse
@@ -18,8 +17,8 @@ ROLLUP_INPUTS = (SALES, STORES, PRODUCTS)
 def refresh_rollup(warehouse: Warehouse) -> DataFrame:
     """Compute the rollup from the stored tables, replace all of it at once, and return its rows."""
     versions = _input_versions(warehouse)
-    rows = by_month(shelf_month_totals(_inputs(warehouse, versions)), *SHELF)
-    warehouse.table(ROLLUP).replace(rows, "month_dt", _progress(versions))
+    rows = shelf_month_totals(_inputs(warehouse, versions))
+    replace_by_date(warehouse.table(ROLLUP), rows, "month_dt", SHELF, _progress(versions))
     return read_rollup(warehouse)
 
 
@@ -42,11 +41,8 @@ def merge_appended_sales(warehouse: Warehouse) -> DataFrame:
         return refresh_rollup(warehouse)
 
     additions = materialize(shelf_month_totals(_inputs(warehouse, versions).replacing(SALES, new_sales)))
-    groups = [column for column in additions.columns if column not in MEASURES]
-    # A group has at most two rows here, so the shuffle that lays the files out also serves the sums.
-    both = by_month(stack([on_dates_of(rollup.read(), additions, "month_dt"), additions]), *SHELF)
-    merged = both.groupBy(groups).agg(*sums(*MEASURES)).sortWithinPartitions("month_dt", *SHELF)
-    rollup.replace_partitions(merged, current)
+    names = [column for column in additions.columns if column not in (*SHELF, *MEASURES)]
+    merge_by_date(rollup, additions, [*SHELF, *names], sums(*MEASURES), current)
     return read_rollup(warehouse)
 
 

@@ -16,7 +16,7 @@ from tillbook.operators.numbering import number_rows
 from tillbook.plans.inserts import next_key, quarantine_lines
 from tillbook.quality.screening import screen_lines, screen_rows
 from tillbook.session import run_together
-from tillbook.sources.layout import by_month, on_dates_of, replace_clustered
+from tillbook.sources.layout import DAY_FOLDERS_FROM_BYTES, merge_by_date, replace_by_date, replace_clustered
 from tillbook.sources.scratch import materialize
 from tillbook.sources.warehouse import Warehouse
 
@@ -30,34 +30,30 @@ def build_stock_table(warehouse: Warehouse, snapshots: DataFrame) -> None:
     valid = screen_rows(snapshots, SNAPSHOTS, warehouse.tables()).where("reason IS NULL")
     counts = valid.groupBy(*_STOCK_KEY).agg(F.max_by("stock_qty", "snapshot_id").alias("stock_qty"))
     rows = counts.select("*", F.lit("unchanged").alias("action"), F.lit(0).alias("merge_no"), month_of("snapshot_dt"))
-    warehouse.table(STOCK).replace(by_month(rows, *_STOCK_KEY), "month_dt")
+    folder_per = "snapshot_dt" if estimated_bytes(snapshots) >= DAY_FOLDERS_FROM_BYTES else "month_dt"
+    replace_by_date(warehouse.table(STOCK), rows, folder_per, _STOCK_KEY)
 
 
 def upsert_snapshots(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """Merge counts into the `stock` table, rewriting only their months.
+    """Merge counts into the `stock` table, rewriting only their days or, in a small table, their months.
 
     Returns the whole table with each row's `action`: 'inserted', 'updated' or 'unchanged'.
     """
     stock = warehouse.table(STOCK)
-    version = stock.version()
+    merge_no = stock.version().number
     counts = _winning_lines(warehouse, SNAPSHOTS, lines).select(
         *_STOCK_KEY, F.col("stock_qty").alias("new_qty"), month_of("snapshot_dt")
     )
     old, new = F.max("stock_qty"), F.max("new_qty")
-    # A key has at most two rows here, so the shuffle that lays the files out also serves the merge.
-    merged = (
-        by_month(stack([on_dates_of(stock.read(version), counts, "month_dt"), counts]), *_STOCK_KEY)
-        .groupBy("month_dt", *_STOCK_KEY)
-        .agg(
-            F.coalesce(new, old).alias("stock_qty"),
-            F.when(old.isNull(), "inserted").when(new != old, "updated").otherwise("unchanged").alias("action"),
-        )
-        .withColumn("merge_no", F.lit(version.number))
-    )
-    stock.replace_partitions(merged.sortWithinPartitions("month_dt", *_STOCK_KEY))
-
-    # Months that this merge did not touch still show what an earlier one did.
-    action = F.when(F.col("merge_no") == version.number, F.col("action")).otherwise("unchanged")
+    outcome = [
+        F.coalesce(new, old).alias("stock_qty"),
+        F.when(old.isNull(), "inserted").when(new != old, "updated").otherwise("unchanged").alias("action"),
+        F.lit(merge_no).alias("merge_no"),
+    ]
+    merge_by_date(stock, counts, [*_STOCK_KEY, "month_dt"], outcome)
+
+    # Folders that this merge did not touch still show what an earlier one did.
+    action = F.when(F.col("merge_no") == merge_no, F.col("action")).otherwise("unchanged")
     return stock.read().select(*_STOCK_KEY, "stock_qty", action.alias("action"))
 
 

@@ -31,7 +31,7 @@ SETTINGS = {
 # On one machine, batch jobs run faster with the throughput collector and room for generated code.
 _LOCAL_JVM_OPTIONS = (
     "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"
-    " -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+    " -XX:InitialRAMPercentage=25 -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
 )
 
 _FIXED_WIDTH = "spark.sql.shuffle.partitions"
@@ -60,7 +60,7 @@ def local_session(
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
         "spark.buffer.pageSize": "4m",
         "spark.driver.memory": memory,
-        "spark.driver.extraJavaOptions": f"-Xms{memory} {_LOCAL_JVM_OPTIONS}",
+        "spark.driver.extraJavaOptions": _LOCAL_JVM_OPTIONS,
     }
     return build_session(f"local[{cores}]", {**sized, **(settings or {})})
 

@@ -4,9 +4,10 @@ Parquet records the lowest and highest value of each column per file and per pag
 those that cannot match a filter. So a lookup reads little if the rows that it wants lie together.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.model import PRODUCTS, SALES, SHELF, SNAPSHOTS, Table
@@ -67,9 +68,34 @@ def _file_count(spark: SparkSession, n_bytes: int) -> int:
     return min(max(n_bytes // FILE_BYTES + 1, busy_cores), shuffle_width(spark))
 
 
-def by_month(rows: DataFrame, *order: str) -> DataFrame:
-    """`rows` in even, sorted ranges of `month_dt` and `order`, for writing with a folder per month."""
-    return rows.repartitionByRange("month_dt", *order).sortWithinPartitions("month_dt", *order)
+def replace_by_date(
+    stored: StoredTable, rows: DataFrame, date: str, key: Sequence[str], progress: Progress | None = None
+) -> None:
+    """Make `rows` the whole table, with a folder per value of `date`, and in it even, sorted ranges of `key`."""
+    order = _leading(date, key)
+    stored.replace(rows.repartitionByRange(*order).sortWithinPartitions(*order), date, progress)
+
+
+def merge_by_date(
+    stored: StoredTable,
+    changes: DataFrame,
+    key: Sequence[str],
+    aggregates: Sequence[Column],
+    progress: Progress | None = None,
+) -> None:
+    """Combine `changes` with the stored rows by `aggregates` per `key`, rewriting only their dates' folders.
+
+    Either side has one row per key, so the shuffle that lays the files out also serves the merge.
+    """
+    date = stored.version().partition_by
+    order = _leading(date, key)
+    both = on_dates_of(stored.read(), changes, date).unionByName(changes, allowMissingColumns=True)
+    merged = both.repartitionByRange(*order).groupBy(*order).agg(*aggregates)
+    stored.replace_partitions(merged.sortWithinPartitions(*order), progress)
+
+
+def _leading(first: str, columns: Sequence[str]) -> list[str]:
+    return [first, *(column for column in columns if column != first)]
 
 
 def on_dates_of(stored_rows: DataFrame, changes: DataFrame, column: str) -> DataFrame:

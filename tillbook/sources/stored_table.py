@@ -62,12 +62,12 @@ def drop_view(spark: SparkSession, view: str) -> None:
 
 
 class StoredTable:
-    """The table in one folder."""
+    """The table in one folder. `name` is what SQL calls it once it is published."""
 
-    def __init__(self, location: Location):
+    def __init__(self, location: Location, name: str):
         self.spark = location.spark
         self.location = location
-        self.name = location.path.rsplit("/", 1)[-1]
+        self.name = name
         self._data = location / "data"
         self._versions = location / "versions"
 

@@ -14,6 +14,9 @@ from tillbook.sources.stored_table import StoredTable
 
 log = logging.getLogger(__name__)
 
+# The folders that hold stored tables, and what the SQL names of these begin with.
+_AREAS = {"tables": "", "quarantine": "quarantine_", "results": "result_"}
+
 
 class Warehouse:
     """The warehouse at `path`. Without a path, a new one is started in the cluster's shared folder."""
@@ -24,24 +27,19 @@ class Warehouse:
         log.info("Using the warehouse at %s", self.location.path)
 
     def table(self, name: str) -> StoredTable:
-        return StoredTable(self.location / "tables" / name)
+        return self._stored("tables", name)
 
     def quarantine(self, name: str) -> StoredTable:
         """Rows that a job set aside."""
-        return StoredTable(self.location / "quarantine" / name)
+        return self._stored("quarantine", name)
 
     def result(self, name: str) -> StoredTable:
         """The saved output of a report or validation."""
-        return StoredTable(self.location / "results" / name)
+        return self._stored("results", name)
 
-    def contents(self) -> dict[str, StoredTable]:
-        """All that was ever stored here: tables by name, the rest as `quarantine_<name>` and `result_<name>`."""
-        prefixes = {"tables": "", "quarantine": "quarantine_", "results": "result_"}
-        return {
-            prefix + name: StoredTable(self.location / area / name)
-            for area, prefix in prefixes.items()
-            for name in (self.location / area).folder_names()
-        }
+    def contents(self) -> list[StoredTable]:
+        """Every table, quarantine and result that was ever stored here."""
+        return [self._stored(area, name) for area in _AREAS for name in (self.location / area).folder_names()]
 
     def checkpoint(self, stream: str) -> str:
         """The folder in which a stream records its position and state."""
@@ -62,6 +60,9 @@ class Warehouse:
 
         run_together(self.spark, [partial(start, table) for table in tables])
 
+    def _stored(self, area: str, name: str) -> StoredTable:
+        return StoredTable(self.location / area / name, _AREAS[area] + name)
+
 
 def read_tables(spark: SparkSession, folder: str, verify: bool = False) -> Tables:
     """The stored tables if `folder` is a warehouse, else its extracts, for which `verify` checks the schemas."""
