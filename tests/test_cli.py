@@ -36,6 +36,12 @@ def test_options_reach_the_query_and_output_is_written(spark, data_dir, tmp_path
     assert as_text(spark.read.parquet(output)) == [(1, "Aria", "Hats", 1, "10.00", "6.00")]
 
 
+def test_output_can_be_csv(spark, data_dir, tmp_path):
+    output = str(tmp_path / "out.csv")
+    main(["oversold_stock", data_dir, "--output", output])
+    assert rows_of(spark.read.csv(output, header=True)) == [("2024-01-31", "1", "1", "9", "8")]
+
+
 def test_a_warehouse_can_be_loaded_refreshed_and_queried(data_dir, tmp_path, capsys):
     warehouse_dir = str(tmp_path / "warehouse")
     main(["reload_tables", data_dir, "--warehouse-dir", warehouse_dir, "--profile", "lite"])
@@ -67,14 +73,21 @@ def test_a_warehouse_lives_on_csv_files_alone(spark, warehouse, tmp_path):
     assert warehouse.tables().sales.count() == 11
 
 
-def test_a_bad_csv_record_stops_a_load_before_any_table_changes(spark, warehouse, tmp_path):
-    # The broken sale is made up for the test.
-    exported = sample_with(store_sales=[(11, "2024-03-01", 1, 1, "many", "10.00", None)])
+# The broken sales are made up for the test.
+@pytest.mark.parametrize(
+    "sale, complaint",
+    [
+        ((11, "2024-03-01", 1, 1, "many", "10.00", None), "store_sales.csv"),
+        ((10, "2024-03-01", 1, 1, 2, "10.00", 1), "store_sales has 2 different rows with sale_id 10"),
+    ],
+)
+def test_a_bad_csv_record_stops_a_load_before_any_table_changes(spark, warehouse, tmp_path, sale, complaint):
+    exported = sample_with(store_sales=[sale])
     for table in ALL_TABLES:
         write_csv_file(tmp_path / f"{table.name}.csv", table, exported[table.name])
-    with pytest.raises(Exception, match="store_sales.csv"):
+    with pytest.raises(Exception, match=complaint):
         maintenance.load_csv(spark, warehouse.location.path, str(tmp_path))
-    assert warehouse.contents() == {}
+    assert warehouse.contents() == []
 
 
 def test_stored_sketches_answer_for_a_range_of_months(spark, data_dir, warehouse, tmp_path):

@@ -77,7 +77,7 @@ def test_windows_line_ends_can_be_read(spark, tmp_path):
 def test_a_bad_record_fails_the_import_and_leaves_the_table(spark, warehouse, tmp_path, text):
     stored = warehouse.table(SALES.name)
     stored.replace(frame(spark, SALES, SAMPLE["store_sales"][:1]))
-    (tmp_path / SALES.name).write_text(text)
+    (tmp_path / "store_sales.csv").write_text(text)
     with pytest.raises(Exception, match="FAILED_READ_FILE|USER_RAISED_EXCEPTION"):
         import_csv(str(tmp_path), warehouse, [SALES])
     assert as_text(stored.read()) == SAMPLE["store_sales"][:1]

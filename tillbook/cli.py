@@ -15,6 +15,7 @@ from tillbook.plans import queries as plans
 from tillbook.quality import queries as quality
 from tillbook.reports import queries as reports
 from tillbook.session import build_session, local_session, widen_shuffles
+from tillbook.sources.csv_files import write_csv
 from tillbook.sources.files import Location
 from tillbook.streaming import queries as streaming
 
@@ -63,7 +64,7 @@ def _parser(commands: dict[str, Command]) -> argparse.ArgumentParser:
                 options.add_argument(parameter.name, type=convert)
             else:
                 options.add_argument(f"--{parameter.name.replace('_', '-')}", type=convert, default=parameter.default)
-        options.add_argument("--output", help="write the whole result to this new Parquet folder")
+        options.add_argument("--output", help="write the whole result to this new folder: CSV if *.csv, else Parquet")
         options.add_argument("--local-cores", type=int, help="run on this machine alone, tuned for this many cores")
     return parser
 
@@ -85,7 +86,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     if name not in _public_functions(streaming):
         widen_shuffles(spark, _input_bytes(spark, arguments))
     result = commands[name](spark, **arguments)
-    if output:
+    if output and output.endswith(".csv"):
+        write_csv(result, output)
+    elif output:
         result.write.parquet(output)
     else:
         result.show(truncate=120)

@@ -63,7 +63,7 @@ def _recent_shelves(t: Tables, recent_days: int) -> DataFrame:
     """Revenue per shelf of an existing product in the last days of trading."""
     last_day = last_busy_day(t.sales, "sale_dt")
     in_period = F.col("sale_dt").between(F.date_sub(last_day, recent_days - 1), last_day)
-    shelves = sales_totals(usable_sales(t.sales.where(in_period).where("sale_price > 0")), *SHELF)
+    shelves = sales_totals(usable_sales(t.sales.where(in_period).where("sale_price > 0"), "sale_price"), *SHELF)
     return materialize(shelves.join(t.products, "product_id", "semi").select(*SHELF, "revenue"))
 
 

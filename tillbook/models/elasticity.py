@@ -18,7 +18,7 @@ def price_elasticity(t: Tables) -> DataFrame:
     # The bounds give a day with a single price exactly that price, whatever the rounding of the sums.
     price = f"least(greatest(sum(double(qty) * {cents}) / sum(qty), min({cents})), max({cents}))"
     points = (
-        usable_sales(t.sales.where("sale_price > 0"))
+        usable_sales(t.sales.where("sale_price > 0"), "sale_price")
         .groupBy(*SHELF, "sale_dt")
         .agg(F.expr("sum(qty) AS units"), F.expr(f"{price} AS price"))
     )

@@ -85,7 +85,8 @@ def promo_incremental_effect(t: Tables) -> DataFrame:
 
 def _lines(sales: DataFrame, promotions: DataFrame) -> DataFrame:
     """Usable sales with `price` before the campaign's discount. `promo_id` stays only within its dates."""
-    lines = lookup(usable_sales(sales.where("sale_price >= 0")), promotions, "promo_id", "left")
+    usable = usable_sales(sales.where("sale_price >= 0"), "sale_price", "promo_id")
+    lines = lookup(usable, promotions, "promo_id", "left")
     running = "sale_dt BETWEEN start_dt AND end_dt"
     paid_part = f"if({running} AND discount_pct > 0 AND discount_pct < 100, 1 - double(discount_pct) / 100, 1)"
     return lines.selectExpr(

@@ -26,6 +26,7 @@ def _profiles(t: Tables) -> DataFrame:
     cells = materialize(
         shelf_totals(proper).where("category IS NOT NULL").groupBy("store_id", "category").agg(*sums("revenue"))
     )
+    # Categories are a short list, so a profile stays small however many sales are behind it.
     categories = cells.agg(F.sort_array(F.collect_set("category"))).scalar()
     # Whole cents are exact as doubles, so stores with the same mix get the very same profile.
     share = "coalesce(double(mix[category] * 100), 0) / double(revenue * 100)"

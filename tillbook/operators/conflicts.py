@@ -54,8 +54,8 @@ def _decide(contested: DataFrame, key: Sequence[str], n_slices: int) -> DataFram
 
     def follow_chains(chunks):
         claims = (row for chunk in chunks for row in zip(*(column.to_pylist() for column in chunk.columns)))
-        taken = set()
-        released = set()
+        # Keys of sure winners, and keys whose claimants so far have all surely lost.
+        taken, released = set(), set()
         fates = []
         for (batch_id, n_claims), own in groupby(claims, itemgetter(0, 1)):
             first_on = {claim[3:]: claim[2] for claim in own}
@@ -64,6 +64,7 @@ def _decide(contested: DataFrame, key: Sequence[str], n_slices: int) -> DataFram
             if lost:
                 released |= free
             else:
+                # The batch may yet win, so its keys are no longer known to be free for later ones.
                 released -= free
                 if len(free) == n_claims:
                     taken |= free

@@ -44,7 +44,8 @@ def deduplicate_sales(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
     business_key = F.struct(*SALE_BUSINESS_KEY).alias("business_key")
     keepers = kept.where("n_removed > 0").select(business_key, F.col("sale_id").alias("kept_sale_id"))
     removed = (
-        lookup(sales.select("*", business_key), keepers, "business_key")
+        lookup(sales.select("sale_id", "qty", business_key), keepers, "business_key")
+        .select("sale_id", "qty", "business_key.*", "kept_sale_id")
         .groupBy(*SALES.columns, "kept_sale_id")
         .agg(F.expr("count(*) - if(sale_id = kept_sale_id, 1, 0) AS n_rows"))
         .where("n_rows > 0")

@@ -12,7 +12,7 @@ from tillbook.plans.catalog import drop_views_and_functions
 from tillbook.plans.rollup import ROLLUP
 from tillbook.quality.screening import screen_rows
 from tillbook.session import run_together
-from tillbook.sources.csv_files import read_csv, write_csv
+from tillbook.sources.csv_files import csv_path, read_csv, write_csv
 from tillbook.sources.layout import replace_clustered
 from tillbook.sources.scratch import materialize, short_lived_scratch
 from tillbook.sources.warehouse import Warehouse
@@ -79,15 +79,15 @@ def store_clustered(source: Tables, warehouse: Warehouse, tables: Sequence[Table
 
 
 def export_csv(source: Tables, csv_dir: str, tables: Sequence[Table]) -> None:
-    """Write each table as a new folder `<csv_dir>/<table>` of CSV files."""
-    writes = [partial(write_csv, source[table], f"{csv_dir}/{table.name}") for table in tables]
+    """Write each table as a new folder `<csv_dir>/<table>.csv` of CSV files."""
+    writes = [partial(write_csv, source[table], csv_path(csv_dir, table)) for table in tables]
     run_together(source[tables[0]].sparkSession, writes)
 
 
 def import_csv(csv_dir: str, warehouse: Warehouse, tables: Sequence[Table]) -> None:
-    """Replace stored tables with the CSV files in `<csv_dir>/<table>`. A bad record leaves its table as it was."""
+    """Replace stored tables with the CSV files in `<csv_dir>/<table>.csv`. A bad record leaves its table as it was."""
 
     def store(table: Table) -> None:
-        warehouse.table(table.name).replace(read_csv(warehouse.spark, f"{csv_dir}/{table.name}", table))
+        warehouse.table(table.name).replace(read_csv(warehouse.spark, csv_path(csv_dir, table), table))
 
     run_together(warehouse.spark, [partial(store, table) for table in tables])

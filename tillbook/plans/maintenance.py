@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.model import ALL_TABLES, FULL, Profile, Table, Tables, incoming
 from tillbook.operators.joins import estimated_bytes
 from tillbook.plans import catalog, inserts, load, rollup, summaries
+from tillbook.quality.constraints import check_primary_keys
 from tillbook.reports import estimates
 from tillbook.session import run_together
-from tillbook.sources.csv_files import read_csv
+from tillbook.sources.csv_files import csv_path, read_csv
 from tillbook.sources.layout import LAYOUTS, replace_clustered
 from tillbook.sources.scratch import materialize
 from tillbook.sources.warehouse import Warehouse
@@ -20,13 +21,16 @@ from tillbook.streaming.tables import LIVE_TABLES, live_table
 def load_csv(spark: SparkSession, warehouse_dir: str, csv_dir: str, profile: Profile = FULL) -> DataFrame:
     """Replace the five tables with the valid rows of `<csv_dir>/<table>.csv`. Returns the rejected ids.
 
-    All files are parsed before any table changes, so a record that does not fit its schema changes nothing.
+    A record that does not fit its schema, or an id on two different rows, fails the load before any table changes.
     """
 
     def parsed(table: Table) -> tuple[str, DataFrame]:
-        return table.name, materialize(read_csv(spark, f"{csv_dir}/{table.name}.csv", table))
+        return table.name, materialize(read_csv(spark, csv_path(csv_dir, table), table))
 
     source = Tables.of(**dict(run_together(spark, [partial(parsed, table) for table in ALL_TABLES])))
+    without_copies = Tables(lambda table: source[table].distinct())
+    if clash := check_primary_keys(without_copies).where("row_key IS NOT NULL").first():
+        raise ValueError(f"{clash.table_name} has {clash.n_rows} different rows with {clash.rule} {clash.row_key}.")
     warehouse = Warehouse(spark, warehouse_dir)
     load.reload_tables(source, warehouse, profile)
     return load.rejected_rows(warehouse)

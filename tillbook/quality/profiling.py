@@ -1,5 +1,7 @@
 """A profile of every column, to look at before a load."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,24 +16,36 @@ def profile_tables(t: Tables) -> DataFrame:
 
 
 def _profile(rows: DataFrame, table: Table) -> DataFrame:
-    # Several distinct counts in one aggregate would repeat the whole row for each. One narrow cell per
-    # value takes a fraction of that shuffle.
-    as_text = any(field.type == TEXT for field in table.fields)
-    cells = ", ".join(f"string({field.name})" if as_text else _as_integer(field) for field in table.fields)
-    values = rows.selectExpr(f"posexplode(array({cells})) AS (position, value)").groupBy("position", "value").count()
     columns = [
         F.expr(
             f"""struct(
                 '{table.name}' AS table_name,
                 '{name}' AS column_name,
-                coalesce(sum(count) FILTER (WHERE position = {position}), 0) AS n_rows,
-                coalesce(sum(count) FILTER (WHERE position = {position} AND value IS NULL), 0) AS n_null,
-                count(value) FILTER (WHERE position = {position}) AS n_distinct
+                coalesce(sum(n_cells) FILTER (WHERE position = {position}), 0) AS n_rows,
+                coalesce(sum(n_cells) FILTER (WHERE position = {position} AND block IS NULL), 0) AS n_null,
+                coalesce(sum(n_values) FILTER (WHERE position = {position} AND block IS NOT NULL), 0) AS n_distinct
             )"""
         )
         for position, name in enumerate(table.columns)
     ]
-    return values.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+    return _value_blocks(rows, table).agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+
+
+def _value_blocks(rows: DataFrame, table: Table) -> DataFrame:
+    """Per column `position` and `block` of values: its `n_cells`, and how many different `n_values` they hold."""
+
+    # Several distinct counts in one aggregate would repeat the whole row for each. One narrow cell per
+    # value takes a fraction of that shuffle.
+    def blocks(values: Iterable[str], block: str, n_values: str) -> DataFrame:
+        cells = rows.selectExpr(f"posexplode(array({', '.join(values)})) AS (position, value)")
+        groups = cells.groupBy("position", F.expr(f"{block} AS block"))
+        return groups.agg(F.expr("count(*) AS n_cells"), F.expr(f"{n_values} AS n_values"))
+
+    if any(field.type == TEXT for field in table.fields):
+        return blocks((f"string({name})" for name in table.columns), block="value", n_values="1")
+    # 64 neighbouring integers share one row as a bit each, which shrinks a column of serial ids as many times.
+    bits = "bit_or(shiftleft(1L, int(value & 63)))"
+    return blocks(map(_as_integer, table.fields), block="shiftright(value, 6)", n_values=f"bit_count({bits})")
 
 
 def _as_integer(field: Field) -> str:

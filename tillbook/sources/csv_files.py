@@ -18,6 +18,11 @@ _DIALECT = {
 }
 
 
+def csv_path(csv_dir: str, table: Table) -> str:
+    """The table's CSV file, or its folder of them."""
+    return f"{csv_dir}/{table.name}.csv"
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write `rows` as a new folder of CSV files."""
     rows.write.options(**_DIALECT, lineSep="\n").csv(path)
