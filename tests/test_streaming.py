@@ -1,4 +1,5 @@
 from dataclasses import replace
+from functools import partial
 from random import Random
 
 import pytest
@@ -113,6 +114,24 @@ def test_a_backlog_is_worked_off_in_several_micro_batches(spark, warehouse, inbo
     assert_same_rows(rows_of(elsewhere), rows_of(totals))
 
 
+@pytest.mark.parametrize("name", ["streamed_sales", "live_promo_weeks", "live_oversold_stock"])
+def test_a_stream_that_stops_while_folding_loses_nothing(spark, warehouse, tmp_path, monkeypatch, name):
+    monkeypatch.setattr("tillbook.streaming.tables.LiveTable", partial(LiveTable, fold_size=2))
+    query, rows = STREAMS[name][1], awkward_rows(seed=4)
+    data_dir = write_extracts(tmp_path / "inbox", **{table.name: rows[table.name] for table in MASTER_TABLES})
+
+    def deliver_and_run(third):
+        for table in FACT_TABLES:
+            add_file(data_dir, table, rows[table.name][third::3])
+        return query(spark, data_dir, warehouse.location.path)
+
+    deliver_and_run(0)
+    with stopping_before_commit(warehouse.table(name)):
+        deliver_and_run(1)
+    assert_same_rows(rows_of(deliver_and_run(2)), run_duckdb(sql_for(query), data_dir)[1])
+    assert len(warehouse.table(name).version().folders) == 2
+
+
 def test_live_tables_fold_their_parts_without_changing_their_rows(spark, warehouse):
     totals = LiveTable(warehouse.table("totals"), adding_up(["n"]), fold_size=2)
     latest = LiveTable(warehouse.table("latest"), keeping_latest(["k"]), fold_size=2)

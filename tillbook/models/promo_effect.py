@@ -11,6 +11,8 @@ several campaigns is shared among them, so no unit is credited twice. Sales that
 from other products or from later weeks are not subtracted.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ from tillbook.operators.shelves import along_shelf, complete_counts
 from tillbook.operators.totals import sums
 from tillbook.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 # Fitting the season stops once the days' expected units are off by less than this part of all units.
 _SEASON_TOLERANCE = 0.005
 _MAX_SEASON_PASSES = 30
@@ -176,6 +180,8 @@ def _fit_season(control: DataFrame) -> DataFrame:
             if abs(units - calendar["expected"].to_numpy()).sum() <= _SEASON_TOLERANCE * units.sum():
                 break
             days = by_shelf.join(F.broadcast(season), "day")
+        else:
+            log.warning("The season had not settled after %d passes, so baselines are rough.", _MAX_SEASON_PASSES)
     finally:
         by_shelf.unpersist()
     return season

@@ -39,7 +39,8 @@ def load_csv(spark: SparkSession, warehouse_dir: str, csv_dir: str, profile: Pro
 def insert_csv(spark: SparkSession, warehouse_dir: str, table: Table, path: str, profile: Profile = FULL) -> DataFrame:
     """Insert batches of CSV lines into any of the five tables. Returns the fate of each batch.
 
-    The columns are `line_id`, `batch_id` and those of the table without its key.
+    The columns are `line_id`, `batch_id` and those of the table without its key. Give every new batch a
+    new id: one that the table has taken in before counts as a replay and adds nothing.
     """
     lines = read_csv(spark, path, incoming(table, "lines"))
     return inserts.append_batches(Warehouse(spark, warehouse_dir), table, lines, profile).batches()
