@@ -93,5 +93,5 @@ def recluster(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 
 def unused_folders(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """List the superseded and unfinished writes that a retention job may remove while no job is running."""
-    contents = Warehouse(spark, warehouse_dir).contents().values()
+    contents = Warehouse(spark, warehouse_dir).contents()
     return spark.createDataFrame([(path,) for stored in contents for path in stored.unused_folders()], "folder string")
