@@ -57,6 +57,11 @@ def test_a_size_run_is_broken_only_while_some_sizes_are_left(spark):
     sizes = [(n, f"A-{n}", "Cap", "Hats", "Kite", "4") for n in (1, 2, 3)]
     broken = [(8, 1, 1, 9), (9, 1, 1, 0), (9, 1, 2, 3), (3, 1, 3, -1)]
     sold_out = [(9, 2, 1, 0), (9, 2, 2, 0)]
-    whole_as_far_as_known = [(9, 3, 1, 1), (2, 3, 2, 0)]
-    t = chain(spark, counts=broken + sold_out + whole_as_far_as_known, products=sizes)
-    assert as_text(slow_stock.broken_size_runs(t, day(9))) == [(1, "Cap", "Hats", "Kite", 3, 2, 3, "12.00")]
+    one_size_counted_lately = [(9, 3, 1, 1), (2, 3, 2, 5)]
+    whole = [(9, 4, size, 1) for size in (1, 2, 3)]
+    discontinued = (4, "A-4", "Cap", "Hats", "Kite", "4")
+    t = chain(spark, counts=broken + sold_out + one_size_counted_lately + whole, products=[*sizes, discontinued])
+    assert sorted(as_text(slow_stock.broken_size_runs(t, day(9)))) == [
+        (1, "Cap", "Hats", "Kite", 3, 2, 3, "12.00"),
+        (3, "Cap", "Hats", "Kite", 3, 2, 1, "4.00"),
+    ]

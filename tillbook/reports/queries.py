@@ -179,7 +179,7 @@ def stock_aging(spark: SparkSession, data_dir: str, day: date = STOCK_DAY) -> Da
 
 
 def broken_size_runs(spark: SparkSession, data_dir: str, day: date = STOCK_DAY) -> DataFrame:
-    """Styles that a store still holds, but no longer in every size."""
+    """Styles that a store holds, but not in every size that the chain carries."""
     return slow_stock.broken_size_runs(read_tables(spark, data_dir), day)
 
 

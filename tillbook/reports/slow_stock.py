@@ -48,22 +48,29 @@ def stock_aging(t: Tables, day: date, band_days: int = 30) -> DataFrame:
 
 
 def broken_size_runs(t: Tables, day: date) -> DataFrame:
-    """The styles of which a store is out of some sizes but still holds others, with the stock that is left.
+    """The styles of which a store holds some sizes but not all, with the stock that it has of them.
 
-    A style is the articles of one name, category and brand. Articles that lack any of these are left out.
+    A style is the articles of one name, category and brand, none of which may be null. Its sizes are
+    those that any store counted that week, so a size also counts as out where it is not on a shelf at all.
     """
-    counts = complete_counts(t.snapshots).where(within("snapshot_dt", *_week_up_to(day)))
-    return (
-        counts.groupBy(*SHELF)
+    shelves = (
+        complete_counts(t.snapshots)
+        .where(within("snapshot_dt", *_week_up_to(day)))
+        .groupBy(*SHELF)
         .agg(*latest_count())
         .join(t.products.dropna(subset=STYLE), "product_id")
         .join(t.stores, "store_id")
+    )
+    runs = shelves.groupBy(*STYLE).agg(F.count_distinct("product_id").alias("n_sizes"))
+    return (
+        shelves.where("stock_qty > 0")
         .groupBy("store_id", *STYLE)
         .agg(
-            F.expr("count(*) AS n_sizes"),
-            F.expr("count_if(stock_qty <= 0) AS sizes_out"),
-            F.expr("sum(greatest(stock_qty, 0)) AS stock_units"),
-            amount("greatest(stock_qty, 0)", "cost_price").alias("stock_value"),
+            F.count("*").alias("sizes_held"),
+            F.sum("stock_qty").alias("stock_units"),
+            amount("stock_qty", "cost_price").alias("stock_value"),
         )
-        .where("sizes_out > 0 AND stock_units > 0")
+        .join(runs, list(STYLE))
+        .selectExpr("store_id", *STYLE, "n_sizes", "n_sizes - sizes_held AS sizes_out", "stock_units", "stock_value")
+        .where("sizes_out > 0")
     )

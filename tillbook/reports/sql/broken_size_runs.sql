@@ -2,11 +2,13 @@ WITH latest AS (
     FROM inventory_snapshots
     WHERE snapshot_dt BETWEEN DATE '2026-03-25' AND DATE '2026-03-31' AND stock_qty IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY store_id, product_id ORDER BY snapshot_dt DESC, stock_qty DESC) = 1
+), sized AS (
+    SELECT *, count(DISTINCT product_id) OVER (PARTITION BY product_name, category, brand) AS n_sizes
+    FROM latest JOIN products USING (product_id) JOIN stores USING (store_id)
+    WHERE product_name IS NOT NULL AND category IS NOT NULL AND brand IS NOT NULL
 )
-SELECT store_id, product_name, category, brand, count(*) AS n_sizes,
-       count(*) FILTER (stock_qty <= 0) AS sizes_out,
-       (sum(stock_qty) FILTER (stock_qty > 0))::BIGINT AS stock_units,
-       sum(cost_price::DECIMAL(24, 2) * greatest(stock_qty, 0)) AS stock_value
-FROM latest JOIN products USING (product_id) JOIN stores USING (store_id)
-WHERE product_name IS NOT NULL AND category IS NOT NULL AND brand IS NOT NULL
-GROUP BY ALL HAVING sizes_out BETWEEN 1 AND n_sizes - 1
+SELECT store_id, product_name, category, brand, n_sizes, n_sizes - count(*) AS sizes_out,
+       sum(stock_qty)::BIGINT AS stock_units, sum(cost_price::DECIMAL(24, 2) * stock_qty) AS stock_value
+FROM sized
+WHERE stock_qty > 0
+GROUP BY store_id, product_name, category, brand, n_sizes HAVING sizes_out > 0
