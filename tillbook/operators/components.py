@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import lookup
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import successive_passes
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,9 +19,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")).where("high > low")
-    links = materialize(links.distinct())
+    next_pass = successive_passes()
+    links = next_pass(links.distinct())
     while not _all_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+        links = next_pass(_small_star(next_pass(_large_star(links))))
     return links.toDF("node", "root")
 
 

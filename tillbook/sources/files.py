@@ -69,6 +69,13 @@ class Location:
         if file_system.exists(target_path) or not file_system.rename(path, target_path):
             raise FileExistsError(target.path)
 
+    def make_empty_folder(self) -> None:
+        """Create this folder. One that exists already must be empty."""
+        file_system, path = self._resolve()
+        if file_system.exists(path) and len(file_system.listStatus(path)):
+            raise FileExistsError(self.path)
+        file_system.mkdirs(path)
+
     def make_temporary_folder(self) -> Callable[[], None]:
         """Create this folder, which must be new, to last until the application ends.
 

@@ -1,15 +1,19 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.sources.files import Location
 
+Store = Callable[[DataFrame], DataFrame]
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -30,22 +34,64 @@ def new_folder(spark: SparkSession, purpose: str) -> Location:
     return shared_folder(spark) / f"tillbook-{purpose}-{uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> tuple[Location, Callable[[], None]]:
+    """A new, empty folder that lasts as long as the application, and a function that removes it sooner."""
+    folder = new_folder(spark, purpose)
+    remove = folder.make_temporary_folder()
+    if scope := _scope.get():
+        scope.callback(remove)
+    return folder, remove
+
+
+def _write_scratch(rows: DataFrame) -> tuple[DataFrame, Callable[[], None]]:
+    spark = rows.sparkSession
+    folder, remove = temporary_folder(spark, "scratch")
+    with releasing_shuffles(spark):
+        rows.write.mode("append").parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path), remove
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` now and read them back from files that last as long as the application.
 
     This cuts the lineage, fixes values that could differ on a retry, and tells Spark the true size.
     """
-    folder = new_folder(rows.sparkSession, "scratch")
-    remove = folder.make_temporary_folder()
-    if scope := _scope.get():
-        scope.callback(remove)
-    rows.write.mode("append").parquet(folder.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    return _write_scratch(rows)[0]
+
+
+def successive_passes() -> Store:
+    """A `materialize` for the state of a loop: once a call has written its rows, those of the call before go."""
+    previous = ExitStack()
+
+    def next_pass(rows: DataFrame) -> DataFrame:
+        written, remove = _write_scratch(rows)
+        previous.close()
+        previous.callback(remove)
+        return written
+
+    return next_pass
 
 
 @contextmanager
-def short_lived_scratch() -> Iterator[None]:
-    """Remove what this thread materializes inside the block at its end. For work whose results are stored."""
+def short_lived_scratch(store: Store = materialize) -> Iterator[Store]:
+    """Remove what this thread materializes inside the block at its end.
+
+    Yields a form of `store` for the results that must outlast the block.
+    """
+    outside = copy_context()
     with ExitStack() as scope:
         scope.callback(_scope.reset, _scope.set(scope))
+        yield lambda rows: outside.run(store, rows)
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each write in the block when it ends, unless the session says otherwise.
+
+    They would else fill the executors' disks until the next garbage collection, though nothing reads them again.
+    """
+    with ExitStack() as restore:
+        if spark.conf.get(_SHUFFLE_CLEANUP, None) is None:
+            spark.conf.set(_SHUFFLE_CLEANUP, "true")
+            restore.callback(spark.conf.unset, _SHUFFLE_CLEANUP)
         yield
