@@ -12,7 +12,7 @@ _LINKS_IN_MEMORY = 2**20
 
 
 def components(links: DataFrame) -> DataFrame:
-    """From links between `low` and `high`, each `key` with the lowest key that it reaches as `root`; roots get no row."""
+    """From links between `low` and `high`, each `key` that reaches a lower one, with the lowest as `root`."""
     spread = links.select("low", "high").hint("rebalance", "low")
     return connected_components(spread.mapInArrow(_contract, "low long, high long")).toDF("key", "root")
 

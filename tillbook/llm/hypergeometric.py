@@ -76,8 +76,10 @@ def split_quotas(quotas: DataFrame, n_shards: int, seed: int) -> DataFrame:
 
     shard, width, counts, firsts, left = map(F.col, ("shard", "width", "counts", "firsts", "left"))
     half = divide(width + 1, 2)
-    left_counts = multivariate_hypergeometric(counts, divide(_total(counts) * half, width), F.xxhash64(F.lit(seed), shard, width))
-    right_counts, right_firsts = F.zip_with(counts, left, lambda a, b: a - b), F.zip_with(firsts, left, lambda a, b: a + b)
+    node_seed = F.xxhash64(F.lit(seed), shard, width)
+    left_counts = multivariate_hypergeometric(counts, divide(_total(counts) * half, width), node_seed)
+    right_counts = F.zip_with(counts, left, lambda count, taken: count - taken)
+    right_firsts = F.zip_with(firsts, left, lambda first, taken: first + taken)
     children = F.array(node(shard, half, left, firsts), node(shard + half, width - half, right_counts, right_firsts))
 
     zero = F.lit(0).cast("long")

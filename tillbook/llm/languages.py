@@ -92,7 +92,8 @@ def identify_languages(
     # Declarations are numbered like the classes, with any unknown language as the last and -1 for none.
     known = F.array_position(F.lit([name.lower() for name in classes]), F.lower(field(declared)))
     declaration = F.when(field(declared) == "", -1).when(known > 0, known - 1).otherwise(len(classes) - 1)
-    inputs = rows.select("key", F.lower(field(host)).alias("host"), declaration.alias("declared"), field("text").alias("text"))
+    inputs = rows.select("key", F.lower(field(host)), declaration, field("text"))
+    inputs = inputs.toDF("key", "host", "declared", "text")
     with short_lived_scratch() as keep:
         scored = materialize(_scored_texts(inputs, model))
         by_declaration = np.zeros((len(classes) + 1, len(classes)))
@@ -160,14 +161,16 @@ def _fused(evidence: DataFrame, classes: tuple[str, ...], by_declaration: np.nda
     def fuse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             names = [*(f"{level}_votes" for level in _LEVELS), "votes", "likelihoods"]
-            *votes, likelihoods = (batch[name].fill_null([0.0] * n).flatten().to_numpy().reshape(-1, n) for name in names)
+            columns = (batch[name].fill_null([0.0] * n) for name in names)
+            *votes, likelihoods = (column.flatten().to_numpy().reshape(-1, n) for column in columns)
             prior = country_priors[[class_of_suffix.get(suffix, -1) for suffix in batch["suffix"].to_pylist()]]
             # Each level leaves out the votes of the one below it, so that no text counts twice.
             for level, below in zip(votes, votes[1:]):
                 others = np.maximum(level - below, 0)
                 prior = (others + smoothing * prior) / (others.sum(axis=1, keepdims=True) + smoothing)
             posterior = _probabilities(likelihoods + np.log(prior * declared_likelihoods[batch["declared"].to_numpy()]))
-            verdict = {"language": pa.array(classes).take(posterior.argmax(axis=1)), "confidence": posterior.max(axis=1)}
+            language = pa.array(classes).take(posterior.argmax(axis=1))
+            verdict = {"language": language, "confidence": posterior.max(axis=1)}
             yield pa.record_batch({"key": batch["key"], "has_letters": batch["has_letters"], **verdict})
 
     return evidence.mapInArrow(fuse, "key long, has_letters boolean, language string, confidence double")

@@ -162,7 +162,8 @@ def _plausible_pairs(tiles: DataFrame, candidates: DataFrame, least: Fraction, f
             yield pa.record_batch({"low": np.minimum(*ends), "high": np.maximum(*ends)})
 
     described = tiles.join(candidates.drop("content"), "key")
-    return described.repartition("tile").sortWithinPartitions("tile", "size", "key").mapInArrow(compare, "low long, high long")
+    ordered = described.repartition("tile").sortWithinPartitions("tile", "size", "key")
+    return ordered.mapInArrow(compare, "low long, high long")
 
 
 def _confirmed(pairs: DataFrame, candidates: DataFrame, to_sets: SetMaker, least: Fraction) -> DataFrame:

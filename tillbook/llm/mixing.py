@@ -52,7 +52,7 @@ class Mix:
         return unpacked(drawn, epoch="epoch", shard="shard", slot=slot.cast("long"))
 
     def usage(self) -> DataFrame:
-        """Per input row: `doc_id`, `size`, its source's `source_size` and `target`, words `taken`, `source`, `shards`."""
+        """Each input row's `size`, the words `taken` of it and their `shards`, beside its source's figures."""
         drawn = self._draws.groupBy("key").agg(F.sort_array(F.collect_list("shard")).alias("shards"))
         rows = _with_sources(self._sizes, self.sources).join(drawn, "key", "left")
         shards = F.coalesce("shards", F.array())
@@ -82,19 +82,19 @@ def mix_sources(
     """
     listed = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not listed or min(listed) < 0 or volume < 0 or max_epochs < 1:
-        raise ValueError("weights must be given, no weight or volume may be negative, and max_epochs must be at least 1")
+        raise ValueError("weights must be given, no weight or volume may be negative, and max_epochs is 1 or more")
     rows = keyed(docs)
-    size = F.coalesce(F.regexp_count("row.text", F.lit(_WORD)), F.lit(0))
-    sizes = materialize(
-        rows.select("key", "row.doc_id", F.col("row.source").cast("string").alias("source"), F.greatest(size, F.lit(0)).cast("long").alias("size"))
-    )
+    size = F.regexp_count(F.coalesce("row.text", F.lit("")), F.lit(_WORD)).cast("long").alias("size")
+    sizes = materialize(rows.select("key", "row.doc_id", F.col("row.source").cast("string").alias("source"), size))
     sources = materialize(_targets(sizes, weights, volume, max_epochs))
-    n_shards = n_shards or max(math.ceil((sources.agg(F.sum("target")).first()[0] or 0) / _WORDS_PER_SHARD), _FEWEST_SHARDS)
+    n_words = sources.agg(F.sum("target")).first()[0] or 0
+    n_shards = n_shards or max(math.ceil(n_words / _WORDS_PER_SHARD), _FEWEST_SHARDS)
 
     copies = _copies_by_block(sizes, sources, block_words, seed)
     blocks = _blocks_by_shard(sources, n_shards, block_words, seed)
     lot = F.xxhash64(F.lit(seed), "key", "epoch").alias("lot")
-    return Mix(sources, n_shards, rows, sizes, copies.join(blocks, ["kind", "block"]).select("key", "epoch", "shard", lot))
+    draws = copies.join(blocks, ["kind", "block"]).select("key", "epoch", "shard", lot)
+    return Mix(sources, n_shards, rows, sizes, draws)
 
 
 def _with_sources(rows: DataFrame, sources: DataFrame) -> DataFrame:
@@ -107,7 +107,7 @@ def _weight(weights: Weights) -> Column:
         return F.lit(list(map(float, weights)))[F.col("kind") % len(weights)]
     named = {name: float(weight) for name, weight in weights.items() if name is not None}
     place = F.array_position(F.lit(list(named)).cast("array<string>"), F.col("source"))
-    return F.coalesce(F.lit([0.0, *named.values()])[place], F.lit(float(weights.get(None, 0))))
+    return F.lit([0.0, *named.values(), float(weights.get(None, 0))])[F.coalesce(place, F.lit(len(named) + 1))]
 
 
 def _targets(sizes: DataFrame, weights: Weights, volume: float, max_epochs: int) -> DataFrame:

@@ -56,7 +56,12 @@ class Tiles(NamedTuple):
 
 
 def top_k(
-    queries: DataFrame, data: DataFrame, k: int, max_pivots: int = 1024, query_block: int = 4096, data_block: int = 16384
+    queries: DataFrame,
+    data: DataFrame,
+    k: int,
+    max_pivots: int = 1024,
+    query_block: int = 4096,
+    data_block: int = 16384,
 ) -> DataFrame:
     """For each query, the `k` data vectors with the highest inner product: `query_id`, `rank`, `vec_id` and `score`.
 
@@ -83,7 +88,9 @@ def top_k(
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def voronoi_tiles(queries: DataFrame, data: DataFrame, k: int, max_pivots: int, query_block: int, data_block: int) -> Tiles:
+def voronoi_tiles(
+    queries: DataFrame, data: DataFrame, k: int, max_pivots: int, query_block: int, data_block: int
+) -> Tiles:
     """Deal out queries and data so that each query meets, exactly once, every vector that may be among its best."""
     spark = data.sparkSession
     cells = _choose_cells(queries, data, max_pivots)
@@ -108,8 +115,8 @@ def voronoi_tiles(queries: DataFrame, data: DataFrame, k: int, max_pivots: int,
         # One more than k, because one of them may be the query's own row.
         kth_distance = _kth_distance_bounds(places, between, k + 1)
 
-    # A query is within its cell's radius of the pivot, so its neighbours are within `kth_distance` plus that radius of
-    # the query, and within twice the radius more of the pivot.
+    # A query lies within the cell's radius of its pivot, and its neighbours within `kth_distance` plus that radius
+    # of the query. Together these give the distance from the pivot beyond which no data vector is needed.
     reach = np.where(n_queries > 0, kth_distance + 2 * query_radius + _ROUNDING, -1)
     groups = _neighbouring_groups(between, n_queries, query_block)
     may_need = between - data_radius <= reach[:, None]
@@ -139,14 +146,17 @@ def voronoi_tiles(queries: DataFrame, data: DataFrame, k: int, max_pivots: int,
         return rows.select("vec_id", "embedding", "group", chosen, every)
 
     grouped_queries = queries.join(F.broadcast(plan.withColumn("cell", F.explode("cells"))), "cell")
-    routed_data = data.mapInArrow(route, "vec_id long, embedding array<double>, group long").join(F.broadcast(plan), "group")
+    routed = data.mapInArrow(route, "vec_id long, embedding array<double>, group long")
+    routed_data = routed.join(F.broadcast(plan), "group")
     return Tiles(dealt(grouped_queries, "part", "slice"), dealt(routed_data, "slice", "part"))
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
     typed = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     rows = typed.where(F.col("vec_id").isNotNull() & F.forall("embedding", lambda x: F.abs(x) < math.inf))
-    return rows if has_unique_ids(vectors, "vec_id") else rows.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
+    if has_unique_ids(vectors, "vec_id"):
+        return rows
+    return rows.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
 
 
 def _matrix(embeddings: pa.Array, width: int) -> np.ndarray:

@@ -51,7 +51,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
             start = np.maximum(end - capacity, 0)
             owners = {"doc_key": batch["key"].take(document), "doc_id": batch["doc_id"].take(document)}
             places = {"piece": piece.astype(np.int32), "start": start, "length": end - start}
-            yield pa.record_batch({**owners, **places, "ids": Ragged(ids.values.astype(narrow_id), end - start).to_binary()})
+            stored = Ragged(ids.values.astype(narrow_id), end - start).to_binary()
+            yield pa.record_batch({**owners, **places, "ids": stored})
 
     @F.arrow_udf("binary")
     def widen(stored: pa.Array) -> pa.Array:
@@ -59,9 +60,11 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
         return Ragged(ids.values.astype(TOKEN_ID), ids.lengths).to_binary()
 
     texts = keyed(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))).select("key", "row.*")
-    pieces = materialize(texts.mapInArrow(cut, "doc_key long, doc_id long, piece int, start long, length long, ids binary"))
+    schema = "doc_key long, doc_id long, piece int, start long, length long, ids binary"
+    pieces = materialize(texts.mapInArrow(cut, schema))
     placed = pieces.join(_places(pieces, capacity), ["doc_key", "piece"])
-    return placed.select("doc_id", "piece", "start", "length", "sequence_id", "offset", widen("ids").alias("ids"), "doc_key")
+    ids = widen("ids").alias("ids")
+    return placed.select("doc_id", "piece", "start", "length", "sequence_id", "offset", ids, "doc_key")
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:

@@ -61,7 +61,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     with short_lived_scratch():
         segments = materialize(ordered.mapInArrow(write, "file string, offset long, n_tokens long"))
         placed = running_sum(segments, ["file", "offset"], "n_tokens")
-        placed.selectExpr(*segments.columns, "running_sum - n_tokens AS start").write.parquet((target / _SEGMENT_LIST).path)
+        listed = placed.selectExpr(*segments.columns, "running_sum - n_tokens AS start")
+        listed.write.parquet((target / _SEGMENT_LIST).path)
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,7 +94,8 @@ def read_token_range(spark: SparkSession, folder: str, start: int, stop: int) ->
 
     segments = spark.read.parquet(f"{folder_uri}/{_SEGMENT_LIST}")
     overlaps = F.greatest("start", F.lit(start)) < F.least(F.col("start") + F.col("n_tokens"), F.lit(stop))
-    return segments.where(overlaps).repartition(shuffle_width(spark), "start").mapInArrow(read, "start long, ids binary")
+    needed = segments.where(overlaps).repartition(shuffle_width(spark), "start")
+    return needed.mapInArrow(read, "start long, ids binary")
 
 
 def _encode_segment(doc_ids: pa.Array, ids: Ragged, percentile: float) -> bytes:

@@ -121,7 +121,8 @@ def read_warc(spark: SparkSession, folder: str, max_record_bytes: int = 2**30) -
         "payload_bytes": F.coalesce(F.length("payload").cast("long"), "stated_bytes"),
         "payload_digest": F.coalesce(F.sha2("payload", 256), "stated_digest"),
     }
-    records = entries.where("reason IS NULL").withColumns(measured).drop("stated_bytes", "stated_digest", "end", "reason")
+    intact = entries.where("reason IS NULL").withColumns(measured)
+    records = intact.drop("stated_bytes", "stated_digest", "end", "reason")
     return Archive(records, entries.where("reason IS NOT NULL").select("file", *Gap._fields))
 
 

@@ -50,7 +50,8 @@ class _Damaged(Exception):
 
 def format_record(headers: Mapping[str, object], block: bytes, compression_level: int | None) -> bytes:
     """A record with its length and block digest; headers that are None are left out. A level makes it a gzip member."""
-    fields = {**headers, "WARC-Block-Digest": f"sha256:{hashlib.sha256(block).hexdigest()}", "Content-Length": len(block)}
+    digest = f"sha256:{hashlib.sha256(block).hexdigest()}"
+    fields = {**headers, "WARC-Block-Digest": digest, "Content-Length": len(block)}
     lines = "\r\n".join(f"{name}: {value}" for name, value in fields.items() if value is not None)
     record = b"".join([_VERSION_LINES[-1], lines.encode(), _BLANK_LINE, block, _BLANK_LINE])
     return record if compression_level is None else zlib.compress(record, compression_level, _GZIP_FORMAT)
@@ -68,7 +69,10 @@ def salvage(stream: BinaryIO, max_record_bytes: int, allow_members: bool = True)
         is_member = allow_members and stream.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
         stream.seek(position)
         try:
-            found = _read_member(stream, max_record_bytes) if is_member else [_read_record(stream, size, max_record_bytes)]
+            if is_member:
+                found = _read_member(stream, max_record_bytes)
+            else:
+                found = [_read_record(stream, size, max_record_bytes)]
         except _Damaged as damage:
             gap = gap or Gap(position, size, str(damage))
             position = _next_start(stream, position + 1, _MEMBER_OR_VERSION_LINE if allow_members else _VERSION_LINE)
