@@ -44,7 +44,7 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents whose five-word shingles are 80% alike. Texts without words all stay."""
+    """Keep the first of each group of documents whose five-word shingles are 80% alike. Wordless texts all stay."""
     marked = mark_near_duplicates(docs.select(DOCUMENT_COLUMNS), shingle_words=5, threshold=0.8)
     return marked.where("kept").select(DOCUMENT_COLUMNS)
 
@@ -69,7 +69,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`. Each result goes to Parquet in the shared folder, where the next one reads it."""
+    """Apply all stages to `documents`. Each result goes to Parquet in the shared folder, for the next to read."""
     docs, next_pass = read_table(spark, sf_dir, "documents"), successive_passes()
     for _, stage in STAGES:
         with short_lived_scratch(next_pass) as keep:
