@@ -59,6 +59,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_scratch(rows)[0]
 
 
+def condense(rows: DataFrame) -> DataFrame:
+    """`materialize` for rows that are far fewer than those they come from: a file per core, not a tiny one per task."""
+    return materialize(rows.repartition(rows.sparkSession.sparkContext.defaultParallelism))
+
+
 def successive_passes() -> Store:
     """A `materialize` for the state of a loop: once a call has written its rows, those of the call before go."""
     previous = ExitStack()
