@@ -18,7 +18,7 @@ from tillbook.llm.arrays import slices
 from tillbook.llm.language_model import LanguageModel, log_likelihoods, trigrams
 from tillbook.llm.rows import keyed, unpacked
 from tillbook.operators.joins import lookup
-from tillbook.sources.scratch import materialize, short_lived_scratch
+from tillbook.sources.scratch import condense, materialize, short_lived_scratch
 
 UNDETERMINED = "und"
 
@@ -139,7 +139,7 @@ def _tally(rows: DataFrame, group: str, n_classes: int) -> DataFrame:
 def _address_votes(scored: DataFrame, n_classes: int) -> DataFrame:
     """Per `host`, its `suffix` and the votes of the host, of its domain and of its suffix; null where it has none."""
     levels = {"domain": F.regexp_extract("host", _DOMAIN, 1), "suffix": F.regexp_extract("host", _SUFFIX, 1)}
-    hosts = materialize(_tally(scored.where("host != ''"), "host", n_classes).withColumns(levels))
+    hosts = condense(_tally(scored.where("host != ''"), "host", n_classes).withColumns(levels))
     addresses = hosts.withColumnRenamed("votes", "host_votes")
     for level in levels:
         tally = _tally(hosts.where(F.col(level) != ""), level, n_classes)

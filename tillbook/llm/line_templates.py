@@ -20,7 +20,7 @@ from tillbook.llm.arrays import GOLDEN, Ragged, scramble, slices, spans, whole_g
 from tillbook.llm.rows import keyed, unpacked
 from tillbook.llm.words import byte_class, hashed_words, in_class
 from tillbook.operators.joins import lookup
-from tillbook.sources.scratch import materialize, short_lived_scratch
+from tillbook.sources.scratch import condense, materialize, short_lived_scratch
 
 _MARKS_A_FIELD = byte_class(b"0123456789@/")
 _WILDCARD = 0
@@ -104,15 +104,15 @@ def drop_recurring_lines(
     if min_documents < 2 or tree.depth < 1:
         raise ValueError("min_documents must be at least 2, and the tree's depth at least 1")
     rows = keyed(docs)
-    with short_lived_scratch() as keep:
+    with short_lived_scratch(condense) as keep:
         lines = materialize(_parsed_lines(rows.select("key", F.col("row.text").cast("string").alias("text")), tree))
-        learnt = materialize(_learnt_templates(lines, min_documents, tree))
+        learnt = condense(_learnt_templates(lines, min_documents, tree))
         matched = lookup(lines.select("key", "line", "shape"), learnt, "shape", "left")
         templated = materialize(matched.select("key", "line", F.coalesce("template", "shape").alias("template")))
 
         uses = templated.select("template", "key").distinct()
         spread = uses.groupBy("template").agg(F.count("*").alias("n_documents"), F.min("key").alias("first_key"))
-        recurring = lookup(templated, materialize(spread.where(F.col("n_documents") >= min_documents)), "template")
+        recurring = lookup(templated, condense(spread.where(F.col("n_documents") >= min_documents)), "template")
         dropped = recurring.where("key != first_key") if keep_first else recurring
         per_document = keep(dropped.groupBy("key").agg(F.sort_array(F.collect_list("line")).alias("dropped")))
 
@@ -142,8 +142,8 @@ def _parsed_lines(texts: DataFrame, tree: TemplateTree) -> DataFrame:
 def _learnt_templates(lines: DataFrame, min_documents: int, tree: TemplateTree) -> DataFrame:
     """The `template` of each `shape` that shares one with other shapes."""
     leaves = lines.groupBy("leaf").agg(F.count("*").alias("n_lines"), (F.min("shape") < F.max("shape")).alias("varies"))
-    varied = materialize(leaves.where(F.col("varies") & (F.col("n_lines") >= min_documents)).drop("varies"))
-    shapes = materialize(lookup(lines.select("leaf", "shape", "tokens"), varied, "leaf").distinct())
+    varied = condense(leaves.where(F.col("varies") & (F.col("n_lines") >= min_documents)).drop("varies"))
+    shapes = condense(lookup(lines.select("leaf", "shape", "tokens"), varied, "leaf").distinct())
 
     def generalise_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(tree.generalise, whole_groups(slices(batches), "leaf"))
@@ -154,7 +154,7 @@ def _learnt_templates(lines: DataFrame, min_documents: int, tree: TemplateTree)
     is_small = F.col("n_lines") <= tree.lines_per_task
     small = shapes.where(is_small).repartition("leaf").sortWithinPartitions("leaf")
     large = _with_support(shapes.where(~is_small))
-    templates = materialize(
+    templates = condense(
         small.mapInArrow(generalise_leaves, _TEMPLATES).union(large.mapInArrow(generalise_lines, _TEMPLATES))
     )
     needed = F.greatest(F.lit(2), F.col("leaf_size") * tree.min_leaf_share)
@@ -167,6 +167,6 @@ def _with_support(shapes: DataFrame) -> DataFrame:
     codes = F.regexp_extract_all(F.hex("tokens"), F.lit("." * 2 * _TOKEN_CODE.itemsize), 0)
     tokens = shapes.select("leaf", "shape", F.posexplode(codes).alias("position", "code"))
     cells = tokens.select("shape", "position", F.xxhash64("leaf", "position", "code").alias("cell"))
-    counted = lookup(cells, materialize(cells.groupBy("cell").count()), "cell")
+    counted = lookup(cells, condense(cells.groupBy("cell").count()), "cell")
     in_order = F.sort_array(F.collect_list(F.struct("position", "count")))
     return shapes.join(counted.groupBy("shape").agg(in_order["count"].alias("support")), "shape")

@@ -21,7 +21,7 @@ from tillbook.llm.hypergeometric import split_quotas
 from tillbook.llm.permutation import divide, permute
 from tillbook.llm.rows import keyed, unpacked
 from tillbook.operators.numbering import running_sum
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import condense, materialize
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
@@ -112,7 +112,7 @@ def _weight(weights: Weights) -> Column:
 
 def _targets(sizes: DataFrame, weights: Weights, volume: float, max_epochs: int) -> DataFrame:
     """Per source: its number as `kind`, `weight`, `source_size`, the `words_before` it and its `target`."""
-    totals = materialize(sizes.groupBy("source").agg(F.sum("size").alias("source_size")))
+    totals = condense(sizes.groupBy("source").agg(F.sum("size").alias("source_size")))
     if totals.count() > _MOST_SOURCES:
         raise ValueError(f"A mix takes at most {_MOST_SOURCES} sources; group the small ones first.")
     by_name, everything = Window.orderBy(F.asc_nulls_last("source")), Window.partitionBy()
