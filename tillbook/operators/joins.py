@@ -24,15 +24,27 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """`rows.join(table, on, how)` for a `table` with one row per key; inner, left, semi or anti.
 
-    A small table is broadcast. For a larger one, a first job looks for hot keys. Their rows are then
-    spread over many tasks, each of which gets a copy of the table's row.
+    A small table is broadcast, and a larger one goes through `salted_join`.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), keys, how)
+    return rows.join(F.broadcast(table), keys, how) if fits_broadcast(table) else salted_join(rows, table, keys, how)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner", hashed: bool = False
+) -> DataFrame:
+    """A `lookup` by shuffle. A first job looks for hot keys.
+
+    Their rows are then spread over many tasks, each of which gets a copy of the table's row. With `hashed`,
+    each task holds its part of a narrow table in memory, so that `rows` need not be sorted.
+    """
+
+    def build_side(side: DataFrame) -> DataFrame:
+        return side.hint("shuffle_hash") if hashed else side
+
     hot = hot_keys(rows, keys)
     if hot is None:
-        return rows.join(table, keys, how)
+        return rows.join(build_side(table), keys, how)
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.withColumn("_key_hash", key_hash(rows, keys)).join(F.broadcast(hot), "_key_hash", "left")
@@ -43,7 +55,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     pieces = F.coalesce("_pieces", F.lit(1))
     spread = salted(rows, F.spark_partition_id() % pieces)
     copies = salted(table, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
+    return spread.join(build_side(copies), [*keys, "_salt"], how).drop("_salt")
 
 
 def flag_unknown(rows: DataFrame, parent: DataFrame, key: str, flag: str) -> DataFrame:
