@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import slices
 from tillbook.llm.language_model import LanguageModel, log_likelihoods, trigrams
-from tillbook.llm.rows import keyed, unpacked
+from tillbook.llm.rows import annotated, keyed, unpacked
 from tillbook.operators.joins import lookup
 from tillbook.sources.scratch import condense, materialize, short_lived_scratch
 
@@ -104,7 +104,7 @@ def identify_languages(
 
     is_wanted = F.col("language").isin(list(model.languages if wanted is None else wanted))
     accepted = F.col("has_letters") & is_wanted & (F.col("confidence") >= min_confidence)
-    return unpacked(rows.join(verdicts, "key"), language="language", confidence="confidence", accepted=accepted)
+    return unpacked(annotated(rows, verdicts), language="language", confidence="confidence", accepted=accepted)
 
 
 def _probabilities(log_weights: np.ndarray) -> np.ndarray:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.hypergeometric import split_quotas
 from tillbook.llm.permutation import divide, permute
-from tillbook.llm.rows import keyed, unpacked
+from tillbook.llm.rows import annotated, keyed, unpacked
 from tillbook.operators.numbering import running_sum
 from tillbook.sources.scratch import condense, materialize
 
@@ -47,7 +47,7 @@ class Mix:
 
         Each partition is one shard, in the order of its slots, which are gapless from 0.
         """
-        drawn = self._rows.join(self._draws, "key").repartitionById(self.n_shards, "shard")
+        drawn = annotated(self._rows, self._draws).repartitionById(self.n_shards, "shard")
         slot = F.row_number().over(Window.partitionBy("shard").orderBy("lot", "key", "epoch")) - 1
         return unpacked(drawn, epoch="epoch", shard="shard", slot=slot.cast("long"))
 

@@ -62,7 +62,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
     texts = keyed(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))).select("key", "row.*")
     schema = "doc_key long, doc_id long, piece int, start long, length long, ids binary"
     pieces = materialize(texts.mapInArrow(cut, schema))
-    placed = pieces.join(_places(pieces, capacity), ["doc_key", "piece"])
+    placed = pieces.join(_places(pieces, capacity).hint("shuffle_hash"), ["doc_key", "piece"])
     ids = widen("ids").alias("ids")
     return placed.select("doc_id", "piece", "start", "length", "sequence_id", "offset", ids, "doc_key")
 

@@ -29,6 +29,14 @@ def keyed(rows: DataFrame, id_column: str = "doc_id") -> DataFrame:
     return numbered.select("key", "row")
 
 
+def annotated(rows: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
+    """`rows` joined by `key` to a narrow table with few rows, if any, for each of them.
+
+    Such a table grows with the corpus, so it is never broadcast. Each task hashes its part, and no text is sorted.
+    """
+    return rows.join(findings.hint("shuffle_hash"), "key", how)
+
+
 def unpacked(rows: DataFrame, **outputs: Column | str) -> DataFrame:
     """The columns that `keyed` put into `row`, with `outputs` added. An output replaces a column of its name."""
     columns = {name.lower(): F.col("row")[name].alias(name) for name in rows.schema["row"].dataType.names}

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.permutation import divide, permute
-from tillbook.llm.rows import keyed, unpacked
+from tillbook.llm.rows import annotated, keyed, unpacked
 from tillbook.operators.numbering import number_rows
 
 
@@ -31,7 +31,7 @@ def assign_shards(docs: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
     rows = keyed(docs)
     numbers = number_rows(rows.select("key"), ["key"], "number", start=0)
     places = numbers.select("key", place_of(F.col("number"), numbers.count(), n_shards, seed).alias("place"))
-    return unpacked(rows.join(places, "key"), shard="place.shard", slot="place.slot")
+    return unpacked(annotated(rows, places), shard="place.shard", slot="place.slot")
 
 
 def write_shards(sharded: DataFrame, folder: str, rows_per_file: int = 50_000) -> None:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import GOLDEN, Ragged, overlap, scramble, slices
 from tillbook.llm.linking import linked_groups
-from tillbook.llm.rows import keyed, unpacked
+from tillbook.llm.rows import annotated, keyed, unpacked
 from tillbook.llm.words import LETTERS_AND_DIGITS, hashed_words, lower_ascii
 from tillbook.operators.joins import lookup
 from tillbook.sources.scratch import materialize, short_lived_scratch
@@ -163,7 +163,7 @@ def group_similar(
         roots = firsts.join(groups, "key", "left").select("digest", F.coalesce("root", "key").alias("root"))
         named = materialize(roots.join(rows.selectExpr("key AS root", "row.doc_id AS root_id"), "root"))
         marks = keep(lookup(prints.drop("content"), named, "digest", "left").drop("digest"))
-    return unpacked(rows.join(marks, "key"), n_signatures="size", group_id=F.coalesce("root_id", "row.doc_id"))
+    return unpacked(annotated(rows, marks), n_signatures="size", group_id=F.coalesce("root_id", "row.doc_id"))
 
 
 def _index_entries(prints: DataFrame, threshold: float) -> DataFrame:
