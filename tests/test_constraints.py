@@ -82,10 +82,16 @@ def test_undated_snapshots_are_duplicates_of_each_other(dirty):
 
 
 def test_slipped_decimal_points_are_found_but_markdowns_and_gifts_are_not(spark):
-    prices = ["1999", "1999", "1999", "499", "0", "199900", "199.90"]
+    prices = ["1999", "1999", "1999", "499", "0", "199900", "199.90", "249", "15950"]
     t = tables(spark, store_sales=[(n, "2024-01-01", 1, 1, 1, price, None) for n, price in enumerate(prices)])
     found = typos.mistyped_prices(t).select("sale_price", "usual_price")
-    assert_same_rows(as_text(found), [("199900.00", "1990.00"), ("199.90", "1990.00")])
+    assert_same_rows(as_text(found), [("199900.00", "1999.00"), ("199.90", "1999.00"), ("249.00", "1999.00")])
+
+
+def test_the_usual_price_is_the_exact_lower_median_among_close_prices(spark):
+    prices = [f"1000.0{cents}" for cents in (4, 1, 3, 2, 2, 5, 6)] + ["1"]
+    t = tables(spark, store_sales=[(n, "2024-01-01", 1, 1, 1, price, None) for n, price in enumerate(prices)])
+    assert as_text(typos.mistyped_prices(t).select("sale_price", "usual_price")) == [("1.00", "1000.02")]
 
 
 def test_rare_spellings_point_to_the_common_one(spark):

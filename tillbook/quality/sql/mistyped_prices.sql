@@ -1,12 +1,5 @@
-WITH medians AS (
-    SELECT product_id, (quantile_disc(sale_price, 0.5)::DECIMAL(24, 2) * 100)::BIGINT AS cents
-    FROM store_sales
-    WHERE sale_price > 0
-    GROUP BY ALL
-), usual AS (
-    SELECT product_id,
-           (cents - cents % (10 ** greatest(length(cents::VARCHAR) - 3, 0))::BIGINT) * 0.01 AS usual_price
-    FROM medians
+WITH usual AS (
+    SELECT product_id, quantile_disc(sale_price, 0.5) AS usual_price FROM store_sales WHERE sale_price > 0 GROUP BY ALL
 )
 FROM store_sales JOIN usual USING (product_id)
 WHERE sale_price > 0 AND (sale_price > 8 * usual_price OR 8 * sale_price < usual_price)

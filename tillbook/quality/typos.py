@@ -1,38 +1,22 @@
 """Typing errors that break no constraint but bend the reports."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import cents_sql
 from tillbook.functions.text import normalized
-from tillbook.model import MASTER_TABLES, PRICE, SALES, TEXT, Table, Tables
+from tillbook.model import MASTER_TABLES, SALES, TEXT, Table, Tables
 from tillbook.operators.joins import lookup, stack
+from tillbook.operators.usual_prices import TYPO_FACTOR, is_mistyped, usual_prices, with_usual_price
 from tillbook.sources.scratch import materialize
 
 
-def mistyped_prices(t: Tables, factor: int = 8) -> DataFrame:
+def mistyped_prices(t: Tables, factor: int = TYPO_FACTOR) -> DataFrame:
     """Sales whose positive price is over `factor` times their product's `usual_price`, or under that part of it.
 
-    The usual price is the lower median over the product's lines, cut to three significant digits. The
-    default factor lies between the deepest markdown and a slipped decimal point.
+    The usual price is the lower median over the product's lines with a positive price.
     """
-    priced = t.sales.where("sale_price > 0 AND product_id IS NOT NULL")
-    # With three digits, a product has at most some thousands of prices, which bounds its window.
-    digits = f"string({cents_sql('sale_price')})"
-    cut_cents = F.expr(f"bigint(rpad(left({digits}, 3), length({digits}), '0')) AS cents")
-    product = Window.partitionBy("product_id")
-    past_middle = 2 * F.sum("count").over(product.orderBy("cents")) >= F.sum("count").over(product)
-    usual = (
-        priced.groupBy("product_id", cut_cents)
-        .count()
-        .withColumn("past_middle", past_middle)
-        .where("past_middle")
-        .groupBy("product_id")
-        .agg(F.expr("min(cents) * 0.01BD").cast(PRICE).alias("usual_price"))
-    )
-    price, usual_price = F.col("sale_price"), F.col("usual_price")
-    far_off = (price > usual_price * factor) | (price * factor < usual_price)
-    return lookup(priced, materialize(usual), "product_id").where(far_off).select(*SALES.columns, "usual_price")
+    priced = with_usual_price(t.sales.where("sale_price > 0"), usual_prices(t.sales))
+    return priced.where(is_mistyped(factor=factor)).select(*SALES.columns, "usual_price")
 
 
 def spelling_variants(t: Tables) -> DataFrame:

@@ -9,6 +9,8 @@ from tillbook.model import SALES, SHELF, Tables
 from tillbook.operators.joins import stack
 from tillbook.operators.shelves import along_shelf
 from tillbook.operators.totals import product_totals, sales_totals, sums
+from tillbook.operators.usual_prices import is_mistyped, usual_prices, with_usual_price
+from tillbook.sources.scratch import materialize
 
 
 def _paid_sales(t: Tables) -> DataFrame:
@@ -58,16 +60,19 @@ def realized_discounts(t: Tables) -> DataFrame:
 
     A line is compared with its shelf's last regular price up to that day. `compared_rows` are the lines
     that have one, `regular_value` is their worth at that price, and `discount_given` is how much less they paid.
+    `mistyped_rows` are those that `mistyped_prices` lists; they are not compared.
     """
-    promoted = _paid_sales(t).where("promo_id IS NOT NULL")
-    days = sales_totals(promoted, *SHELF, F.col("sale_dt").alias("day"), "promo_id")
+    promoted = with_usual_price(_paid_sales(t).where("promo_id IS NOT NULL"), usual_prices(t.sales))
+    days = sales_totals(promoted, *SHELF, F.col("sale_dt").alias("day"), "promo_id", is_mistyped().alias("mistyped"))
     through_day = along_shelf().rangeBetween(Window.unboundedPreceding, 0)
+    last_regular_price = F.last("regular_price", ignorenulls=True).over(through_day)
     totals = (
         stack([days, _regular_prices(t)])
-        .withColumn("regular_price", F.last("regular_price", ignorenulls=True).over(through_day))
+        .withColumn("regular_price", F.when(~F.col("mistyped"), last_regular_price))
         .groupBy("promo_id")
         .agg(
             *sums("sales_rows"),
+            F.expr("sum(if(mistyped, sales_rows, 0)) AS mistyped_rows"),
             F.expr("sum(if(regular_price IS NULL, 0, sales_rows)) AS compared_rows"),
             F.expr("sum(total_qty * regular_price) AS regular_value"),
             F.expr("sum(total_qty * regular_price - revenue) AS discount_given"),
@@ -83,6 +88,7 @@ def revenue_bridge(t: Tables) -> DataFrame:
 
     For a product sold in both months, `volume_effect` is its change in units at the old mean price, and
     `price_effect` is the rest of its change. The others make up `new_products` and `dropped_products`.
+    A category that stops selling has a last row with revenue 0, unless the chain's sales end with it.
     """
     months = product_totals(t.replacing(SALES, _paid_sales(t)), month_of("sale_dt"))
     # Each month is entered once as itself and once as the past of the next, so dropped products get a row too.
@@ -105,4 +111,5 @@ def revenue_bridge(t: Tables) -> DataFrame:
         "revenue": revenue,
     }
     totals = [or_zero(F.sum(part)).alias(name) for name, part in parts.items()]
-    return products.groupBy("month_dt", "category").agg(*totals).where("revenue > 0")
+    bridge = materialize(products.groupBy("month_dt", "category").agg(*totals))
+    return bridge.where(F.col("month_dt") < bridge.agg(F.max("month_dt")).scalar())

@@ -18,6 +18,7 @@ SELECT month_dt, category,
        coalesce(sum(takings - at_old_price), 0) AS price_effect,
        coalesce(sum(takings) FILTER (old IS NULL), 0) AS new_products,
        coalesce(-sum(old) FILTER (takings IS NULL), 0) AS dropped_products,
-       sum(takings) AS revenue
+       coalesce(sum(takings), 0) AS revenue
 FROM pairs JOIN products USING (product_id)
-GROUP BY ALL HAVING count(takings) > 0
+WHERE month_dt <= (SELECT max(month_dt) FROM months SEMI JOIN products USING (product_id))
+GROUP BY ALL
