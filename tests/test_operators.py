@@ -136,6 +136,7 @@ def random_claims(seed):
         pytest.param({(n, n + step) for n in range(3001) for step in (0, 1)}, 2001, id="long chain"),
         pytest.param({(0, 1), (1, 1), *((n, 0) for n in range(1, 400))}, 100, id="hot key"),
         pytest.param({(0, 0), (1, 0), *((n, key) for n in (1, 2, 3) for key in range(1, 200))}, 100, id="huge batches"),
+        pytest.param({(n, (n + step) * 100 + n // 5) for n in range(200) for step in (0, 1)}, 30, id="many chains"),
         pytest.param({(1, 1), (2, 2)}, 100, id="no contest"),
     ],
 )
@@ -144,6 +145,12 @@ def test_losing_batches_equals_taking_batches_in_turn(spark, claims, claims_per_
     assert_same_rows(rows_of(losers), losers_in_turn(claims))
 
 
+def test_simple_conflicts_are_settled_by_joins_alone(spark, monkeypatch):
+    monkeypatch.delattr("tillbook.operators.conflicts._follow_chains")
+    claims = [(1, 1), (2, 1), (2, 2), (3, 2), (4, 1), (5, 5)]
+    assert sorted(rows_of(losing_batches(frame(spark, "batch_id bigint, k int", claims), ["k"]))) == [(2,), (4,)]
+
+
 @pytest.mark.parametrize(
     "points, n_clusters",
     [

@@ -2,84 +2,107 @@
 
 A batch wins if no earlier winner claimed one of its keys, and a loser blocks nobody. So a batch's
 fate can hang on a chain of earlier batches of any length. Only keys that several batches claim take
-part. Their claims are cut into slices in batch order, and each task follows the chains inside its
-slice. What depends on another slice is settled in a further pass over the undecided batches.
+part, and they are settled in three steps:
+
+1. Joins settle the batches that are first on all their keys, and their rivals. That is mostly all.
+2. The rest fall into groups that share no key with each other. Tasks walk through the groups side by side.
+3. A group too large for a task is cut, once, into slices in batch order. These are taken in turn, and each
+   hands on only the keys that its winners took and a later slice claims.
 """
 
-from collections.abc import Sequence
-from itertools import groupby
+from collections.abc import Iterator, Sequence
 from math import ceil
-from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.components import connected_components
 from tillbook.operators.joins import lookup, stack
-from tillbook.sources.scratch import materialize
+from tillbook.operators.numbering import running_sum
+from tillbook.sources.scratch import materialize, short_lived_scratch, successive_passes
 
-CLAIMS_PER_TASK = 250_000
+CLAIMS_PER_TASK = 1_000_000
 
 
 def losing_batches(claims: DataFrame, key: Sequence[str], claims_per_task: int = CLAIMS_PER_TASK) -> DataFrame:
     """The `batch_id` of every loser, given one row per `batch_id` and `key` that it claims."""
-    losers = [claims.select("batch_id").where(F.lit(False))]
-    while True:
-        contested = materialize(_contested(claims, key))
-        n_claims = contested.count()
-        if n_claims == 0:
-            break
-        fates = materialize(_decide(contested, key, ceil(n_claims / claims_per_task)))
-        losers.append(fates.where("lost").select("batch_id"))
-        undecided = fates.where("NOT won AND NOT lost")
-        if undecided.isEmpty():
-            break
-        taken = lookup(contested, fates.where("won"), "batch_id", "semi").select(*key)
-        waiting = lookup(contested, undecided, "batch_id", "semi").select("batch_id", *key)
-        beaten = materialize(lookup(waiting, taken, key, "semi").select("batch_id").distinct())
-        losers.append(beaten)
-        claims = lookup(waiting, beaten, "batch_id", "anti")
-    return stack(losers)
-
-
-def _contested(claims: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The claims on keys with several claimants. `is_first` marks the earliest claim on each."""
-    keys = claims.groupBy(*key).agg(F.min("batch_id").alias("earliest"), F.count("*").alias("claimants"))
-    contested = lookup(claims, keys.where("claimants > 1"), key)
-    return contested.select("batch_id", *key, F.expr("batch_id = earliest AS is_first"))
-
-
-def _decide(contested: DataFrame, key: Sequence[str], n_slices: int) -> DataFrame:
-    """Per batch, whether it surely `won` or surely `lost`. The earliest batch always wins."""
-
-    def follow_chains(chunks):
-        claims = (row for chunk in chunks for row in zip(*(column.to_pylist() for column in chunk.columns)))
-        # Keys of sure winners, and keys whose claimants so far have all surely lost.
-        taken, released = set(), set()
-        fates = []
-        for (batch_id, n_claims), own in groupby(claims, itemgetter(0, 1)):
-            first_on = {claim[3:]: claim[2] for claim in own}
-            free = {wanted for wanted, is_first in first_on.items() if is_first or wanted in released}
-            lost = not taken.isdisjoint(first_on)
-            if lost:
-                released |= free
-            else:
-                # The batch may yet win, so its keys are no longer known to be free for later ones.
-                released -= free
-                if len(free) == n_claims:
-                    taken |= free
-            fates.append({"batch_id": batch_id, "n_claims": n_claims, "n_free": len(free), "lost": lost})
-        if fates:
-            yield pa.RecordBatch.from_pylist(fates)
-
-    sizes = contested.groupBy("batch_id").agg(F.count("*").alias("n_claims"))
-    # Cutting by key as well lets a huge batch span slices. It wins if its keys are free in all of them.
-    return (
-        lookup(contested, sizes, "batch_id")
-        .select("batch_id", "n_claims", "is_first", *key)
-        .repartitionByRange(n_slices, "batch_id", *key)
-        .sortWithinPartitions("batch_id")
-        .mapInArrow(follow_chains, "batch_id bigint, n_claims bigint, n_free bigint, lost boolean")
-        .groupBy("batch_id")
-        .agg(F.expr("sum(n_free) = max(n_claims) AS won"), F.max("lost").alias("lost"))
-    )
+    with short_lived_scratch() as keep:
+        contested = _contested(claims.select("batch_id", F.to_json(F.struct(*key)).alias("key")))
+        if contested.isEmpty():
+            return claims.select("batch_id").limit(0)
+        winners = contested.groupBy("batch_id").agg(F.expr("every(batch_id = earliest) AS leads")).where("leads")
+        later = contested.where("batch_id > earliest")
+        beaten = lookup(later, winners.selectExpr("batch_id AS earliest"), "earliest", "semi")
+        losers = [materialize(beaten.select("batch_id").distinct())]
+
+        chained = _contested(lookup(contested.drop("earliest"), losers[0], "batch_id", "anti"))
+        n_claims = chained.count()
+        if n_claims > claims_per_task:
+            losers += _losers_by_group(chained, ceil(n_claims / claims_per_task), claims_per_task)
+        elif n_claims:
+            losers.append(_follow_chains(chained.withColumn("task", F.lit("only"))))
+        return keep(stack(losers))
+
+
+def _contested(claims: DataFrame) -> DataFrame:
+    """The claims on keys with several claimants, each with the `earliest` of these."""
+    keys = claims.groupBy("key").agg(F.min("batch_id").alias("earliest"), F.count("*").alias("claimants"))
+    return materialize(lookup(claims, keys.where("claimants > 1").drop("claimants"), "key"))
+
+
+def _follow_chains(claims: DataFrame) -> DataFrame:
+    """The losers among the batches of each `task`, taken in turn."""
+
+    def walk(own: pa.Table) -> pa.Table:
+        own = own.sort_by("batch_id")
+        keys = own["key"].combine_chunks().dictionary_encode().indices.to_numpy()
+        batch_ids, starts = np.unique(own["batch_id"].to_numpy(), return_index=True)
+        taken, lost = np.zeros(len(keys), bool), []
+        for wanted in np.split(keys, starts[1:]):
+            lost.append(taken[wanted].any())
+            taken[wanted] |= ~lost[-1]
+        return pa.table({"batch_id": batch_ids[lost]})
+
+    return claims.select("task", "batch_id", "key").groupBy("task").applyInArrow(walk, "batch_id bigint")
+
+
+def _losers_by_group(claims: DataFrame, n_tasks: int, claims_per_task: int) -> Iterator[DataFrame]:
+    roots = connected_components(claims.select("batch_id", "earliest")).toDF("batch_id", "group")
+    sizes = claims.groupBy("batch_id").agg(F.count("*").alias("n_claims"))
+    batches = materialize(sizes.join(roots, "batch_id", "left").withColumn("group", F.coalesce("group", "batch_id")))
+    groups = batches.groupBy("group").agg(F.sum("n_claims").alias("in_group"))
+    large = materialize(groups.where(F.col("in_group") > claims_per_task))
+
+    tasks = lookup(batches, large, "group", "anti").withColumn("task", F.pmod(F.xxhash64("group"), F.lit(n_tasks)))
+    yield _follow_chains(lookup(claims, tasks, "batch_id"))
+    if not large.isEmpty():
+        slices = _slices(lookup(batches, large, "group", "semi"), claims_per_task)
+        yield from _losers_slice_by_slice(materialize(lookup(claims.drop("earliest"), slices, "batch_id")))
+
+
+def _slices(batches: DataFrame, claims_per_task: int) -> DataFrame:
+    """Each batch's group as `task`, and its `slice` there. A batch too large for a task gets a slice to itself."""
+    summed = running_sum(batches, ["group", "batch_id"], "n_claims")
+    lined_up = summed.withColumn("start", F.expr("running_sum - n_claims"))
+    origins = lined_up.groupBy("group").agg(F.min("start").alias("origin"))
+    number = f"2 * ((start - origin) div {claims_per_task}) + int(n_claims > {claims_per_task}) AS slice"
+    return lookup(lined_up, origins, "group").selectExpr("batch_id", "`group` AS task", number)
+
+
+def _losers_slice_by_slice(claims: DataFrame) -> Iterator[DataFrame]:
+    in_slice = claims.groupBy("key", "slice").agg(F.expr("count(*) > 1 AS has_rival_in_slice"))
+    last = claims.groupBy("key").agg(F.max("slice").alias("last_slice"))
+    described = lookup(claims, in_slice.join(last, "key"), ["key", "slice"])
+    laid_out = materialize(described.orderBy("slice", "batch_id", "key"))
+
+    taken, hand_on = laid_out.select("key", "last_slice").limit(0), successive_passes()
+    for (number,) in sorted(laid_out.select("slice").distinct().collect()):
+        own = laid_out.where(F.col("slice") == number)
+        blocked = own.join(taken, "key", "semi").select("batch_id").distinct()
+        rivals = own.where("has_rival_in_slice").join(blocked, "batch_id", "anti")
+        lost = materialize(stack([blocked, _follow_chains(rivals)]))
+        newly_taken = own.join(lost, "batch_id", "anti").select(taken.columns)
+        taken = hand_on(taken.union(newly_taken).where(F.col("last_slice") > number))
+        yield lost
