@@ -11,6 +11,7 @@ from tests.support import (
     as_text,
     assert_same_rows,
     frame,
+    plan_of,
     rows_of,
     run_duckdb,
     settings,
@@ -104,6 +105,21 @@ def test_an_oversold_finding_is_withdrawn_by_a_return_or_a_recount(spark, wareho
     assert after(SNAPSHOTS, (2, "2026-01-01", 1, 1, 70)) == []
 
 
+def test_a_micro_batch_is_matched_with_the_stored_rows_of_its_own_days_only(spark, warehouse):
+    table = LiveTable(warehouse.table("log"), order=("sale_dt", "sale_id"))
+    undated = (11, None, 1, 1, 1, "1.00", None)
+    table.write(frame(spark, SALES, [*SAMPLE["store_sales"], undated]), 0)
+    found = table.matching(frame(spark, SALES, [SAMPLE["store_sales"][3], undated]), ["sale_dt", "store_id"])
+    assert "Or(EqualTo(sale_dt,2024-02-01),IsNull(sale_dt))" in plan_of(found)
+    assert_same_rows(as_text(found), [SAMPLE["store_sales"][3], undated])
+
+
+@pytest.mark.parametrize("name", ["streamed_sales", "live_duplicate_sales", "live_oversold_stock"])
+def test_streams_that_look_for_repeats_keep_no_state_of_their_own(spark, warehouse, inbox, name):
+    plan = STREAMS[name][0](stream_extracts(spark, inbox), warehouse).changes._jdf.queryExecution().analyzed()
+    assert not any(step in plan.toString() for step in ("Aggregate", "Deduplicate", "MapInArrow"))
+
+
 def test_a_backlog_is_worked_off_in_several_micro_batches(spark, warehouse, inbox):
     for sale in SAMPLE["store_sales"][:3]:
         add_file(inbox, SALES, [sale])

@@ -1,6 +1,5 @@
 """Extracts read as streams: every Parquet file that lands in a table's folder is new input."""
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.model import FACT_TABLES, Table, Tables
@@ -29,16 +28,3 @@ def stream_extracts(spark: SparkSession, data_dir: str, bytes_per_batch: int = B
         return read_extract(spark, data_dir, table)
 
     return Tables(open_table)
-
-
-def first_deliveries(sales: DataFrame) -> DataFrame:
-    """A sales stream without redeliveries: each `sale_id` passes once, however late its copies come."""
-
-    def thin_out(chunks):
-        for chunk in chunks:
-            ids = chunk.column("sale_id").dictionary_encode(null_encoding="encode").indices
-            yield chunk.take(np.unique(ids, return_index=True)[1])
-
-    # A stream's dropDuplicates does nothing before its shuffle, so a row that a faulty till sent a
-    # billion times would reach one task a billion times. Each task first drops the copies that it sees.
-    return sales.mapInArrow(thin_out, sales.schema).dropDuplicates(["sale_id"])

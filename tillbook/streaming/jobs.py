@@ -1,10 +1,12 @@
 """The streams. Each takes tables whose sales and snapshots are streaming DataFrames.
 
 Sales arrive up to months late and must still correct their own day, so no stream has a watermark and
-no result depends on the order or the cuts of the input. State therefore never expires; streams that
-need any keep it in RocksDB, on disk.
+no result depends on the order or the cuts of the input. Spark's own state could then never expire,
+so only the watchlist has any, one entry per shelf. The streams that look for repeats use the fact that
+copies share their date: they match each micro-batch with the stored rows of its own days.
 """
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,27 +14,31 @@ from pyspark.sql import functions as F
 
 from tillbook.model import SALE_BUSINESS_KEY, SALES, SHELF, Tables
 from tillbook.operators.joins import stack
-from tillbook.operators.shelves import complete_counts, latest_count, shelf_events
+from tillbook.operators.shelves import complete_counts, latest_count
 from tillbook.operators.totals import sales_totals, sums
 from tillbook.quality.screening import screen_rows
 from tillbook.reports.promotions import NO_PROMO, PROMO_MEASURES, with_promo_name
 from tillbook.reports.sales import store_day_totals
 from tillbook.reports.stock import LOW_STOCK, describe_shelves
 from tillbook.session import run_together
+from tillbook.sources.scratch import materialize
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming import tables
-from tillbook.streaming.arrivals import first_deliveries
-from tillbook.streaming.live_table import PRESENT, LiveTable
+from tillbook.streaming.live_table import PRESENT
 from tillbook.streaming.runner import StreamJob
 
 
 def sales_ingest(t: Tables, warehouse: Warehouse) -> StreamJob:
     """Route each new sale to the table `streamed_sales`, or with its `status` to that table's quarantine."""
     name = tables.STREAMED_SALES
-    accepted, rejected = tables.live_table(warehouse, name), LiveTable(warehouse.quarantine(name))
+    accepted = tables.live_table(warehouse, name)
+    rejected = replace(accepted, stored=warehouse.quarantine(name))
 
     def route(sales: DataFrame, batch_id: int) -> None:
-        screened = screen_rows(sales, SALES, t).withColumnRenamed("reason", "status")
+        arrived = materialize(sales.dropDuplicates(["sale_id"]))
+        known = stack(table.matching(arrived, ["sale_id"]) for table in (accepted, rejected))
+        new = arrived.join(materialize(known.select("sale_id")), "sale_id", "anti")
+        screened = screen_rows(new, SALES, t).withColumnRenamed("reason", "status")
         writes = [
             partial(accepted.write, screened.where("status IS NULL").drop("status"), batch_id),
             partial(rejected.write, screened.where("status IS NOT NULL"), batch_id),
@@ -42,7 +48,7 @@ def sales_ingest(t: Tables, warehouse: Warehouse) -> StreamJob:
     def read() -> DataFrame:
         return stack([accepted.read().withColumn("status", F.lit("accepted")), rejected.read()])
 
-    return StreamJob(first_deliveries(t.sales), warehouse.checkpoint(name), route, read)
+    return StreamJob(t.sales, warehouse.checkpoint(name), route, read)
 
 
 def daily_store_sales(t: Tables, warehouse: Warehouse) -> StreamJob:
@@ -53,7 +59,7 @@ def daily_store_sales(t: Tables, warehouse: Warehouse) -> StreamJob:
     def add(sales: DataFrame, batch_id: int) -> None:
         table.write(store_day_totals(t.replacing(SALES, sales)), batch_id)
 
-    return StreamJob(t.sales, warehouse.checkpoint(name), add, table.read, stateful=False)
+    return StreamJob(t.sales, warehouse.checkpoint(name), add, table.read)
 
 
 def promo_trailing_week(t: Tables, warehouse: Warehouse, no_promo_label: str = NO_PROMO) -> StreamJob:
@@ -71,18 +77,27 @@ def promo_trailing_week(t: Tables, warehouse: Warehouse, no_promo_label: str = N
         )
         table.write(weeks.agg(*sums(*PROMO_MEASURES)), batch_id)
 
-    return StreamJob(t.sales, warehouse.checkpoint(name), add, table.read, stateful=False)
+    return StreamJob(t.sales, warehouse.checkpoint(name), add, table.read)
 
 
 def duplicate_sales(t: Tables, warehouse: Warehouse) -> StreamJob:
     """Keep the business keys that have come more than once in `live_duplicate_sales`."""
     name = tables.DUPLICATE_SALES
-    table = tables.live_table(warehouse, name)
-    seen = t.sales.groupBy(*SALE_BUSINESS_KEY).agg(
-        F.count("*").alias("cnt"), F.min("sale_id").alias("min_sale_id"), F.max("sale_id").alias("max_sale_id")
-    )
-    repeated = seen.where("cnt > 1").withColumn(PRESENT, F.lit(True))
-    return StreamJob(repeated, warehouse.checkpoint(name), table.write, table.read)
+    table, seen = tables.live_table(warehouse, name), tables.live_table(warehouse, tables.SEEN_SALE_KEYS)
+
+    def tallied(rows: DataFrame) -> DataFrame:
+        ids = F.min("min_sale_id").alias("min_sale_id"), F.max("max_sale_id").alias("max_sale_id")
+        return rows.groupBy(*SALE_BUSINESS_KEY).agg(*sums("cnt"), *ids)
+
+    def update(sales: DataFrame, batch_id: int) -> None:
+        singles = sales.selectExpr("*", "1L AS cnt", "sale_id AS min_sale_id", "sale_id AS max_sale_id")
+        keys = materialize(tallied(singles))
+        repeated = tallied(stack([keys, seen.matching(keys, SALE_BUSINESS_KEY)])).where("cnt > 1")
+        # The findings go first, so that a replay never counts the micro-batch against itself.
+        table.write(repeated.withColumn(PRESENT, F.lit(True)), batch_id)
+        seen.write(keys, batch_id)
+
+    return StreamJob(t.sales, warehouse.checkpoint(name), update, table.read)
 
 
 def low_stock_watchlist(t: Tables, warehouse: Warehouse, threshold: int = LOW_STOCK) -> StreamJob:
@@ -102,27 +117,34 @@ def low_stock_watchlist(t: Tables, warehouse: Warehouse, threshold: int = LOW_ST
         columns = [*SHELF, "city", "sku", "product_name", "snapshot_dt", "stock_qty", PRESENT]
         table.write(describe_shelves(shelves, t).select(columns), batch_id)
 
-    return StreamJob(changes, warehouse.checkpoint(name), update, table.read)
+    return StreamJob(changes, warehouse.checkpoint(name), update, table.read, stateful=True)
 
 
 def oversold_stock(t: Tables, warehouse: Warehouse) -> StreamJob:
     """Keep the shelf days with more units sold than counted in `live_oversold_stock`.
 
     Each sale counts once, and recounts do not multiply it. The two streams are stacked and summed
-    rather than joined, so either side of a day may come first, and a day's state is four numbers.
+    rather than joined, so either side of a day may come first.
     """
-    name = tables.OVERSOLD_STOCK
-    table = tables.live_table(warehouse, name)
-    days = (
-        shelf_events(first_deliveries(t.sales), t.snapshots)
-        .groupBy("day", *SHELF)
-        .agg(
-            F.expr("sum(qty) AS sold_qty"),
-            F.expr("max(stock_qty) AS stock_qty"),
-            F.expr("sum(greatest(qty, 0)) > min(stock_qty) AS may_be_listed"),
+    name, shelf_day = tables.OVERSOLD_STOCK, ["sale_dt", *SHELF]
+    table, seen = tables.live_table(warehouse, name), tables.live_table(warehouse, tables.SEEN_SHELF_EVENTS)
+    sold = t.sales.select(*shelf_day, "sale_id", "qty").dropna()
+    counted = t.snapshots.selectExpr("snapshot_dt AS sale_dt", *SHELF, "stock_qty").dropna()
+
+    def update(arrived: DataFrame, batch_id: int) -> None:
+        events = materialize(arrived.distinct())
+        days = (
+            stack([events, seen.matching(events, shelf_day)])
+            .distinct()
+            .groupBy(shelf_day)
+            .agg(
+                F.expr("sum(qty) AS sold_qty"),
+                F.expr("max(stock_qty) AS stock_qty"),
+                F.expr("sum(greatest(qty, 0)) > min(stock_qty) AS may_be_listed"),
+            )
         )
-    )
-    changes = days.where("may_be_listed").selectExpr(
-        "day AS sale_dt", *SHELF, "sold_qty", "stock_qty", f"(sold_qty > stock_qty) IS TRUE AS {PRESENT}"
-    )
-    return StreamJob(changes, warehouse.checkpoint(name), table.write, table.read)
+        changes = days.where("may_be_listed").drop("may_be_listed")
+        table.write(changes.withColumn(PRESENT, F.expr("(sold_qty > stock_qty) IS TRUE")), batch_id)
+        seen.write(events, batch_id)
+
+    return StreamJob(stack([sold, counted]), warehouse.checkpoint(name), update, table.read)

@@ -14,7 +14,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.joins import lookup
 from tillbook.operators.totals import sums
+from tillbook.sources.layout import on_dates_of
 from tillbook.sources.stored_table import StoredTable, Version
 
 # The column by which a change under `keeping_latest` says that its key has a row (true) or no longer has one.
@@ -48,10 +50,14 @@ def keeping_latest(key: Sequence[str]) -> Combine:
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A stored table and the way in which its parts combine. Without one, rows only pile up."""
+    """A stored table and the way in which its parts combine. Without one, rows only pile up.
+
+    A table in which later micro-batches search has an `order` for its files, which starts with a date.
+    """
 
     stored: StoredTable
     combine: Combine | None = None
+    order: Sequence[str] = ()
     fold_size: int = 16
 
     def write(self, changes: DataFrame, batch_id: int) -> None:
@@ -67,8 +73,19 @@ class LiveTable:
         # A removal is kept for as long as an older part may hold the row that it removes.
         if len(folded) == len(version.folders):
             part = _present(part)
+        if self.order:
+            part = part.orderBy(*self.order) if folded else part.sortWithinPartitions(*self.order)
         self.stored.append(part, {"batch_id": batch_id}, in_place_of=folded)
 
+    def matching(self, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The stored rows, not combined, that agree in `key` with one of `changes`. Only their days are read."""
+        if not self.stored.exists():
+            return changes.limit(0)
+        same_days = on_dates_of(self.stored.read(), changes, self.order[0])
+        # Inside a struct, nulls equal each other.
+        wanted = changes.select(F.struct(*key).alias("_key")).distinct()
+        return lookup(same_days.withColumn("_key", F.struct(*key)), wanted, "_key", "semi").select(changes.columns)
+
     def read(self) -> DataFrame:
         """The rows as of the last finished micro-batch."""
         version = self.stored.version()

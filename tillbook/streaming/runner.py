@@ -33,7 +33,7 @@ class StreamJob:
     checkpoint: str
     write: Callable[[DataFrame, int], None]
     read: Callable[[], DataFrame]
-    stateful: bool = True
+    stateful: bool = False
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Resume from the checkpoint. Runs at an interval such as '1 minute', or else until caught up."""

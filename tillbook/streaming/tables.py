@@ -12,6 +12,9 @@ PROMO_WEEKS = "live_promo_weeks"
 DUPLICATE_SALES = "live_duplicate_sales"
 LOW_STOCK_WATCHLIST = "live_low_stock"
 OVERSOLD_STOCK = "live_oversold_stock"
+# What two of the streams have seen so far, for matching late rows with.
+SEEN_SALE_KEYS = "seen_sale_keys"
+SEEN_SHELF_EVENTS = "seen_shelf_events"
 
 # How each table's micro-batches combine.
 LIVE_TABLES = {
@@ -21,8 +24,17 @@ LIVE_TABLES = {
     DUPLICATE_SALES: keeping_latest(SALE_BUSINESS_KEY),
     LOW_STOCK_WATCHLIST: keeping_latest(SHELF),
     OVERSOLD_STOCK: keeping_latest(("sale_dt", *SHELF)),
+    SEEN_SALE_KEYS: None,
+    SEEN_SHELF_EVENTS: None,
+}
+
+# The file order of the tables in which a micro-batch looks up its own days.
+_ORDERS = {
+    STREAMED_SALES: ("sale_dt", "sale_id"),
+    SEEN_SALE_KEYS: SALE_BUSINESS_KEY,
+    SEEN_SHELF_EVENTS: ("sale_dt", *SHELF, "sale_id"),
 }
 
 
 def live_table(warehouse: Warehouse, name: str) -> LiveTable:
-    return LiveTable(warehouse.table(name), LIVE_TABLES[name])
+    return LiveTable(warehouse.table(name), LIVE_TABLES[name], _ORDERS.get(name, ()))
