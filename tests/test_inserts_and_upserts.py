@@ -123,8 +123,8 @@ def test_count_upserts_rewrite_only_their_months_and_can_be_repeated(spark, stoc
     assert rows_of(stocked.quarantine("inventory_snapshots_upserts").read()) == [(*COUNT_LINES[7], "range")]
 
 
-def test_a_large_stock_table_has_only_the_merged_days_rewritten(spark, stocked, monkeypatch):
-    monkeypatch.setattr("tillbook.plans.upserts.DAY_FOLDERS_FROM_BYTES", 0)
+def test_a_stock_table_in_day_folders_has_only_the_merged_days_rewritten(spark, stocked):
+    stocked.day_folders = True
     build_stock_table(stocked, stocked.tables().snapshots)
     before = set(stocked.table(STOCK).read().inputFiles())
     merged = upsert_snapshots(stocked, frame(spark, INCOMING[SNAPSHOTS], [(1, 1, "2024-02-29", 1, 5, "3")]))

@@ -35,3 +35,12 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     hot = sized.where((F.col("_pieces") > 1) & (F.col("count") >= _HOT_FROM_ROWS * _PROBED_PART))
     found = hot.drop("count").toArrow()
     return spark.createDataFrame(found) if found.num_rows else None
+
+
+def without_heaps(rows: DataFrame, key: str) -> DataFrame:
+    """`rows` with the exact copies under each hot `key` taken once. No other row is shuffled."""
+    hot = hot_keys(rows, [key])
+    if hot is None:
+        return rows
+    is_hot = key_hash(rows, [key]) == F.col("_key_hash")
+    return rows.join(F.broadcast(hot), is_hot, "anti").union(rows.join(F.broadcast(hot), is_hot, "semi").distinct())

@@ -13,7 +13,7 @@ from tillbook.plans.rollup import ROLLUP
 from tillbook.quality.screening import screen_rows
 from tillbook.session import run_together
 from tillbook.sources.csv_files import csv_path, read_csv, write_csv
-from tillbook.sources.layout import replace_clustered
+from tillbook.sources.layout import LAYOUTS, append_clustered, on_dates_of, replace_clustered
 from tillbook.sources.scratch import materialize, short_lived_scratch
 from tillbook.sources.warehouse import Warehouse
 
@@ -32,8 +32,19 @@ def reload_tables(source: Tables, warehouse: Warehouse, profile: Profile = FULL)
         run_together(warehouse.spark, [partial(_load, source, table, parents, warehouse, profile) for table in tables])
 
 
+def append_extracts(source: Tables, warehouse: Warehouse, profile: Profile = FULL) -> None:
+    """Add further sales and snapshots, which bring their own ids, under the constraints of a reload.
+
+    Each table takes its valid rows all at once, and the others go to its quarantine. A row whose id is stored
+    already is a copy and adds nothing, so the job can be repeated. Only the days of the new rows are searched.
+    """
+    parents = warehouse.tables()
+    steps = [partial(_append, source, table, parents, warehouse, profile) for table in FACT_TABLES]
+    run_together(warehouse.spark, steps)
+
+
 def rejected_rows(warehouse: Warehouse) -> DataFrame:
-    """`table_name`, `row_id` and `reason` of every row that the last reload kept out."""
+    """`table_name`, `row_id` and `reason` of every row that was kept out since the last reload began."""
 
     def listed(table: Table) -> DataFrame:
         rows = warehouse.quarantine(table.name).read()
@@ -44,21 +55,46 @@ def rejected_rows(warehouse: Warehouse) -> DataFrame:
 
 @short_lived_scratch()
 def _load(source: Tables, table: Table, parents: Tables, warehouse: Warehouse, profile: Profile) -> None:
-    # Both outputs screen the source for themselves. A second scan costs far less than a checked copy.
-    screened = screen_rows(source[table], table, parents, profile)
-    valid, rejected = screened.where("reason IS NULL").drop("reason"), screened.where("reason IS NOT NULL")
-    if unique := profile.unique(table):
-        accepted, duplicates = _split_off_duplicates(valid, table, unique)
-        rejected = stack([rejected, duplicates.withColumn("reason", F.lit("duplicate"))])
-    else:
-        accepted = valid.distinct()
+    accepted, rejected = _sort_out(source[table], table, parents, profile)
+    stored, n_bytes = warehouse.table(table.name), estimated_bytes(source[table])
+    has_copies = profile.unique(table) is None
     writes = [
-        partial(replace_clustered, warehouse.table(table.name), table, accepted, estimated_bytes(source[table])),
+        partial(replace_clustered, stored, table, accepted, n_bytes, warehouse.day_folders, distinct=has_copies),
         partial(warehouse.quarantine(table.name).replace, rejected.distinct()),
     ]
     run_together(warehouse.spark, writes)
 
 
+@short_lived_scratch()
+def _append(source: Tables, table: Table, parents: Tables, warehouse: Warehouse, profile: Profile) -> None:
+    stored, quarantine = warehouse.table(table.name), warehouse.quarantine(table.name)
+    accepted, rejected = _sort_out(source[table], table, parents, profile)
+    arrived = materialize(accepted.distinct())
+    same_days = on_dates_of(stored.read(), arrived, LAYOUTS[table].day)
+    new = arrived.join(same_days, table.key, "anti")
+    if unique := profile.unique(table):
+        duplicates = new.join(same_days, list(unique.columns), "semi").withColumn("reason", F.lit("duplicate"))
+        new, rejected = new.join(same_days, list(unique.columns), "anti"), stack([rejected, duplicates])
+    if quarantine.exists():
+        rejected = rejected.distinct().join(quarantine.read(), table.key, "anti")
+    writes = [
+        partial(append_clustered, stored, table, new.select(table.columns), estimated_bytes(arrived)),
+        partial(quarantine.append, rejected.distinct()),
+    ]
+    run_together(warehouse.spark, writes)
+
+
+def _sort_out(rows: DataFrame, table: Table, parents: Tables, profile: Profile) -> tuple[DataFrame, DataFrame]:
+    """The rows that meet all constraints, and the others with their `reason`. Either may still hold exact copies."""
+    # Both outputs screen the source for themselves. A second scan costs far less than a checked copy.
+    screened = screen_rows(rows, table, parents, profile)
+    valid, rejected = screened.where("reason IS NULL").drop("reason"), screened.where("reason IS NOT NULL")
+    if unique := profile.unique(table):
+        valid, duplicates = _split_off_duplicates(valid, table, unique)
+        rejected = stack([rejected, duplicates.withColumn("reason", F.lit("duplicate"))])
+    return valid, rejected
+
+
 def _split_off_duplicates(rows: DataFrame, table: Table, unique: Unique) -> tuple[DataFrame, DataFrame]:
     """One copy of the row with the lowest id for each unique value, and the rows with higher ids."""
     key = table.key
@@ -73,7 +109,8 @@ def store_clustered(source: Tables, warehouse: Warehouse, tables: Sequence[Table
     """Replace stored tables with all of their source rows, unchecked, laid out for lookups."""
 
     def store(table: Table) -> None:
-        replace_clustered(warehouse.table(table.name), table, source[table], estimated_bytes(source[table]))
+        rows = source[table]
+        replace_clustered(warehouse.table(table.name), table, rows, estimated_bytes(rows), warehouse.day_folders)
 
     run_together(warehouse.spark, [partial(store, table) for table in tables])
 

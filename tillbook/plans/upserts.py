@@ -16,7 +16,7 @@ from tillbook.operators.numbering import number_rows
 from tillbook.plans.inserts import next_key, quarantine_lines
 from tillbook.quality.screening import screen_lines, screen_rows
 from tillbook.session import run_together
-from tillbook.sources.layout import DAY_FOLDERS_FROM_BYTES, merge_by_date, replace_by_date, replace_clustered
+from tillbook.sources.layout import merge_by_date, replace_by_date, replace_clustered
 from tillbook.sources.scratch import materialize
 from tillbook.sources.warehouse import Warehouse
 
@@ -30,12 +30,12 @@ def build_stock_table(warehouse: Warehouse, snapshots: DataFrame) -> None:
     valid = screen_rows(snapshots, SNAPSHOTS, warehouse.tables()).where("reason IS NULL")
     counts = valid.groupBy(*_STOCK_KEY).agg(F.max_by("stock_qty", "snapshot_id").alias("stock_qty"))
     rows = counts.select("*", F.lit("unchanged").alias("action"), F.lit(0).alias("merge_no"), month_of("snapshot_dt"))
-    folder_per = "snapshot_dt" if estimated_bytes(snapshots) >= DAY_FOLDERS_FROM_BYTES else "month_dt"
+    folder_per = "snapshot_dt" if warehouse.day_folders else "month_dt"
     replace_by_date(warehouse.table(STOCK), rows, folder_per, _STOCK_KEY)
 
 
 def upsert_snapshots(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """Merge counts into the `stock` table, rewriting only their days or, in a small table, their months.
+    """Merge counts into the `stock` table, rewriting only the folders of their months, or of their days.
 
     Returns the whole table with each row's `action`: 'inserted', 'updated' or 'unchanged'.
     """

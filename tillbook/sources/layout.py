@@ -2,30 +2,34 @@
 
 Parquet records the lowest and highest value of each column per file and per page, and Spark skips
 those that cannot match a filter. So a lookup reads little if the rows that it wants lie together.
+
+The facts are cut into periods of four weeks, and each period is sorted by store, product and day.
+A lookup by day reads one period, and one by store or shelf reads a short run of each period.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.model import PRODUCTS, SALES, SHELF, SNAPSHOTS, Table
-from tillbook.session import shuffle_width
+from tillbook.operators.skew import without_heaps
 from tillbook.sources.stored_table import Progress, StoredTable
 
-# From this size on, a year or two of facts fill a decent file per day. Smaller tables would drown in
-# tiny files, and get date ranges per file instead.
-DAY_FOLDERS_FROM_BYTES = 16 * 2**30
-
 # Files get about the first size. A small table is split further, down to the second, to keep all cores busy.
 FILE_BYTES = 128 * 2**20
 _SMALLEST_FILE_BYTES = 2**19
+# Spark gives a source of unknown size exabytes. Its rows are then counted, at about this many bytes per value.
+_UNKNOWN_FROM_BYTES = 2**56
+_BYTES_PER_VALUE = 4
+
+_PERIOD_DAYS = 28
 
 
 @dataclass(frozen=True)
 class Layout:
-    """Files hold ranges of `day` and `lookup`; inside a file, rows with one `inner` value lie together."""
+    """Files hold ranges of periods of `day` and of `lookup`; in a file, rows with one `inner` value lie together."""
 
     lookup: tuple[str, ...] = ()
     day: str | None = None
@@ -39,33 +43,50 @@ LAYOUTS = {
 }
 
 
-def replace_clustered(stored: StoredTable, table: Table, rows: DataFrame, n_bytes: int) -> None:
-    """Make `rows` the whole stored table. Their rough size as Parquet decides how they are split up."""
-    partition_by = LAYOUTS.get(table, Layout()).day if n_bytes >= DAY_FOLDERS_FROM_BYTES else None
-    stored.replace(_clustered(rows, table, n_bytes, partition_by), partition_by)
+def replace_clustered(
+    stored: StoredTable, table: Table, rows: DataFrame, n_bytes: int, day_folders: bool = False, distinct: bool = False
+) -> None:
+    """Make `rows` the whole stored table. Their rough size as Parquet decides only the number of files.
+
+    `day_folders` gives a fact table a folder per day, now and for later appends. With `distinct`, exact
+    copies are stored once, at no further shuffle.
+    """
+    partition_by = LAYOUTS.get(table, Layout()).day if day_folders else None
+    stored.replace(clustered(rows, table, n_bytes, partition_by, distinct), partition_by)
 
 
 def append_clustered(
     stored: StoredTable, table: Table, rows: DataFrame, n_bytes: int, progress: Progress | None = None
 ) -> None:
     """Add `rows` in the layout that the stored table already has."""
-    stored.append(_clustered(rows, table, n_bytes, stored.version().partition_by), progress)
+    stored.append(clustered(rows, table, n_bytes, stored.version().partition_by), progress)
 
 
-def _clustered(rows: DataFrame, table: Table, n_bytes: int, partition_by: str | None) -> DataFrame:
+def clustered(
+    rows: DataFrame, table: Table, n_bytes: int, partition_by: str | None = None, distinct: bool = False
+) -> DataFrame:
+    """`rows` in one partition per file, and in the order of the file."""
     layout = LAYOUTS.get(table, Layout())
-    day = [layout.day] if layout.day else []
-    order = [*day, *layout.lookup, table.key]
-    n_files = _file_count(rows.sparkSession, n_bytes)
-    # The key and the source partition let a busy shelf day, or a heap of copies, span several files.
-    files = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(n_files, *order, "_origin")
-    return files.drop("_origin").sortWithinPartitions(*(day if partition_by else []), *layout.inner, *order)
-
-
-def _file_count(spark: SparkSession, n_bytes: int) -> int:
-    busy_cores = min(spark.sparkContext.defaultParallelism, n_bytes // _SMALLEST_FILE_BYTES)
-    # Spark takes a source of unknown size to be endless, so the session's own width is the limit.
-    return min(max(n_bytes // FILE_BYTES + 1, busy_cores), shuffle_width(spark))
+    order = [*layout.lookup, table.key]
+    if layout.day:
+        rows = rows.withColumn("_period", F.floor(F.unix_date(layout.day) / (1 if partition_by else _PERIOD_DAYS)))
+        order = ["_period", *layout.lookup, layout.day, table.key]
+    n_files = file_count(rows, n_bytes)
+    if distinct:
+        files = without_heaps(rows, table.key).repartitionByRange(n_files, *order).distinct()
+    else:
+        # The source partition lets a heap of copies span several files.
+        files = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(n_files, *order, "_origin")
+    folder = [partition_by] if partition_by else []
+    return files.sortWithinPartitions(*folder, *layout.inner, *order).drop("_period", "_origin")
+
+
+def file_count(rows: DataFrame, n_bytes: int) -> int:
+    """How many tasks write `rows`, for which Spark estimates `n_bytes`."""
+    if n_bytes >= _UNKNOWN_FROM_BYTES:
+        n_bytes = rows.count() * len(rows.columns) * _BYTES_PER_VALUE
+    busy_cores = min(rows.sparkSession.sparkContext.defaultParallelism, n_bytes // _SMALLEST_FILE_BYTES)
+    return max(n_bytes // FILE_BYTES + 1, busy_cores)
 
 
 def replace_by_date(

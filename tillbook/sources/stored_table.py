@@ -28,6 +28,9 @@ from tillbook.sources.files import Location
 # How far the job that feeds a table has got, in its own terms. It is committed together with the rows.
 Progress = Mapping[str, int]
 
+# A page is the least that a lookup can read. Parquet's default of 20,000 rows would span many stores.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
+
 
 @dataclass(frozen=True)
 class Version:
@@ -51,6 +54,10 @@ def _view_setting(view: str) -> str:
     return f"tillbook.view.{view}"
 
 
+def _version_setting(view: str) -> str:
+    return f"tillbook.viewVersion.{view}"
+
+
 def release_view(spark: SparkSession, view: str) -> None:
     """Stop a view from following the stored table that published it."""
     spark.conf.unset(_view_setting(view))
@@ -153,8 +160,23 @@ class StoredTable:
 
     def publish(self) -> None:
         """Let SQL read the table by its name. The view follows this session's later writes."""
-        self.read().createOrReplaceTempView(self.name)
+        version = self.version()
+        self.read(version).createOrReplaceTempView(self.name)
         self.spark.conf.set(_view_setting(self.name), self.location.path)
+        self.spark.conf.set(_version_setting(self.name), version.number)
+
+    def publish_if_changed(self) -> bool:
+        """Bring the view in line with what any session has committed. Returns whether the table exists."""
+        version = self.version()
+        if version.schema is None:
+            if self._is_published():
+                drop_view(self.spark, self.name)
+        elif not self._is_published() or self.spark.conf.get(_version_setting(self.name)) != str(version.number):
+            self.publish()
+        return version.schema is not None
+
+    def _is_published(self) -> bool:
+        return self.spark.conf.get(_view_setting(self.name), None) == self.location.path
 
     def _version_file(self, number: int) -> Location:
         return self._versions / f"{number:08d}.json"
@@ -173,7 +195,7 @@ class StoredTable:
     def _write(self, rows: DataFrame, partition_by: str | None) -> list[str]:
         name = f"write=w{uuid4().hex}"
         folder = self._data / name
-        rows.write.parquet(folder.path, partitionBy=partition_by)
+        rows.write.options(**_SMALL_PAGES).parquet(folder.path, partitionBy=partition_by)
         return [f"{name}/{part}" for part in folder.folder_names()] if partition_by else [name]
 
     def _commit(self, previous: Version, version: Version, progress: Progress | None = None) -> None:
@@ -181,8 +203,5 @@ class StoredTable:
         draft = self.location / f"draft-{uuid4().hex}.json"
         draft.create(json.dumps(asdict(version)))
         draft.rename(self._version_file(version.number))
-        if self.spark.conf.get(_view_setting(self.name), None) == self.location.path:
-            if version.schema is None:
-                drop_view(self.spark, self.name)
-            else:
-                self.publish()
+        if self._is_published():
+            self.publish_if_changed()

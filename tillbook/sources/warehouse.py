@@ -3,14 +3,14 @@
 import logging
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.model import Table, Tables
+from tillbook.model import INCOMING, Table, Tables
 from tillbook.session import run_together
 from tillbook.sources.extracts import extract_path, read_extract, read_extracts
 from tillbook.sources.files import Location
 from tillbook.sources.scratch import new_folder
-from tillbook.sources.stored_table import StoredTable
+from tillbook.sources.stored_table import StoredTable, no_rows
 
 log = logging.getLogger(__name__)
 
@@ -19,10 +19,15 @@ _AREAS = {"tables": "", "quarantine": "quarantine_", "results": "result_"}
 
 
 class Warehouse:
-    """The warehouse at `path`. Without a path, a new one is started in the cluster's shared folder."""
+    """The warehouse at `path`. Without a path, a new one is started in the cluster's shared folder.
 
-    def __init__(self, spark: SparkSession, path: str | None = None):
+    With `day_folders`, the fact and stock tables that are loaded from now on get a folder per day. That pays
+    once a day fills a file or more: lookups and merges by date then open no other day's files.
+    """
+
+    def __init__(self, spark: SparkSession, path: str | None = None, day_folders: bool = False):
         self.spark = spark
+        self.day_folders = day_folders
         self.location = Location(spark, path) if path else new_folder(spark, "warehouse")
         log.info("Using the warehouse at %s", self.location.path)
 
@@ -64,8 +69,21 @@ class Warehouse:
         return StoredTable(self.location / area / name, _AREAS[area] + name)
 
 
-def read_tables(spark: SparkSession, folder: str, verify: bool = False) -> Tables:
-    """The stored tables if `folder` is a warehouse, else its extracts, for which `verify` checks the schemas."""
-    if (Location(spark, folder) / "tables").exists():
-        return Warehouse(spark, folder).tables()
-    return read_extracts(spark, folder, verify)
+def is_warehouse(spark: SparkSession, folder: str) -> bool:
+    return (Location(spark, folder) / "tables").exists()
+
+
+def read_tables(spark: SparkSession, folder: str, verify: bool = False, incoming_dir: str | None = None) -> Tables:
+    """The stored tables if `folder` is a warehouse, else its extracts, for which `verify` checks the schemas.
+
+    Waiting batches are read from `incoming_dir`. By default they lie among the extracts, and a warehouse has none.
+    """
+    is_stored = is_warehouse(spark, folder)
+    tables = Warehouse(spark, folder).tables() if is_stored else read_extracts(spark, folder, verify)
+
+    def open_table(table: Table) -> DataFrame:
+        if table in INCOMING.values() and incoming_dir:
+            return read_extract(spark, incoming_dir, table, verify)
+        return no_rows(spark, table.schema) if table in INCOMING.values() and is_stored else tables[table]
+
+    return Tables(open_table)
