@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.sample import SAMPLE
 from tests.support import assert_same_rows, day, rows_of, run_duckdb, tables
 from tillbook import read_extracts
-from tillbook.model import SALES, SNAPSHOTS
+from tillbook.model import PROMOTIONS, SALES, SNAPSHOTS
 from tillbook.models import assortment, demand, elasticity, promo_effect, queries, stockouts
 
 CUTOFF = date(2026, 3, 24)
@@ -51,6 +51,13 @@ def test_forecast_beats_the_four_week_mean_without_seeing_the_future(spark, medi
     assert {row[:2]: row.forecast_qty for row in blind.collect()} == {row[:2]: row.forecast_qty for row in result}
 
 
+def test_the_forecast_learns_a_factor_of_any_size(spark):
+    history = [(day(when), 1, product, units) for product in range(40) for when, units in ((-70, 1), (-63, 50))]
+    lines = [(n, *line, "1", None) for n, line in enumerate([*history, (day(0), 1, 99, 1)])]
+    (forecast,) = demand.demand_forecast(tables(spark, store_sales=lines), day(0)).collect()
+    assert forecast.forecast_qty == pytest.approx(50, rel=0.01)
+
+
 def test_stockout_cases_equal_brute_force(spark, data_dir):
     stock = {}
     for _, counted_on, *shelf, units in run_duckdb("FROM inventory_snapshots", data_dir)[1]:
@@ -134,7 +141,7 @@ def test_suggestions_equal_trying_every_product_in_every_store(spark, medium_dir
             if segment_id == segment[store_id] and len(peers) >= 2 and (store_id, product_id) not in carried
         )
         expected += [(store_id, rank, product_id) for rank, (_, product_id) in enumerate(options[:5], 1)]
-    result = assortment.assortment_recommendations(read_extracts(spark, medium_dir), per_store=5)
+    result = assortment.assortment_recommendations(read_extracts(spark, medium_dir), date(2026, 3, 31), per_store=5)
     assert len(expected) > 100
     assert_same_rows(rows_of(result.select("store_id", "suggestion_rank", "product_id")), expected)
 
@@ -144,10 +151,17 @@ def test_suggestions_skip_stocked_products_and_ignore_odd_rows(spark):
     lines = [(n, day(0), *shelf, 1, "10", None) for n, shelf in enumerate(shelves)]
     lines += [lines[1], (98, "2062-01-01", 1, 1, 1, "10", None), (99, None, 1, 2, None, None, None)]
     t = tables(spark, **{**SAMPLE, "store_sales": lines, "inventory_snapshots": [(1, day(0), 3, 3, 5)]})
-    result = assortment.assortment_recommendations(t).select("store_id", "sku", "peer_stores", "peer_share_pct")
+    result = assortment.assortment_recommendations(t, day(0)).select("store_id", "sku", "peer_stores", "peer_share_pct")
     assert_same_rows(rows_of(result), [(3, "A-2", 2, 22.2222)])
 
 
+def test_a_thin_last_day_counts_for_suggestions(spark):
+    busy = [(day(0), store, 1) for store in (1, 2, 3)] * 50
+    lines = [(n, *line, 1, "10", None) for n, line in enumerate([*busy, (day(1), 1, 2), (day(1), 2, 2)])]
+    result = assortment.assortment_recommendations(tables(spark, **{**SAMPLE, "store_sales": lines}), day(1))
+    assert rows_of(result.select("store_id", "sku")) == [(3, "A-2")]
+
+
 def test_campaign_effect_is_recovered_through_season_markdown_overlap_and_stockouts(spark):
     campaigns = {1: (range(20, 40), 0.8, 1.5), 2: (range(30, 40), 0.8, 1.5), 3: (range(80, 90), 0.9, 1.0)}
     lines, counts, added_revenue, added_profit = [], [], Counter(), Counter()
@@ -186,6 +200,12 @@ def test_campaign_effect_is_recovered_through_season_markdown_overlap_and_stocko
 
     result = promo_effect.promo_incremental_effect(t).collect()
     assert {row.promo_id: row.lift_pct for row in result} == pytest.approx({1: 50, 2: 50, 3: 0}, abs=1)
+    # The mistyped line is left out, but not the good lines of its day. Only the days without stock are missing.
+    assert {row.promo_id: (row.mistyped_rows, row.excluded_days, row.measured_pct) for row in result} == {
+        1: (1, 4.5, 92.5),
+        2: (0, 1.5, 92.5),
+        3: (0, 3, 92.5),
+    }
     assert {row.promo_id: float(row.incremental_revenue) for row in result} == pytest.approx(added_revenue, rel=0.05)
     assert {row.promo_id: float(row.incremental_profit) for row in result} == pytest.approx(added_profit, rel=0.05)
 
@@ -197,6 +217,11 @@ def test_deeper_discounts_show_more_lift_in_the_sample_tables(spark, medium_dir)
     assert result.selectExpr("corr(discount_pct, lift_pct)").first()[0] > 0.5
 
 
-def test_campaign_effect_is_finite_on_awkward_tables(spark, awkward_dir):
-    result = queries.promo_incremental_effect(spark, awkward_dir).collect()
-    assert result and all(isfinite(row.baseline_units) and 0 < row.measured_pct <= 100 for row in result)
+def test_every_campaign_has_a_row_with_finite_or_null_effects(spark, awkward_dir):
+    t = read_extracts(spark, awkward_dir)
+    t = t.replacing(PROMOTIONS, t.promotions.union(tables(spark, promotions=[(-1, None, None, None, None)]).promotions))
+    result = promo_effect.promo_incremental_effect(t).collect()
+    assert len(result) == t.promotions.count()
+    measured = [row for row in result if row.baseline_units is not None]
+    assert measured and all(isfinite(row.baseline_units) and 0 < row.measured_pct <= 100 for row in measured)
+    assert all(row.measured_pct == 0 and row.incremental_revenue is None for row in result if row not in measured)

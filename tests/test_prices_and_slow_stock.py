@@ -1,6 +1,11 @@
+from itertools import pairwise
+
+from pyspark.sql import functions as F
+
 from tests.sample import SAMPLE
-from tests.support import as_text, day, tables
-from tillbook.reports import prices, slow_stock
+from tests.support import as_text, day, rows_of, tables
+from tillbook import read_extracts
+from tillbook.reports import history, prices, slow_stock
 
 
 def chain(spark, sales=(), counts=(), **others):
@@ -25,24 +30,38 @@ def test_price_periods_ignore_a_slip_a_mixed_day_and_promotions(spark):
 def test_discounts_are_measured_against_the_price_of_their_own_day_and_store(spark):
     regular = [(offset, 1, 1, 1, price, None) for offset, price in [(1, 20), (2, 20), (5, 10), (6, 10)]]
     comparable = [(4, 1, 1, 2, 15, 1), (5, 1, 1, 1, 9, 1)]
-    too_early, elsewhere = (0, 1, 1, 1, 15, 1), (4, 2, 1, 1, 15, 2)
-    assert sorted(as_text(prices.realized_discounts(chain(spark, [*regular, *comparable, too_early, elsewhere])))) == [
-        (1, "Launch", "10.00", 3, 2, "50.00", "11.00", "22.00"),
-        (2, "Launch", "0.00", 1, 0, None, None, None),
+    too_early, elsewhere, mistyped = (0, 1, 1, 1, 15, 1), (4, 2, 1, 1, 15, 2), (4, 1, 1, 1, 1500, 1)
+    t = chain(spark, [*regular, *comparable, too_early, elsewhere, mistyped])
+    assert sorted(as_text(prices.realized_discounts(t))) == [
+        (1, "Launch", "10.00", 4, 1, 2, "50.00", "11.00", "22.00"),
+        (2, "Launch", "0.00", 1, 0, 0, None, None, None),
     ]
 
 
 def test_the_bridge_adds_up_and_does_not_reach_over_a_month_without_sales(spark):
-    january = [(0, 1, 1, 2, 10, None), (1, 2, 1, 1, 5, None), (0, 1, 2, 1, 7, None)]
+    january = [(0, 1, 1, 2, 10, None), (1, 2, 1, 1, 5, None), (0, 1, 2, 1, 7, None), (0, 1, 4, 1, 50, None)]
     february = [(31, 1, 1, 4, 6, None), (31, 1, 3, 1, 9, None)]
     april = [(90, 1, 1, 1, 6, None)]
     assert sorted(as_text(prices.revenue_bridge(chain(spark, january + february + april)))) == [
         ("2026-01-01", "Hats", "0.00", "0.00", "0.00", "32.00", "0.00", "32.00"),
+        ("2026-01-01", "Shoes", "0.00", "0.00", "0.00", "50.00", "0.00", "50.00"),
         ("2026-02-01", "Hats", "32.00", "8.33", "-9.33", "9.00", "-7.00", "33.00"),
+        ("2026-02-01", "Shoes", "50.00", "0.00", "0.00", "0.00", "-50.00", "0.00"),
+        ("2026-03-01", "Hats", "33.00", "0.00", "0.00", "0.00", "-33.00", "0.00"),
         ("2026-04-01", "Hats", "0.00", "0.00", "0.00", "6.00", "0.00", "6.00"),
     ]
 
 
+def test_each_months_parts_add_up_to_the_change_of_the_chain(spark, medium_dir):
+    t = read_extracts(spark, medium_dir)
+    paid = t.sales.dropna(subset=["sale_dt", "store_id"]).where("qty > 0 AND sale_price > 0")
+    months = paid.join(t.products, "product_id").groupBy(F.trunc("sale_dt", "month"))
+    takings = [0, *(revenue for _, revenue in sorted(rows_of(months.agg(F.expr("sum(qty * sale_price)")))))]
+    parts = F.expr("sum(volume_effect + price_effect + new_products + dropped_products)")
+    changes = sorted(rows_of(prices.revenue_bridge(t).groupBy("month_dt").agg(parts)))
+    assert [change for _, change in changes] == [later - earlier for earlier, later in pairwise(takings)]
+
+
 def test_the_oldest_units_leave_first_and_later_counts_play_no_role(spark):
     counts = [(0, 1, 1, 10), (40, 1, 1, 12), (70, 1, 1, 11), (80, 1, 1, 0), (63, 2, 1, 50)]
     t = chain(spark, [(5, 1, 1, 3, 10, None), (50, 1, 1, 5, 10, None)], counts)
@@ -58,10 +77,27 @@ def test_a_size_run_is_broken_only_while_some_sizes_are_left(spark):
     broken = [(8, 1, 1, 9), (9, 1, 1, 0), (9, 1, 2, 3), (3, 1, 3, -1)]
     sold_out = [(9, 2, 1, 0), (9, 2, 2, 0)]
     one_size_counted_lately = [(9, 3, 1, 1), (2, 3, 2, 5)]
-    whole = [(9, 4, size, 1) for size in (1, 2, 3)]
-    discontinued = (4, "A-4", "Cap", "Hats", "Kite", "4")
-    t = chain(spark, counts=broken + sold_out + one_size_counted_lately + whole, products=[*sizes, discontinued])
+    sold_out_since = [(9, 4, size, 1) for size in (1, 2, 3)]
+    merely_uncounted = [(9, 5, 1, 1), (2, 5, 2, 5), (2, 5, 3, 5)]
+    t = chain(
+        spark,
+        sales=[(9, 4, 3, 1, 10, None), (10, 4, 2, 1, 10, None)],
+        counts=broken + sold_out + one_size_counted_lately + sold_out_since + merely_uncounted,
+        stores=[(n, "Shop", "Aria", "N", "mall") for n in range(1, 6)],
+        products=[*sizes, (4, "A-4", "Cap", "Hats", "Kite", "4")],
+    )
     assert sorted(as_text(slow_stock.broken_size_runs(t, day(9)))) == [
-        (1, "Cap", "Hats", "Kite", 3, 2, 3, "12.00"),
-        (3, "Cap", "Hats", "Kite", 3, 2, 1, "4.00"),
+        (1, "Cap", "Hats", "Kite", 3, 1, 2, 0, 0, 3, "12.00"),
+        (3, "Cap", "Hats", "Kite", 3, 1, 0, 1, 1, 1, "4.00"),
+        (4, "Cap", "Hats", "Kite", 3, 2, 1, 0, 0, 2, "8.00"),
+    ]
+
+
+def test_sell_through_follows_each_product_from_its_own_launch(spark):
+    counts = [(-5, 1, 1, 0), (0, 1, 1, 10), (14, 1, 1, 1), (7, 1, 2, 4), (15, 1, 3, 9)]
+    sales = [(0, 1, 1, 2, 10, None), (6, 2, 1, 1, 10, None), (7, 1, 1, 3, 10, None), (14, 1, 1, 2, 10, None)]
+    assert sorted(as_text(history.launch_sell_through(chain(spark, sales, counts), day(20)))) == [
+        ("2026-01-01", "Hats", 1, 2, 3, 12, "20.00"),
+        ("2026-01-01", "Hats", 2, 2, 6, 9, "40.00"),
+        ("2026-01-01", "Hats", 3, 1, 8, 0, "100.00"),
     ]

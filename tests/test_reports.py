@@ -219,10 +219,29 @@ def test_replenishment_uses_surplus_in_the_region_before_ordering(spark):
         inventory_snapshots=[(7, day(3), 7, 1, 99), *((n, day(10), n, 1, held) for n, (held, _) in shelves.items())],
         store_sales=[(n, day(0), n, 1, sold, "10", None) for n, (_, sold) in shelves.items()],
     )
-    moves = replenishment.replenishment_plan(t).select("from_store_id", "to_store_id", "units")
+    moves = replenishment.replenishment_plan(t, day(10)).select("from_store_id", "to_store_id", "units")
     assert set(as_text(moves)) == {(3, 1, 7), (4, 1, 3), (4, 2, 2), (None, 2, 3)}
 
 
+def test_a_store_sends_only_what_it_still_holds_and_only_within_a_known_region(spark):
+    # Per store: its region, its count on day 5, and what it sold on days 0, 5 and 11.
+    shelves = {1: ("N", 0, 20, 0, 0), 2: ("N", 10, 0, 10, 0), 3: ("N", 10, 0, 4, 6), 4: (None, 50, 0, 0, 0)}
+    shelves[5] = (None, 0, 2, 0, 0)
+    t = tables(
+        spark,
+        stores=[(n, "Shop", "Aria", shelf[0], "mall") for n, shelf in shelves.items()],
+        products=SAMPLE["products"],
+        inventory_snapshots=[(n, day(5), n, 1, shelf[1]) for n, shelf in shelves.items()],
+        store_sales=[
+            (0, day(when), n, 1, sold, "10", None)
+            for n, shelf in shelves.items()
+            for when, sold in zip((0, 5, 11), shelf[2:])
+        ],
+    )
+    moves = replenishment.replenishment_plan(t, day(10)).select("from_store_id", "to_store_id", "units")
+    assert set(as_text(moves)) == {(3, 1, 2), (None, 1, 8), (None, 2, 5), (None, 5, 1)}
+
+
 class TestOneShelf:
     """A shelf that is counted on some days, runs out twice and is recounted once."""
 

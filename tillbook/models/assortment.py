@@ -1,31 +1,34 @@
 """Products that a store has never carried but that are selling well in stores like it."""
 
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.functions.dates import within
 from tillbook.functions.money import MONEY
 from tillbook.model import SHELF, Tables
 from tillbook.models.history import usable_sales
 from tillbook.models.segments import store_segments
 from tillbook.operators.joins import lookup, stack
 from tillbook.operators.numbering import number_rows
-from tillbook.operators.shelves import last_busy_day
 from tillbook.operators.totals import sales_totals
 from tillbook.session import run_together
 from tillbook.sources.scratch import materialize
 
 
-def assortment_recommendations(t: Tables, per_store: int = 10, recent_days: int = 56, min_peers: int = 2) -> DataFrame:
+def assortment_recommendations(
+    t: Tables, day: date, per_store: int = 10, recent_days: int = 56, min_peers: int = 2
+) -> DataFrame:
     """Each store's `per_store` most promising new products, from the stores in its segment.
 
     `peer_share_pct` is the product's share of the recent revenue of the `peer_stores` that sell it, so
     large and small stores count alike. It is lowered as if one more of them had sold none, which keeps
     a hit in two stores below an equal hit in twenty. `expected_revenue` is that share of the store's own
-    revenue in the last `recent_days`.
+    revenue in the `recent_days` up to `day`.
     """
-    steps = [partial(store_segments, t), partial(_recent_shelves, t, recent_days)]
+    steps = [partial(store_segments, t), partial(_recent_shelves, t, day, recent_days)]
     segments, recent = run_together(t.sales.sparkSession, steps)
     turnover = recent.groupBy("store_id").agg(F.sum("revenue").alias("store_revenue"))
     stores = materialize(turnover.join(segments.select("store_id", "segment_id"), "store_id"))
@@ -59,10 +62,9 @@ def assortment_recommendations(t: Tables, per_store: int = 10, recent_days: int
     )
 
 
-def _recent_shelves(t: Tables, recent_days: int) -> DataFrame:
-    """Revenue per shelf of an existing product in the last days of trading."""
-    last_day = last_busy_day(t.sales, "sale_dt")
-    in_period = F.col("sale_dt").between(F.date_sub(last_day, recent_days - 1), last_day)
+def _recent_shelves(t: Tables, day: date, recent_days: int) -> DataFrame:
+    """Revenue per shelf of an existing product in the `recent_days` up to `day`."""
+    in_period = within("sale_dt", day - timedelta(recent_days - 1), day)
     shelves = sales_totals(usable_sales(t.sales.where(in_period).where("sale_price > 0"), "sale_price"), *SHELF)
     return materialize(shelves.join(t.products, "product_id", "semi").select(*SHELF, "revenue"))
 

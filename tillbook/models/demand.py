@@ -29,8 +29,8 @@ _BANDS = {
 }
 # A state with fewer training cases falls back on the coarser state without its last part.
 _MIN_CASES = 30
-# Factors are chosen from the hundredths up to this value.
-_MAX_FACTOR = 10
+# Factors are zero or whole powers of this number. Some thousands of them span every possible ratio.
+_FACTOR_STEP = 1.01
 
 
 def demand_forecast(t: Tables, cutoff: date) -> DataFrame:
@@ -98,9 +98,10 @@ def _states() -> Column:
 
 def _learn_factors(cases: DataFrame) -> DataFrame:
     """Each state's `factor`, from a histogram with integer weights, so that no row order can change it."""
+    power = f"rint(log({_FACTOR_STEP}, actual_qty / rate))"
     histogram = (
         cases.withColumn("state", F.explode("states"))
-        .groupBy("state", F.expr(f"rint(100 * least(actual_qty / rate, {_MAX_FACTOR})) / 100 AS factor"))
+        .groupBy("state", F.expr(f"if(actual_qty = 0, 0, pow({_FACTOR_STEP}, {power})) AS factor"))
         .agg(F.expr(f"sum(bigint(rate * {_DAYS})) AS weight"), F.expr("count(*) AS n_cases"))
     )
     state = Window.partitionBy("state")

@@ -11,8 +11,6 @@ several campaigns is shared among them, so no unit is credited twice. Sales that
 from other products or from later weeks are not subtracted.
 """
 
-import logging
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,31 +20,32 @@ from tillbook.models.history import usable_sales
 from tillbook.operators.joins import lookup, stack
 from tillbook.operators.shelves import along_shelf, complete_counts
 from tillbook.operators.totals import sums
+from tillbook.operators.usual_prices import is_mistyped, usual_prices, with_usual_price
 from tillbook.sources.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 # Fitting the season stops once the days' expected units are off by less than this part of all units.
 _SEASON_TOLERANCE = 0.005
-_MAX_SEASON_PASSES = 30
-
-# A shelf with neither a sale nor a count for longer than this was not on offer in between.
-_LONGEST_PAUSE_DAYS = 28
 # A price before campaign discounts that is below this part of the shelf's regular one is a markdown.
 _MARKDOWN_BELOW = 0.75
-# A day whose mean price is this many times the regular one holds a typing error, and is left out.
-_MISTYPED_FROM = 3
 
 
-def promo_incremental_effect(t: Tables) -> DataFrame:
-    """Per campaign with a measurable day: units sold, the baseline, and the units, revenue and profit added.
+def promo_incremental_effect(t: Tables, longest_pause_days: int = 28) -> DataFrame:
+    """Per campaign: units sold, the baseline, and the units, revenue and profit added; null if nothing is measurable.
 
-    `measured_pct` is the part of the campaign's stocked shelf days that have a baseline and so are in
-    the figures. A shelf that only ever sold during campaigns has none.
+    A shelf is taken to stay on offer for `longest_pause_days` without a sale or count. `excluded_days` are the
+    campaign's shelf days beyond such a pause or out of stock. `measured_pct` is the part of all its shelf days, those
+    included, that have a baseline and so are in the figures; a shelf that only sold during campaigns has none.
+    `mistyped_rows` are the campaign's lines that were left out for their price.
     """
-    campaign_days = materialize(_campaign_days(_lines(t.sales.where("promo_id IS NOT NULL"), t.promotions)))
+    all_lines = materialize(_lines(t))
+    lines = all_lines.where("NOT mistyped")
+    mistyped = all_lines.where("mistyped").groupBy("promo_id").agg(F.count("*").alias("mistyped_rows"))
+    campaign_days = materialize(_campaign_days(lines))
     covered = campaign_days.selectExpr("product_id", "day", "true AS covered").distinct()
-    panel = materialize(_offered_days(t).join(covered, ["product_id", "day"], "left"))
+    costs = t.products.selectExpr("product_id", "coalesce(category, '') AS category", "double(cost_price) AS cost")
+    recorded = materialize(_recorded_days(lines, t.snapshots).join(costs, "product_id"))
+    offered = _offered_days(recorded, longest_pause_days)
+    panel = materialize(offered.join(covered, ["product_id", "day"], "left"))
     # The season has one row per calendar day.
     seasoned = panel.join(F.broadcast(_fit_season(panel.where("covered IS NULL AND NOT marked_down"))), "day", "left")
     rates = materialize(_shelf_rates(seasoned.where("covered IS NULL AND season > 0")))
@@ -57,7 +56,7 @@ def promo_incremental_effect(t: Tables) -> DataFrame:
         .withColumn("expected", F.expr("season * if(marked_down, markdown_rate, full_price_rate)"))
         .groupBy("product_id", "day")
         .agg(
-            F.expr("count(*) AS shelf_days"),
+            F.expr("count(*) AS offered_days"),
             F.expr("count(expected) AS measured_days"),
             F.expr("sum(units) FILTER (WHERE expected IS NOT NULL) AS units"),
             F.expr("sum(expected) AS baseline"),
@@ -65,19 +64,26 @@ def promo_incremental_effect(t: Tables) -> DataFrame:
             F.expr("sum(revenue - expected * price - (units - expected) * cost) AS added_profit"),
         )
     )
+    product_days = _shelves_in_trade(recorded, covered).join(product_days, ["product_id", "day"], "left")
     measures = [column for column in product_days.columns if column not in ("product_id", "day")]
-    return (
+    effects = materialize(
         campaign_days.join(product_days, ["product_id", "day"])
         .withColumns({measure: F.col(measure) * F.col("share") for measure in measures})
         .groupBy("promo_id")
         .agg(*sums(*measures))
-        .where("measured_days > 0")
-        .join(t.promotions, "promo_id")
+    )
+    return (
+        t.promotions.join(effects.select("promo_id", "shelf_days", "offered_days"), "promo_id", "left")
+        .join(effects.where("measured_days > 0").drop("shelf_days", "offered_days"), "promo_id", "left")
+        .join(mistyped, "promo_id", "left")
+        .fillna(0, ["shelf_days", "offered_days", "mistyped_rows"])
         .selectExpr(
             "promo_id",
             "promo_name",
             "discount_pct",
-            "round(100 * measured_days / shelf_days, 2) AS measured_pct",
+            "mistyped_rows",
+            "round(shelf_days - offered_days, 2) AS excluded_days",
+            "ifnull(round(100 * try_divide(measured_days, shelf_days), 2), 0) AS measured_pct",
             "round(units, 2) AS units_sold",
             "round(baseline, 2) AS baseline_units",
             "round(100 * try_divide(units - baseline, baseline), 2) AS lift_pct",
@@ -87,10 +93,10 @@ def promo_incremental_effect(t: Tables) -> DataFrame:
     )
 
 
-def _lines(sales: DataFrame, promotions: DataFrame) -> DataFrame:
+def _lines(t: Tables) -> DataFrame:
     """Usable sales with `price` before the campaign's discount. `promo_id` stays only within its dates."""
-    usable = usable_sales(sales.where("sale_price >= 0"), "sale_price", "promo_id")
-    lines = lookup(usable, promotions, "promo_id", "left")
+    usable = usable_sales(t.sales.where("sale_price >= 0"), "sale_price", "promo_id")
+    lines = with_usual_price(lookup(usable, t.promotions, "promo_id", "left"), usual_prices(t.sales))
     running = "sale_dt BETWEEN start_dt AND end_dt"
     paid_part = f"if({running} AND discount_pct > 0 AND discount_pct < 100, 1 - double(discount_pct) / 100, 1)"
     return lines.selectExpr(
@@ -100,7 +106,8 @@ def _lines(sales: DataFrame, promotions: DataFrame) -> DataFrame:
         "qty * double(sale_price) AS revenue",
         f"if(sale_price > 0, double(sale_price) / {paid_part}, NULL) AS price",
         f"if({running}, promo_id, NULL) AS promo_id",
-    )
+        "usual_price",
+    ).withColumn("mistyped", is_mistyped("price"))
 
 
 def _campaign_days(lines: DataFrame) -> DataFrame:
@@ -123,15 +130,15 @@ def _campaign_days(lines: DataFrame) -> DataFrame:
     return days.select("promo_id", "product_id", "day", share.alias("share"))
 
 
-def _offered_days(t: Tables) -> DataFrame:
-    """Every day on which a shelf was on offer and in stock, days without sales included."""
-    counts = complete_counts(t.snapshots).selectExpr(*SHELF, "snapshot_dt AS day", "stock_qty")
+def _recorded_days(lines: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The days with a sale or count of each shelf that has a price, and the `pause` after each but the last."""
+    counts = complete_counts(snapshots).selectExpr(*SHELF, "snapshot_dt AS day", "stock_qty")
     so_far = along_shelf().rowsBetween(Window.unboundedPreceding, 0)
     whole_life = along_shelf().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    # The upper quartile is the regular price even after a long markdown, and ignores mistyped prices.
+    # The upper quartile is the regular price even after a long markdown.
     regular_price = F.percentile("price", 0.75).over(whole_life)
-    recorded = (
-        stack([_lines(t.sales, t.promotions), counts])
+    return (
+        stack([lines, counts])
         .groupBy(*SHELF, "day")
         .agg(*sums("qty", "revenue"), F.avg("price").alias("price"), F.max("stock_qty").alias("stock_qty"))
         .withColumns(
@@ -141,12 +148,24 @@ def _offered_days(t: Tables) -> DataFrame:
                 "pause": F.datediff(F.lead("day").over(along_shelf()), "day") - 1,
             }
         )
-        .where(f"(stock_qty <= 0 OR price >= {_MISTYPED_FROM} * regular_price OR regular_price IS NULL) IS NOT TRUE")
+        .where("regular_price IS NOT NULL")
     )
-    products = t.products.selectExpr("product_id", "coalesce(category, '') AS category", "double(cost_price) AS cost")
+
+
+def _shelves_in_trade(recorded: DataFrame, covered: DataFrame) -> DataFrame:
+    """For each `covered` product and day, as `shelf_days`, the shelves between their first and last record."""
+    lives = recorded.groupBy(*SHELF).agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    steps = lives.selectExpr("product_id", "stack(2, first, 1, date_add(last, 1), -1) AS (day, step)")
+    days = stack([steps, covered]).groupBy("product_id", "day").agg(*sums("step"), F.max("covered").alias("covered"))
+    in_trade = F.sum("step").over(Window.partitionBy("product_id").orderBy("day"))
+    return days.withColumn("shelf_days", in_trade).where("covered").drop("step", "covered")
+
+
+def _offered_days(recorded: DataFrame, longest_pause_days: int) -> DataFrame:
+    """Every day on which a shelf was on offer and in stock, days without sales included."""
     return (
-        recorded.join(products, "product_id")
-        .withColumn("days_on", F.expr(f"explode(sequence(0, if(pause <= {_LONGEST_PAUSE_DAYS}, pause, 0)))"))
+        recorded.where("stock_qty > 0 OR stock_qty IS NULL")
+        .withColumn("days_on", F.expr(f"explode(sequence(0, least(ifnull(pause, 0), {longest_pause_days})))"))
         .selectExpr(
             *SHELF,
             "date_add(day, days_on) AS day",
@@ -154,7 +173,7 @@ def _offered_days(t: Tables) -> DataFrame:
             "cost",
             "if(days_on = 0, coalesce(qty, 0), 0) AS units",
             "if(days_on = 0, coalesce(revenue, 0), 0) AS revenue",
-            f"if(last_price < {_MISTYPED_FROM} * regular_price, last_price, regular_price) AS price",
+            "coalesce(last_price, regular_price) AS price",
             f"(last_price < {_MARKDOWN_BELOW} * regular_price) IS TRUE AS marked_down",
         )
     )
@@ -165,6 +184,7 @@ def _fit_season(control: DataFrame) -> DataFrame:
 
     A pass spreads each shelf's units over its days by the factors so far, and corrects each day's factor
     by how far that misses the day's units. Shelves that come and go thus do not pass for a season.
+    This is iterative proportional fitting, whose error falls towards zero, so the passes always end.
     """
     by_shelf = control.select(*SHELF, "day", "units").repartition(*SHELF).sortWithinPartitions(*SHELF).persist()
     shelf = Window.partitionBy(*SHELF)
@@ -172,19 +192,16 @@ def _fit_season(control: DataFrame) -> DataFrame:
     corrected = F.expr("season * units / expected AS season")
     days = by_shelf.withColumn("season", F.lit(1.0))
     try:
-        for _ in range(_MAX_SEASON_PASSES):
+        while True:
             totals = days.withColumn("expected", expected).groupBy("day", "season").agg(*sums("units", "expected"))
             calendar = totals.where("expected > 0").toArrow()
             season = control.sparkSession.createDataFrame(calendar).select("day", corrected)
             units = calendar["units"].to_numpy()
             if abs(units - calendar["expected"].to_numpy()).sum() <= _SEASON_TOLERANCE * units.sum():
-                break
+                return season
             days = by_shelf.join(F.broadcast(season), "day")
-        else:
-            log.warning("The season had not settled after %d passes, so baselines are rough.", _MAX_SEASON_PASSES)
     finally:
         by_shelf.unpersist()
-    return season
 
 
 def _shelf_rates(control: DataFrame) -> DataFrame:

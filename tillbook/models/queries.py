@@ -30,11 +30,13 @@ def store_segments(spark: SparkSession, data_dir: str, n_segments: int = 4) -> D
     return segments.store_segments(read_tables(spark, data_dir), n_segments)
 
 
-def promo_incremental_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+def promo_incremental_effect(spark: SparkSession, data_dir: str, longest_pause_days: int = 28) -> DataFrame:
     """The units, revenue and profit that each campaign added over a baseline without campaigns."""
-    return promo_effect.promo_incremental_effect(read_tables(spark, data_dir))
+    return promo_effect.promo_incremental_effect(read_tables(spark, data_dir), longest_pause_days)
 
 
-def assortment_recommendations(spark: SparkSession, data_dir: str, per_store: int = 10) -> DataFrame:
-    """The best current sellers of similar stores that each store has never carried."""
-    return assortment.assortment_recommendations(read_tables(spark, data_dir), per_store)
+def assortment_recommendations(
+    spark: SparkSession, data_dir: str, day: date = date(2026, 3, 31), per_store: int = 10
+) -> DataFrame:
+    """The best sellers of similar stores in the weeks up to `day` that each store has never carried."""
+    return assortment.assortment_recommendations(read_tables(spark, data_dir), day, per_store)

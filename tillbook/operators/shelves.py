@@ -7,10 +7,12 @@ day, which also bounds every window over a shelf.
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillbook.functions.dates import day_literal, within
 from tillbook.functions.money import amount, or_zero
 from tillbook.model import SHELF, SNAPSHOTS, Tables
 from tillbook.operators.joins import stack
@@ -116,7 +118,20 @@ def count_steps(days: DataFrame) -> DataFrame:
     return steps.withColumn("movement", F.expr("sold_qty + stock_qty - prev_stock"))
 
 
-def last_busy_day(rows: DataFrame, day: str) -> Column:
-    """The last day with at least a tenth of a mean day's rows, which a few mistyped years do not move."""
-    days = rows.where(F.col(day).isNotNull()).groupBy(day).count()
-    return days.where(F.col("count") * 10 >= days.agg(F.avg("count")).scalar()).agg(F.max(day)).scalar()
+def stock_on_hand(t: Tables, day: date, max_count_age_days: int = 7) -> DataFrame:
+    """The shelves that were counted in the last `max_count_age_days` up to `day`, with their units at its close.
+
+    `on_hand` is the last count less the sales from that count's day on, and never below zero. `sold_28d` is
+    what the shelf sold in the 28 days up to `day`.
+    """
+    age = F.datediff(day_literal(day), "day")
+    days = shelf_days(t).where(within("day", day - timedelta(max(max_count_age_days, 28)), day))
+    count_day = F.max(F.when(F.col("stock_qty").isNotNull() & (age < max_count_age_days), F.col("day")))
+    since_count = F.expr("sum(if(day >= count_day, ifnull(stock_qty, 0) - ifnull(sold_qty, 0), 0))")
+    sold_lately = or_zero(F.sum(F.when(age < 28, F.col("sold_qty"))))
+    return (
+        days.withColumn("count_day", count_day.over(Window.partitionBy(*SHELF)))
+        .where("count_day IS NOT NULL")
+        .groupBy(*SHELF)
+        .agg(F.greatest(since_count, F.lit(0)).alias("on_hand"), sold_lately.alias("sold_28d"))
+    )

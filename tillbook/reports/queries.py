@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.reports import (
     estimates,
     families,
+    history,
     prices,
     promotions,
     rankings,
@@ -20,7 +21,7 @@ from tillbook.sources.warehouse import Warehouse, read_tables
 
 # The period of the profit report unless another is given.
 PERIOD_START, PERIOD_END = date(2026, 1, 1), date(2026, 1, 31)
-# The day of the reports on slow stock unless another is given.
+# The day up to which the reports on present stock look, unless another is given.
 STOCK_DAY = date(2026, 3, 31)
 
 
@@ -66,9 +67,9 @@ def store_monthly_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.store_monthly_scorecard(read_tables(spark, data_dir))
 
 
-def restate_profit_after_cost_change(spark: SparkSession, data_dir: str) -> DataFrame:
+def restate_profit_after_cost_change(spark: SparkSession, data_dir: str, incoming_dir: str | None = None) -> DataFrame:
     """How loading the waiting cost prices would change the profit of past months."""
-    return sales.restate_profit_after_cost_change(read_tables(spark, data_dir))
+    return sales.restate_profit_after_cost_change(read_tables(spark, data_dir, incoming_dir=incoming_dir))
 
 
 def top_products_by_city(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
@@ -168,9 +169,9 @@ def days_of_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock.days_of_cover(read_tables(spark, data_dir))
 
 
-def replenishment_plan(spark: SparkSession, data_dir: str, target_days: int = 14) -> DataFrame:
+def replenishment_plan(spark: SparkSession, data_dir: str, day: date = STOCK_DAY, target_days: int = 14) -> DataFrame:
     """What to move between stores, and what to order, so that every shelf's stock lasts."""
-    return replenishment.replenishment_plan(read_tables(spark, data_dir), target_days)
+    return replenishment.replenishment_plan(read_tables(spark, data_dir), day, target_days)
 
 
 def stock_aging(spark: SparkSession, data_dir: str, day: date = STOCK_DAY) -> DataFrame:
@@ -183,6 +184,11 @@ def broken_size_runs(spark: SparkSession, data_dir: str, day: date = STOCK_DAY)
     return slow_stock.broken_size_runs(read_tables(spark, data_dir), day)
 
 
+def launch_sell_through(spark: SparkSession, data_dir: str, day: date = STOCK_DAY) -> DataFrame:
+    """What share of their stock each month's new articles had sold, week by week from their launch."""
+    return history.launch_sell_through(read_tables(spark, data_dir), day)
+
+
 def stockout_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each shelf ran empty, and when it was filled again."""
     return stock.stockout_episodes(read_tables(spark, data_dir))

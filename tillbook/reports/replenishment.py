@@ -1,29 +1,28 @@
 """Refilling thin shelves, from other stores' surplus where there is any."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.model import Tables
-from tillbook.operators.shelves import last_busy_day
-from tillbook.reports.stock import days_of_cover
+from tillbook.operators.shelves import stock_on_hand
 
 
-def replenishment_plan(t: Tables, target_days: int = 14, max_count_age_days: int = 7) -> DataFrame:
-    """The `units` of a product to send to a store, so that its stock lasts `target_days`.
+def replenishment_plan(t: Tables, day: date, target_days: int = 14, max_count_age_days: int = 7) -> DataFrame:
+    """The `units` of a product to send to a store, so that what it has at the close of `day` lasts `target_days`.
 
     They come from stores of the same region that hold more than they sold in the last 28 days, largest
-    surplus to largest need first. What is still lacking has a null `from_store_id` and must be ordered.
-    Shelves that have not been counted in the last `max_count_age_days` of counting take no part.
+    surplus to largest need first. What is still lacking has a null `from_store_id` and must be ordered, and
+    a store without a region only orders. Shelves not counted in the last `max_count_age_days` take no part.
     """
-    oldest_count = F.date_sub(last_busy_day(t.snapshots, "snapshot_dt"), max_count_age_days)
-    on_hand, sold = "greatest(stock_qty, 0)", "greatest(sold_28d, 0)"
+    sold = "greatest(sold_28d, 0)"
     shelves = (
-        days_of_cover(t)
-        .where(F.col("snapshot_dt") > oldest_count)
+        stock_on_hand(t, day, max_count_age_days)
         .join(t.stores, "store_id")
         .join(t.products, "product_id", "semi")
-        .withColumn("need", F.expr(f"({sold} * {target_days} + 27) div 28 - {on_hand}"))
-        .withColumn("surplus", F.expr(f"{on_hand} - {sold}"))
+        .withColumn("need", F.expr(f"({sold} * {target_days} + 27) div 28 - on_hand"))
+        .withColumn("surplus", F.expr(f"if(region IS NULL, 0, on_hand - {sold})"))
         .selectExpr("region", "product_id", "store_id", "need > 0 AS receives", "greatest(need, surplus) AS units")
         .where("units > 0")
     )

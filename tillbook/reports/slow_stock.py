@@ -1,7 +1,6 @@
 """Stock that is hard to sell: old units, and styles that have run out of some sizes.
 
-Both reports look at one day. A shelf's stock is then its last count in the week up to that day, and a
-shelf without such a count takes no part.
+Both reports look at one day. A shelf's stock is known only if it was counted in the week up to that day.
 """
 
 from datetime import date, timedelta
@@ -12,7 +11,9 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import day_literal, within
 from tillbook.functions.money import amount
 from tillbook.model import SHELF, STYLE, Tables
-from tillbook.operators.shelves import along_shelf, complete_counts, count_steps, latest_count, shelf_days
+from tillbook.operators.joins import stack
+from tillbook.operators.shelves import along_shelf, count_steps, shelf_days, shelf_events, stock_on_hand
+from tillbook.sources.scratch import materialize
 
 
 def _week_up_to(day: date) -> tuple[date, date]:
@@ -48,29 +49,42 @@ def stock_aging(t: Tables, day: date, band_days: int = 30) -> DataFrame:
 
 
 def broken_size_runs(t: Tables, day: date) -> DataFrame:
-    """The styles of which a store holds some sizes but not all, with the stock that it has of them.
+    """The styles of which a store holds some sizes and is known to lack others, with the stock that it has of them.
 
-    A style is the articles of one name, category and brand, none of which may be null. Its sizes are
-    those that any store counted that week, so a size also counts as out where it is not on a shelf at all.
+    A style is the articles of one name, category and brand, none of which may be null. Its `n_sizes` are those
+    that any store counted that week. In a store, each of them is one of:
+
+    - held or sold out, by that week's last count less the sales since;
+    - uncounted: sold or counted there at some time, but not counted that week. This alone breaks no run;
+    - never carried: neither sold nor counted there up to `day`.
     """
-    shelves = (
-        complete_counts(t.snapshots)
-        .where(within("snapshot_dt", *_week_up_to(day)))
-        .groupBy(*SHELF)
-        .agg(*latest_count())
-        .join(t.products.dropna(subset=STYLE), "product_id")
-        .join(t.stores, "store_id")
-    )
-    runs = shelves.groupBy(*STYLE).agg(F.count_distinct("product_id").alias("n_sizes"))
+    counted = materialize(stock_on_hand(t, day).join(t.stores, "store_id", "semi"))
+    sizes = t.products.dropna(subset=STYLE).join(counted.select("product_id").distinct(), "product_id", "semi")
+    carried = shelf_events(t.sales, t.snapshots).where(F.col("day") <= day_literal(day)).select(*SHELF)
     return (
-        shelves.where("stock_qty > 0")
+        stack([counted, carried])
+        .groupBy(*SHELF)
+        .agg(F.max("on_hand").alias("on_hand"))
+        .join(sizes, "product_id")
         .groupBy("store_id", *STYLE)
         .agg(
-            F.count("*").alias("sizes_held"),
-            F.sum("stock_qty").alias("stock_units"),
-            amount("stock_qty", "cost_price").alias("stock_value"),
+            F.expr("count_if(on_hand > 0) AS sizes_held"),
+            F.expr("count_if(on_hand = 0) AS sizes_sold_out"),
+            F.expr("count_if(on_hand IS NULL) AS sizes_uncounted"),
+            F.expr("sum(on_hand) AS stock_units"),
+            amount("on_hand", "cost_price").alias("stock_value"),
+        )
+        .join(sizes.groupBy(*STYLE).agg(F.count("*").alias("n_sizes")), list(STYLE))
+        .selectExpr(
+            "store_id",
+            *STYLE,
+            "n_sizes",
+            "sizes_held",
+            "sizes_sold_out",
+            "sizes_uncounted",
+            "n_sizes - sizes_held - sizes_sold_out - sizes_uncounted AS sizes_never_carried",
+            "stock_units",
+            "stock_value",
         )
-        .join(runs, list(STYLE))
-        .selectExpr("store_id", *STYLE, "n_sizes", "n_sizes - sizes_held AS sizes_out", "stock_units", "stock_value")
-        .where("sizes_out > 0")
+        .where("sizes_held > 0 AND sizes_sold_out + sizes_never_carried > 0")
     )

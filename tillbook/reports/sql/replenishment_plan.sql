@@ -1,15 +1,14 @@
-WITH days AS (
-    SELECT snapshot_dt, count(*) AS n FROM inventory_snapshots WHERE snapshot_dt IS NOT NULL GROUP BY ALL
-), latest AS (
+WITH latest AS (
     FROM inventory_snapshots
-    WHERE COLUMNS(*) IS NOT NULL
+    WHERE COLUMNS(*) IS NOT NULL AND snapshot_dt BETWEEN DATE '2026-03-25' AND DATE '2026-03-31'
     QUALIFY row_number() OVER (PARTITION BY store_id, product_id ORDER BY snapshot_dt DESC, stock_qty DESC) = 1
 ), shelves AS (
-    SELECT region, product_id, store_id, greatest(stock_qty, 0) AS on_hand,
-           greatest(sum(qty) FILTER (snapshot_dt - sale_dt BETWEEN 1 AND 28), 0) AS sold
+    SELECT region, product_id, store_id,
+           greatest(max(stock_qty) - ifnull(sum(qty) FILTER (sale_dt BETWEEN snapshot_dt AND DATE '2026-03-31'), 0), 0)
+               AS on_hand,
+           greatest(sum(qty) FILTER (sale_dt BETWEEN DATE '2026-03-04' AND DATE '2026-03-31'), 0) AS sold
     FROM latest JOIN stores USING (store_id) JOIN products USING (product_id)
     LEFT JOIN store_sales USING (store_id, product_id)
-    WHERE snapshot_dt > (SELECT max(snapshot_dt) - 7 FROM days WHERE n * 10 >= (SELECT avg(n) FROM days))
     GROUP BY ALL
 ), needs AS (
     SELECT *, (sold + 1) // 2 - on_hand AS units,
@@ -17,7 +16,9 @@ WITH days AS (
     FROM shelves
     WHERE units > 0
 ), surpluses AS (
-    SELECT region, product_id, store_id, on_hand - sold AS units FROM shelves WHERE on_hand > sold
+    SELECT region, product_id, store_id, on_hand - sold AS units
+    FROM shelves
+    WHERE on_hand > sold AND region IS NOT NULL
     UNION
     -- The supplier comes last and has no limit.
     SELECT region, product_id, NULL, 1e30::HUGEINT FROM shelves

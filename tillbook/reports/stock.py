@@ -92,7 +92,11 @@ def stock_valuation(t: Tables) -> DataFrame:
 def days_of_cover(t: Tables) -> DataFrame:
     """Each shelf's latest stock, and how many days it lasts at the rate of the 28 days before the count."""
     latest = materialize(complete_counts(t.snapshots).groupBy(*SHELF).agg(*latest_count()))
-    recent_sales = lookup(t.sales, latest, SHELF).where("datediff(snapshot_dt, sale_dt) BETWEEN 1 AND 28")
+    # Only a literal date reaches the scan.
+    first_needed = (latest.agg(F.min(F.unix_date("snapshot_dt"))).first()[0] or 0) - 28
+    needed = t.sales.where(f"sale_dt >= date_from_unix_date({first_needed})")
+    days = needed.groupBy(*SHELF, "sale_dt").agg(F.sum("qty").alias("qty"))
+    recent_sales = days.join(latest, list(SHELF)).where("datediff(snapshot_dt, sale_dt) BETWEEN 1 AND 28")
     stock, sold = F.col("stock_qty").cast("bigint"), F.col("sold_28d")
     return (
         stack([latest, recent_sales])
