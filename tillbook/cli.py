@@ -48,7 +48,9 @@ def _one_of(choices: Mapping[str, object]) -> Callable[[str], object]:
 def _parser(commands: dict[str, Command]) -> argparse.ArgumentParser:
     converters = {
         int: int,
+        int | None: int,
         date: date.fromisoformat,
+        date | None: date.fromisoformat,
         Profile: _one_of({"full": FULL, "lite": LITE}),
         Table: _one_of({table.name: table for table in ALL_TABLES}),
     }
@@ -60,10 +62,13 @@ def _parser(commands: dict[str, Command]) -> argparse.ArgumentParser:
         options = subparsers.add_parser(name, help=summary, description=description)
         for parameter in list(inspect.signature(command).parameters.values())[1:]:
             convert = converters.get(parameter.annotation, str)
+            flag = f"--{parameter.name.replace('_', '-')}"
             if parameter.default is parameter.empty:
                 options.add_argument(parameter.name, type=convert)
+            elif parameter.annotation is bool:
+                options.add_argument(flag, action="store_true")
             else:
-                options.add_argument(f"--{parameter.name.replace('_', '-')}", type=convert, default=parameter.default)
+                options.add_argument(flag, type=convert, default=parameter.default)
         options.add_argument("--output", help="write the whole result to this new folder: CSV if *.csv, else Parquet")
         options.add_argument("--local-cores", type=int, help="run on this machine alone, tuned for this many cores")
     return parser

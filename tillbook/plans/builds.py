@@ -1,6 +1,6 @@
-"""Whole builds, from unchecked extracts to saved reports.
+"""Whole builds and nightly runs, from unchecked input to saved reports.
 
-Every step replaces its output all at once and reads only the source and earlier steps. A build that
+Every step changes its output all at once and reads only the source and earlier steps. A build that
 stopped is therefore simply run again.
 """
 
@@ -11,11 +11,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.model import FULL, LITE, SHELF, Tables
+from tillbook.functions.money import or_zero
+from tillbook.model import FULL, INCOMING, LITE, PRODUCTS, SALES, SHELF, SNAPSHOTS, Table, Tables
 from tillbook.operators.joins import stack
 from tillbook.operators.shelves import sharing_shelf_days
 from tillbook.operators.totals import presummed
 from tillbook.plans import catalog
+from tillbook.plans.inserts import InsertOutcome, append_batches, stored_apart_from
 from tillbook.plans.load import reload_tables
 from tillbook.plans.rollup import refresh_rollup
 from tillbook.quality import audits, validations
@@ -117,25 +119,53 @@ def lite_build(source: Tables, warehouse: Warehouse, date_from: date, date_to: d
 def full_build(source: Tables, warehouse: Warehouse, date_from: date, date_to: date) -> DataFrame:
     """Load the tables under all constraints, publish them, save `full_results` and return the rollup.
 
-    Nine of the reports share two scans of the sales. The rollup is stored early, so that SQL users have
-    it while the reports run, and refreshed at the end.
+    The rollup is stored early, so that SQL users have it while the reports run, and refreshed at the end.
     """
     reload_tables(source, warehouse, FULL)
-    loaded = warehouse.tables()
 
     def publish() -> None:
         catalog.publish_warehouse(warehouse)
         refresh_rollup(warehouse)
 
+    run_together(warehouse.spark, [publish, *_full_result_steps(warehouse, date_from, date_to)])
+    return refresh_rollup(warehouse)
+
+
+def nightly_run(waiting: Tables, warehouse: Warehouse, date_from: date, date_to: date) -> DataFrame:
+    """Insert the `waiting` batches into a loaded warehouse, save `full_results` and refresh the rollup.
+
+    Returns the saved `nightly_totals`: each store's days, with the number of `new_rows` that these batches gave.
+    Sales and counts cannot name an article that is delivered with them, since it has no key yet. A repeated run
+    keeps to that too, and so ends in the same state.
+    """
+    known_products = stored_apart_from(warehouse.table(PRODUCTS.name), waiting[INCOMING[PRODUCTS]])
+    parents = warehouse.tables().replacing(PRODUCTS, known_products)
+
+    def insert(table: Table) -> InsertOutcome:
+        return append_batches(warehouse, table, waiting[INCOMING[table]], FULL, parents)
+
+    def save_totals(new_sales: DataFrame) -> None:
+        store_day = ["sale_dt", "store_id"]
+        days = sales.store_day_totals(warehouse.tables()).join(new_sales.groupBy(store_day).count(), store_day, "left")
+        totals.replace(days.select(*store_day, or_zero("count").alias("new_rows"), *sales.MEASURES))
+
+    totals = warehouse.result("nightly_totals")
+    sold, *_ = run_together(warehouse.spark, [partial(insert, table) for table in (SALES, SNAPSHOTS, PRODUCTS)])
+    steps = [partial(refresh_rollup, warehouse), partial(save_totals, sold.appended)]
+    run_together(warehouse.spark, [*steps, *_full_result_steps(warehouse, date_from, date_to)])
+    return totals.read()
+
+
+def _full_result_steps(warehouse: Warehouse, date_from: date, date_to: date) -> list[Callable[[], None]]:
+    """Independent steps that save `full_results`. Nine of the reports share two scans of the sales."""
+    loaded = warehouse.tables()
+
     @short_lived_scratch()
     def save_from_totals(reports: Reports, *keys: str) -> None:
         save_results(presummed(loaded, *keys), warehouse, reports)
 
-    steps = [
-        publish,
+    return [
         partial(save_from_totals, _PRODUCT_REPORTS, *SHELF),
         partial(save_from_totals, _CITY_AND_PROMO_REPORTS, "sale_dt", "store_id", "promo_id"),
         partial(save_results, loaded, warehouse, _line_reports(date_from, date_to) | _VALIDATIONS),
     ]
-    run_together(warehouse.spark, steps)
-    return refresh_rollup(warehouse)

@@ -17,7 +17,7 @@ from tillbook.reports.stock import LOW_STOCK
 from tillbook.session import run_together
 from tillbook.sources.extracts import extract_path
 from tillbook.sources.stored_table import drop_view, release_view
-from tillbook.sources.warehouse import Warehouse
+from tillbook.sources.warehouse import Warehouse, is_warehouse
 
 _REVENUE = amount_sql("qty", "sale_price")
 
@@ -91,6 +91,15 @@ def publish_extracts(spark: SparkSession, data_dir: str, tables: Iterable[Table]
     _define_views(spark, {table.name: scan(table) for table in tables})
 
 
+def publish_tables(spark: SparkSession, folder: str, tables: Iterable[Table] = ALL_TABLES) -> None:
+    """Let SQL read the stored tables if `folder` is a warehouse, else its extracts."""
+    if is_warehouse(spark, folder):
+        warehouse = Warehouse(spark, folder)
+        run_together(spark, [warehouse.table(table.name).publish for table in tables])
+    else:
+        publish_extracts(spark, folder, tables)
+
+
 def publish_warehouse(warehouse: Warehouse) -> None:
     """Publish a warehouse's five tables, with all views and functions. They follow this session's writes."""
     for table in ALL_TABLES:
@@ -119,6 +128,11 @@ def publish_functions(spark: SparkSession, names: Iterable[str] = tuple(FUNCTION
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name} {FUNCTIONS[name]}")
 
 
+def is_published(spark: SparkSession) -> bool:
+    """Whether the session has all report views and table functions."""
+    return all(map(spark.catalog.tableExists, VIEWS)) and all(map(spark.catalog.functionExists, FUNCTIONS))
+
+
 def drop_views_and_functions(spark: SparkSession) -> None:
     for name in VIEWS:
         drop_view(spark, name)

@@ -15,7 +15,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.model import DAY, FULL, Profile, Table, Unique
+from tillbook.model import DAY, FULL, Profile, Table, Tables, Unique
 from tillbook.operators.conflicts import losing_batches
 from tillbook.operators.joins import estimated_bytes, lookup, stack
 from tillbook.operators.numbering import number_rows
@@ -53,18 +53,21 @@ class InsertOutcome:
         return summary.select("batch_id", "n_lines", "status", f"first_{self.table.key}")
 
 
-def append_batches(warehouse: Warehouse, table: Table, lines: DataFrame, profile: Profile = FULL) -> InsertOutcome:
+def append_batches(
+    warehouse: Warehouse, table: Table, lines: DataFrame, profile: Profile = FULL, parents: Tables | None = None
+) -> InsertOutcome:
     """Convert, check, key and append `lines`: `line_id`, `batch_id` and the table's attributes as sent.
 
     A batch is 'invalid' if any line is bad. It is in 'conflict' if a unique value repeats within it, or
     is in the table or an earlier appended batch. Such batches go to the quarantine `<table>_inserts`.
-    The other lines get the next keys, without gaps, in order of `batch_id` and `line_id`.
+    The other lines get the next keys, without gaps, in order of `batch_id` and `line_id`. Lines may name
+    the rows of `parents`: by default, all that is stored.
     """
-    stored = warehouse.table(table.name)
+    stored, parents = warehouse.table(table.name), parents or warehouse.tables()
 
     def screen() -> DataFrame:
         # The lines are written out once, so that the rows checked are the rows appended.
-        return materialize(screen_lines(_pending_lines(lines, stored), table, warehouse.tables(), profile))
+        return materialize(screen_lines(_pending_lines(lines, stored), table, parents, profile))
 
     screened, first_key = run_together(warehouse.spark, [screen, partial(next_key, stored, table)])
     refused = materialize(_refused_batches(screened, stored.read(), profile.unique(table)))
@@ -82,6 +85,14 @@ def append_batches(warehouse: Warehouse, table: Table, lines: DataFrame, profile
     return InsertOutcome(table, appended, rejected)
 
 
+def stored_apart_from(stored: StoredTable, lines: DataFrame) -> DataFrame:
+    """The stored rows that did not come from one of the batches in `lines`."""
+    rows = stored.read()
+    if "batch_id" not in rows.columns:
+        return rows
+    return lookup(rows, materialize(lines.select("batch_id").distinct()), "batch_id", "anti")
+
+
 def next_key(stored: StoredTable, table: Table) -> int:
     """The highest stored key plus one, or 1 for an empty table."""
     version = stored.version()

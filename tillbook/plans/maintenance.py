@@ -7,15 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.model import ALL_TABLES, FULL, Profile, Table, Tables, incoming
 from tillbook.operators.joins import estimated_bytes
-from tillbook.plans import catalog, inserts, load, rollup, summaries
+from tillbook.plans import inserts, load, rollup, summaries
+from tillbook.plans.reader import Reader
 from tillbook.quality.constraints import check_primary_keys
-from tillbook.reports import estimates
+from tillbook.reports import estimates, history
 from tillbook.session import run_together
 from tillbook.sources.csv_files import csv_path, read_csv
+from tillbook.sources.extracts import read_extracts
 from tillbook.sources.layout import LAYOUTS, replace_clustered
 from tillbook.sources.scratch import materialize
 from tillbook.sources.warehouse import Warehouse
-from tillbook.streaming.tables import LIVE_TABLES, live_table
 
 
 def load_csv(spark: SparkSession, warehouse_dir: str, csv_dir: str, profile: Profile = FULL) -> DataFrame:
@@ -46,22 +47,31 @@ def insert_csv(spark: SparkSession, warehouse_dir: str, table: Table, path: str,
     return inserts.append_batches(Warehouse(spark, warehouse_dir), table, lines, profile).batches()
 
 
+def append_extracts(spark: SparkSession, warehouse_dir: str, data_dir: str, profile: Profile = FULL) -> DataFrame:
+    """Add a later extract's valid sales and snapshots under their own ids. Returns all rejected ids so far."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    load.append_extracts(read_extracts(spark, data_dir, verify=True), warehouse, profile)
+    return load.rejected_rows(warehouse)
+
+
 def sql(spark: SparkSession, warehouse_dir: str, statement: str) -> DataFrame:
     """Run Spark SQL over all that a warehouse holds, and over the report views and table functions.
 
     Saved reports are named `result_<name>`, and rows that were set aside `quarantine_<name>`.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
-    existing = {stored.name: stored for stored in warehouse.contents() if stored.exists()}
-    for name, stored in existing.items():
-        if name in LIVE_TABLES:
-            live_table(warehouse, name).read().createOrReplaceTempView(name)
-        else:
-            stored.publish()
-    if all(table.name in existing for table in ALL_TABLES):
-        catalog.publish_views(spark)
-        catalog.publish_functions(spark)
-    return spark.sql(statement)
+    return Reader(Warehouse(spark, warehouse_dir)).sql(statement)
+
+
+def store_history(
+    spark: SparkSession,
+    warehouse_dir: str,
+    store_id: int,
+    product_id: int | None = None,
+    date_from: date | None = None,
+    date_to: date | None = None,
+) -> DataFrame:
+    """Look up the daily sales and stock of one store, or of one product or period in it."""
+    return history.store_history(Warehouse(spark, warehouse_dir).tables(), store_id, product_id, date_from, date_to)
 
 
 def products_sold_between(spark: SparkSession, warehouse_dir: str, first_month: date, last_month: date) -> DataFrame:
@@ -75,17 +85,18 @@ def refresh_rollup(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return rollup.refresh_rollup(Warehouse(spark, warehouse_dir))
 
 
-def recluster(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+def recluster(spark: SparkSession, warehouse_dir: str, day_folders: bool = False) -> DataFrame:
     """Lay the three large tables out afresh, after many inserts have left small files. Returns their summary.
 
-    A table that started from an extract no longer depends on it afterwards.
+    A table that started from an extract no longer depends on it afterwards. One with day folders keeps them.
     """
     warehouse = Warehouse(spark, warehouse_dir)
 
     def rewrite(table: Table) -> None:
         stored = warehouse.table(table.name)
         rows = stored.read()
-        replace_clustered(stored, table, rows, estimated_bytes(rows))
+        by_day = day_folders or stored.version().partition_by is not None
+        replace_clustered(stored, table, rows, estimated_bytes(rows), by_day)
 
     run_together(spark, [partial(rewrite, table) for table in LAYOUTS])
     return summaries.lookup_summary(warehouse.tables())

@@ -1,22 +1,24 @@
 """The jobs that write or publish, over a folder of extracts.
 
 `warehouse_dir` is where a job keeps its tables. Give the same folder again to continue from what is
-there. Without one, the job starts a new warehouse under `spark.checkpoint.dir`.
+there. Without one, the job starts a new warehouse under `spark.checkpoint.dir`. `day_folders` is
+explained at `Warehouse`.
 """
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.model import FULL, INCOMING, PRODUCTS, SALES, SNAPSHOTS, STORES, Profile, Table
+from tillbook.model import ALL_TABLES, FACT_TABLES, FULL, INCOMING, PRODUCTS, SALES, SNAPSHOTS, STORES, Profile, Table
 from tillbook.plans import builds, catalog, cleanup, inserts, load, rollup, summaries, upserts
+from tillbook.reports.history import store_and_main_shelf
 from tillbook.reports.queries import PERIOD_END, PERIOD_START, STOCK_DAY
 from tillbook.reports.sales import in_monthly_order
 from tillbook.reports.stock import LOW_STOCK
 from tillbook.sources.extracts import read_extract, read_extracts
 from tillbook.sources.layout import LAYOUTS
 from tillbook.sources.scratch import new_folder
-from tillbook.sources.warehouse import Warehouse, read_tables
+from tillbook.sources.warehouse import Warehouse, is_warehouse, read_tables
 
 
 def full_build_and_report(
@@ -25,10 +27,11 @@ def full_build_and_report(
     warehouse_dir: str | None = None,
     date_from: date = PERIOD_START,
     date_to: date = PERIOD_END,
+    day_folders: bool = False,
 ) -> DataFrame:
     """Build everything: checked tables, SQL names, all reports and validations. Returns the monthly rollup."""
     source = read_extracts(spark, data_dir, verify=True)
-    return builds.full_build(source, Warehouse(spark, warehouse_dir), date_from, date_to)
+    return builds.full_build(source, Warehouse(spark, warehouse_dir, day_folders), date_from, date_to)
 
 
 def lite_build_and_report(
@@ -37,18 +40,40 @@ def lite_build_and_report(
     warehouse_dir: str | None = None,
     date_from: date = PERIOD_START,
     date_to: date = PERIOD_END,
+    day_folders: bool = False,
 ) -> DataFrame:
     """Load under the looser rules and save the five core results. Returns `low_stock_high_sales`."""
-    warehouse = Warehouse(spark, warehouse_dir)
+    warehouse = Warehouse(spark, warehouse_dir, day_folders)
     builds.lite_build(read_extracts(spark, data_dir, verify=True), warehouse, date_from, date_to)
     return warehouse.result("low_stock_high_sales").read()
 
 
+def nightly_load_and_report(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    date_from: date = PERIOD_START,
+    date_to: date = PERIOD_END,
+) -> DataFrame:
+    """Insert all waiting batches, save all reports and refresh the rollup. Returns the totals per store and day.
+
+    A loaded warehouse needs only the batches in `data_dir`. Any other is first loaded from the extracts there.
+    """
+    warehouse, source = Warehouse(spark, warehouse_dir), read_extracts(spark, data_dir, verify=True)
+    if not all(warehouse.table(table.name).exists() for table in ALL_TABLES):
+        load.reload_tables(source, warehouse)
+    return builds.nightly_run(source, warehouse, date_from, date_to)
+
+
 def reload_tables(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, profile: Profile = FULL
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    profile: Profile = FULL,
+    day_folders: bool = False,
 ) -> DataFrame:
     """Replace the five tables with the extracts' valid rows. Returns the rejected ids with reasons."""
-    warehouse = Warehouse(spark, warehouse_dir)
+    warehouse = Warehouse(spark, warehouse_dir, day_folders)
     load.reload_tables(read_extracts(spark, data_dir, verify=True), warehouse, profile)
     return load.rejected_rows(warehouse)
 
@@ -65,13 +90,33 @@ def stock_report_suite(
     return builds.stock_report_suite(read_tables(spark, data_dir), Warehouse(spark, warehouse_dir), day)
 
 
-def write_clustered(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def write_clustered(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, day_folders: bool = False
+) -> DataFrame:
     """Store the three large tables laid out for lookups. Returns a summary of what was stored."""
-    warehouse = Warehouse(spark, warehouse_dir)
+    warehouse = Warehouse(spark, warehouse_dir, day_folders)
     load.store_clustered(read_extracts(spark, data_dir, verify=True), warehouse, list(LAYOUTS))
     return summaries.lookup_summary(warehouse.tables())
 
 
+def store_history_lookup(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    store_id: int = 1,
+    date_from: date = date(2026, 1, 1),
+    date_to: date = date(2026, 3, 31),
+) -> DataFrame:
+    """Look up the daily history of a store and of its most counted shelf, storing extracts for lookups first."""
+    if is_warehouse(spark, data_dir):
+        warehouse = Warehouse(spark, data_dir)
+    else:
+        warehouse = Warehouse(spark, warehouse_dir)
+        missing = [table for table in FACT_TABLES if not warehouse.table(table.name).exists()]
+        load.store_clustered(read_extracts(spark, data_dir, verify=True), warehouse, missing)
+    return store_and_main_shelf(warehouse.tables(), store_id, date_from, date_to)
+
+
 def import_csv_extracts(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, csv_dir: str | None = None
 ) -> DataFrame:
@@ -118,9 +163,11 @@ def append_product_batches(spark: SparkSession, data_dir: str, warehouse_dir: st
     return _append_incoming(Warehouse(spark, warehouse_dir), data_dir, PRODUCTS).appended
 
 
-def upsert_snapshots(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def upsert_snapshots(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, day_folders: bool = False
+) -> DataFrame:
     """Merge the waiting counts into a table with one stock figure per day and shelf. Returns that table."""
-    warehouse, source = Warehouse(spark, warehouse_dir), read_extracts(spark, data_dir, verify=True)
+    warehouse, source = Warehouse(spark, warehouse_dir, day_folders), read_extracts(spark, data_dir, verify=True)
     warehouse.start_from_extracts(data_dir, STORES, PRODUCTS)
     if not warehouse.table(upserts.STOCK).exists():
         upserts.build_stock_table(warehouse, source.snapshots)
@@ -152,8 +199,8 @@ def merge_new_sales_into_rollup(spark: SparkSession, data_dir: str, warehouse_di
 
 
 def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the extracts and the three report views to SQL. Returns each view's rows and units."""
-    catalog.publish_extracts(spark, data_dir)
+    """Publish the tables and the three report views to SQL. Returns each view's rows and units."""
+    catalog.publish_tables(spark, data_dir)
     catalog.publish_views(spark)
     return catalog.view_totals(spark)
 
@@ -166,7 +213,7 @@ def get_store_revenue(
     date_to: date = date(2026, 3, 31),
 ) -> DataFrame:
     """Publish the SQL function for one store's daily revenue in a period, and call it."""
-    catalog.publish_extracts(spark, data_dir, [SALES])
+    catalog.publish_tables(spark, data_dir, [SALES])
     catalog.publish_functions(spark, ["get_store_revenue"])
     return spark.sql("SELECT * FROM get_store_revenue(?, ?, ?)", args=[store_id, date_from, date_to])
 
@@ -175,6 +222,6 @@ def get_low_stock_products(
     spark: SparkSession, data_dir: str, threshold: int = LOW_STOCK, day: date = date(2026, 2, 7)
 ) -> DataFrame:
     """Publish the SQL function for the shelves that were low on one day, and call it."""
-    catalog.publish_extracts(spark, data_dir, [SNAPSHOTS, STORES, PRODUCTS])
+    catalog.publish_tables(spark, data_dir, [SNAPSHOTS, STORES, PRODUCTS])
     catalog.publish_functions(spark, ["get_low_stock_products"])
     return spark.sql("SELECT * FROM get_low_stock_products(?, ?)", args=[threshold, day])

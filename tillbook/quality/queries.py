@@ -37,9 +37,9 @@ def check_row_rules(spark: SparkSession, data_dir: str, profile: Profile = FULL)
     return constraints.check_row_rules(read_tables(spark, data_dir), profile)
 
 
-def check_types(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_types(spark: SparkSession, data_dir: str, incoming_dir: str | None = None) -> DataFrame:
     """Values that their column cannot hold: too long, malformed or too large."""
-    return constraints.check_types(read_tables(spark, data_dir))
+    return constraints.check_types(read_tables(spark, data_dir, incoming_dir=incoming_dir))
 
 
 def duplicate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
