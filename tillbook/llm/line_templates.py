@@ -15,18 +15,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tillbook.llm.arrays import GOLDEN, Ragged, scramble, slices, spans, whole_groups
-from tillbook.llm.rows import keyed, unpacked
+from tillbook.llm.rows import annotated, keyed, unpacked
 from tillbook.llm.words import byte_class, hashed_words, in_class
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import lookup, salted_join
 from tillbook.sources.scratch import condense, materialize, short_lived_scratch
 
 _MARKS_A_FIELD = byte_class(b"0123456789@/")
 _WILDCARD = 0
 # A token is only compared with those at the same position of the same leaf, for which a short code is enough.
 _TOKEN_CODE = np.dtype("<u2")
-_TEMPLATES = "shape long, template long, leaf_size long"
+_TEMPLATES = StructType([StructField(name, LongType()) for name in ("shape", "template", "leaf_size")])
 
 
 @dataclass(frozen=True)
@@ -36,7 +37,7 @@ class TemplateTree:
     `depth` leading tokens choose the leaf. Fields are generalised only while a share of `similarity` of the tokens
     stays constant. A learnt template also needs two constant tokens beyond the leading ones, and `min_leaf_share`
     of its leaf's distinct lines, so that prose with a few common words in the same places is left alone. Leaves
-    of more than `lines_per_task` lines are counted across tasks; that setting changes no result.
+    of more than `lines_per_task` distinct lines are counted across tasks; that setting changes no result.
     """
 
     depth: int = 2
@@ -58,20 +59,21 @@ class TemplateTree:
         codes = np.where(is_field, _WILDCARD, np.maximum(tokens.values.astype(_TOKEN_CODE), 1))
         return leaves.view(np.int64), tokens.sums(placed).view(np.int64), Ragged(codes, tokens.lengths)
 
-    def generalise(self, shapes: pa.RecordBatch) -> pa.RecordBatch:
-        """The templates of those distinct lines that have fields. Without a `support` column, leaves must be whole.
+    def generalise(self, shapes: pa.RecordBatch, common: pa.Table | None = None) -> pa.RecordBatch:
+        """The templates of those distinct lines that have fields.
 
         A token's support is the number of lines in its leaf that have it at its position. The best supported tokens
         of a line, as many as must stay constant, set the mark; a token with half of that or less is a field.
+        `shapes` are whole leaves, or part of one leaf whose `common` cells and their `support` are given.
         """
         tokens = Ragged.of_bytes(shapes["tokens"], _TOKEN_CODE)
         leaves, positions = shapes["leaf"].to_numpy().view(np.uint64), tokens.positions()
-        if "support" in shapes.schema.names:
-            support = shapes["support"].flatten().to_numpy()
-        else:
-            cells = tokens.spread(leaves) + _hash_at(tokens.values, positions)
-            _, cell_of, counts = np.unique(cells, return_inverse=True, return_counts=True)
+        if common is None:
+            _, cell_of, counts = np.unique(_cells(shapes).values, return_inverse=True, return_counts=True)
             support = counts[cell_of]
+        else:
+            found_at = pc.index_in(_cells(shapes).values, common["cell"])
+            support = common["support"].take(found_at).fill_null(0).to_numpy()
 
         constant_support = Ragged(np.where(tokens.values == _WILDCARD, 0, support), tokens.lengths)
         n_constant = np.clip(np.ceil(self.similarity * tokens.lengths).astype(np.int64), self.depth + 2, tokens.lengths)
@@ -79,8 +81,16 @@ class TemplateTree:
         mark = constant_support.values[ascending[tokens.bounds[1:] - n_constant]]
         is_field = 2 * constant_support.values <= tokens.spread(mark)
         templates = leaves + tokens.sums(_hash_at(np.where(is_field, _WILDCARD, tokens.values), positions))
-        columns = {"shape": shapes["shape"], "template": templates.view(np.int64)}
-        return pa.record_batch({**columns, "leaf_size": support[tokens.bounds[:-1]]}).filter(tokens.sums(is_field) > 0)
+        leaf_sizes = support[tokens.bounds[:-1]]
+        found = pa.record_batch([shapes["shape"], templates.view(np.int64), leaf_sizes], _TEMPLATES.names)
+        return found.filter((mark > 0) & (tokens.sums(is_field) > 0))
+
+
+def _cells(shapes: pa.RecordBatch) -> Ragged:
+    """For each line, the hash of every token with its leaf and position."""
+    tokens = Ragged.of_bytes(shapes["tokens"], _TOKEN_CODE)
+    in_leaf = _hash_at(tokens.values, tokens.positions()).view(np.int64)
+    return Ragged(tokens.spread(shapes["leaf"].to_numpy()) ^ in_leaf, tokens.lengths)
 
 
 def _hash_at(tokens: np.ndarray, positions: np.ndarray) -> np.ndarray:
@@ -117,7 +127,7 @@ def drop_recurring_lines(
         per_document = keep(dropped.groupBy("key").agg(F.sort_array(F.collect_list("line")).alias("dropped")))
 
     affected = F.col("dropped").isNotNull()
-    split = rows.join(per_document, "key", "left").withColumn("lines", F.when(affected, F.split("row.text", "\n")))
+    split = annotated(rows, per_document, "left").withColumn("lines", F.when(affected, F.split("row.text", "\n")))
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
     rejoined = F.array_join(F.transform(staying, lambda line: F.col("lines")[line]), "\n")
     cleaned = split.withColumn("text", F.when(affected, rejoined).otherwise(F.col("row.text")))
@@ -142,31 +152,44 @@ def _parsed_lines(texts: DataFrame, tree: TemplateTree) -> DataFrame:
 def _learnt_templates(lines: DataFrame, min_documents: int, tree: TemplateTree) -> DataFrame:
     """The `template` of each `shape` that shares one with other shapes."""
     leaves = lines.groupBy("leaf").agg(F.count("*").alias("n_lines"), (F.min("shape") < F.max("shape")).alias("varies"))
-    varied = condense(leaves.where(F.col("varies") & (F.col("n_lines") >= min_documents)).drop("varies"))
-    shapes = condense(lookup(lines.select("leaf", "shape", "tokens"), varied, "leaf").distinct())
+    varied = condense(leaves.where(F.col("varies") & (F.col("n_lines") >= min_documents)).select("leaf"))
+    shapes = condense(salted_join(lines.select("leaf", "shape", "tokens"), varied, ["leaf"], hashed=True).distinct())
+    sizes = shapes.groupBy("leaf").agg(F.count("*").alias("leaf_size"))
+    large = condense(sizes.where(F.col("leaf_size") > tree.lines_per_task))
 
-    def generalise_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def generalise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(tree.generalise, whole_groups(slices(batches), "leaf"))
 
-    def generalise_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(tree.generalise, slices(batches))
-
-    is_small = F.col("n_lines") <= tree.lines_per_task
-    small = shapes.where(is_small).repartition("leaf").sortWithinPartitions("leaf")
-    large = _with_support(shapes.where(~is_small))
-    templates = condense(
-        small.mapInArrow(generalise_leaves, _TEMPLATES).union(large.mapInArrow(generalise_lines, _TEMPLATES))
-    )
+    in_small = lookup(shapes, large, "leaf", "anti").repartition("leaf").sortWithinPartitions("leaf")
+    from_large = _templates_of_large_leaves(lookup(shapes, large, "leaf"), tree)
+    templates = condense(in_small.mapInArrow(generalise, _TEMPLATES).union(from_large))
     needed = F.greatest(F.lit(2), F.col("leaf_size") * tree.min_leaf_share)
     established = templates.groupBy("template", "leaf_size").count().where(F.col("count") >= needed)
     return lookup(templates.drop("leaf_size"), established.select("template"), "template", "semi")
 
 
-def _with_support(shapes: DataFrame) -> DataFrame:
-    """Add each token's `support` by grouped counting, so that no task has to hold a leaf."""
-    codes = F.regexp_extract_all(F.hex("tokens"), F.lit("." * 2 * _TOKEN_CODE.itemsize), 0)
-    tokens = shapes.select("leaf", "shape", F.posexplode(codes).alias("position", "code"))
-    cells = tokens.select("shape", "position", F.xxhash64("leaf", "position", "code").alias("cell"))
-    counted = lookup(cells, condense(cells.groupBy("cell").count()), "cell")
-    in_order = F.sort_array(F.collect_list(F.struct("position", "count")))
-    return shapes.join(counted.groupBy("shape").agg(in_order["count"].alias("support")), "shape")
+def _templates_of_large_leaves(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Sum the tokens' support over tasks, and generalise each leaf in blocks, so that no task has to hold one.
+
+    A token with half the support that a template needs, or less, is a field in every template that counts. Blocks
+    are told of the other tokens only, of which a position has at most 2 / `min_leaf_share`.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            cells = _cells(batch)
+            distinct, first, counts = np.unique(cells.values, return_index=True, return_counts=True)
+            owners = batch.select(["leaf", "leaf_size"]).take(cells.spread(np.arange(len(batch)))[first])
+            yield owners.append_column("cell", pa.array(distinct)).append_column("support", pa.array(counts))
+
+    def generalise(block: pa.Table, common: pa.Table) -> pa.Table:
+        lines = pa.record_batch({name: block[name].combine_chunks() for name in ("leaf", "shape", "tokens")})
+        return pa.table(tree.generalise(lines, common))
+
+    counted = shapes.mapInArrow(count, "leaf long, leaf_size long, cell long, support long")
+    summed = counted.groupBy("leaf", "leaf_size", "cell").agg(F.sum("support").alias("support"))
+    common = summed.where(2 * F.col("support") > F.col("leaf_size") * tree.min_leaf_share)
+    n_blocks = F.ceil(F.col("leaf_size") / tree.lines_per_task)
+    blocks = shapes.withColumn("block", F.pmod("shape", n_blocks)).groupBy("leaf", "block")
+    told = common.withColumn("block", F.explode(F.sequence(F.lit(0), n_blocks - 1))).groupBy("leaf", "block")
+    return blocks.cogroup(told).applyInArrow(generalise, _TEMPLATES)
