@@ -17,11 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import Ragged, slices, spans
-from tillbook.llm.rows import keyed
 from tillbook.llm.tokenizing import TEXT_BYTES_AT_ONCE, TOKEN_ID, Encoder, share_tokenizer
 from tillbook.operators.numbering import number_rows
 from tillbook.sources.scratch import materialize
 
+# Documents are ordered by these columns. The key is arbitrary, and only ever decides between equal rows.
+_DOCUMENT = ("doc_id", "text_hash", "doc_key")
+
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
     """Cut `docs` into pieces of at most `capacity` tokens and place them in as few sequences as best-two-fit finds.
@@ -49,7 +51,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
             document, piece = np.repeat(np.arange(len(ids)), n_pieces), spans(0, n_pieces)
             end = ids.lengths[document] - (n_pieces[document] - 1 - piece) * capacity
             start = np.maximum(end - capacity, 0)
-            owners = {"doc_key": batch["key"].take(document), "doc_id": batch["doc_id"].take(document)}
+            owners = {name: batch[name].take(document) for name in _DOCUMENT}
             places = {"piece": piece.astype(np.int32), "start": start, "length": end - start}
             stored = Ragged(ids.values.astype(narrow_id), end - start).to_binary()
             yield pa.record_batch({**owners, **places, "ids": stored})
@@ -59,8 +61,10 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
         ids = Ragged.of_bytes(stored, narrow_id)
         return Ragged(ids.values.astype(TOKEN_ID), ids.lengths).to_binary()
 
-    texts = keyed(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))).select("key", "row.*")
-    schema = "doc_key long, doc_id long, piece int, start long, length long, ids binary"
+    text = F.col("text").cast("string")
+    described = docs.select(F.col("doc_id").cast("long"), F.xxhash64(text), F.monotonically_increasing_id(), text)
+    texts = described.toDF(*_DOCUMENT, "text")
+    schema = "doc_id long, text_hash long, doc_key long, piece int, start long, length long, ids binary"
     pieces = materialize(texts.mapInArrow(cut, schema))
     placed = pieces.join(_places(pieces, capacity).hint("shuffle_hash"), ["doc_key", "piece"])
     ids = widen("ids").alias("ids")
@@ -96,7 +100,8 @@ def _places(pieces: DataFrame, capacity: int) -> DataFrame:
     names = ["length", "first_number", "repeats", "first_sequence", "offset"]
     plan = pieces.sparkSession.createDataFrame(pa.table(list(np.array(runs, np.int64).reshape(-1, 5).T), names))
 
-    numbered = number_rows(pieces.select("length", "doc_key", "piece"), ["length", "doc_key", "piece"], "number", 0)
+    order = ["length", *_DOCUMENT, "piece"]
+    numbered = number_rows(pieces.select(order), order, "number", start=0)
     in_run = F.col("number") - F.col("first_number")
     # Each filling nearly uses up one length, so the capacity bounds the size of the plan; the corpus does not.
     matched = numbered.join(F.broadcast(plan), "length").where(in_run.between(0, F.col("repeats") - 1))
