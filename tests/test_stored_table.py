@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import frame, rows_of, settings, stopping_before_commit
 from tillbook.sources.files import Location
-from tillbook.sources.scratch import materialize, shared_folder, short_lived_scratch
+from tillbook.sources.scratch import materialize, shared_folder, short_lived_scratch, successive_passes
 
 
 @pytest.fixture
@@ -153,3 +153,16 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_a_pass_is_removed_once_the_next_is_written_and_a_kept_result_outlasts_its_block(spark):
+    def is_on_disk(rows) -> bool:
+        return Location(spark, rows.inputFiles()[0]).exists()
+
+    with short_lived_scratch() as keep:
+        next_pass = successive_passes()
+        first = next_pass(spark.range(3))
+        second = next_pass(first.where("id > 0"))
+        assert not is_on_disk(first) and is_on_disk(second)
+        result = keep(second)
+    assert not is_on_disk(second) and result.count() == 2

@@ -22,7 +22,7 @@ from tillbook.streaming import queries as streaming
 Command = Callable[..., DataFrame]
 
 
-def _public_functions(*modules) -> dict[str, Command]:
+def public_functions(*modules) -> dict[str, Command]:
     return {
         name: function
         for module in modules
@@ -33,7 +33,7 @@ def _public_functions(*modules) -> dict[str, Command]:
 
 def all_queries() -> dict[str, Command]:
     """Every query by name. Each takes a session and a folder of extracts, and returns a DataFrame."""
-    return _public_functions(reports, quality, plans, streaming, models)
+    return public_functions(reports, quality, plans, streaming, models)
 
 
 def _one_of(choices: Mapping[str, object]) -> Callable[[str], object]:
@@ -79,8 +79,9 @@ def _input_bytes(spark: SparkSession, arguments: Mapping[str, object]) -> int:
     return max(Location(spark, folder).size() for folder in folders)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    commands = {**all_queries(), **_public_functions(maintenance)}
+def main(argv: Sequence[str] | None = None, commands: dict[str, Command] | None = None) -> None:
+    """Run one of `commands`: by default, of all queries and the upkeep commands."""
+    commands = commands or {**all_queries(), **public_functions(maintenance)}
     arguments = vars(_parser(commands).parse_args(argv))
     name, output, cores = (arguments.pop(option) for option in ("command", "output", "local_cores"))
     logging.basicConfig(format="%(message)s")
@@ -88,7 +89,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     spark = local_session(cores) if cores else build_session()
     # A stream only ever shuffles one micro-batch, however large its folder has grown.
-    if name not in _public_functions(streaming):
+    if name not in public_functions(streaming):
         widen_shuffles(spark, _input_bytes(spark, arguments))
     result = commands[name](spark, **arguments)
     if output and output.endswith(".csv"):
