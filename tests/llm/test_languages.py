@@ -6,7 +6,7 @@ from tests.llm.corpus import ODD_ROWS, assert_columns_pass_through, documents, p
 from tests.support import AS_IF_LARGE, frame, rows_of, settings
 from tillbook.llm.language_model import fit_language_model
 from tillbook.llm.languages import identify_languages, page_evidence
-from tillbook.llm.queries import read_table
+from tillbook.llm.recipe import read_table
 
 ENGLISH = "the weather was fine and they walked through the woods with their children"
 GERMAN = "das wetter war schön und sie gingen mit ihren kindern durch den tiefen wald"

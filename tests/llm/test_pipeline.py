@@ -1,5 +1,7 @@
 from collections import Counter
 
+import pytest
+
 from corpus_pipeline import DOCUMENT_COLUMNS, STAGES, run
 from tests.llm.corpus import ODD_ROWS, documents, edited, ids_of, prose, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
@@ -35,6 +37,18 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert dict(rows_of(docs.groupBy("doc_id").sum("length"))) == n_tokens
 
 
+@pytest.mark.parametrize("name", ["line_dedup", "near_dedup", "mixing", "packing"])
+def test_later_stages_take_odd_rows_too(spark, tmp_path, name):
+    docs = with_clashing_columns(documents(spark, [(*row, None, None, None) for row in ODD_ROWS], MORE_COLUMNS))
+    result = dict(STAGES)[name](spark, docs, str(tmp_path))
+    if name == "packing":
+        assert_same_rows(rows_of(result.where("piece = 0").select("doc_id")), [row[:1] for row in ODD_ROWS])
+    elif name == "mixing":
+        assert set(rows_of(result.select("doc_id", "text"))) == set(ODD_ROWS[3:])
+    else:
+        assert_same_rows(rows_of(result.select("doc_id", "text")), ODD_ROWS if name == "line_dedup" else set(ODD_ROWS))
+
+
 def test_the_sample_corpus_becomes_full_sequences(spark, small_dir):
     fills = [fill for _, fill in rows_of(run(spark, small_dir).groupBy("sequence_id").sum("length"))]
     assert len(fills) > 200 and max(fills) == 1024 and sum(fills) > 0.97 * 1024 * len(fills)

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from tillbook.llm.language_model import fit_language_model
 from tillbook.llm.languages import identify_languages, page_evidence
 from tillbook.llm.line_templates import drop_recurring_lines
-from tillbook.llm.mixing import Mix, mix_sources
 from tillbook.llm.near_duplicates import mark_near_duplicates
 from tillbook.llm.nearest import top_k
-from tillbook.llm.packing import pack_documents
+from tillbook.llm.recipe import read_table, training_mix, training_pieces
 from tillbook.llm.sharding import assign_shards
 from tillbook.llm.spot_signatures import group_similar
 from tillbook.llm.token_files import read_token_files, write_token_files
@@ -22,20 +21,6 @@ from tillbook.llm.warc import read_warc, write_warc
 from tillbook.sources.scratch import temporary_folder
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
-def training_mix(docs: DataFrame) -> Mix:
-    """Sources weigh 3, 1, 2 in turn and share 150% of the words; none is used more than twice."""
-    return mix_sources(docs, weights=(3, 1, 2), volume=1.5, max_epochs=2)
-
-
-def training_pieces(docs: DataFrame) -> DataFrame:
-    """The documents packed into sequences of 1024 tokens, each piece with its `ids` and their checksum."""
-    return pack_documents(docs, default_tokenizer(), capacity=1024, end_id=2).withColumn("ids_crc32", F.crc32("ids"))
-
-
 def shuffled_shards(spark: SparkSession, data_dir: str, n_shards: int = 24) -> DataFrame:
     """Each document's shard and slot, with its stored size (text and an 8-byte id) and the checksum of its text.
 

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from tillbook.llm.arrays import Ragged
@@ -54,16 +55,7 @@ class Encoder:
         self.remembered: dict[bytes, bytes] = {}
         # The bytes of text that each token stands for, filled in as tokens turn up.
         self.token_bytes = np.zeros(tokenizer.get_vocab_size(), np.int64)
-        added = tokenizer.get_added_tokens_decoder().values()
-        splitter = tokenizer.pre_tokenizer
-        self.keeps_words_apart = (
-            tokenizer.normalizer is None
-            and isinstance(splitter, ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-            and all(tokenizer.token_to_id(byte) is not None for byte in ByteLevel.alphabet())
-            and all(t.content.isascii() and not (set(t.content) & set(" .,") or t.lstrip or t.rstrip) for t in added)
-        )
+        self.keeps_words_apart = _keeps_words_apart(tokenizer)
 
     def __call__(self, texts: pa.Array) -> Ragged:
         """The ids of each text. A null text is empty."""
@@ -107,6 +99,21 @@ class Encoder:
         return Ragged(ids, n_ids).to_binary().to_numpy(zero_copy_only=False).tolist()
 
 
+def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
+    """Whether no token spans one of the `_token_boundaries`, and each character of a token is one byte of text."""
+    splitter, model = tokenizer.pre_tokenizer, tokenizer.model
+    if tokenizer.normalizer or not isinstance(splitter, ByteLevel) or not isinstance(model, BPE):
+        return False
+    added = tokenizer.get_added_tokens_decoder().values()
+    return (
+        splitter.use_regex
+        and not (splitter.add_prefix_space or model.continuing_subword_prefix or model.end_of_word_suffix)
+        and all(tokenizer.token_to_id(byte) is not None for byte in ByteLevel.alphabet())
+        and all(token.content.isascii() and set(token.content).isdisjoint(" .,") for token in added)
+        and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+    )
+
+
 def _token_boundaries(data: np.ndarray) -> np.ndarray:
     """Places where a byte-level token must end: before the space that leads a word, and between a letter and a stop."""
     is_boundary = np.zeros(len(data) + 1, bool)

@@ -143,13 +143,13 @@ def _read_headers(stream: BinaryIO) -> dict[str, str]:
     while (line := stream.readline(room)) != b"\r\n":
         room -= len(line)
         text = line.decode(errors="replace")
-        # A version line in here is the start of the next record, after one that was cut off.
-        if not line.endswith(b"\r\n") or line.endswith(_VERSION_LINES) and not text.lower().startswith("warc-target"):
+        if not line.endswith(b"\r\n"):
             raise _Damaged("header is cut off")
         if name and text[0] in " \t":
             headers[name] += " " + text.strip()
         elif field := _HEADER_LINE.match(text):
             name = field[1].lower()
+            # A second type belongs to the next record.
             if name == "warc-type" and name in headers:
                 raise _Damaged("header is cut off")
             headers[name] = field[2].strip()
