@@ -7,13 +7,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillbook.operators.components import connected_components
+from tillbook.sources.scratch import condense
 
 _LINKS_IN_MEMORY = 2**20
 
 
 def components(links: DataFrame) -> DataFrame:
     """From links between `low` and `high`, each `key` that reaches a lower one, with the lowest as `root`."""
-    spread = links.select("low", "high").hint("rebalance", "low")
+    written = condense(links.select("low", "high"))
+    # The more links a task holds, the more of the passes across tasks it saves.
+    spread = written.hint("rebalance", "low").coalesce(written.count() // _LINKS_IN_MEMORY + 1)
     return connected_components(spread.mapInArrow(_contract, "low long, high long")).toDF("key", "root")
 
 

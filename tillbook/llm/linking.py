@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import Ragged, overlap, slices, spans, whole_groups
 from tillbook.llm.graphs import components, spanning_forest
+from tillbook.llm.rows import annotated
 from tillbook.operators.joins import lookup
-from tillbook.sources.scratch import materialize, short_lived_scratch
+from tillbook.sources.scratch import condense, materialize, short_lived_scratch
 
 SetMaker = Callable[[pa.Array], Ragged]
 
@@ -47,15 +48,15 @@ def linked_groups(
     with short_lived_scratch() as keep:
         couples, crowds = _shared_buckets(members, block_size)
         in_couples = couples.select(F.explode(F.array("low", "high")).alias("key"))
-        wanted = materialize(in_couples.union(crowds.select("key")).distinct())
-        candidates = materialize(_with_bitmaps(contents.join(wanted, "key"), to_sets))
+        wanted = in_couples.union(crowds.select("key")).distinct()
+        candidates = materialize(_with_bitmaps(annotated(contents, wanted), to_sets))
 
         blocks = crowds.select("key", F.col("key").alias("root"), _tile(_block(F.col("n_blocks"))))
         proposed = couples.union(_plausible_pairs(blocks, candidates, least, forest_only=True))
         groups = components(_confirmed(proposed, candidates, to_sets, least))
 
         tiles = _tiles_between_groups(crowds, groups, block_size)
-        overlooked = materialize(_plausible_pairs(tiles, candidates, least, forest_only=False))
+        overlooked = condense(_plausible_pairs(tiles, candidates, least, forest_only=False))
         if not overlooked.isEmpty():
             known = groups.select(F.col("root").alias("low"), F.col("key").alias("high"))
             groups = components(known.union(_confirmed(overlooked, candidates, to_sets, least)))
@@ -76,21 +77,21 @@ def _shared_buckets(members: DataFrame, block_size: int) -> tuple[DataFrame, Dat
     buckets = members.groupBy("bucket").agg(
         F.sum("places").alias("all_places"), F.min("key").alias("low"), F.max("key").alias("high")
     )
-    shared = materialize(buckets.where("low < high"))
+    shared = condense(buckets.where("low < high"))
     larger = shared.where("all_places > 2").select("bucket", F.ceil(F.col("all_places") / block_size).alias("n_blocks"))
-    return shared.where("all_places = 2").select("low", "high"), materialize(lookup(members, larger, "bucket"))
+    return shared.where("all_places = 2").select("low", "high"), condense(lookup(members, larger, "bucket"))
 
 
 def _tiles_between_groups(crowds: DataFrame, groups: DataFrame, block_size: int) -> DataFrame:
     """Tiles in which every two members of a bucket meet that are not in one group yet."""
-    placed = materialize(crowds.join(groups, "key", "left").withColumn("root", F.coalesce("root", "key")))
+    placed = crowds.join(groups, "key", "left").withColumn("root", F.coalesce("root", "key"))
     shares = placed.groupBy("bucket", "root").agg(F.sum("places").alias("places"))
     divided = shares.groupBy("bucket").agg(
         F.max(F.struct("places", "root"))["root"].alias("largest"),
         F.ceil(F.max("places") / block_size).alias("n_inner"),
         F.ceil((F.sum("places") - F.max("places")) / block_size).alias("n_outer"),
     )
-    members = lookup(placed, materialize(divided.where("n_outer > 0")), "bucket")
+    members = lookup(placed, condense(divided.where("n_outer > 0")), "bucket")
 
     # Outer blocks come first and meet all blocks. Inner blocks hold the largest group and meet the outer ones only.
     n_inner, n_outer = F.col("n_inner"), F.col("n_outer")

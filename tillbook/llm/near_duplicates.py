@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import GOLDEN, Ragged, scramble, slices, spans
 from tillbook.llm.linking import linked_groups
-from tillbook.llm.rows import keyed, unpacked
+from tillbook.llm.rows import annotated, keyed, unpacked
 from tillbook.llm.words import hashed_words, lower_ascii
 from tillbook.operators.joins import lookup
-from tillbook.sources.scratch import materialize, short_lived_scratch
+from tillbook.sources.scratch import condense, materialize, short_lived_scratch
 
 _SET_DIGEST = ["digest", "second_digest"]
 # Bands are as long as leaves a pair at the threshold this chance in each: six values at a similarity of 0.8.
@@ -65,12 +65,12 @@ def mark_near_duplicates(
 
         shared = classes.join(groups, "key", "left").where("n_copies > 1 OR root IS NOT NULL")
         roots = shared.select(*_SET_DIGEST, F.coalesce("root", "key").alias("root"))
-        named = materialize(roots.join(rows.selectExpr("key AS root", "row.doc_id AS root_id"), "root"))
+        named = condense(roots.join(rows.selectExpr("key AS root", "row.doc_id AS root_id"), "root"))
         marks = keep(lookup(sketches.drop("buckets"), named, _SET_DIGEST, "left").drop(*_SET_DIGEST))
 
     kept = F.col("root").isNull() | (F.col("root") == F.col("key"))
     component_id = F.when(kept, F.col("row.doc_id")).otherwise(F.col("root_id"))
-    return unpacked(rows.join(marks, "key"), n_shingles="size", component_id=component_id, kept=kept)
+    return unpacked(annotated(rows, marks), n_shingles="size", component_id=component_id, kept=kept)
 
 
 def banding(threshold: float, miss_rate: float) -> tuple[int, int]:
