@@ -158,7 +158,8 @@ def group_similar(
         prints = materialize(printed.withColumns({"size": n_signatures("content"), "digest": F.md5("content")}))
         firsts = materialize(prints.where("size > 0").groupBy("digest").agg(F.min("key").alias("key")))
         classes = materialize(prints.drop("digest").join(firsts, "key", "semi"))
-        groups = linked_groups(_index_entries(classes, threshold), classes, _signature_sets, threshold, block_size)
+        entries = materialize(_index_entries(classes, threshold))
+        groups = linked_groups(entries, classes, _signature_sets, threshold, block_size)
 
         roots = firsts.join(groups, "key", "left").select("digest", F.coalesce("root", "key").alias("root"))
         named = materialize(roots.join(rows.selectExpr("key AS root", "row.doc_id AS root_id"), "root"))
@@ -181,7 +182,8 @@ def _index_entries(prints: DataFrame, threshold: float) -> DataFrame:
         F.count("*").alias("size"), F.sort_array(F.collect_list(F.struct("count", "signature"))).alias("ranked")
     )
     n_indexed = F.col("size") - F.ceil(F.col("size") * threshold - _ROUNDING) + 1
-    entries = by_rarity.withColumn("signature", F.explode(F.slice("ranked.signature", 1, n_indexed.cast("int"))))
+    # A signature that no other document has counts among the rarest, but needs no entry.
+    entries = by_rarity.select("key", "size", F.inline(F.slice("ranked", 1, n_indexed.cast("int")))).where("count > 1")
     partition = length_partition(F.col("size"), threshold)
     buckets = F.array(F.xxhash64(partition, "signature"), F.xxhash64(partition + 1, "signature"))
     return entries.select("key", "size", F.explode(buckets).alias("bucket"))
