@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from tillbook.model import ALL_TABLES
 from tillbook.plans import catalog
 from tillbook.session import run_together
-from tillbook.sources.stored_table import StoredTable
+from tillbook.sources.stored_table import StoredTable, Version
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.tables import LIVE_TABLES, live_table
 
@@ -22,6 +22,7 @@ class Reader:
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
+        self._live_versions: dict[str, Version] = {}
         self._catch_up()
 
     def sql(self, statement: str, args: Sequence = ()) -> DataFrame:
@@ -39,7 +40,11 @@ class Reader:
             catalog.publish_functions(spark)
 
     def _follow(self, stored: StoredTable) -> bool:
-        if stored.name in LIVE_TABLES and stored.exists():
+        """Bring one table's view up to date, and return whether the table exists."""
+        if stored.name not in LIVE_TABLES:
+            return stored.publish_if_changed()
+        version = stored.version()
+        if version.schema and version != self._live_versions.get(stored.name):
             live_table(self.warehouse, stored.name).read().createOrReplaceTempView(stored.name)
-            return True
-        return stored.publish_if_changed()
+            self._live_versions[stored.name] = version
+        return version.schema is not None
