@@ -8,6 +8,9 @@ from tillbook.operators.kmeans import kmeans
 from tillbook.operators.totals import shelf_totals, sums
 from tillbook.sources.scratch import materialize
 
+# A profile has one share per category, and each step of the clustering collects one profile per segment.
+_MOST_CATEGORIES = 10_000
+
 
 def store_segments(t: Tables, n_segments: int = 4) -> DataFrame:
     """Cluster the stores by each category's share of their revenue.
@@ -26,7 +29,8 @@ def _profiles(t: Tables) -> DataFrame:
     cells = materialize(
         shelf_totals(proper).where("category IS NOT NULL").groupBy("store_id", "category").agg(*sums("revenue"))
     )
-    # Categories are a short list, so a profile stays small however many sales are behind it.
+    if cells.select("category").distinct().count() > _MOST_CATEGORIES:
+        raise ValueError(f"Stores can be compared on {_MOST_CATEGORIES} categories at most; merge the small ones.")
     categories = cells.agg(F.sort_array(F.collect_set("category"))).scalar()
     # Whole cents are exact as doubles, so stores with the same mix get the very same profile.
     share = "coalesce(double(mix[category] * 100), 0) / double(revenue * 100)"

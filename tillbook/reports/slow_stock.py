@@ -24,7 +24,7 @@ def stock_aging(t: Tables, day: date, band_days: int = 30) -> DataFrame:
     """Units on hand and their value at cost per store, category and band of age, which starts at `min_age_days`.
 
     Deliveries are not recorded, so units date from the count that first showed them. The oldest units
-    are taken to leave first, which makes a shelf's stock that of its newest deliveries.
+    are taken to leave first, so the units of a shelf's last count are those of its newest deliveries.
     """
     known = shelf_days(t).where(F.col("day") <= day_literal(day))
     so_far = along_shelf().rowsBetween(Window.unboundedPreceding, 0)
