@@ -100,11 +100,11 @@ def identify_languages(
         for number, votes in _tally(scored, "declared", len(classes)).collect():
             by_declaration[number] = votes
         evidence = lookup(scored, materialize(_address_votes(scored, len(classes))), "host", "left")
-        verdicts = keep(_fused(evidence, classes, by_declaration, smoothing))
+        decisions = keep(_fused(evidence, classes, by_declaration, smoothing))
 
     is_wanted = F.col("language").isin(list(model.languages if wanted is None else wanted))
     accepted = F.col("has_letters") & is_wanted & (F.col("confidence") >= min_confidence)
-    return unpacked(annotated(rows, verdicts), language="language", confidence="confidence", accepted=accepted)
+    return unpacked(annotated(rows, decisions), language="language", confidence="confidence", accepted=accepted)
 
 
 def _probabilities(log_weights: np.ndarray) -> np.ndarray:
@@ -170,7 +170,7 @@ def _fused(evidence: DataFrame, classes: tuple[str, ...], by_declaration: np.nda
                 prior = (others + smoothing * prior) / (others.sum(axis=1, keepdims=True) + smoothing)
             posterior = _probabilities(likelihoods + np.log(prior * declared_likelihoods[batch["declared"].to_numpy()]))
             language = pa.array(classes).take(posterior.argmax(axis=1))
-            verdict = {"language": language, "confidence": posterior.max(axis=1)}
-            yield pa.record_batch({"key": batch["key"], "has_letters": batch["has_letters"], **verdict})
+            decision = {"language": language, "confidence": posterior.max(axis=1)}
+            yield pa.record_batch({"key": batch["key"], "has_letters": batch["has_letters"], **decision})
 
     return evidence.mapInArrow(fuse, "key long, has_letters boolean, language string, confidence double")

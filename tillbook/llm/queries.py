@@ -86,10 +86,10 @@ def identified_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     model = fit_language_model(docs)
     pages = page_evidence(read_table(spark, data_dir, "pages"))
-    verdict = ("language", "confidence", "accepted")
-    of_docs = identify_languages(docs, model, host="source").select("doc_id", *verdict)
+    decision = ("language", "confidence", "accepted")
+    of_docs = identify_languages(docs, model, host="source").select("doc_id", *decision)
     of_pages = identify_languages(pages, model, host="host", declared="declared", id_column="page_id")
-    return of_docs.unionByName(of_pages.select("page_id", *verdict), allowMissingColumns=True)
+    return of_docs.unionByName(of_pages.select("page_id", *decision), allowMissingColumns=True)
 
 
 def stored_tokens(spark: SparkSession, data_dir: str, token_dir: str | None = None) -> DataFrame:
