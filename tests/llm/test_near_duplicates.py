@@ -15,9 +15,10 @@ from tests.llm.corpus import (
     words,
 )
 from tests.support import AS_IF_LARGE, assert_same_rows, frame, rows_of, settings
+from tillbook.llm import linking
 from tillbook.llm.arrays import Ragged, overlap, scramble
-from tillbook.llm.linking import differing_bits, linked_groups, parity_bitmaps
 from tillbook.llm.near_duplicates import banding, mark_near_duplicates, min_max_signatures, shingle_sets
+from tillbook.llm.set_filters import differing_bits, parity_bitmaps
 
 
 def shingles(text: str, width: int) -> set[tuple]:
@@ -81,12 +82,33 @@ def test_groups_are_those_of_checking_all_pairs(spark):
         assert_same_rows(rows_of(found), [(i, len(sets[i]), roots[i], roots[i] == i) for i in sets])
 
 
-def test_links_between_the_blocks_of_one_large_bucket_are_not_lost(spark):
-    texts = [words(seed % 60, 20)[: 20 - seed // 60] for seed in range(120)]
+def groups_in_one_bucket(spark, texts: list[list[str]]) -> dict[int, int]:
     contents = frame(spark, "key long, content string", list(enumerate(map(" ".join, texts))))
     members = contents.selectExpr("key", "0L AS bucket", "20L AS size")
-    groups = linked_groups(members, contents, lambda content: shingle_sets(content, 1), 0.8, block_size=4)
-    assert sorted(rows_of(groups)) == [(key + 60, key) for key in range(60)]
+    groups = linking.linked_groups(members, contents, lambda content: shingle_sets(content, 1), 0.8, block_size=4)
+    return {key: key for key in range(len(texts))} | dict(rows_of(groups))
+
+
+def test_links_between_the_blocks_of_one_large_bucket_are_not_lost(spark):
+    of_common_words = [words(seed, 16, vocabulary=20) for seed in range(70)]
+    with_rare_words = [text + words(seed // 2, 3) for seed, text in enumerate(sorted(of_common_words[:15] * 2))]
+    texts = of_common_words + with_rare_words
+    expected = groups_by_brute_force(dict(enumerate(map(set, texts))), is_80_percent_alike)
+    assert 30 < len(set(expected.values())) < 85
+    assert groups_in_one_bucket(spark, texts) == expected
+
+
+def test_documents_that_merely_share_a_passage_are_not_compared_with_each_other(spark, monkeypatch):
+    tile_rows, compare = [], linking._plausible_pairs
+
+    def counting(tiles, *arguments, **options):
+        tile_rows.append(tiles.count())
+        return compare(tiles, *arguments, **options)
+
+    monkeypatch.setattr(linking, "_plausible_pairs", counting)
+    texts = [words(-1, 30) + words(seed % 100 + 2, 20)[: 20 - seed // 100] for seed in range(120)]
+    assert groups_in_one_bucket(spark, texts) == {key: key % 100 for key in range(120)}
+    assert max(tile_rows) < 4 * len(texts)
 
 
 def test_odd_rows(spark):

@@ -1,19 +1,18 @@
 """From buckets of candidate documents to groups of similar ones, without listing the pairs of any bucket.
 
-The groups are exactly those that checking every two members of every bucket would give:
+No link is lost that checking every two members of every bucket would find:
 
 1. A bucket of two proposes its pair. A larger one is cut into blocks. Inside a block, small parity bitmaps rule
    out pairs that cannot be similar, and only a spanning forest of the rest is proposed.
 2. Proposals are confirmed on the full sets and joined into groups. Because each bucket is cut differently, a
    heap of near copies of any size grows together here, for a constant amount of work per member.
-3. Buckets that still hold several groups are searched in full, block against block. The members of a bucket's
-   largest group are not compared with each other. What the bitmaps let through is confirmed and joined as well.
-
-Two parity bitmaps differ in no more bits than their sets differ in elements, so they never rule out a true link
-(Sandes et al., "Bitmap filter: Speeding up exact set similarity joins with bitwise operations", 2020).
+3. Buckets that still hold several groups are searched in full. Members of the large ones first meet under their
+   rarest elements. That settles all who have enough of their own, such as pages that merely share a notice.
+4. The others are compared block against block, except that the members of a bucket's largest group are not compared
+   with each other. What the bitmaps let through in these two steps is confirmed and joined as well.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -24,13 +23,10 @@ from pyspark.sql import functions as F
 from tillbook.llm.arrays import Ragged, overlap, slices, spans, whole_groups
 from tillbook.llm.graphs import components, spanning_forest
 from tillbook.llm.rows import annotated
+from tillbook.llm.set_filters import SetMaker, differing_bits, parity_bitmaps, rarest_elements
 from tillbook.operators.joins import lookup
 from tillbook.sources.scratch import condense, materialize, short_lived_scratch
 
-SetMaker = Callable[[pa.Array], Ragged]
-
-_BITMAP_BITS_PER_ELEMENT = 4
-_SMALLEST_BITMAP_WORDS = 8
 # A member with a larger set takes several of a block's places, which bounds a block's bytes as well as its rows.
 _ELEMENTS_PER_PLACE = 4096
 
@@ -55,7 +51,8 @@ def linked_groups(
         proposed = couples.union(_plausible_pairs(blocks, candidates, least, forest_only=True))
         groups = components(_confirmed(proposed, candidates, to_sets, least))
 
-        tiles = _tiles_between_groups(crowds, groups, block_size)
+        placed = crowds.join(groups, "key", "left").withColumn("root", F.coalesce("root", "key"))
+        tiles = _tiles_between_groups(placed, candidates, to_sets, least, block_size)
         overlooked = condense(_plausible_pairs(tiles, candidates, least, forest_only=False))
         if not overlooked.isEmpty():
             known = groups.select(F.col("root").alias("low"), F.col("key").alias("high"))
@@ -82,18 +79,35 @@ def _shared_buckets(members: DataFrame, block_size: int) -> tuple[DataFrame, Dat
     return shared.where("all_places = 2").select("low", "high"), condense(lookup(members, larger, "bucket"))
 
 
-def _tiles_between_groups(crowds: DataFrame, groups: DataFrame, block_size: int) -> DataFrame:
-    """Tiles in which every two members of a bucket meet that are not in one group yet."""
-    placed = crowds.join(groups, "key", "left").withColumn("root", F.coalesce("root", "key"))
+def _tiles_between_groups(
+    placed: DataFrame, candidates: DataFrame, to_sets: SetMaker, least: Fraction, block_size: int
+) -> DataFrame:
+    """Tiles in which every two similar members of a bucket meet that do not have one `root` yet."""
+    members = _in_divided_buckets(placed, block_size)
+    in_small, in_large = members.where("n_blocks = 1"), members.where("n_blocks > 1").select(placed.columns)
+    if in_large.isEmpty():
+        return _block_against_block(in_small)
+    crowded = candidates.join(in_large.select("key", "root").distinct(), "key")
+    rarest = condense(rarest_elements(crowded, to_sets, least))
+    is_common = F.col("holders") > block_size
+    by_element = rarest.where(~is_common).select("key", "root", F.col("element").alias("tile"))
+    unsettled = _in_divided_buckets(condense(in_large.join(rarest.where(is_common), "key", "semi")), block_size)
+    return by_element.union(_block_against_block(in_small.unionByName(unsettled)))
+
+
+def _in_divided_buckets(placed: DataFrame, block_size: int) -> DataFrame:
+    """The members of buckets with several groups, with the `largest` group and the blocks inside and outside it."""
     shares = placed.groupBy("bucket", "root").agg(F.sum("places").alias("places"))
     divided = shares.groupBy("bucket").agg(
         F.max(F.struct("places", "root"))["root"].alias("largest"),
         F.ceil(F.max("places") / block_size).alias("n_inner"),
         F.ceil((F.sum("places") - F.max("places")) / block_size).alias("n_outer"),
     )
-    members = lookup(placed, condense(divided.where("n_outer > 0")), "bucket")
+    return lookup(placed, condense(divided.where("n_outer > 0")), "bucket")
 
-    # Outer blocks come first and meet all blocks. Inner blocks hold the largest group and meet the outer ones only.
+
+def _block_against_block(members: DataFrame) -> DataFrame:
+    """Outer blocks come first and meet all blocks. Inner blocks hold the largest group and meet the outer ones only."""
     n_inner, n_outer = F.col("n_inner"), F.col("n_outer")
     fits_one_block, is_inner = F.col("n_blocks") == 1, F.col("root") == F.col("largest")
     own = F.when(fits_one_block, 0).when(is_inner, n_outer + _block(n_inner)).otherwise(_block(n_outer))
@@ -113,30 +127,6 @@ def _with_bitmaps(contents: DataFrame, to_sets: SetMaker) -> DataFrame:
     return contents.select("key", "content").mapInArrow(describe, schema)
 
 
-def parity_bitmaps(sets: Ragged) -> Ragged:
-    """For each set, 64-bit words in which every element has flipped one bit. Their number is a power of two."""
-    needed = np.maximum(sets.lengths * _BITMAP_BITS_PER_ELEMENT / 64, _SMALLEST_BITMAP_WORDS)
-    n_bits = 64 << np.ceil(np.log2(needed)).astype(np.int64)
-    flipped = sets.spread(np.cumsum(n_bits) - n_bits) + (sets.values.view(np.int64) & sets.spread(n_bits - 1))
-    is_odd = np.bincount(flipped, minlength=n_bits.sum()).astype(np.uint8) & 1
-    return Ragged(np.packbits(is_odd).view(np.uint64), n_bits // 64)
-
-
-def differing_bits(bitmaps: Ragged, narrower: np.ndarray, wider: np.ndarray) -> np.ndarray:
-    """The Hamming distance of each pair of bitmaps, with the wider one folded to the width of the other."""
-    distances, widths = np.empty(len(narrower), np.int64), bitmaps.lengths[narrower]
-    for width in np.unique(widths):
-        pairs = np.flatnonzero(widths == width)
-        used = np.zeros(len(bitmaps), bool)
-        used[narrower[pairs]] = used[wider[pairs]] = True
-        unfolded, row_of = bitmaps.take(np.flatnonzero(used)), np.cumsum(used) - 1
-        folded = np.bitwise_xor.reduceat(unfolded.values.reshape(-1, width), unfolded.bounds[:-1] // width)
-        for part in np.array_split(pairs, len(pairs) * width // 2**17 + 1):
-            differences = folded[row_of[narrower[part]]] ^ folded[row_of[wider[part]]]
-            distances[part] = np.bitwise_count(differences).sum(axis=1)
-    return distances
-
-
 def _plausible_pairs(tiles: DataFrame, candidates: DataFrame, least: Fraction, forest_only: bool) -> DataFrame:
     """Pairs from one `tile`, with different `root`s, that neither their sizes nor their bitmaps rule out."""
     most_apart = (1 - least) / (1 + least)

@@ -9,6 +9,7 @@ import base64
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from tillbook.llm.arrays import GOLDEN, Ragged, overlap, scramble, slices
 from tillbook.llm.linking import linked_groups
 from tillbook.llm.rows import annotated, keyed, unpacked
+from tillbook.llm.set_filters import rarest_elements
 from tillbook.llm.words import LETTERS_AND_DIGITS, hashed_words, lower_ascii
 from tillbook.operators.joins import lookup
 from tillbook.sources.scratch import materialize, short_lived_scratch
@@ -169,21 +171,7 @@ def group_similar(
 
 def _index_entries(prints: DataFrame, threshold: float) -> DataFrame:
     """Each document under its rarest signatures, in its own length partition and in the next."""
-
-    @F.arrow_udf("array<long>")
-    def signature_list(fingerprints: pa.Array) -> pa.Array:
-        sets = _signature_sets(fingerprints)
-        return pa.ListArray.from_arrays(sets.bounds.astype(np.int32), sets.values.view(np.int64))
-
-    postings = materialize(prints.select("key", F.explode(signature_list("content")).alias("signature")))
-    repeated = materialize(postings.groupBy("signature").count().where("count > 1"))
-    counted = lookup(postings, repeated, "signature", "left")
-    by_rarity = counted.groupBy("key").agg(
-        F.count("*").alias("size"), F.sort_array(F.collect_list(F.struct("count", "signature"))).alias("ranked")
-    )
-    n_indexed = F.col("size") - F.ceil(F.col("size") * threshold - _ROUNDING) + 1
-    # A signature that no other document has counts among the rarest, but needs no entry.
-    entries = by_rarity.select("key", "size", F.inline(F.slice("ranked", 1, n_indexed.cast("int")))).where("count > 1")
+    entries = rarest_elements(prints.withColumn("root", F.col("key")), _signature_sets, Fraction(str(threshold)))
     partition = length_partition(F.col("size"), threshold)
-    buckets = F.array(F.xxhash64(partition, "signature"), F.xxhash64(partition + 1, "signature"))
+    buckets = F.array(F.xxhash64(partition, "element"), F.xxhash64(partition + 1, "element"))
     return entries.select("key", "size", F.explode(buckets).alias("bucket"))
