@@ -18,7 +18,7 @@ from tests.support import AS_IF_LARGE, assert_same_rows, frame, rows_of, setting
 from tillbook.llm import linking
 from tillbook.llm.arrays import Ragged, overlap, scramble
 from tillbook.llm.near_duplicates import banding, mark_near_duplicates, min_max_signatures, shingle_sets
-from tillbook.llm.set_filters import differing_bits, parity_bitmaps
+from tillbook.llm.set_filters import as_fraction, differing_bits, parity_bitmaps
 
 
 def shingles(text: str, width: int) -> set[tuple]:
@@ -48,6 +48,10 @@ def test_the_bands_keep_the_miss_rate(threshold):
     assert (1 - threshold**length) ** n_bands <= 1e-6
 
 
+def test_thresholds_become_small_exact_ratios():
+    assert [as_fraction(threshold).as_integer_ratio() for threshold in (0.8, 2 / 3, 1)] == [(4, 5), (2, 3), (1, 1)]
+
+
 def test_bitmaps_never_overstate_a_difference_and_come_close_to_it():
     pool = scramble(np.arange(1, 3000))
     sets = [pool[start : start + size] for size in (100, 128, 129, 500, 520, 2000) for start in (0, 10)]

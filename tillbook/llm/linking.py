@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tillbook.llm.arrays import Ragged, overlap, slices, spans, whole_groups
 from tillbook.llm.graphs import components, spanning_forest
 from tillbook.llm.rows import annotated
-from tillbook.llm.set_filters import SetMaker, differing_bits, parity_bitmaps, rarest_elements
+from tillbook.llm.set_filters import SetMaker, as_fraction, differing_bits, parity_bitmaps, rarest_elements
 from tillbook.operators.joins import lookup
 from tillbook.sources.scratch import condense, materialize, short_lived_scratch
 
@@ -40,7 +40,7 @@ def linked_groups(
     `members` has `bucket`, `key` and the `size` of the document's set. `contents` has one row per `key`, whose
     `content` becomes a sorted set of 64-bit hashes through `to_sets`. A task holds two blocks at a time.
     """
-    least = Fraction(str(threshold))
+    least = as_fraction(threshold)
     with short_lived_scratch() as keep:
         couples, crowds = _shared_buckets(members, block_size)
         in_couples = couples.select(F.explode(F.array("low", "high")).alias("key"))

@@ -23,6 +23,11 @@ _BITMAP_BITS_PER_ELEMENT = 4
 _SMALLEST_BITMAP_WORDS = 8
 
 
+def as_fraction(threshold: float) -> Fraction:
+    """The ratio of small whole numbers that a threshold stands for, so that a pair exactly at it is never lost."""
+    return Fraction(threshold).limit_denominator(10_000)
+
+
 def rarest_elements(contents: DataFrame, to_sets: SetMaker, least: Fraction) -> DataFrame:
     """For each `key`, just enough of its rarest elements that two sets of `least` similarity have one in common.
 

@@ -9,7 +9,6 @@ import base64
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 from tillbook.llm.arrays import GOLDEN, Ragged, overlap, scramble, slices
 from tillbook.llm.linking import linked_groups
 from tillbook.llm.rows import annotated, keyed, unpacked
-from tillbook.llm.set_filters import rarest_elements
+from tillbook.llm.set_filters import as_fraction, rarest_elements
 from tillbook.llm.words import LETTERS_AND_DIGITS, hashed_words, lower_ascii
 from tillbook.operators.joins import lookup
 from tillbook.sources.scratch import materialize, short_lived_scratch
@@ -171,7 +170,7 @@ def group_similar(
 
 def _index_entries(prints: DataFrame, threshold: float) -> DataFrame:
     """Each document under its rarest signatures, in its own length partition and in the next."""
-    entries = rarest_elements(prints.withColumn("root", F.col("key")), _signature_sets, Fraction(str(threshold)))
+    entries = rarest_elements(prints.withColumn("root", F.col("key")), _signature_sets, as_fraction(threshold))
     partition = length_partition(F.col("size"), threshold)
     buckets = F.array(F.xxhash64(partition, "element"), F.xxhash64(partition + 1, "element"))
     return entries.select("key", "size", F.explode(buckets).alias("bucket"))
