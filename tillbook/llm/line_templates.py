@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -126,16 +126,22 @@ def drop_recurring_lines(
         dropped = recurring.where("key != first_key") if keep_first else recurring
         per_document = keep(dropped.groupBy("key").agg(F.sort_array(F.collect_list("line")).alias("dropped")))
 
-    affected = F.col("dropped").isNotNull()
-    split = annotated(rows, per_document, "left").withColumn("lines", F.when(affected, F.split("row.text", "\n")))
-    staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
-    rejoined = F.array_join(F.transform(staying, lambda line: F.col("lines")[line]), "\n")
-    cleaned = split.withColumn("text", F.when(affected, rejoined).otherwise(F.col("row.text")))
+    text = F.when(F.col("dropped").isNull(), F.col("row.text")).otherwise(_without_lines("row.text", "dropped"))
+    cleaned = annotated(rows, per_document, "left").withColumn("text", text)
     return unpacked(
         cleaned, text="text", n_chars=F.length("text").cast("long"), dropped_lines=F.coalesce("dropped", F.array())
     )
 
 
+def _without_lines(text: str, dropped: str) -> Column:
+    def rejoin(lines: Column) -> Column:
+        staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
+        return F.array_join(F.transform(staying, lambda line: lines[line]), "\n")
+
+    # As a function's argument the text is split once. As a column, a later filter would split it again for each line.
+    return F.transform(F.array(F.split(text, "\n")), rejoin)[0]
+
+
 def _parsed_lines(texts: DataFrame, tree: TemplateTree) -> DataFrame:
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
