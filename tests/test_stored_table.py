@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import frame, rows_of, settings, stopping_before_commit
 from tillbook.sources.files import Location
-from tillbook.sources.scratch import materialize, shared_folder, short_lived_scratch, successive_passes
+from tillbook.sources.scratch import condense, materialize, shared_folder, short_lived_scratch, successive_passes
 
 
 @pytest.fixture
@@ -166,3 +166,12 @@ def test_a_pass_is_removed_once_the_next_is_written_and_a_kept_result_outlasts_i
         assert not is_on_disk(first) and is_on_disk(second)
         result = keep(second)
     assert not is_on_disk(second) and result.count() == 2
+
+
+def test_condensed_files_follow_the_bytes_and_neither_the_tasks_nor_the_cores(spark):
+    n_cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(n_cores * 80_000, numPartitions=n_cores * 8).selectExpr("id", "xxhash64(id) AS noise")
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k"}):
+        few, many = condense(rows.where("id % 1000 = 0")), condense(rows)
+    assert (few.count(), many.distinct().count()) == (n_cores * 80, n_cores * 80_000)
+    assert len(few.inputFiles()) <= 2 and len(many.inputFiles()) >= n_cores * 3

@@ -60,8 +60,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def condense(rows: DataFrame) -> DataFrame:
-    """`materialize` for rows that are far fewer than those they come from: a file per core, not a tiny one per task."""
-    return materialize(rows.repartition(rows.sparkSession.sparkContext.defaultParallelism))
+    """`materialize` for rows that may be far fewer than those they come from, without a tiny file for every task.
+
+    The rows are dealt into one part per core. Adaptive execution then merges small parts and splits large ones,
+    so the number of files and of writing tasks follows the bytes.
+    """
+    return materialize(rows.hint("rebalance", rows.sparkSession.sparkContext.defaultParallelism))
 
 
 def successive_passes() -> Store:
