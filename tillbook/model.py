@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
@@ -20,6 +21,8 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from tillbook.functions.dates import within
+
 ID = LongType()
 TEXT = StringType()
 DAY = DateType()
@@ -224,6 +227,19 @@ class Tables:
         """The same bundle with other rows for one table, and nothing that was summed from the old ones."""
         return Tables(lambda wanted: rows if wanted == table else self[wanted])
 
+    def during(self, date_from: date, date_to: date) -> Tables:
+        """The same bundle with only the sales and stock counts of a period, both ends included.
+
+        Unlike a filter on a report's result, this also limits the jobs that the report runs first, such as
+        the search for hot keys.
+        """
+        days = {SALES: "sale_dt", SNAPSHOTS: "snapshot_dt"}
+
+        def open_table(table: Table) -> DataFrame:
+            return self[table].where(within(days[table], date_from, date_to)) if table in days else self[table]
+
+        return Tables(open_table)
+
     def __getitem__(self, table: Table) -> DataFrame:
         if table.name not in self._opened:
             self._opened[table.name] = self._open_table(table)

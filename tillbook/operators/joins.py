@@ -36,7 +36,8 @@ def salted_join(
     """A `lookup` by shuffle. A first job looks for hot keys.
 
     Their rows are then spread over many tasks, each of which gets a copy of the table's row. With `hashed`,
-    each task holds its part of a narrow table in memory, so that `rows` need not be sorted.
+    each task holds its part of a narrow table in memory, so that `rows` need not be sorted. A filter on the
+    result comes too late for the first job, so filter `rows` instead, as `Tables.during` does.
     """
 
     def build_side(side: DataFrame) -> DataFrame:
