@@ -48,6 +48,17 @@ def test_gaps_cover_exactly_the_bytes_that_gave_no_record(level, reason):
     assert gaps[1].reason == reason
 
 
+@pytest.mark.parametrize("level", [0, 6])
+def test_a_file_gzipped_as_a_whole_gives_each_record_before_its_cut_once(level):
+    whole = gzip.compress(b"".join(records(None)), level)
+    cut = whole[: len(whole) * 3 // 4]
+    blocks, gaps = read(cut)
+    assert blocks == BLOCKS[:2]
+    assert (gaps[0].offset, gaps[-1].end, gaps[0].reason) == (0, len(cut), "gzip member is cut off")
+    blocks, gaps = read(cut + records(3)[3])
+    assert blocks == [*BLOCKS[:2], BLOCKS[3]] and gaps[-1].end == len(cut)
+
+
 def test_wrong_lengths_and_oversize_records_are_quarantined():
     plain = b"".join(records(None))
     for length in (b"5", b"99999999999", b"-1", b"many"):

@@ -94,11 +94,11 @@ def write_warc(
 
 
 def read_warc(spark: SparkSession, folder: str, max_record_bytes: int = 2**30) -> Archive:
-    """The intact records of all `*.warc` and `*.warc.gz` files under `folder`, and a log of the bytes that gave none.
+    """The intact records of all `*.warc` and `*.warc.gz` files under `folder`, and a log of the damaged bytes.
 
-    Damage never stops the job or costs a later record: see `warc_records.salvage`. Files are streamed, one record or
-    gzip member at a time; one above `max_record_bytes` is logged as a gap. Headers that a record lacks give nulls.
-    An empty file or folder gives no rows.
+    Damage never stops the job, and costs only its own record or the rest of its gzip member: see
+    `warc_records.salvage`. Files are streamed, one record or member at a time; one above `max_record_bytes` is logged
+    as a gap. Headers that a record lacks give nulls. An empty file or folder gives no rows.
     """
     schema = StructType.fromDDL(_ENTRIES)
     arrow_schema = to_arrow_schema(schema)

@@ -5,7 +5,8 @@ import hashlib
 import io
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import takewhile
 from typing import BinaryIO, NamedTuple
 
 _BLANK_LINE = b"\r\n\r\n"
@@ -37,7 +38,7 @@ class Record(NamedTuple):
 
 
 class Gap(NamedTuple):
-    """Bytes from `offset` up to `end` that gave no record, with the first check that failed there."""
+    """Quarantined bytes from `offset` up to `end`, with the first check that failed there."""
 
     offset: int
     end: int
@@ -45,7 +46,11 @@ class Gap(NamedTuple):
 
 
 class _Damaged(Exception):
-    pass
+    """A failed check, with the `intact` records that the same gzip member held before the damage."""
+
+    def __init__(self, reason: str, intact: Sequence[Record] = ()):
+        super().__init__(reason)
+        self.intact = intact
 
 
 def format_record(headers: Mapping[str, object], block: bytes, compression_level: int | None) -> bytes:
@@ -62,8 +67,17 @@ def salvage(stream: BinaryIO, max_record_bytes: int, allow_members: bool = True)
 
     A record counts if its member's checksum, its header, its length and its digests hold. After a failed check,
     reading goes on at the next byte that could start a member or a version line, until one of those passes.
+
+    A damaged member of many records, such as a file that was gzipped as a whole and then cut off, is a gap as well.
+    It still gives the records before the damage, as far as their own block digests vouch for them.
     """
     size, position, gap = stream.seek(0, io.SEEK_END), 0, None
+    # Where a damaged member stored its records uncompressed, the search comes upon the rescued ones again.
+    rescued: set[tuple] = set()
+
+    def is_new(item: Record | Gap) -> bool:
+        return not rescued or isinstance(item, Gap) or tuple(item.headers.items()) not in rescued
+
     while position < size:
         stream.seek(position)
         is_member = allow_members and stream.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
@@ -74,13 +88,15 @@ def salvage(stream: BinaryIO, max_record_bytes: int, allow_members: bool = True)
             else:
                 found = [_read_record(stream, size, max_record_bytes)]
         except _Damaged as damage:
+            yield from (record._replace(offset=position) for record in damage.intact)
+            rescued.update(tuple(record.headers.items()) for record in damage.intact)
             gap = gap or Gap(position, size, str(damage))
             position = _next_start(stream, position + 1, _MEMBER_OR_VERSION_LINE if allow_members else _VERSION_LINE)
             continue
         if gap:
             yield gap._replace(end=position)
         position, gap = stream.tell(), None
-        yield from found
+        yield from found if is_member else filter(is_new, found)
     if gap:
         yield gap
 
@@ -101,11 +117,11 @@ def _read_member(stream: BinaryIO, max_record_bytes: int) -> list[Record | Gap]:
     offset, inflater, content = stream.tell(), zlib.decompressobj(_GZIP_FORMAT), io.BytesIO()
     while not inflater.eof:
         if not (compressed := stream.read(_READ_BYTES)):
-            raise _Damaged("gzip member is cut off")
+            raise _Damaged("gzip member is cut off", _before_damage(content, max_record_bytes))
         try:
             content.write(inflater.decompress(compressed))
         except zlib.error as error:
-            raise _Damaged("gzip member is corrupt") from error
+            raise _Damaged("gzip member is corrupt", _before_damage(content, max_record_bytes)) from error
         if content.tell() > max_record_bytes:
             raise _Damaged("gzip member is too large")
     end = stream.seek(-len(inflater.unused_data), io.SEEK_CUR)
@@ -113,6 +129,13 @@ def _read_member(stream: BinaryIO, max_record_bytes: int) -> list[Record | Gap]:
     return [Gap(offset, end, item.reason) if isinstance(item, Gap) else item._replace(offset=offset) for item in found]
 
 
+def _before_damage(content: BinaryIO, max_record_bytes: int) -> list[Record]:
+    """The verified records that a damaged member starts with. A member of one record stands or falls as a whole."""
+    found = salvage(content, max_record_bytes, allow_members=False)
+    verified = list(takewhile(lambda item: isinstance(item, Record) and "warc-block-digest" in item.headers, found))
+    return verified if len(verified) > 1 else []
+
+
 def _read_record(stream: BinaryIO, size: int, max_record_bytes: int) -> Record:
     offset = stream.tell()
     if stream.read(_START_BYTES) not in _VERSION_LINES:
