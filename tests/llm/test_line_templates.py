@@ -1,3 +1,5 @@
+from itertools import product
+
 import pytest
 
 from tests.llm.corpus import (
@@ -43,10 +45,38 @@ def test_templates_go_and_content_stays_however_the_leaves_are_counted(spark, li
     assert sorted(found) == expected
 
 
-def test_a_few_lines_of_a_large_leaf_that_agree_by_chance_are_no_template(spark):
+def dropped_texts(spark, texts: list[str], **tree) -> set[str]:
+    cleaned = drop_recurring_lines(documents(spark, enumerate(texts)), tree=TemplateTree(**tree))
+    return {texts[n] for (n,) in rows_of(cleaned.where("size(dropped_lines) > 0").select("doc_id"))}
+
+
+@pytest.mark.parametrize("lines_per_task", [10_000, 200])
+def test_rare_templates_go_beside_a_hot_one(spark, lines_per_task):
+    # Made-up bylines. The regulars' names are more frequent in the leaf than the rare templates' own words.
+    regulars, guests = words(1, 10), words(2, 5)
+    hot = [f"Posted by {name} in the {place} forum today" for name in regulars for place in words(3, 300)]
+    rare = [f"Posted by {name} on our members only board" for name in guests]
+    rare += [f"Posted by {name} in the old reading room" for name in regulars[:5]]
+    rare += [f"Posted by {name} from a small mobile phone" for name in [regulars[0], *guests[:4]]]
+    rare += [f"Posted by {name} {' '.join(words(100 + n, 5))}" for n in range(150) for name in regulars[5:]]
+    too_few = [f"Posted by {name} under an assumed pen name" for name in guests[:4]]
+    assert dropped_texts(spark, hot + rare + too_few, lines_per_task=lines_per_task) == {*hot, *rare}
+
+
+def test_five_lines_are_a_template_in_a_large_leaf_too(spark):
     texts = [f"It is {' '.join(words(n, 4))}" for n in range(700)]
-    texts += ["It is a {} of {}".format(*words(n, 2)) for n in range(5)]
-    assert drop_recurring_lines(documents(spark, enumerate(texts))).where("size(dropped_lines) > 0").isEmpty()
+    templated = ["It is a {} of {}".format(*words(n, 2)) for n in range(5)]
+    assert dropped_texts(spark, texts + templated) == set(templated)
+
+
+@pytest.mark.parametrize("lines_per_task", [10_000, 200])
+def test_a_few_lines_of_a_large_leaf_that_agree_by_chance_are_no_template(spark, lines_per_task):
+    # Every pair of common words is in six lines, just as often as their own frequencies predict.
+    common = "a of the to in and for on with as at by from or not".split()
+    pairs = list(product(common, repeat=2)) * 6
+    texts = ["It is {} {} {} {} {}".format(*pair, *words(n, 3)) for n, pair in enumerate(pairs)]
+    templated = [f"It is not for {name} anymore, sorry" for name in words(-1, 5)]
+    assert dropped_texts(spark, texts + templated, lines_per_task=lines_per_task) == set(templated)
 
 
 def test_odd_rows_and_keeping_the_first(spark):

@@ -4,30 +4,35 @@ Lines are parsed with the fixed-depth tree of log parsers (He et al., "Drain", 2
 number of tokens and the next levels are its leading tokens, so only lines of one leaf are ever compared. Tokens
 with a digit, `@` or `/` are variable fields from the start. The other fields are learnt in each leaf from how many
 of its distinct lines have each token at each position. Unlike merging line by line, these counts do not depend on
-the order of the input and can be summed over tasks, so a leaf of any size gives the same templates.
+the order of the input and can be summed over tasks, so a leaf of any size gives the same templates. The lines of
+a leaf's largest templates are then set aside and the rest are counted anew. When that finds no more, lines with a core
+of tokens that only they have become a leaf of their own, and are learnt from as if the others were not there.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from tillbook.llm.arrays import GOLDEN, Ragged, scramble, slices, spans, whole_groups
 from tillbook.llm.rows import annotated, keyed, unpacked
 from tillbook.llm.words import byte_class, hashed_words, in_class
-from tillbook.operators.joins import lookup, salted_join
+from tillbook.operators.joins import lookup, salted_join, stack
 from tillbook.sources.scratch import condense, materialize, short_lived_scratch
 
 _MARKS_A_FIELD = byte_class(b"0123456789@/")
 _WILDCARD = 0
 # A token is only compared with those at the same position of the same leaf, for which a short code is enough.
 _TOKEN_CODE = np.dtype("<u2")
-_TEMPLATES = StructType([StructField(name, LongType()) for name in ("shape", "template", "leaf_size")])
+_CANDIDATES = "leaf long, shape long, leaf_size long, template long, rarest long, log_expected double, is_core boolean"
+# No word makes up more of ordinary prose than this. A token that is more frequent in a leaf is not so by chance.
+_COMMONEST_WORD = 0.1
 
 
 @dataclass(frozen=True)
@@ -35,15 +40,18 @@ class TemplateTree:
     """How lines become templates.
 
     `depth` leading tokens choose the leaf. Fields are generalised only while a share of `similarity` of the tokens
-    stays constant. A learnt template also needs two constant tokens beyond the leading ones, and `min_leaf_share`
-    of its leaf's distinct lines, so that prose with a few common words in the same places is left alone. Leaves
-    of more than `lines_per_task` distinct lines are counted across tasks; that setting changes no result.
+    stays constant. A learnt template also needs two constant tokens beyond the leading ones. Prose with a few common
+    words in the same places is left alone: lines form a template if the probability that so many would share its
+    tokens by accident is below `chance`. That test is waived for a template with a token of its own, or with
+    `evident_share` of its leaf's distinct lines. Leaves of more than `lines_per_task` distinct lines are counted
+    across tasks; that setting changes no result.
     """
 
     depth: int = 2
     similarity: float = 0.5
-    min_leaf_share: float = 0.01
+    evident_share: float = 0.01
     lines_per_task: int = 200
+    chance: float = 1e-4
 
     def parse(self, lines: pa.Array) -> tuple[np.ndarray, np.ndarray, Ragged]:
         """Per line: its leaf, its shape (a hash of the line with evident fields masked) and its token codes."""
@@ -59,31 +67,83 @@ class TemplateTree:
         codes = np.where(is_field, _WILDCARD, np.maximum(tokens.values.astype(_TOKEN_CODE), 1))
         return leaves.view(np.int64), tokens.sums(placed).view(np.int64), Ragged(codes, tokens.lengths)
 
-    def generalise(self, shapes: pa.RecordBatch, common: pa.Table | None = None) -> pa.RecordBatch:
-        """The templates of those distinct lines that have fields.
+    def candidates(self, shapes: pa.RecordBatch, tokens: Ragged, support: np.ndarray) -> pa.RecordBatch:
+        """The templates that each distinct line may have, and the core under which it may be regrouped.
 
-        A token's support is the number of lines in its leaf that have it at its position. The best supported tokens
-        of a line, as many as must stay constant, set the mark; a token with half of that or less is a field.
-        `shapes` are whole leaves, or part of one leaf whose `common` cells and their `support` are given.
+        A token's `support` is the number of lines in its leaf that have it at its position. The best supported tokens
+        of a line, as many as must stay constant, set the mark; a token with half of that or less is a field. The best
+        supported field then sets the mark of the next candidate, in case the tokens so far are merely common words.
+        A field may also hold common words, so each candidate is tried again without the tokens of twice its mark.
+        `rarest` is the least support of a constant token, and `log_expected` the logarithm of the number of lines
+        that would have all constant tokens if these were independent.
         """
-        tokens = Ragged.of_bytes(shapes["tokens"], _TOKEN_CODE)
-        leaves, positions = shapes["leaf"].to_numpy().view(np.uint64), tokens.positions()
-        if common is None:
+        leaves, positions, firsts = shapes["leaf"].to_numpy().view(np.uint64), tokens.positions(), tokens.bounds[:-1]
+        lines = {"leaf": shapes["leaf"], "shape": shapes["shape"], "leaf_size": support[firsts]}
+        log_shares = np.log(np.minimum(support / tokens.spread(support[firsts]), _COMMONEST_WORD))
+        support, is_leading = np.where(tokens.values == _WILDCARD, 0, support), positions < self.depth
+        n_constant = np.clip(np.ceil(self.similarity * tokens.lengths).astype(np.int64), self.depth + 2, tokens.lengths)
+        ascending = support[np.lexsort((support, tokens.spread(np.arange(len(tokens)))))]
+        mark, found = ascending[tokens.bounds[1:] - n_constant], []
+
+        def propose(is_field: np.ndarray, rarest: np.ndarray, applies: np.ndarray, is_core: bool = False) -> None:
+            templates = leaves + tokens.sums(_hash_at(np.where(is_field, _WILDCARD, tokens.values), positions))
+            log_share = tokens.sums(np.where(is_field | is_leading, 0, log_shares))
+            candidate = {
+                "template": (scramble(templates) if is_core else templates).view(np.int64),
+                "rarest": rarest,
+                "log_expected": np.log(lines["leaf_size"]) + log_share,
+                "is_core": np.full(len(tokens), is_core),
+            }
+            found.append(pa.record_batch({**lines, **candidate}).filter(applies))
+
+        n_core, core_support = _commonest_support(Ragged(support, tokens.lengths), lines["leaf_size"])
+        propose(support != tokens.spread(core_support), core_support, n_core > 1, is_core=True)
+        while np.any(mark > 1):
+            is_rare, is_common = 2 * support <= tokens.spread(mark), ~is_leading & (support >= 2 * tokens.spread(mark))
+            n_rare, n_common = tokens.sums(is_rare), tokens.sums(is_common)
+            rarest = ascending[firsts + np.minimum(n_rare, tokens.lengths - 1)]
+            propose(is_rare, rarest, (mark > 1) & (n_rare > 0))
+            enough_stay = tokens.lengths - n_rare - n_common >= n_constant
+            propose(is_rare | is_common, rarest, (mark > 1) & (n_common > 0) & enough_stay)
+            mark = np.where(n_rare > 0, ascending[firsts + n_rare - 1], 0)
+        return pa.concat_batches(found)
+
+    def is_established(self, found: pd.DataFrame | DataFrame, log: Callable) -> pd.Series | Column:
+        """Whether a candidate's `n_lines` agree by more than chance, by the bound (e * expected / n) ** n."""
+        n_lines = found["n_lines"]
+        is_evident = n_lines >= found["leaf_size"] * self.evident_share
+        is_unlikely = n_lines * (1 + found["log_expected"] - log(n_lines)) < math.log(self.chance)
+        return (n_lines > 1) & ((n_lines == found["rarest"]) | (~found["is_core"] & (is_evident | is_unlikely)))
+
+    def generalise(self, shapes: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """Pass by pass over whole leaves, the `shape` of each line with every established `template` that it has."""
+        while len(shapes):
             _, cell_of, counts = np.unique(_cells(shapes).values, return_inverse=True, return_counts=True)
-            support = counts[cell_of]
-        else:
-            found_at = pc.index_in(_cells(shapes).values, common["cell"])
-            support = common["support"].take(found_at).fill_null(0).to_numpy()
+            found = self.candidates(shapes, Ragged.of_bytes(shapes["tokens"], _TOKEN_CODE), counts[cell_of]).to_pandas()
+            found["n_lines"] = found.groupby("template")["shape"].transform("size")
+            found = found[self.is_established(found, np.log)]
+            chosen = found[~found["is_core"]]
+            yield pa.record_batch({name: chosen[name].to_numpy(np.int64) for name in ("shape", "template")})
 
-        constant_support = Ragged(np.where(tokens.values == _WILDCARD, 0, support), tokens.lengths)
-        n_constant = np.clip(np.ceil(self.similarity * tokens.lengths).astype(np.int64), self.depth + 2, tokens.lengths)
-        ascending = np.lexsort((constant_support.values, tokens.spread(np.arange(len(tokens)))))
-        mark = constant_support.values[ascending[tokens.bounds[1:] - n_constant]]
-        is_field = 2 * constant_support.values <= tokens.spread(mark)
-        templates = leaves + tokens.sums(_hash_at(np.where(is_field, _WILDCARD, tokens.values), positions))
-        leaf_sizes = support[tokens.bounds[:-1]]
-        found = pa.record_batch([shapes["shape"], templates.view(np.int64), leaf_sizes], _TEMPLATES.names)
-        return found.filter((mark > 0) & (tokens.sums(is_field) > 0))
+            settled = chosen[_is_settled(chosen, chosen.groupby("leaf")["n_lines"].transform("max"))]
+            moved = found[~found["leaf"].isin(chosen["leaf"])]
+            left = shapes.filter(np.isin(shapes["leaf"], found["leaf"]) & ~np.isin(shapes["shape"], settled["shape"]))
+            cores = pa.array(moved["template"]).take(pc.index_in(left["shape"], pa.array(moved["shape"])))
+            shapes = left.drop_columns("leaf").append_column("leaf", pc.coalesce(cores, left["leaf"]))
+
+
+def _commonest_support(support: Ragged, leaf_sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per line: the most tokens that have one and the same support, above 1 and below the leaf's size; and that."""
+    shared = support.where((support.values > 1) & (support.values < support.spread(leaf_sizes)))
+    base, best = leaf_sizes.max(), np.zeros(len(support), np.int64)
+    pairs, n_tokens = np.unique(shared.spread(np.arange(len(shared))) * base + shared.values, return_counts=True)
+    np.maximum.at(best, pairs // base, n_tokens * base + pairs % base)
+    return np.divmod(best, base)
+
+
+def _is_settled(chosen: pd.DataFrame | DataFrame, largest: pd.Series | Column) -> pd.Series | Column:
+    """Whether a template leaves its leaf. One far below the `largest` stays if the larger may hide lines of it."""
+    return (2 * chosen["n_lines"] > largest) | (chosen["n_lines"] == chosen["rarest"])
 
 
 def _cells(shapes: pa.RecordBatch) -> Ragged:
@@ -118,13 +178,14 @@ def drop_recurring_lines(
         lines = materialize(_parsed_lines(rows.select("key", F.col("row.text").cast("string").alias("text")), tree))
         learnt = condense(_learnt_templates(lines, min_documents, tree))
         matched = lookup(lines.select("key", "line", "shape"), learnt, "shape", "left")
-        templated = materialize(matched.select("key", "line", F.coalesce("template", "shape").alias("template")))
+        template = F.explode(F.coalesce("templates", F.array("shape")))
+        templated = materialize(matched.select("key", "line", template.alias("template")))
 
         uses = templated.select("template", "key").distinct()
         spread = uses.groupBy("template").agg(F.count("*").alias("n_documents"), F.min("key").alias("first_key"))
         recurring = lookup(templated, condense(spread.where(F.col("n_documents") >= min_documents)), "template")
         dropped = recurring.where("key != first_key") if keep_first else recurring
-        per_document = keep(dropped.groupBy("key").agg(F.sort_array(F.collect_list("line")).alias("dropped")))
+        per_document = keep(dropped.groupBy("key").agg(F.sort_array(F.collect_set("line")).alias("dropped")))
 
     text = F.when(F.col("dropped").isNull(), F.col("row.text")).otherwise(_without_lines("row.text", "dropped"))
     cleaned = annotated(rows, per_document, "left").withColumn("text", text)
@@ -156,46 +217,61 @@ def _parsed_lines(texts: DataFrame, tree: TemplateTree) -> DataFrame:
 
 
 def _learnt_templates(lines: DataFrame, min_documents: int, tree: TemplateTree) -> DataFrame:
-    """The `template` of each `shape` that shares one with other shapes."""
+    """The `templates` of each `shape` that shares any with other shapes."""
     leaves = lines.groupBy("leaf").agg(F.count("*").alias("n_lines"), (F.min("shape") < F.max("shape")).alias("varies"))
     varied = condense(leaves.where(F.col("varies") & (F.col("n_lines") >= min_documents)).select("leaf"))
     shapes = condense(salted_join(lines.select("leaf", "shape", "tokens"), varied, ["leaf"], hashed=True).distinct())
-    sizes = shapes.groupBy("leaf").agg(F.count("*").alias("leaf_size"))
-    large = condense(sizes.where(F.col("leaf_size") > tree.lines_per_task))
 
     def generalise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(tree.generalise, whole_groups(slices(batches), "leaf"))
-
-    in_small = lookup(shapes, large, "leaf", "anti").repartition("leaf").sortWithinPartitions("leaf")
-    from_large = _templates_of_large_leaves(lookup(shapes, large, "leaf"), tree)
-    templates = condense(in_small.mapInArrow(generalise, _TEMPLATES).union(from_large))
-    needed = F.greatest(F.lit(2), F.col("leaf_size") * tree.min_leaf_share)
-    established = templates.groupBy("template", "leaf_size").count().where(F.col("count") >= needed)
-    return lookup(templates.drop("leaf_size"), established.select("template"), "template", "semi")
+        for whole_leaves in whole_groups(slices(batches), "leaf"):
+            yield from tree.generalise(whole_leaves)
+
+    # A pass takes lines from every large leaf that has a template or a core, and is the last for the others.
+    in_small, from_large, is_template = [], [], ~F.col("is_core")
+    while True:
+        large = condense(shapes.groupBy("leaf").count().where(F.col("count") > tree.lines_per_task).select("leaf"))
+        in_small.append(lookup(shapes, large, "leaf", "anti"))
+        if large.isEmpty():
+            break
+        found = _templates_of_large_leaves(lookup(shapes, large, "leaf", "semi"), tree)
+        from_large.append(found.where(is_template).select("shape", "template"))
+        largest = condense(found.groupBy("leaf").agg(F.max(F.when(is_template, F.col("n_lines"))).alias("largest")))
+        ranked = lookup(found, largest, "leaf")
+        settled = ranked.where(is_template & _is_settled(ranked, F.col("largest"))).select("shape")
+        moved = ranked.where("largest IS NULL").select("shape", F.col("template").alias("core"))
+        left = lookup(shapes, largest, "leaf", "semi").join(settled, "shape", "anti").join(moved, "shape", "left")
+        shapes = condense(left.select(F.coalesce("core", "leaf").alias("leaf"), "shape", "tokens"))
+
+    by_leaf = stack(in_small).repartition("leaf").sortWithinPartitions("leaf")
+    learnt = stack([by_leaf.mapInArrow(generalise, "shape long, template long"), *from_large])
+    return learnt.groupBy("shape").agg(F.collect_set("template").alias("templates"))
 
 
 def _templates_of_large_leaves(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Sum the tokens' support over tasks, and generalise each leaf in blocks, so that no task has to hold one.
+    """One pass of `TemplateTree.generalise` with all counts summed over tasks, so that no task has to hold a leaf."""
 
-    A token with half the support that a template needs, or less, is a field in every template that counts. Blocks
-    are told of the other tokens only, of which a position has at most 2 / `min_leaf_share`.
-    """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             cells = _cells(batch)
-            distinct, first, counts = np.unique(cells.values, return_index=True, return_counts=True)
-            owners = batch.select(["leaf", "leaf_size"]).take(cells.spread(np.arange(len(batch)))[first])
-            yield owners.append_column("cell", pa.array(distinct)).append_column("support", pa.array(counts))
-
-    def generalise(block: pa.Table, common: pa.Table) -> pa.Table:
-        lines = pa.record_batch({name: block[name].combine_chunks() for name in ("leaf", "shape", "tokens")})
-        return pa.table(tree.generalise(lines, common))
-
-    counted = shapes.mapInArrow(count, "leaf long, leaf_size long, cell long, support long")
-    summed = counted.groupBy("leaf", "leaf_size", "cell").agg(F.sum("support").alias("support"))
-    common = summed.where(2 * F.col("support") > F.col("leaf_size") * tree.min_leaf_share)
-    n_blocks = F.ceil(F.col("leaf_size") / tree.lines_per_task)
-    blocks = shapes.withColumn("block", F.pmod("shape", n_blocks)).groupBy("leaf", "block")
-    told = common.withColumn("block", F.explode(F.sequence(F.lit(0), n_blocks - 1))).groupBy("leaf", "block")
-    return blocks.cogroup(told).applyInArrow(generalise, _TEMPLATES)
+            owners = cells.spread(batch["shape"].to_numpy())
+            yield pa.record_batch({"shape": owners, "position": cells.positions(), "cell": cells.values})
+
+    def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            tokens, shared = Ragged.of_bytes(batch["tokens"], _TOKEN_CODE), batch["shared"].flatten()
+            firsts = np.repeat(tokens.bounds[:-1], batch["shared"].value_lengths().to_numpy())
+            support = np.ones(len(tokens.values), np.int64)
+            support[firsts + shared.field("position").to_numpy()] = shared.field("support").to_numpy()
+            yield tree.candidates(batch, tokens, support)
+
+    with short_lived_scratch(condense) as keep:
+        cells = shapes.mapInArrow(split, "shape long, position long, cell long")
+        supports = condense(cells.groupBy("cell").agg(F.count("*").alias("support")).where("support > 1"))
+        shared = F.collect_list(F.struct("position", "support")).alias("shared")
+        supported = shapes.join(lookup(cells, supports, "cell").groupBy("shape").agg(shared), "shape")
+        found = condense(supported.mapInArrow(propose, _CANDIDATES))
+
+        evidence = [F.max(name).alias(name) for name in ("leaf_size", "rarest", "log_expected", "is_core")]
+        counted = found.groupBy("template").agg(F.count("*").alias("n_lines"), *evidence)
+        established = condense(counted.where(tree.is_established(counted, F.log)).select("template", "n_lines"))
+        return keep(lookup(found, established, "template").drop("leaf_size", "log_expected"))
