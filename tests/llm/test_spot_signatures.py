@@ -12,6 +12,7 @@ from tests.llm.corpus import (
     is_80_percent_alike,
     prose,
     with_clashing_columns,
+    words,
 )
 from tests.support import AS_IF_LARGE, assert_same_rows, frame, rows_of, settings
 from tillbook.llm.arrays import overlap
@@ -51,6 +52,20 @@ def test_signatures_are_the_chains_of_content_words_after_anchors(length, distan
     assert [[overlap(a, b) for a in found] for b in found] == [[len(a & b) for a in expected] for b in expected]
 
 
+def test_every_stretch_without_anchors_leaves_a_signature():
+    text = words(1, 1700)
+    (whole,) = SpotSigs().signatures(pa.array([" ".join(text)]))
+    passages = pa.array([" ".join(text[start : start + 18]) for start in range(len(text) - 17)])
+    assert all(overlap(whole, every_chain) for every_chain in SpotSigs(min_signatures=18).signatures(passages))
+
+
+def test_a_shared_notice_does_not_make_texts_without_anchors_alike():
+    bodies = [words(1, 1000), words(2, 1000), words(3, 5) + words(1, 1000)]
+    one, other, shifted = SpotSigs().signatures(pa.array([" ".join([prose(4, 48), *body]) for body in bodies]))
+    assert overlap(one, other) < 0.2 * len(one)
+    assert overlap(one, shifted) > 0.95 * len(one)
+
+
 def test_likeness_follows_the_shared_prose(spark):
     text, other = prose(1, 300), prose(2, 300)
     cases = [

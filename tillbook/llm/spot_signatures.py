@@ -2,13 +2,14 @@
 
 The method is that of Theobald et al., "SpotSigs" (2008). Common words such as articles occur in running text but
 hardly in menus or tables. Each such anchor and the chain of content words after it form one signature, so a
-fingerprint describes a document's prose and ignores its frame.
+fingerprint describes a document's prose and gives little weight to its frame.
 """
 
 import base64
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -49,8 +50,10 @@ _ROUNDING = 1e-9
 class SpotSigs:
     """A signature is an anchor and `chain_length` content words after it, `spot_distance` content words apart.
 
-    A text with fewer than `min_signatures` of them, such as a short text, a list or one in another language, is topped
-    up with the lowest-hashing chains that follow its other words. Such texts can then be told apart as well.
+    Wherever `stretch` words in a row hold no anchor, as in a list or in another language, the lowest-hashing of the
+    chains that follow them is a signature too. That choice depends on those words alone, so a copied passage keeps its
+    signatures wherever it stands. A `stretch` of 0 turns this off. A text with fewer than `min_signatures` from anchors
+    is also topped up with the lowest-hashing chains that follow its other words, so short texts can be told apart.
     """
 
     anchors: Sequence[str] = tuple(ANCHORS)
@@ -58,6 +61,7 @@ class SpotSigs:
     chain_length: int = 2
     spot_distance: int = 1
     min_signatures: int = 16
+    stretch: int = 16
 
     def signatures(self, texts: pa.Array) -> list[np.ndarray]:
         """For each text, its sorted set of 64-bit signatures."""
@@ -73,14 +77,31 @@ class SpotSigs:
             for _ in range(self.chain_length):
                 link += self.spot_distance
                 hashes = hashes * GOLDEN + content[np.where(link < end, link, -1)]
-            return Ragged(scramble(hashes), starts.lengths).distinct()
+            return Ragged(scramble(hashes), starts.lengths)
 
-        spots = chains_after(is_anchor)
+        spots = chains_after(is_anchor).distinct()
         lacking = self.min_signatures - spots.lengths
-        others = chains_after(~is_anchor & words.spread(lacking > 0))
+        others = chains_after(~is_anchor & words.spread(lacking > 0)).distinct()
+        if self.stretch:
+            runs = np.cumsum(is_anchor) + words.spread(np.arange(len(words)))
+            in_stretch = ~is_anchor & (np.bincount(runs, ~is_anchor)[runs] >= self.stretch)
+            is_start = is_anchor.copy()
+            is_start[in_stretch] = _is_lowest(chains_after(in_stretch).values, runs[in_stretch], self.stretch)
+            spots = chains_after(is_start).distinct()
         return [np.union1d(own, more[:n]) if n > 0 else own for own, more, n in zip(spots, others, lacking.tolist())]
 
 
+def _is_lowest(hashes: np.ndarray, runs: np.ndarray, width: int) -> np.ndarray:
+    """Whether each hash is the lowest of some `width` neighbours that lie in one run."""
+    n_windows = max(len(hashes) - width + 1, 0)
+    places = [slice(offset, offset + n_windows) for offset in range(width)]
+    lowest = reduce(np.minimum, (hashes[place] for place in places))
+    in_one_run, is_lowest = runs[places[0]] == runs[places[-1]], np.zeros(len(hashes), bool)
+    for place in places:
+        is_lowest[place] |= in_one_run & (hashes[place] == lowest)
+    return is_lowest
+
+
 def _words(texts: pa.Array) -> Ragged:
     return hashed_words(lower_ascii(Ragged.of_bytes(texts)), LETTERS_AND_DIGITS)[0]
 
@@ -99,7 +120,7 @@ def fingerprint(text: Column | str, scheme: SpotSigs = SpotSigs()) -> Column:
     """A whole text's sorted signatures in base 64. Equal texts have equal fingerprints.
 
     Words are runs of letters and digits, with A-Z in lower case. A null or empty text, or one without words, has
-    the empty fingerprint. The fingerprint grows with the text, so no part of a long one is left out.
+    the empty fingerprint. The fingerprint grows with the text: a signature starts in any `scheme.stretch` words.
     """
 
     @F.arrow_udf("string")
