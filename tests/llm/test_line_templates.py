@@ -79,6 +79,16 @@ def test_a_few_lines_of_a_large_leaf_that_agree_by_chance_are_no_template(spark,
     assert dropped_texts(spark, texts + templated, lines_per_task=lines_per_task) == set(templated)
 
 
+def test_evident_fields_are_masked_while_one_word_remains(spark):
+    # Made-up time stamps, log lines and table rows.
+    templated = [f"{word} 2026-01-0{n} 12:3{n}" for word in ("Updated", "Обновлено") for n in range(1, 6)]
+    templated += [f"2026-01-0{n} 12:3{n} [saved]" for n in range(1, 6)]
+    templated += [f"GET /page/{n} HTTP/1.1 200 {name}" for n, name in enumerate(words(1, 5))]
+    content = [f"{n} {sign} {n + 1}" for sign in "|–" for n in range(5)]
+    content += [f"{n} {n + 1} {n + 2} {n + 3} {name}" for n, name in enumerate(words(2, 5))]
+    assert dropped_texts(spark, templated + content) == set(templated)
+
+
 def test_odd_rows_and_keeping_the_first(spark):
     rows = [*ODD_ROWS, (8, f"A line of its own\n{LONG_TEXT}\n")]
     cleaned = drop_recurring_lines(with_clashing_columns(documents(spark, rows)), min_documents=2, keep_first=True)

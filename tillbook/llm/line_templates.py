@@ -28,6 +28,7 @@ from tillbook.sources.scratch import condense, materialize, short_lived_scratch
 
 _MARKS_A_FIELD = byte_class(b"0123456789@/")
 _WILDCARD = 0
+_PLACEHOLDER = 1
 # A token is only compared with those at the same position of the same leaf, for which a short code is enough.
 _TOKEN_CODE = np.dtype("<u2")
 _CANDIDATES = "leaf long, shape long, leaf_size long, template long, rarest long, log_expected double, is_core boolean"
@@ -54,17 +55,26 @@ class TemplateTree:
     chance: float = 1e-4
 
     def parse(self, lines: pa.Array) -> tuple[np.ndarray, np.ndarray, Ragged]:
-        """Per line: its leaf, its shape (a hash of the line with evident fields masked) and its token codes."""
+        """Per line: its leaf, its shape (a hash of the line with evident fields masked) and its token codes.
+
+        A line that is mostly evident fields is masked only if a word remains, so rows of bare numbers stay distinct.
+        If a word leads it, its masked fields count as constant, since no further field could be learnt otherwise.
+        """
         data = Ragged.of_bytes(lines)
         tokens, starts = hashed_words(data)
         is_field = np.zeros(len(starts), bool)
         is_field[np.searchsorted(starts, np.flatnonzero(in_class(data.values, _MARKS_A_FIELD)), "right") - 1] = True
-        is_field &= tokens.spread(tokens.sums(~is_field) >= self.similarity * tokens.lengths)
+        mostly_fields = tokens.sums(~is_field) < self.similarity * tokens.lengths
+        is_word = ~is_field & tokens.spread(mostly_fields)
+        is_word[is_word] = _have_letters(data, starts, is_word)
+        is_field &= tokens.spread(~mostly_fields | (tokens.sums(is_word) > 0))
 
         positions = tokens.positions()
+        is_labelled = tokens.sums(is_word & (positions < self.depth)) > 0
         placed = _hash_at(np.where(is_field, _WILDCARD, tokens.values), positions)
-        leaves = scramble(tokens.lengths) + tokens.sums(np.where(positions < self.depth, placed, 0))
-        codes = np.where(is_field, _WILDCARD, np.maximum(tokens.values.astype(_TOKEN_CODE), 1))
+        leaves = scramble(2 * tokens.lengths + is_labelled) + tokens.sums(np.where(positions < self.depth, placed, 0))
+        masks = tokens.spread(np.where(is_labelled, _PLACEHOLDER, _WILDCARD).astype(_TOKEN_CODE))
+        codes = np.where(is_field, masks, np.maximum(tokens.values.astype(_TOKEN_CODE), 1))
         return leaves.view(np.int64), tokens.sums(placed).view(np.int64), Ragged(codes, tokens.lengths)
 
     def candidates(self, shapes: pa.RecordBatch, tokens: Ragged, support: np.ndarray) -> pa.RecordBatch:
@@ -132,6 +142,13 @@ class TemplateTree:
             shapes = left.drop_columns("leaf").append_column("leaf", pc.coalesce(cores, left["leaf"]))
 
 
+def _have_letters(lines: Ragged, starts: np.ndarray, is_asked: np.ndarray) -> np.ndarray:
+    """For the tokens asked about, whether they hold a letter of any script."""
+    lengths = np.diff(starts, append=len(lines.values))[is_asked]
+    tokens = Ragged(lines.values[spans(starts[is_asked], lengths)], lengths).to_binary().view(pa.string())
+    return pc.match_substring_regex(tokens, r"\pL").to_numpy(zero_copy_only=False)
+
+
 def _commonest_support(support: Ragged, leaf_sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Per line: the most tokens that have one and the same support, above 1 and below the leaf's size; and that."""
     shared = support.where((support.values > 1) & (support.values < support.spread(leaf_sizes)))
