@@ -5,7 +5,12 @@ from pyspark.sql import DataFrame
 from tillbook.model import SHELF
 
 
-def usable_sales(sales: DataFrame, *columns: str) -> DataFrame:
-    """One copy of each sale that has a day, a shelf and a positive quantity, with these and further `columns`."""
+def usable_rows(sales: DataFrame, *columns: str) -> DataFrame:
+    """The rows that have a day, a shelf and a positive quantity, with these, their id and further `columns`."""
     usable = sales.where("sale_dt IS NOT NULL AND store_id IS NOT NULL AND product_id IS NOT NULL AND qty > 0")
-    return usable.select("sale_id", "sale_dt", *SHELF, "qty", *columns).distinct()
+    return usable.select("sale_id", "sale_dt", *SHELF, "qty", *columns)
+
+
+def usable_sales(sales: DataFrame, *columns: str) -> DataFrame:
+    """One copy of each of the `usable_rows`."""
+    return usable_rows(sales, *columns).distinct()

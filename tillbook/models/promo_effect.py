@@ -9,6 +9,9 @@ The day's factor comes from the products outside any campaign that day, and take
 weekday. Days on which a shelf was out of stock are left out on both sides. The surplus of a day with
 several campaigns is shared among them, so no unit is credited twice. Sales that a campaign draws away
 from other products or from later weeks are not subtracted.
+
+All but the season and the markdown factors can be worked out product by product. So the facts are shuffled
+once, by product, to build the shelves' days, and the days in campaigns once more to be credited.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -16,11 +19,13 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import MONEY
 from tillbook.model import SHELF, Tables
-from tillbook.models.history import usable_sales
+from tillbook.models.history import usable_rows
+from tillbook.operators.grouping import per_key
 from tillbook.operators.joins import lookup, stack
 from tillbook.operators.shelves import along_shelf, complete_counts
 from tillbook.operators.totals import sums
 from tillbook.operators.usual_prices import is_mistyped, usual_prices, with_usual_price
+from tillbook.session import task_count
 from tillbook.sources.scratch import materialize
 
 # Fitting the season stops once the days' expected units are off by less than this part of all units.
@@ -37,41 +42,18 @@ def promo_incremental_effect(t: Tables, longest_pause_days: int = 28) -> DataFra
     included, that have a baseline and so are in the figures; a shelf that only sold during campaigns has none.
     `mistyped_rows` are the campaign's lines that were left out for their price.
     """
-    all_lines = materialize(_lines(t))
-    lines = all_lines.where("NOT mistyped")
-    mistyped = all_lines.where("mistyped").groupBy("promo_id").agg(F.count("*").alias("mistyped_rows"))
-    campaign_days = materialize(_campaign_days(lines))
-    covered = campaign_days.selectExpr("product_id", "day", "true AS covered").distinct()
-    costs = t.products.selectExpr("product_id", "coalesce(category, '') AS category", "double(cost_price) AS cost")
-    recorded = materialize(_recorded_days(lines, t.snapshots).join(costs, "product_id"))
-    offered = _offered_days(recorded, longest_pause_days)
-    panel = materialize(offered.join(covered, ["product_id", "day"], "left"))
-    # The season has one row per calendar day.
-    seasoned = panel.join(F.broadcast(_fit_season(panel.where("covered IS NULL AND NOT marked_down"))), "day", "left")
-    rates = materialize(_shelf_rates(seasoned.where("covered IS NULL AND season > 0")))
+    sales = usable_rows(t.sales.where("sale_price >= 0"), "sale_price", "promo_id").withColumnRenamed("sale_dt", "day")
+    usual = usual_prices(t.sales)
+    coverage = _coverage(_priced(sales, t.promotions), usual)
+    days = materialize(_days(sales, t, usual, coverage, longest_pause_days))
+    tallies, traded = days.where("promo_id IS NOT NULL"), days.where("in_trade")
+    mistyped = tallies.groupBy("promo_id").agg(*sums("mistyped_rows"))
 
-    product_days = (
-        seasoned.where("covered")
-        .join(rates, list(SHELF), "left")
-        .withColumn("expected", F.expr("season * if(marked_down, markdown_rate, full_price_rate)"))
-        .groupBy("product_id", "day")
-        .agg(
-            F.expr("count(*) AS offered_days"),
-            F.expr("count(expected) AS measured_days"),
-            F.expr("sum(units) FILTER (WHERE expected IS NOT NULL) AS units"),
-            F.expr("sum(expected) AS baseline"),
-            F.expr("sum(revenue - expected * price) AS added_revenue"),
-            F.expr("sum(revenue - expected * price - (units - expected) * cost) AS added_profit"),
-        )
-    )
-    product_days = _shelves_in_trade(recorded, covered).join(product_days, ["product_id", "day"], "left")
-    measures = [column for column in product_days.columns if column not in ("product_id", "day")]
-    effects = materialize(
-        campaign_days.join(product_days, ["product_id", "day"])
-        .withColumns({measure: F.col(measure) * F.col("share") for measure in measures})
-        .groupBy("promo_id")
-        .agg(*sums(*measures))
-    )
+    control = traded.where("offered AND NOT covered")
+    # The season has one row per calendar day.
+    season = F.broadcast(_fit_season(control.where("NOT marked_down")))
+    rates = materialize(_shelf_rates(control.join(season, "day").where("season > 0")))
+    effects = materialize(_effects(traded, tallies, coverage, rates, season))
     return (
         t.promotions.join(effects.select("promo_id", "shelf_days", "offered_days"), "promo_id", "left")
         .join(effects.where("measured_days > 0").drop("shelf_days", "offered_days"), "promo_id", "left")
@@ -93,54 +75,74 @@ def promo_incremental_effect(t: Tables, longest_pause_days: int = 28) -> DataFra
     )
 
 
-def _lines(t: Tables) -> DataFrame:
-    """Usable sales with `price` before the campaign's discount. `promo_id` stays only within its dates."""
-    usable = usable_sales(t.sales.where("sale_price >= 0"), "sale_price", "promo_id")
-    lines = with_usual_price(lookup(usable, t.promotions, "promo_id", "left"), usual_prices(t.sales))
-    running = "sale_dt BETWEEN start_dt AND end_dt"
+def _priced(rows: DataFrame, promotions: DataFrame) -> DataFrame:
+    """`rows` with their `price` before the campaign's discount. `promo_id` stays only within its dates."""
+    running = "day BETWEEN start_dt AND end_dt"
     paid_part = f"if({running} AND discount_pct > 0 AND discount_pct < 100, 1 - double(discount_pct) / 100, 1)"
-    return lines.selectExpr(
-        *SHELF,
-        "sale_dt AS day",
-        "qty",
-        "qty * double(sale_price) AS revenue",
+    return lookup(rows, promotions, "promo_id", "left").selectExpr(
+        *(column for column in rows.columns if column != "promo_id"),
         f"if(sale_price > 0, double(sale_price) / {paid_part}, NULL) AS price",
         f"if({running}, promo_id, NULL) AS promo_id",
-        "usual_price",
-    ).withColumn("mistyped", is_mistyped("price"))
+    )
 
 
-def _campaign_days(lines: DataFrame) -> DataFrame:
-    """Each campaign's products and days, with its `share` of the product's day among overlapping campaigns.
+def _coverage(lines: DataFrame, usual: DataFrame) -> DataFrame:
+    """A campaign covers every product that sold under it, from the campaign's `first` sale to its `last`."""
+    span = F.min("first").alias("first"), F.max("last").alias("last")
+    tagged = lines.where("promo_id IS NOT NULL").selectExpr("*", "day AS first", "day AS last")
+    prices = materialize(tagged.groupBy("promo_id", "product_id", "price").agg(*span))
+    sound = with_usual_price(prices, usual).where(~is_mistyped("price"))
+    products = materialize(sound.groupBy("promo_id", "product_id").agg(*span))
+    spans = materialize(products.groupBy("promo_id").agg(*span))
+    return lookup(products.select("promo_id", "product_id"), spans, "promo_id")
 
-    A campaign covers every product that sold under it, from the campaign's first sale to its last.
-    Shares follow the units rung up under each campaign that day, and are equal if there are none.
-    """
-    tagged = lines.where("promo_id IS NOT NULL").groupBy("promo_id", "product_id", "day").agg(*sums("qty"))
-    tagged = materialize(tagged)
-    spans = tagged.groupBy("promo_id").agg(F.min("day").alias("first"), F.max("day").alias("last"))
-    covered = (
-        lookup(tagged.select("promo_id", "product_id").distinct(), spans, "promo_id")
-        .withColumn("days_in", F.expr("explode(sequence(0, datediff(last, first)))"))
-        .selectExpr("promo_id", "product_id", "date_add(first, days_in) AS day", "0 AS qty")
-    )
-    rivals = Window.partitionBy("product_id", "day")
-    share = F.coalesce(F.try_divide("qty", F.sum("qty").over(rivals)), 1 / F.count("*").over(rivals))
-    days = stack([tagged, covered]).groupBy("promo_id", "product_id", "day").agg(*sums("qty"))
-    return days.select("promo_id", "product_id", "day", share.alias("share"))
 
+def _days(sales: DataFrame, t: Tables, usual: DataFrame, coverage: DataFrame, longest_pause_days: int) -> DataFrame:
+    """The `_calendar_days` of all sales and counts. Copies of a sale count once."""
+    counts = complete_counts(t.snapshots).selectExpr(*SHELF, "snapshot_dt AS day", "stock_qty")
+
+    def calendar(lines: DataFrame) -> DataFrame:
+        return _calendar_days(_recorded_days(lines), t.products, coverage, longest_pause_days)
+
+    def of_ordinary_products(events: DataFrame) -> DataFrame:
+        lines = _priced(events.distinct(), t.promotions)
+        return calendar(lines.join(usual.hint("shuffle_hash"), "product_id", "left"))
+
+    def of_best_sellers(events: DataFrame) -> DataFrame:
+        wanted = materialize(usual.join(events.select("product_id").distinct(), "product_id", "semi"))
+        lines = _priced(per_key(events, [*SHELF, "day"], lambda part: part.distinct()), t.promotions)
+        return calendar(with_usual_price(lines, wanted))
 
-def _recorded_days(lines: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """The days with a sale or count of each shelf that has a price, and the `pause` after each but the last."""
-    counts = complete_counts(snapshots).selectExpr(*SHELF, "snapshot_dt AS day", "stock_qty")
+    return per_key(stack([sales, counts]), ["product_id"], of_ordinary_products, of_best_sellers)
+
+
+def _recorded_days(events: DataFrame) -> DataFrame:
+    """The days with a sale or count of each shelf, and the `pause` after each but the last.
+
+    Rows with a `promo_id` in place of a store are tallies: what was rung up of the product under that campaign
+    that day. Mistyped lines appear only there, as `mistyped_rows`.
+    """
     so_far = along_shelf().rowsBetween(Window.unboundedPreceding, 0)
     whole_life = along_shelf().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     # The upper quartile is the regular price even after a long markdown.
     regular_price = F.percentile("price", 0.75).over(whole_life)
     return (
-        stack([lines, counts])
-        .groupBy(*SHELF, "day")
-        .agg(*sums("qty", "revenue"), F.avg("price").alias("price"), F.max("stock_qty").alias("stock_qty"))
+        events.withColumn("mistyped", is_mistyped("price"))
+        .withColumn("tally", F.expr("explode(array(false, true))"))
+        .where("if(tally, promo_id IS NOT NULL, NOT mistyped)")
+        .groupBy(
+            F.expr("if(tally, NULL, store_id) AS store_id"),
+            F.expr("if(tally, promo_id, NULL) AS promo_id"),
+            "product_id",
+            "day",
+        )
+        .agg(
+            F.expr("sum(if(mistyped, NULL, qty)) AS qty"),
+            F.expr("count_if(mistyped) AS mistyped_rows"),
+            F.expr("sum(if(tally, NULL, qty * double(sale_price))) AS revenue"),
+            F.expr("avg(if(tally, NULL, price)) AS price"),
+            F.expr("max(stock_qty) AS stock_qty"),
+        )
         .withColumns(
             {
                 "regular_price": regular_price,
@@ -148,27 +150,33 @@ def _recorded_days(lines: DataFrame, snapshots: DataFrame) -> DataFrame:
                 "pause": F.datediff(F.lead("day").over(along_shelf()), "day") - 1,
             }
         )
-        .where("regular_price IS NOT NULL")
     )
 
 
-def _shelves_in_trade(recorded: DataFrame, covered: DataFrame) -> DataFrame:
-    """For each `covered` product and day, as `shelf_days`, the shelves between their first and last record."""
-    lives = recorded.groupBy(*SHELF).agg(F.min("day").alias("first"), F.max("day").alias("last"))
-    steps = lives.selectExpr("product_id", "stack(2, first, 1, date_add(last, 1), -1) AS (day, step)")
-    days = stack([steps, covered]).groupBy("product_id", "day").agg(*sums("step"), F.max("covered").alias("covered"))
-    in_trade = F.sum("step").over(Window.partitionBy("product_id").orderBy("day"))
-    return days.withColumn("shelf_days", in_trade).where("covered").drop("step", "covered")
+def _calendar_days(recorded: DataFrame, products: DataFrame, coverage: DataFrame, longest_pause_days: int) -> DataFrame:
+    """The `_recorded_days`, and the days after them on which a shelf stayed on offer without a sale or count.
 
-
-def _offered_days(recorded: DataFrame, longest_pause_days: int) -> DataFrame:
-    """Every day on which a shelf was on offer and in stock, days without sales included."""
+    A shelf is `in_trade` if it has a price and its product exists. It is `offered` on its days in stock, and
+    `covered` on those on which any campaign covers its product.
+    """
+    costs = products.selectExpr("product_id AS id", "coalesce(category, '') AS category", "double(cost_price) AS cost")
+    spans = coverage.groupBy("product_id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    further_days = f"if(offered, least(ifnull(pause, 0), {longest_pause_days}), 0)"
     return (
-        recorded.where("stock_qty > 0 OR stock_qty IS NULL")
-        .withColumn("days_on", F.expr(f"explode(sequence(0, least(ifnull(pause, 0), {longest_pause_days})))"))
+        recorded.join(costs.hint("shuffle_hash"), F.expr("product_id = id AND regular_price IS NOT NULL"), "left")
+        .withColumn("in_trade", F.col("id").isNotNull())
+        .withColumn("offered", F.expr("in_trade AND (stock_qty > 0 OR stock_qty IS NULL)"))
+        .withColumn("days_on", F.expr(f"explode(sequence(0, {further_days}))"))
+        .withColumn("day", F.date_add("day", "days_on"))
+        .join(spans.hint("shuffle_hash"), "product_id", "left")
         .selectExpr(
             *SHELF,
-            "date_add(day, days_on) AS day",
+            "day",
+            "promo_id",
+            "mistyped_rows",
+            "in_trade",
+            "offered",
+            "exists(spans, span -> day >= span.first AND day <= span.last) IS TRUE AS covered",
             "category",
             "cost",
             "if(days_on = 0, coalesce(qty, 0), 0) AS units",
@@ -179,6 +187,60 @@ def _offered_days(recorded: DataFrame, longest_pause_days: int) -> DataFrame:
     )
 
 
+def _effects(
+    traded: DataFrame, tallies: DataFrame, coverage: DataFrame, rates: DataFrame, season: DataFrame
+) -> DataFrame:
+    """The measures of each campaign. All that bears on a product is stacked, so that it meets in one shuffle."""
+    lives = materialize(traded.groupBy(*SHELF).agg(F.min("day").alias("first"), F.max("day").alias("last")))
+    parts = [
+        traded.where("offered AND covered").select(*SHELF, "day", "units", "revenue", "price", "cost", "marked_down"),
+        rates,
+        lives.selectExpr("product_id", "stack(2, first, 1, date_add(last, 1), -1) AS (day, step)"),
+        tallies.where("units > 0").selectExpr("promo_id", "product_id", "day", "units AS rung_up"),
+        coverage.selectExpr("promo_id", "product_id", "first AS day", "datediff(last, first) AS further_days"),
+    ]
+    credited = per_key(stack(parts), ["product_id"], lambda rows: _credited(rows, season))
+    return credited.groupBy("promo_id").agg(*sums(*credited.drop("promo_id").columns))
+
+
+def _credited(rows: DataFrame, season: DataFrame) -> DataFrame:
+    """For each product and day that a campaign covers, the campaign's share of that day's measures.
+
+    Shares follow the units rung up under each campaign that day, and are equal if there are none. `shelf_days`
+    are the product's shelves that were between their first and last record.
+    """
+    shelf, product_day = Window.partitionBy(*SHELF), Window.partitionBy("product_id", "day")
+    measures = {
+        "offered_days": "count(store_id)",
+        "measured_days": "count(expected)",
+        "units": "sum(units) FILTER (WHERE expected IS NOT NULL)",
+        "baseline": "sum(expected)",
+        "added_revenue": "sum(revenue - expected * price)",
+        "added_profit": "sum(revenue - expected * price - (units - expected) * cost)",
+    }
+    of_the_day = {name: F.sum(name).over(product_day) for name in measures}
+    of_the_day["shelf_days"] = F.sum("step").over(Window.partitionBy("product_id").orderBy("day"))
+    by_units = F.try_divide("rung_up", F.sum("rung_up").over(product_day))
+    share = F.coalesce(by_units, F.try_divide(F.lit(1), F.count("promo_id").over(product_day)))
+    return (
+        rows.withColumns({rate: F.max(rate).over(shelf) for rate in ("full_price_rate", "markdown_rate")})
+        .where("day IS NOT NULL")
+        .withColumn("days_in", F.expr("explode(sequence(0, ifnull(further_days, 0)))"))
+        .withColumn("day", F.date_add("day", "days_in"))
+        .join(season, "day", "left")
+        .withColumn("expected", F.expr("season * if(marked_down, markdown_rate, full_price_rate)"))
+        .groupBy("product_id", "day", "promo_id")
+        .agg(
+            *sums("step"),
+            F.expr("ifnull(sum(rung_up), 0) AS rung_up"),
+            *(F.expr(f"{measure} AS {name}") for name, measure in measures.items()),
+        )
+        .withColumns({**of_the_day, "share": share})
+        .where("promo_id IS NOT NULL")
+        .select("promo_id", *((F.col(name) * F.col("share")).alias(name) for name in of_the_day))
+    )
+
+
 def _fit_season(control: DataFrame) -> DataFrame:
     """Each day's `season` factor, by Poisson regression with a level for every shelf.
 
@@ -186,7 +248,9 @@ def _fit_season(control: DataFrame) -> DataFrame:
     by how far that misses the day's units. Shelves that come and go thus do not pass for a season.
     This is iterative proportional fitting, whose error falls towards zero, so the passes always end.
     """
-    by_shelf = control.select(*SHELF, "day", "units").repartition(*SHELF).sortWithinPartitions(*SHELF).persist()
+    n_tasks = task_count(control.sparkSession, control.count())
+    shelves = control.select(*SHELF, "day", "units").repartition(n_tasks, *SHELF)
+    by_shelf = shelves.sortWithinPartitions(*SHELF).persist()
     shelf = Window.partitionBy(*SHELF)
     expected = F.col("season") * F.try_divide(F.sum("units").over(shelf), F.sum("season").over(shelf))
     corrected = F.expr("season * units / expected AS season")

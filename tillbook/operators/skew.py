@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.session import shuffle_width
+from tillbook.session import ROWS_PER_TASK, WIDEST_SHUFFLE, shuffle_width
 
 # Shares are estimated from one row in a hundred, which spares the probe a shuffle of every key. The
 # estimate only decides which task a row goes to, never a result.
@@ -14,6 +14,8 @@ _PROBED_PART = 0.01
 _HOT_FROM_ROWS = 10_000
 # Hot keys are cut finer than the tasks, because several pieces may land in one task.
 _PIECES_PER_TASK = 8
+# A key that would fill this part of a task is a heap.
+_HEAP_FROM_PART = 0.25
 
 
 def key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
@@ -37,6 +39,17 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return spark.createDataFrame(found) if found.num_rows else None
 
 
+def size_and_heaps(rows: DataFrame, keys: Sequence[str]) -> tuple[int, DataFrame | None]:
+    """About how many `rows` there are, and the `_key_hash` of each heap, or None. There are at most four per task."""
+    probed = rows.select(key_hash(rows, keys).alias("_key_hash")).sample(_PROBED_PART, seed=0)
+    sizes = probed.groupBy("_key_hash").agg((F.count("*") / _PROBED_PART).alias("n_rows"))
+    n_rows, largest = (int(size or 0) for size in sizes.agg(F.sum("n_rows"), F.max("n_rows")).first())
+    limit = _HEAP_FROM_PART * max(ROWS_PER_TASK, n_rows / WIDEST_SHUFFLE)
+    if largest < limit:
+        return n_rows, None
+    return n_rows, rows.sparkSession.createDataFrame(sizes.where(F.col("n_rows") >= limit).drop("n_rows").toArrow())
+
+
 def without_heaps(rows: DataFrame, key: str) -> DataFrame:
     """`rows` with the exact copies under each hot `key` taken once. No other row is shuffled."""
     hot = hot_keys(rows, [key])

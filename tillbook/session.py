@@ -39,7 +39,10 @@ _ADAPTIVE_WIDTH = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 # This much Parquet is a few million sales lines, which one task can sort or sum in memory.
 _PARQUET_BYTES_PER_TASK = 32 * 2**20
 # Beyond this, keeping track of the shuffle blocks costs more than spilling does.
-_WIDEST_SHUFFLE = 200_000
+WIDEST_SHUFFLE = 200_000
+# One task groups and sorts this many facts in a few hundred megabytes. Fewer than the second are not worth a task.
+ROWS_PER_TASK = 1_000_000
+_FEWEST_ROWS_PER_TASK = 50_000
 
 _ACTIONS_AT_ONCE = 8
 
@@ -70,13 +73,19 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get(_ADAPTIVE_WIDTH, None) or spark.conf.get(_FIXED_WIDTH))
 
 
+def task_count(spark: SparkSession, n_rows: int) -> int:
+    """How many tasks share `n_rows`, so that each can hold its part in memory and no core idles."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, n_rows // _FEWEST_ROWS_PER_TASK)
+    return min(max(n_rows // ROWS_PER_TASK + 1, busy_cores), WIDEST_SHUFFLE)
+
+
 def widen_shuffles(spark: SparkSession, n_bytes: int) -> None:
     """Make batch shuffles wide enough for `n_bytes` of Parquet, unless the session was given a width.
 
     Adaptive execution narrows those again that turn out small.
     """
     if not (spark.conf.get(_ADAPTIVE_WIDTH, None) or spark.conf.get(_FIXED_WIDTH, None)):
-        width = min(n_bytes // _PARQUET_BYTES_PER_TASK, _WIDEST_SHUFFLE)
+        width = min(n_bytes // _PARQUET_BYTES_PER_TASK, WIDEST_SHUFFLE)
         spark.conf.set(_ADAPTIVE_WIDTH, max(width, spark.sparkContext.defaultParallelism))
 
 
