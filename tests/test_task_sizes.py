@@ -4,13 +4,20 @@ import re
 from collections.abc import Iterable
 from threading import Lock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.sample import SAMPLE
-from tests.support import assert_same_rows, day, plan_of, rows_of, write_extracts
+from tests.support import assert_same_rows, day, plan_of, rows_of, run_duckdb, write_extracts
+from tillbook import Warehouse, read_extracts
+from tillbook.model import FACT_TABLES
 from tillbook.models import queries as models
 from tillbook.operators.grouping import per_key
+from tillbook.operators.shelves import with_daily_tallies
+from tillbook.plans import queries as jobs
+from tillbook.quality import validations
+from tillbook.sql_text import sql_for
 
 TASK_ROWS = 4000
 
@@ -88,3 +95,33 @@ def test_a_best_seller_has_the_same_effect_when_it_is_kept_apart(spark, heaped_d
     kept_apart = rows_of(models.promo_incremental_effect(spark, heaped_dir))
     monkeypatch.undo()
     assert_same_rows(kept_apart, rows_of(models.promo_incremental_effect(spark, heaped_dir)))
+
+
+def assert_equals_sql(query, spark, data_dir: str, *arguments) -> None:
+    assert_same_rows(rows_of(query(spark, data_dir, *arguments)), run_duckdb(sql_for(query), data_dir)[1])
+
+
+def assert_small_write_tasks(warehouse: Warehouse) -> None:
+    for table in FACT_TABLES:
+        files = warehouse.table(table.name).read().inputFiles()
+        assert max(pq.read_metadata(file.removeprefix("file://")).num_rows for file in files) < 1.5 * TASK_ROWS
+
+
+def passes_over_both_facts(plans: Iterable[str]) -> int:
+    return sum(set(re.findall(r"ReadSchema: .*\b(\w+):date", plan)) >= {"sale_dt", "snapshot_dt"} for plan in plans)
+
+
+def test_a_full_build_stacks_the_facts_once(spark, warehouse, even_dir, written):
+    assert_equals_sql(jobs.full_build_and_report, spark, even_dir, warehouse.location.path)
+    assert passes_over_both_facts(written.values()) == 1
+    assert_small_write_tasks(warehouse)
+
+
+@pytest.mark.parametrize("folder", ["awkward_dir", "heaped_dir"])
+def test_shared_tallies_give_each_validation_its_own_findings(spark, request, folder):
+    t = read_extracts(spark, request.getfixturevalue(folder))
+    shared = with_daily_tallies(t)
+    for check in (validations.duplicate_sales, validations.duplicate_snapshots, validations.oversold_stock):
+        alone = check(t)
+        assert check(shared).dtypes == alone.dtypes
+        assert_same_rows(rows_of(check(shared)), rows_of(alone))

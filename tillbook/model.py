@@ -5,7 +5,7 @@ Readers, checks and loads all work from these declarations, so each constraint i
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from datetime import date
 
@@ -210,11 +210,18 @@ LITE = Profile(waived=frozenset({"date_order", "day_store_product"}))
 class Tables:
     """The rows of the chain's tables. A table is opened when it is first used.
 
-    `shelf_days` holds the facts summed per shelf and day while several reports share them.
+    While several reports share them, `shelf_days` holds the facts summed per shelf and day, and `repeats`
+    the `cnt` of each value that is on several rows, for some keys of the facts.
     """
 
-    def __init__(self, open_table: Callable[[Table], DataFrame], shelf_days: DataFrame | None = None):
+    def __init__(
+        self,
+        open_table: Callable[[Table], DataFrame],
+        shelf_days: DataFrame | None = None,
+        repeats: Mapping[tuple[str, ...], DataFrame] | None = None,
+    ):
         self.shelf_days = shelf_days
+        self.repeats = repeats or {}
         self._open_table = open_table
         self._opened: dict[str, DataFrame] = {}
 

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import day_literal, within
 from tillbook.functions.money import amount, or_zero
-from tillbook.model import SHELF, SNAPSHOTS, Tables
+from tillbook.model import SALE_BUSINESS_KEY, SHELF, SNAPSHOTS, Tables
+from tillbook.operators.grouping import aggregate, per_key
 from tillbook.operators.joins import stack
+from tillbook.sources.scratch import materialize
 
 
 def shelf_events(sales: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -25,21 +27,45 @@ def shelf_events(sales: DataFrame, snapshots: DataFrame) -> DataFrame:
     return stack([sold, counted]).where("store_id IS NOT NULL AND product_id IS NOT NULL AND day IS NOT NULL")
 
 
-def shelf_days(t: Tables) -> DataFrame:
-    """One row per shelf and day with a sale or a snapshot. `stock_qty` is the day's highest count, if any."""
+def shelf_days(t: Tables, like: Tables | None = None) -> DataFrame:
+    """One row per shelf and day with a sale or a snapshot. `stock_qty` is the day's highest count, if any.
+
+    A first job sizes the shuffle. If the facts are costly to compute, give it tables `like` them to read.
+    """
     if t.shelf_days is not None:
         return t.shelf_days
-    return (
-        shelf_events(t.sales, t.snapshots)
-        .groupBy(*SHELF, "day")
-        .agg(
-            F.expr("count_if(NOT is_count) AS sales_rows"),
-            F.expr("sum(qty) AS sold_qty"),
-            amount("qty", "sale_price").alias("revenue"),
-            F.expr("count_if(is_count) AS snapshot_rows"),
-            F.expr("max(stock_qty) AS stock_qty"),
-        )
-    )
+    probed = shelf_events(like.sales, like.snapshots) if like else None
+    return aggregate(shelf_events(t.sales, t.snapshots), [*SHELF, "day"], *_day_measures(), like=probed)
+
+
+def _day_measures() -> list[Column]:
+    return [
+        F.expr("count_if(NOT is_count) AS sales_rows"),
+        F.expr("sum(qty) AS sold_qty"),
+        amount("qty", "sale_price").alias("revenue"),
+        F.expr("count_if(is_count) AS snapshot_rows"),
+        F.expr("max(stock_qty) AS stock_qty"),
+    ]
+
+
+def with_daily_tallies(t: Tables) -> Tables:
+    """The tables with their `shelf_days`, revenue aside, and their `repeats` worked out now, in one shuffle."""
+    sold = t.sales.selectExpr(*SHELF, "sale_dt AS day", "qty", "sale_price", "promo_id", "false AS is_count")
+    counted = t.snapshots.selectExpr(*SHELF, "snapshot_dt AS day", "stock_qty", "true AS is_count")
+
+    def tally(events: DataFrame) -> DataFrame:
+        # A sale counts towards its day, and once more towards its business key.
+        twice = events.withColumn("by_key", F.expr("explode(if(is_count, array(false), array(false, true)))"))
+        details = [F.expr(f"if(by_key, {column}, NULL) AS {column}") for column in ("sale_price", "promo_id")]
+        groups = twice.groupBy(*SHELF, "day", "by_key", *details).agg(*_day_measures())
+        return groups.where("NOT by_key OR sales_rows > 1").drop("revenue")
+
+    tallies = materialize(per_key(stack([sold, counted]), SHELF, tally))
+    sales = tallies.where("by_key").withColumnsRenamed({"day": "sale_dt", "sales_rows": "cnt"})
+    counts = tallies.where("snapshot_rows > 1").withColumnsRenamed({"day": "snapshot_dt", "snapshot_rows": "cnt"})
+    repeats = {SALE_BUSINESS_KEY: sales, SNAPSHOTS.unique.columns: counts}
+    days = tallies.where("NOT by_key").dropna(subset=[*SHELF, "day"]).drop("by_key", "sale_price", "promo_id")
+    return Tables(lambda table: t[table], days, {key: rows.select(*key, "cnt") for key, rows in repeats.items()})
 
 
 @contextmanager
@@ -73,8 +99,8 @@ def complete_counts(snapshots: DataFrame) -> DataFrame:
 
 def counted_days(snapshots: DataFrame) -> DataFrame:
     """One row per shelf and `day` with a complete count, holding the day's highest `stock_qty`."""
-    days = complete_counts(snapshots).groupBy(*SHELF, F.col("snapshot_dt").alias("day"))
-    return days.agg(F.max("stock_qty").alias("stock_qty"))
+    counts = complete_counts(snapshots).withColumnRenamed("snapshot_dt", "day")
+    return aggregate(counts, [*SHELF, "day"], F.max("stock_qty").alias("stock_qty"))
 
 
 def latest_count() -> list[Column]:
@@ -125,7 +151,8 @@ def stock_on_hand(t: Tables, day: date, max_count_age_days: int = 7) -> DataFram
     what the shelf sold in the 28 days up to `day`.
     """
     age = F.datediff(day_literal(day), "day")
-    days = shelf_days(t).where(within("day", day - timedelta(max(max_count_age_days, 28)), day))
+    first_day = day - timedelta(max(max_count_age_days, 28))
+    days = shelf_days(t, like=t.during(first_day, day)).where(within("day", first_day, day))
     count_day = F.max(F.when(F.col("stock_qty").isNotNull() & (age < max_count_age_days), F.col("day")))
     since_count = F.expr("sum(if(day >= count_day, ifnull(stock_qty, 0) - ifnull(sold_qty, 0), 0))")
     sold_lately = or_zero(F.sum(F.when(age < 28, F.col("sold_qty"))))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import or_zero
 from tillbook.model import FULL, INCOMING, LITE, PRODUCTS, SALES, SHELF, SNAPSHOTS, Table, Tables
 from tillbook.operators.joins import stack
-from tillbook.operators.shelves import sharing_shelf_days
+from tillbook.operators.shelves import sharing_shelf_days, with_daily_tallies
 from tillbook.operators.totals import presummed
 from tillbook.plans import catalog
 from tillbook.plans.inserts import InsertOutcome, append_batches, stored_apart_from
@@ -48,6 +48,13 @@ _CITY_AND_PROMO_REPORTS = _named(
     promotions.promo_summary,
     promotions.city_promo_revenue,
 )
+# These need only the tallies of each shelf's days.
+_SHELF_DAY_REPORTS = _named(
+    stock.low_stock_high_sales,
+    validations.duplicate_sales,
+    validations.duplicate_snapshots,
+    validations.oversold_stock,
+)
 _VALIDATIONS = _named(*validations.VALIDATIONS)
 
 
@@ -157,15 +164,22 @@ def nightly_run(waiting: Tables, warehouse: Warehouse, date_from: date, date_to:
 
 
 def _full_result_steps(warehouse: Warehouse, date_from: date, date_to: date) -> list[Callable[[], None]]:
-    """Independent steps that save `full_results`. Nine of the reports share two scans of the sales."""
+    """Independent steps that save `full_results`. Thirteen of them share three passes over the facts."""
     loaded = warehouse.tables()
 
     @short_lived_scratch()
     def save_from_totals(reports: Reports, *keys: str) -> None:
         save_results(presummed(loaded, *keys), warehouse, reports)
 
+    @short_lived_scratch()
+    def save_from_shelf_days() -> None:
+        save_results(with_daily_tallies(loaded), warehouse, _SHELF_DAY_REPORTS)
+
+    shared = _PRODUCT_REPORTS | _CITY_AND_PROMO_REPORTS | _SHELF_DAY_REPORTS
+    others = {name: report for name, report in full_results(date_from, date_to).items() if name not in shared}
     return [
+        save_from_shelf_days,
         partial(save_from_totals, _PRODUCT_REPORTS, *SHELF),
         partial(save_from_totals, _CITY_AND_PROMO_REPORTS, "sale_dt", "store_id", "promo_id"),
-        partial(save_results, loaded, warehouse, _line_reports(date_from, date_to) | _VALIDATIONS),
+        partial(save_results, loaded, warehouse, others),
     ]

@@ -1,23 +1,24 @@
 """The six validations that look for implausible rows. They accept tables in any state."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.model import FULL, SALE_BUSINESS_KEY, SALES, SHELF, SNAPSHOTS, Tables
+from tillbook.model import FULL, SALE_BUSINESS_KEY, SALES, SHELF, SNAPSHOTS, Table, Tables
+from tillbook.operators.grouping import aggregate
 from tillbook.operators.joins import flag_unknown
 from tillbook.operators.shelves import paired_days
 from tillbook.quality.screening import any_of, broken_rules
 
 
-def _repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*key).agg(F.count("*").alias("cnt")).where("cnt > 1")
+def _repeats(t: Tables, table: Table, key: tuple[str, ...]) -> DataFrame:
+    if key in t.repeats:
+        return t.repeats[key]
+    return aggregate(t[table], key, F.count("*").alias("cnt")).where("cnt > 1")
 
 
 def duplicate_sales(t: Tables) -> DataFrame:
     """Business keys that are on several sales rows. Nulls equal each other."""
-    return _repeats(t.sales, SALE_BUSINESS_KEY)
+    return _repeats(t, SALES, SALE_BUSINESS_KEY)
 
 
 def orphan_sales(t: Tables) -> DataFrame:
@@ -39,7 +40,7 @@ def invalid_sales_values(t: Tables) -> DataFrame:
 
 def duplicate_snapshots(t: Tables) -> DataFrame:
     """Days on which a shelf has several snapshot rows. Nulls equal each other."""
-    return _repeats(t.snapshots, SNAPSHOTS.unique.columns)
+    return _repeats(t, SNAPSHOTS, SNAPSHOTS.unique.columns)
 
 
 def oversold_stock(t: Tables) -> DataFrame:

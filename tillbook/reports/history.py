@@ -88,7 +88,8 @@ def _weekly_changes(t: Tables, day: date) -> DataFrame:
 
     Only changes are summed, so no shelf or product is ever copied into the weeks in which nothing happened to it.
     """
-    days = shelf_days(t.replacing(SALES, usable_sales(t.sales, "sale_price"))).where(F.col("day") <= day_literal(day))
+    usable = t.replacing(SALES, usable_sales(t.sales, "sale_price"))
+    days = shelf_days(usable, like=t).where(F.col("day") <= day_literal(day))
     so_far = along_shelf().rowsBetween(Window.unboundedPreceding, 0)
     supplied = F.last(F.expr("stock_qty + sold_before"), ignorenulls=True).over(so_far)
     left = F.greatest(supplied - F.expr("sold_before + sold_qty"), F.lit(0))

@@ -10,19 +10,18 @@ A lookup by day reads one period, and one by store or shelf reads a short run of
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.model import PRODUCTS, SALES, SHELF, SNAPSHOTS, Table
 from tillbook.operators.skew import without_heaps
+from tillbook.session import task_count
 from tillbook.sources.stored_table import Progress, StoredTable
 
-# Files get about the first size. A small table is split further, down to the second, to keep all cores busy.
+# Files get at most about this size. Those of narrow rows stay smaller, since a task sorts its file in memory.
 FILE_BYTES = 128 * 2**20
-_SMALLEST_FILE_BYTES = 2**19
-# Spark gives a source of unknown size exabytes. Its rows are then counted, at about this many bytes per value.
+# Spark gives a source of unknown size exabytes. Its rows alone then decide the number of files.
 _UNKNOWN_FROM_BYTES = 2**56
-_BYTES_PER_VALUE = 4
 
 _PERIOD_DAYS = 28
 
@@ -51,10 +50,14 @@ def replace_clustered(
     `day_folders` gives a fact table a folder per day, now and for later appends. With `distinct`, exact
     copies are stored once, at no further shuffle.
     """
-    partition_by = LAYOUTS.get(table, Layout()).day if day_folders else None
+    partition_by = folder_column(table, day_folders)
     stored.replace(clustered(rows, table, n_bytes, partition_by, distinct), partition_by)
 
 
+def folder_column(table: Table, day_folders: bool) -> str | None:
+    return LAYOUTS.get(table, Layout()).day if day_folders else None
+
+
 def append_clustered(
     stored: StoredTable, table: Table, rows: DataFrame, n_bytes: int, progress: Progress | None = None
 ) -> None:
@@ -69,7 +72,7 @@ def clustered(
     layout = LAYOUTS.get(table, Layout())
     order = [*layout.lookup, table.key]
     if layout.day:
-        rows = rows.withColumn("_period", F.floor(F.unix_date(layout.day) / (1 if partition_by else _PERIOD_DAYS)))
+        rows = rows.withColumn("_period", _period(layout.day, partition_by))
         order = ["_period", *layout.lookup, layout.day, table.key]
     n_files = file_count(rows, n_bytes)
     if distinct:
@@ -81,12 +84,37 @@ def clustered(
     return files.sortWithinPartitions(*folder, *layout.inner, *order).drop("_period", "_origin")
 
 
+def is_laid_out_by(table: Table, columns: Sequence[str]) -> bool:
+    """Whether the table's files hold ranges of just these `columns`, among them a day."""
+    layout = LAYOUTS.get(table, Layout())
+    return {*layout.lookup, layout.day} == set(columns)
+
+
+def clustered_with_firsts(rows: DataFrame, table: Table, n_bytes: int, partition_by: str | None = None) -> DataFrame:
+    """The distinct rows as `clustered` gives them, and whether each `is_first` by id of its day and lookup value.
+
+    All rows of such a day go to one task, so none may be hot.
+    """
+    layout = LAYOUTS[table]
+    group = ["_period", *layout.lookup, layout.day]
+    rows = rows.withColumn("_period", _period(layout.day, partition_by))
+    files = rows.repartitionByRange(file_count(rows, n_bytes), *group).distinct()
+    marked = files.withColumn("is_first", F.col(table.key) == F.min(table.key).over(Window.partitionBy(*group)))
+    folder = [partition_by] if partition_by else []
+    return marked.sortWithinPartitions(*folder, *layout.inner, *group).drop("_period")
+
+
+def _period(day: str, partition_by: str | None) -> Column:
+    return F.floor(F.unix_date(day) / (1 if partition_by else _PERIOD_DAYS))
+
+
 def file_count(rows: DataFrame, n_bytes: int) -> int:
-    """How many tasks write `rows`, for which Spark estimates `n_bytes`."""
-    if n_bytes >= _UNKNOWN_FROM_BYTES:
-        n_bytes = rows.count() * len(rows.columns) * _BYTES_PER_VALUE
-    busy_cores = min(rows.sparkSession.sparkContext.defaultParallelism, n_bytes // _SMALLEST_FILE_BYTES)
-    return max(n_bytes // FILE_BYTES + 1, busy_cores)
+    """How many tasks write `rows`, for which Spark estimates `n_bytes`.
+
+    The rows are counted too: a fact takes a few bytes in Parquet, but hundreds in the task that sorts it.
+    """
+    by_bytes = n_bytes // FILE_BYTES + 1 if n_bytes < _UNKNOWN_FROM_BYTES else 1
+    return max(by_bytes, task_count(rows.sparkSession, rows.count()))
 
 
 def replace_by_date(
