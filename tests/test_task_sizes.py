@@ -125,3 +125,8 @@ def test_shared_tallies_give_each_validation_its_own_findings(spark, request, fo
         alone = check(t)
         assert check(shared).dtypes == alone.dtypes
         assert_same_rows(rows_of(check(shared)), rows_of(alone))
+
+
+def test_a_lite_build_sorts_and_sums_in_small_tasks(spark, warehouse, heaped_dir):
+    assert_equals_sql(jobs.lite_build_and_report, spark, heaped_dir, warehouse.location.path)
+    assert_small_write_tasks(warehouse)
