@@ -130,3 +130,8 @@ def test_shared_tallies_give_each_validation_its_own_findings(spark, request, fo
 def test_a_lite_build_sorts_and_sums_in_small_tasks(spark, warehouse, heaped_dir):
     assert_equals_sql(jobs.lite_build_and_report, spark, heaped_dir, warehouse.location.path)
     assert_small_write_tasks(warehouse)
+
+
+def test_a_nightly_run_stacks_the_facts_once(spark, warehouse, even_dir, written):
+    assert_equals_sql(jobs.nightly_load_and_report, spark, even_dir, warehouse.location.path)
+    assert passes_over_both_facts(written.values()) == 1
