@@ -135,3 +135,15 @@ def test_a_lite_build_sorts_and_sums_in_small_tasks(spark, warehouse, heaped_dir
 def test_a_nightly_run_stacks_the_facts_once(spark, warehouse, even_dir, written):
     assert_equals_sql(jobs.nightly_load_and_report, spark, even_dir, warehouse.location.path)
     assert passes_over_both_facts(written.values()) == 1
+
+
+def test_a_reload_finds_recounts_in_the_shuffle_that_lays_the_counts_out(spark, warehouse, even_dir, written):
+    assert_equals_sql(jobs.reload_tables, spark, even_dir, warehouse.location.path)
+    assert not any("snapshot_dt" in plan for path, plan in written.items() if "tillbook-scratch" in path)
+    assert_small_write_tasks(warehouse)
+    assert warehouse.tables().snapshots.count() == 14_000
+
+
+def test_a_reload_keeps_the_first_of_a_heap_of_recounts(spark, warehouse, heaped_dir):
+    assert_equals_sql(jobs.reload_tables, spark, heaped_dir, warehouse.location.path)
+    assert warehouse.tables().snapshots.count() == 14_000

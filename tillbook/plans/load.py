@@ -3,17 +3,28 @@
 from collections.abc import Sequence
 from functools import partial
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.model import ALL_TABLES, FACT_TABLES, FULL, MASTER_TABLES, Profile, Table, Tables, Unique
-from tillbook.operators.joins import estimated_bytes, lookup, stack
+from tillbook.model import ALL_TABLES, DAY, FACT_TABLES, FULL, MASTER_TABLES, SHELF, Profile, Table, Tables, Unique
+from tillbook.operators.grouping import per_key, with_group_values
+from tillbook.operators.joins import estimated_bytes, stack
+from tillbook.operators.skew import hot_keys
 from tillbook.plans.catalog import drop_views_and_functions
 from tillbook.plans.rollup import ROLLUP
 from tillbook.quality.screening import screen_rows
 from tillbook.session import run_together
 from tillbook.sources.csv_files import csv_path, read_csv, write_csv
-from tillbook.sources.layout import LAYOUTS, append_clustered, on_dates_of, replace_clustered
+from tillbook.sources.layout import (
+    LAYOUTS,
+    append_clustered,
+    clustered_with_firsts,
+    folder_column,
+    is_laid_out_by,
+    on_dates_of,
+    replace_clustered,
+)
 from tillbook.sources.scratch import materialize, short_lived_scratch
 from tillbook.sources.warehouse import Warehouse
 
@@ -55,9 +66,13 @@ def rejected_rows(warehouse: Warehouse) -> DataFrame:
 
 @short_lived_scratch()
 def _load(source: Tables, table: Table, parents: Tables, warehouse: Warehouse, profile: Profile) -> None:
+    unique = profile.unique(table)
+    if unique and is_laid_out_by(table, unique.columns) and hot_keys(source[table], unique.columns) is None:
+        _load_in_one_shuffle(source[table], table, parents, warehouse, profile)
+        return
     accepted, rejected = _sort_out(source[table], table, parents, profile)
     stored, n_bytes = warehouse.table(table.name), estimated_bytes(source[table])
-    has_copies = profile.unique(table) is None
+    has_copies = unique is None
     writes = [
         partial(replace_clustered, stored, table, accepted, n_bytes, warehouse.day_folders, distinct=has_copies),
         partial(warehouse.quarantine(table.name).replace, rejected.distinct()),
@@ -65,14 +80,34 @@ def _load(source: Tables, table: Table, parents: Tables, warehouse: Warehouse, p
     run_together(warehouse.spark, writes)
 
 
+def _load_in_one_shuffle(
+    rows: DataFrame, table: Table, parents: Tables, warehouse: Warehouse, profile: Profile
+) -> None:
+    """The shuffle that lays the files out also brings together the rows that share a unique value."""
+    screened = screen_rows(rows, table, parents, profile)
+    valid, invalid = screened.where("reason IS NULL").drop("reason"), screened.where("reason IS NOT NULL")
+    partition_by = folder_column(table, warehouse.day_folders)
+    # Unlike scratch files, persisted rows keep their partitions, which are the table's files.
+    marked = clustered_with_firsts(valid, table, estimated_bytes(rows), partition_by).persist(StorageLevel.DISK_ONLY)
+    try:
+        duplicates = marked.where("NOT is_first").select(*table.columns, F.lit("duplicate").alias("reason"))
+        warehouse.quarantine(table.name).replace(stack([invalid.distinct(), duplicates]))
+        warehouse.table(table.name).replace(marked.where("is_first").drop("is_first"), partition_by)
+    finally:
+        marked.unpersist()
+
+
 @short_lived_scratch()
 def _append(source: Tables, table: Table, parents: Tables, warehouse: Warehouse, profile: Profile) -> None:
     stored, quarantine = warehouse.table(table.name), warehouse.quarantine(table.name)
     accepted, rejected = _sort_out(source[table], table, parents, profile)
-    arrived = materialize(accepted.distinct())
-    same_days = on_dates_of(stored.read(), arrived, LAYOUTS[table].day)
+    unique = profile.unique(table)
+    arrived = accepted if unique else materialize(per_key(accepted, SHELF, lambda rows: rows.distinct()))
+    compared = [table.key, *(unique.columns if unique else ())]
+    # Knowing how few rows these days have so far, Spark can spare the new ones a shuffle for each use.
+    same_days = materialize(on_dates_of(stored.read(), arrived, LAYOUTS[table].day).select(compared))
     new = arrived.join(same_days, table.key, "anti")
-    if unique := profile.unique(table):
+    if unique:
         duplicates = new.join(same_days, list(unique.columns), "semi").withColumn("reason", F.lit("duplicate"))
         new, rejected = new.join(same_days, list(unique.columns), "anti"), stack([rejected, duplicates])
     if quarantine.exists():
@@ -97,12 +132,14 @@ def _sort_out(rows: DataFrame, table: Table, parents: Tables, profile: Profile)
 
 def _split_off_duplicates(rows: DataFrame, table: Table, unique: Unique) -> tuple[DataFrame, DataFrame]:
     """One copy of the row with the lowest id for each unique value, and the rows with higher ids."""
-    key = table.key
-    others = [F.min_by(f.name, key).alias(f.name) for f in table.attributes if f.name not in unique.columns]
-    firsts = materialize(rows.groupBy(*unique.columns).agg(F.min(key).alias(key), F.max(key).alias("last_id"), *others))
-    shared_values = firsts.where(F.col(key) < F.col("last_id")).select(*unique.columns, F.col(key).alias("first_id"))
-    duplicates = lookup(rows, shared_values, unique.columns).where(F.col(key) > F.col("first_id"))
-    return firsts.select(table.columns), duplicates.select(table.columns)
+    ranked = with_group_values(rows, _day_last(table, unique), {"first_id": F.min(table.key)})
+    marked = materialize(ranked.select(*table.columns, (F.col(table.key) == F.col("first_id")).alias("is_first")))
+    return marked.where("is_first").drop("is_first"), marked.where("NOT is_first").drop("is_first")
+
+
+def _day_last(table: Table, unique: Unique) -> list[str]:
+    """The unique columns in an order that sorts a shelf's days together, where they compress best."""
+    return sorted(unique.columns, key=lambda column: table.schema[column].dataType == DAY)
 
 
 def store_clustered(source: Tables, warehouse: Warehouse, tables: Sequence[Table]) -> None:
