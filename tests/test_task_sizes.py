@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.sample import SAMPLE
-from tests.support import assert_same_rows, day, plan_of, rows_of, run_duckdb, write_extracts
+from tests.support import AS_IF_LARGE, assert_same_rows, day, plan_of, rows_of, run_duckdb, settings, write_extracts
 from tillbook import Warehouse, read_extracts
 from tillbook.model import FACT_TABLES
 from tillbook.models import queries as models
@@ -17,6 +17,7 @@ from tillbook.operators.grouping import per_key
 from tillbook.operators.shelves import with_daily_tallies
 from tillbook.plans import queries as jobs
 from tillbook.quality import validations
+from tillbook.reports import queries as reports
 from tillbook.sql_text import sql_for
 
 TASK_ROWS = 4000
@@ -147,3 +148,13 @@ def test_a_reload_finds_recounts_in_the_shuffle_that_lays_the_counts_out(spark,
 def test_a_reload_keeps_the_first_of_a_heap_of_recounts(spark, warehouse, heaped_dir):
     assert_equals_sql(jobs.reload_tables, spark, heaped_dir, warehouse.location.path)
     assert warehouse.tables().snapshots.count() == 14_000
+
+
+def test_the_daily_view_neither_sorts_the_lines_nor_holds_a_sum_per_shelf_day(spark, even_dir):
+    session = spark.newSession()
+    jobs.register_views(session, even_dir)
+    with settings(session, AS_IF_LARGE):
+        plan = plan_of(session.table("vw_daily_store_sales"))
+    assert not re.search(r"\) (HashAggregate|Sort)\nInput .*product_id", plan)
+    expected = rows_of(reports.daily_store_sales(spark, even_dir))
+    assert_same_rows(rows_of(session.table("vw_daily_store_sales")), expected)

@@ -22,16 +22,13 @@ from tillbook.sources.warehouse import Warehouse, is_warehouse
 _REVENUE = amount_sql("qty", "sale_price")
 
 VIEWS = {
+    # A shelf has only a line or two a day, so summing before the join would save little and fill each task's
+    # memory. So would sorting the lines for it.
     "vw_daily_store_sales": f"""
-        WITH shelf_days AS (
-            SELECT sale_dt, store_id, product_id, sum(qty) AS units,
-                   sum(qty) FILTER (WHERE sale_price IS NOT NULL) AS priced_units, {_REVENUE} AS takings
-            FROM store_sales
-            GROUP BY ALL
-        ), store_days AS (
-            SELECT sale_dt, store_id, sum(units) AS total_qty, sum(takings) AS revenue,
-                   sum(takings - priced_units * cost_price) AS gross_profit
-            FROM shelf_days JOIN products USING (product_id)
+        WITH store_days AS (
+            SELECT /*+ SHUFFLE_HASH(products) */ sale_dt, store_id, sum(qty) AS total_qty, {_REVENUE} AS revenue,
+                   {amount_sql("qty", "sale_price - cost_price")} AS gross_profit
+            FROM store_sales JOIN products USING (product_id)
             GROUP BY ALL
         )
         SELECT sale_dt, store_id, store_name, city, total_qty, revenue, gross_profit
