@@ -19,6 +19,7 @@ from tillbook.plans import queries as jobs
 from tillbook.quality import validations
 from tillbook.reports import queries as reports
 from tillbook.sql_text import sql_for
+from tillbook.streaming import queries as streams
 
 TASK_ROWS = 4000
 
@@ -158,3 +159,9 @@ def test_the_daily_view_neither_sorts_the_lines_nor_holds_a_sum_per_shelf_day(sp
     assert not re.search(r"\) (HashAggregate|Sort)\nInput .*product_id", plan)
     expected = rows_of(reports.daily_store_sales(spark, even_dir))
     assert_same_rows(rows_of(session.table("vw_daily_store_sales")), expected)
+
+
+def test_the_duplicates_stream_shuffles_a_micro_batch_once(spark, even_dir, heaped_dir, written):
+    assert_equals_sql(streams.stream_duplicate_sales, spark, even_dir)
+    assert shuffles_of(written.values(), "sale_price") == 1
+    assert_equals_sql(streams.stream_duplicate_sales, spark, heaped_dir)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.model import SALE_BUSINESS_KEY, SALES, SHELF, Tables
+from tillbook.operators.grouping import aggregate
 from tillbook.operators.joins import stack
 from tillbook.operators.shelves import complete_counts, latest_count
 from tillbook.operators.totals import sales_totals, sums
@@ -85,17 +86,28 @@ def duplicate_sales(t: Tables, warehouse: Warehouse) -> StreamJob:
     name = tables.DUPLICATE_SALES
     table, seen = tables.live_table(warehouse, name), tables.live_table(warehouse, tables.SEEN_SALE_KEYS)
 
-    def tallied(rows: DataFrame) -> DataFrame:
-        ids = F.min("min_sale_id").alias("min_sale_id"), F.max("max_sale_id").alias("max_sale_id")
-        return rows.groupBy(*SALE_BUSINESS_KEY).agg(*sums("cnt"), *ids)
-
     def update(sales: DataFrame, batch_id: int) -> None:
-        singles = sales.selectExpr("*", "1L AS cnt", "sale_id AS min_sale_id", "sale_id AS max_sale_id")
-        keys = materialize(tallied(singles))
-        repeated = tallied(stack([keys, seen.matching(keys, SALE_BUSINESS_KEY)])).where("cnt > 1")
+        singles = sales.selectExpr(*SALE_BUSINESS_KEY, "1L AS cnt", "sale_id AS min_sale_id", "sale_id AS max_sale_id")
+        tallies = aggregate(
+            stack([sales, seen.matching(singles, SALE_BUSINESS_KEY)]),
+            SALE_BUSINESS_KEY,
+            F.expr("count_if(cnt IS NULL) AS cnt"),
+            F.expr("min(sale_id) AS min_sale_id"),
+            F.expr("max(sale_id) AS max_sale_id"),
+            F.expr("sum(cnt) AS earlier_cnt"),
+            F.expr("min(min_sale_id) AS earlier_min"),
+            F.expr("max(max_sale_id) AS earlier_max"),
+        )
+        keys = seen.staged(tallies)
+        totals = keys.selectExpr(
+            *SALE_BUSINESS_KEY,
+            "cnt + ifnull(earlier_cnt, 0) AS cnt",
+            "least(min_sale_id, earlier_min) AS min_sale_id",
+            "greatest(max_sale_id, earlier_max) AS max_sale_id",
+        )
         # The findings go first, so that a replay never counts the micro-batch against itself.
-        table.write(repeated.withColumn(PRESENT, F.lit(True)), batch_id)
-        seen.write(keys, batch_id)
+        table.write(totals.where("cnt > 1").withColumn(PRESENT, F.lit(True)), batch_id)
+        seen.write(keys.select(singles.columns), batch_id, staged=True)
 
     return StreamJob(t.sales, warehouse.checkpoint(name), update, table.read)
 

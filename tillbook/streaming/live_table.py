@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tillbook.operators.joins import lookup
 from tillbook.operators.totals import sums
 from tillbook.sources.layout import on_dates_of
+from tillbook.sources.scratch import materialize
 from tillbook.sources.stored_table import StoredTable, Version
 
 # The column by which a change under `keeping_latest` says that its key has a row (true) or no longer has one.
@@ -60,8 +61,15 @@ class LiveTable:
     order: Sequence[str] = ()
     fold_size: int = 16
 
-    def write(self, changes: DataFrame, batch_id: int) -> None:
-        """Take in one micro-batch, unless it was taken in just before the stream stopped."""
+    def staged(self, rows: DataFrame) -> DataFrame:
+        """Materialize `rows`, each task's in the table's order. Read back, a task gets far too many to sort."""
+        return materialize(rows.sortWithinPartitions(*self.order))
+
+    def write(self, changes: DataFrame, batch_id: int, staged: bool = False) -> None:
+        """Take in one micro-batch, unless it was taken in just before the stream stopped.
+
+        Changes that were picked from `staged` rows keep the order that they have.
+        """
         version = self.stored.version()
         if version.progress and version.progress["batch_id"] > batch_id:
             raise RuntimeError(f"{self.stored.location.path} is ahead of its stream. Was the checkpoint lost?")
@@ -73,8 +81,10 @@ class LiveTable:
         # A removal is kept for as long as an older part may hold the row that it removes.
         if len(folded) == len(version.folders):
             part = _present(part)
-        if self.order:
-            part = part.orderBy(*self.order) if folded else part.sortWithinPartitions(*self.order)
+        if self.order and folded:
+            part = part.orderBy(*self.order)
+        elif self.order and not staged:
+            part = part.sortWithinPartitions(*self.order)
         self.stored.append(part, {"batch_id": batch_id}, in_place_of=folded)
 
     def matching(self, changes: DataFrame, key: Sequence[str]) -> DataFrame:
