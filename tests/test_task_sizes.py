@@ -165,3 +165,9 @@ def test_the_duplicates_stream_shuffles_a_micro_batch_once(spark, even_dir, heap
     assert_equals_sql(streams.stream_duplicate_sales, spark, even_dir)
     assert shuffles_of(written.values(), "sale_price") == 1
     assert_equals_sql(streams.stream_duplicate_sales, spark, heaped_dir)
+
+
+def test_the_oversold_stream_shuffles_a_micro_batch_once(spark, even_dir, heaped_dir, written):
+    assert_equals_sql(streams.stream_oversold_stock, spark, even_dir)
+    assert shuffles_of(written.values(), "sale_id") == 1
+    assert_equals_sql(streams.stream_oversold_stock, spark, heaped_dir)

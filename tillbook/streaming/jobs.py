@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.model import SALE_BUSINESS_KEY, SALES, SHELF, Tables
-from tillbook.operators.grouping import aggregate
+from tillbook.operators.grouping import aggregate, with_group_values
 from tillbook.operators.joins import stack
 from tillbook.operators.shelves import complete_counts, latest_count
 from tillbook.operators.totals import sales_totals, sums
@@ -144,19 +144,21 @@ def oversold_stock(t: Tables, warehouse: Warehouse) -> StreamJob:
     counted = t.snapshots.selectExpr("snapshot_dt AS sale_dt", *SHELF, "stock_qty").dropna()
 
     def update(arrived: DataFrame, batch_id: int) -> None:
-        events = materialize(arrived.distinct())
-        days = (
-            stack([events, seen.matching(events, shelf_day)])
-            .distinct()
-            .groupBy(shelf_day)
-            .agg(
-                F.expr("sum(qty) AS sold_qty"),
-                F.expr("max(stock_qty) AS stock_qty"),
-                F.expr("sum(greatest(qty, 0)) > min(stock_qty) AS may_be_listed"),
-            )
+        both = stack([arrived.withColumn("is_new", F.lit(True)), seen.matching(arrived, shelf_day)])
+        totals = {
+            "day_sold": F.sum("qty"),
+            "day_sold_gross": F.sum(F.greatest("qty", F.lit(0))),
+            "highest": F.max("stock_qty"),
+            "lowest": F.min("stock_qty"),
+        }
+        summed = with_group_values(
+            both, shelf_day, totals, lambda rows: rows.groupBy(arrived.columns).agg(F.max("is_new").alias("is_new"))
         )
-        changes = days.where("may_be_listed").drop("may_be_listed")
+        # Any other day can never have been listed, so it has no entry to remove.
+        listable = "if(day_sold_gross > lowest, struct(day_sold AS sold_qty, highest AS stock_qty), NULL) AS listable"
+        events = seen.staged(summed.selectExpr(*both.columns, listable))
+        changes = events.where("listable IS NOT NULL").select(*shelf_day, "listable.*").distinct()
         table.write(changes.withColumn(PRESENT, F.expr("(sold_qty > stock_qty) IS TRUE")), batch_id)
-        seen.write(events, batch_id)
+        seen.write(events.where("is_new").select(arrived.columns), batch_id, staged=True)
 
     return StreamJob(stack([sold, counted]), warehouse.checkpoint(name), update, table.read)
