@@ -6,7 +6,7 @@ from threading import Lock
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from tests.sample import SAMPLE
 from tests.support import AS_IF_LARGE, assert_same_rows, day, plan_of, rows_of, run_duckdb, settings, write_extracts
@@ -171,3 +171,14 @@ def test_the_oversold_stream_shuffles_a_micro_batch_once(spark, even_dir, heaped
     assert_equals_sql(streams.stream_oversold_stock, spark, even_dir)
     assert shuffles_of(written.values(), "sale_id") == 1
     assert_equals_sql(streams.stream_oversold_stock, spark, heaped_dir)
+
+
+def grouping_tasks(result: DataFrame, column: str) -> int:
+    """The number of tasks that the rows are dealt to by `column` before they are grouped, or 0 if they are not."""
+    dealt = re.search(rf"hashpartitioning\({column}#.*, (\d+)\), REPARTITION_BY_NUM", plan_of(result))
+    return int(dealt[1]) if dealt else 0
+
+
+def test_turnover_groups_the_counts_in_small_tasks(spark, even_dir, heaped_dir):
+    assert grouping_tasks(reports.inventory_turnover(spark, even_dir), "store_id") >= 3
+    assert_equals_sql(reports.inventory_turnover, spark, heaped_dir)
