@@ -182,3 +182,10 @@ def grouping_tasks(result: DataFrame, column: str) -> int:
 def test_turnover_groups_the_counts_in_small_tasks(spark, even_dir, heaped_dir):
     assert grouping_tasks(reports.inventory_turnover(spark, even_dir), "store_id") >= 3
     assert_equals_sql(reports.inventory_turnover, spark, heaped_dir)
+
+
+def test_the_ingest_stream_sorts_only_in_the_tasks_that_it_sized(spark, even_dir, heaped_dir, written):
+    assert_equals_sql(streams.stream_sales_ingest, spark, even_dir)
+    sorting = [plan for plan in written.values() if ") Sort\n" in plan]
+    assert len(sorting) == 1 and "REPARTITION_BY_NUM" in sorting[0]
+    assert_equals_sql(streams.stream_sales_ingest, spark, heaped_dir)

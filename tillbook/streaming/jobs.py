@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.model import SALE_BUSINESS_KEY, SALES, SHELF, Tables
-from tillbook.operators.grouping import aggregate, with_group_values
+from tillbook.operators.grouping import aggregate, per_key, with_group_values
 from tillbook.operators.joins import stack
 from tillbook.operators.shelves import complete_counts, latest_count
 from tillbook.operators.totals import sales_totals, sums
@@ -36,13 +36,14 @@ def sales_ingest(t: Tables, warehouse: Warehouse) -> StreamJob:
     rejected = replace(accepted, stored=warehouse.quarantine(name))
 
     def route(sales: DataFrame, batch_id: int) -> None:
-        arrived = materialize(sales.dropDuplicates(["sale_id"]))
-        known = stack(table.matching(arrived, ["sale_id"]) for table in (accepted, rejected))
-        new = arrived.join(materialize(known.select("sale_id")), "sale_id", "anti")
-        screened = screen_rows(new, SALES, t).withColumnRenamed("reason", "status")
+        known = stack(table.matching(sales, ["sale_id"]) for table in (accepted, rejected))
+        known_ids = materialize(known.select("sale_id"))
+        screened = screen_rows(sales, SALES, t).withColumnRenamed("reason", "status")
+        arrived = per_key(screened, ["sale_id"], lambda rows: rows.dropDuplicates(["sale_id"]))
+        new = accepted.staged(arrived.join(known_ids, "sale_id", "anti"))
         writes = [
-            partial(accepted.write, screened.where("status IS NULL").drop("status"), batch_id),
-            partial(rejected.write, screened.where("status IS NOT NULL"), batch_id),
+            partial(accepted.write, new.where("status IS NULL").drop("status"), batch_id, staged=True),
+            partial(rejected.write, new.where("status IS NOT NULL"), batch_id, staged=True),
         ]
         run_together(warehouse.spark, writes)
 
