@@ -189,3 +189,8 @@ def test_the_ingest_stream_sorts_only_in_the_tasks_that_it_sized(spark, even_dir
     sorting = [plan for plan in written.values() if ") Sort\n" in plan]
     assert len(sorting) == 1 and "REPARTITION_BY_NUM" in sorting[0]
     assert_equals_sql(streams.stream_sales_ingest, spark, heaped_dir)
+
+
+def test_well_compressed_facts_are_still_written_in_small_tasks(spark, warehouse, even_dir):
+    assert_equals_sql(jobs.write_clustered, spark, even_dir, warehouse.location.path)
+    assert_small_write_tasks(warehouse)
