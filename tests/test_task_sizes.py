@@ -16,6 +16,7 @@ from tillbook.models import queries as models
 from tillbook.operators.grouping import per_key
 from tillbook.operators.shelves import with_daily_tallies
 from tillbook.plans import queries as jobs
+from tillbook.quality import queries as checks
 from tillbook.quality import validations
 from tillbook.reports import queries as reports
 from tillbook.sql_text import sql_for
@@ -194,3 +195,8 @@ def test_the_ingest_stream_sorts_only_in_the_tasks_that_it_sized(spark, even_dir
 def test_well_compressed_facts_are_still_written_in_small_tasks(spark, warehouse, even_dir):
     assert_equals_sql(jobs.write_clustered, spark, even_dir, warehouse.location.path)
     assert_small_write_tasks(warehouse)
+
+
+def test_primary_keys_are_counted_in_small_tasks(spark, even_dir, heaped_dir):
+    assert grouping_tasks(checks.check_primary_keys(spark, even_dir), "sale_id") >= 6
+    assert_equals_sql(checks.check_primary_keys, spark, heaped_dir)
