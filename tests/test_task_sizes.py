@@ -200,3 +200,14 @@ def test_well_compressed_facts_are_still_written_in_small_tasks(spark, warehouse
 def test_primary_keys_are_counted_in_small_tasks(spark, even_dir, heaped_dir):
     assert grouping_tasks(checks.check_primary_keys(spark, even_dir), "sale_id") >= 6
     assert_equals_sql(checks.check_primary_keys, spark, heaped_dir)
+
+
+def test_kept_and_removed_sales_come_from_one_shuffle(spark, even_dir, written):
+    assert_equals_sql(jobs.deduplicate_sales, spark, even_dir)
+    assert shuffles_of(written.values(), "sale_price") == 1
+
+
+def test_a_heap_of_duplicates_is_set_aside_with_the_id_that_was_kept(spark, warehouse, heaped_dir):
+    assert_equals_sql(jobs.deduplicate_sales, spark, heaped_dir, warehouse.location.path)
+    heap = warehouse.quarantine("deduplicated_sales").read().where("kept_sale_id = 4000")
+    assert rows_of(heap.selectExpr("count(*)", "sum(n_rows)")) == [(15_001, 30_000)]

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.model import SALE_BUSINESS_KEY, SALES, SHELF
-from tillbook.operators.joins import lookup
+from tillbook.operators.grouping import with_group_values
 from tillbook.operators.numbering import number_rows
 from tillbook.operators.sorting import ascending
+from tillbook.sources.scratch import materialize, short_lived_scratch
 from tillbook.sources.warehouse import Warehouse
 
 RENUMBERED_SALES = "renumbered_sales"
@@ -25,30 +26,30 @@ def renumber_sales(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
     return stored.read()
 
 
+@short_lived_scratch()
 def deduplicate_sales(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
     """Store the row with the lowest `sale_id` of each business key, with `n_removed`, and return them.
 
     The others go to the quarantine of the same name with `kept_sale_id`. Exact copies stand there as
     one row, with their number in `n_rows`.
     """
-    kept = sales.groupBy(*SALE_BUSINESS_KEY).agg(
-        F.min("sale_id").alias("sale_id"),
-        F.min_by("qty", "sale_id").alias("qty"),
-        (F.count("*") - 1).alias("n_removed"),
+    # Within a business key, this tells any two different rows apart and puts those without an id last.
+    rank = F.struct(F.col("sale_id").isNull().alias("unnumbered"), "sale_id", "qty")
+    ranked = with_group_values(
+        sales,
+        SALE_BUSINESS_KEY,
+        {"first": F.min(rank), "key_rows": F.sum("n_rows")},
+        collapse=lambda rows: rows.groupBy(SALES.columns).agg(F.count("*").alias("n_rows")),
+    ).withColumn("is_kept", rank == F.col("first"))
+    marked = materialize(
+        ranked.selectExpr(
+            *SALES.columns,
+            "if(is_kept, key_rows - 1, NULL) AS n_removed",
+            "if(key_rows > 1, first.sale_id, NULL) AS kept_sale_id",
+            "n_rows - int(is_kept) AS n_rows",
+        )
     )
     stored = warehouse.table(DEDUPLICATED_SALES)
-    stored.replace(kept.select(*SALES.columns, "n_removed"))
-    kept = stored.read()
-
-    # Inside a struct, nulls equal each other.
-    business_key = F.struct(*SALE_BUSINESS_KEY).alias("business_key")
-    keepers = kept.where("n_removed > 0").select(business_key, F.col("sale_id").alias("kept_sale_id"))
-    removed = (
-        lookup(sales.select("sale_id", "qty", business_key), keepers, "business_key")
-        .select("sale_id", "qty", "business_key.*", "kept_sale_id")
-        .groupBy(*SALES.columns, "kept_sale_id")
-        .agg(F.expr("count(*) - if(sale_id = kept_sale_id, 1, 0) AS n_rows"))
-        .where("n_rows > 0")
-    )
-    warehouse.quarantine(DEDUPLICATED_SALES).replace(removed)
-    return kept
+    stored.replace(marked.where("n_removed IS NOT NULL").select(*SALES.columns, "n_removed"))
+    warehouse.quarantine(DEDUPLICATED_SALES).replace(marked.where("n_rows > 0").drop("n_removed"))
+    return stored.read()
