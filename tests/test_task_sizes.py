@@ -211,3 +211,8 @@ def test_a_heap_of_duplicates_is_set_aside_with_the_id_that_was_kept(spark, ware
     assert_equals_sql(jobs.deduplicate_sales, spark, heaped_dir, warehouse.location.path)
     heap = warehouse.quarantine("deduplicated_sales").read().where("kept_sale_id = 4000")
     assert rows_of(heap.selectExpr("count(*)", "sum(n_rows)")) == [(15_001, 30_000)]
+
+
+def test_a_history_lookup_stores_its_tables_in_small_tasks(spark, warehouse, even_dir):
+    assert_equals_sql(jobs.store_history_lookup, spark, even_dir, warehouse.location.path)
+    assert_small_write_tasks(warehouse)
