@@ -216,3 +216,8 @@ def test_a_heap_of_duplicates_is_set_aside_with_the_id_that_was_kept(spark, ware
 def test_a_history_lookup_stores_its_tables_in_small_tasks(spark, warehouse, even_dir):
     assert_equals_sql(jobs.store_history_lookup, spark, even_dir, warehouse.location.path)
     assert_small_write_tasks(warehouse)
+
+
+def test_unique_values_are_counted_in_small_tasks(spark, even_dir, heaped_dir):
+    assert grouping_tasks(checks.check_unique(spark, even_dir), "store_id") >= 3
+    assert_equals_sql(checks.check_unique, spark, heaped_dir)
