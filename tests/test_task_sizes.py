@@ -221,3 +221,8 @@ def test_a_history_lookup_stores_its_tables_in_small_tasks(spark, warehouse, eve
 def test_unique_values_are_counted_in_small_tasks(spark, even_dir, heaped_dir):
     assert grouping_tasks(checks.check_unique(spark, even_dir), "store_id") >= 3
     assert_equals_sql(checks.check_unique, spark, heaped_dir)
+
+
+def test_repeated_counts_are_found_in_small_tasks(spark, even_dir, heaped_dir):
+    assert grouping_tasks(checks.duplicate_snapshots(spark, even_dir), "store_id") >= 3
+    assert_equals_sql(checks.duplicate_snapshots, spark, heaped_dir)
