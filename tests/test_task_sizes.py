@@ -23,6 +23,8 @@ from tillbook.sql_text import sql_for
 from tillbook.streaming import queries as streams
 
 TASK_ROWS = 4000
+SPLIT_BYTES = 32 * 2**10
+SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 
 
 @pytest.fixture(autouse=True)
@@ -226,3 +228,33 @@ def test_unique_values_are_counted_in_small_tasks(spark, even_dir, heaped_dir):
 def test_repeated_counts_are_found_in_small_tasks(spark, even_dir, heaped_dir):
     assert grouping_tasks(checks.duplicate_snapshots(spark, even_dir), "store_id") >= 3
     assert_equals_sql(checks.duplicate_snapshots, spark, heaped_dir)
+
+
+@pytest.fixture
+def splits(spark, monkeypatch) -> set[str | None]:
+    """The split sizes under which writes have read the facts. None stands for Spark's own."""
+    sizes, write, printing = set(), DataFrameWriter.parquet, Lock()
+
+    def record(writer, path, **options):
+        with printing:
+            if re.search(r"ReadSchema: .*(sale|snapshot)_(id|dt):", plan_of(writer._df)):
+                sizes.add(spark.conf.get(SPLIT_SIZE, None))
+        write(writer, path, **options)
+
+    monkeypatch.setattr("tillbook.session.SPLIT_BYTES", SPLIT_BYTES)
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return sizes
+
+
+def test_a_lite_build_reads_small_splits_and_leaves_the_session_as_it_was(spark, warehouse, even_dir, splits):
+    assert_equals_sql(jobs.lite_build_and_report, spark, even_dir, warehouse.location.path)
+    assert splits == {str(SPLIT_BYTES)} and spark.conf.get(SPLIT_SIZE, None) is None
+
+
+def test_rejected_facts_lose_their_copies_in_small_tasks(spark, warehouse, tmp_path):
+    no_stores = write_extracts(tmp_path / "extracts", **chain(heap_rows=0) | {"stores": []})
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        assert_equals_sql(jobs.reload_tables, spark, no_stores, warehouse.location.path)
+    for table in FACT_TABLES:
+        files = warehouse.quarantine(table.name).read().inputFiles()
+        assert 0 < max(pq.read_metadata(file.removeprefix("file://")).num_rows for file in files) < 1.5 * TASK_ROWS

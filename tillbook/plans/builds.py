@@ -22,7 +22,7 @@ from tillbook.plans.load import reload_tables
 from tillbook.plans.rollup import refresh_rollup
 from tillbook.quality import audits, validations
 from tillbook.reports import promotions, rankings, sales, slow_stock, stock, trends
-from tillbook.session import run_together
+from tillbook.session import run_together, small_splits
 from tillbook.sources.scratch import short_lived_scratch
 from tillbook.sources.warehouse import Warehouse
 
@@ -84,7 +84,8 @@ def save_results(t: Tables, warehouse: Warehouse, reports: Reports) -> None:
     def save(name: str) -> None:
         warehouse.result(name).replace(reports[name](t))
 
-    run_together(warehouse.spark, [partial(save, name) for name in reports])
+    with small_splits(warehouse.spark):
+        run_together(warehouse.spark, [partial(save, name) for name in reports])
 
 
 def _saved_row_counts(warehouse: Warehouse, reports: Reports) -> DataFrame:

@@ -14,7 +14,7 @@ from tillbook.operators.skew import hot_keys
 from tillbook.plans.catalog import drop_views_and_functions
 from tillbook.plans.rollup import ROLLUP
 from tillbook.quality.screening import screen_rows
-from tillbook.session import run_together
+from tillbook.session import run_together, small_splits
 from tillbook.sources.csv_files import csv_path, read_csv, write_csv
 from tillbook.sources.layout import (
     LAYOUTS,
@@ -40,7 +40,9 @@ def reload_tables(source: Tables, warehouse: Warehouse, profile: Profile = FULL)
     warehouse.table(ROLLUP).drop()
     for tables in (MASTER_TABLES, FACT_TABLES):
         parents = warehouse.tables()
-        run_together(warehouse.spark, [partial(_load, source, table, parents, warehouse, profile) for table in tables])
+        steps = [partial(_load, source, table, parents, warehouse, profile) for table in tables]
+        with small_splits(warehouse.spark):
+            run_together(warehouse.spark, steps)
 
 
 def append_extracts(source: Tables, warehouse: Warehouse, profile: Profile = FULL) -> None:
@@ -51,7 +53,8 @@ def append_extracts(source: Tables, warehouse: Warehouse, profile: Profile = FUL
     """
     parents = warehouse.tables()
     steps = [partial(_append, source, table, parents, warehouse, profile) for table in FACT_TABLES]
-    run_together(warehouse.spark, steps)
+    with small_splits(warehouse.spark):
+        run_together(warehouse.spark, steps)
 
 
 def rejected_rows(warehouse: Warehouse) -> DataFrame:
@@ -75,7 +78,7 @@ def _load(source: Tables, table: Table, parents: Tables, warehouse: Warehouse, p
     has_copies = unique is None
     writes = [
         partial(replace_clustered, stored, table, accepted, n_bytes, warehouse.day_folders, distinct=has_copies),
-        partial(warehouse.quarantine(table.name).replace, rejected.distinct()),
+        lambda: warehouse.quarantine(table.name).replace(_without_copies(rejected, table)),
     ]
     run_together(warehouse.spark, writes)
 
@@ -91,7 +94,7 @@ def _load_in_one_shuffle(
     marked = clustered_with_firsts(valid, table, estimated_bytes(rows), partition_by).persist(StorageLevel.DISK_ONLY)
     try:
         duplicates = marked.where("NOT is_first").select(*table.columns, F.lit("duplicate").alias("reason"))
-        warehouse.quarantine(table.name).replace(stack([invalid.distinct(), duplicates]))
+        warehouse.quarantine(table.name).replace(stack([_without_copies(invalid, table), duplicates]))
         warehouse.table(table.name).replace(marked.where("is_first").drop("is_first"), partition_by)
     finally:
         marked.unpersist()
@@ -110,15 +113,21 @@ def _append(source: Tables, table: Table, parents: Tables, warehouse: Warehouse,
     if unique:
         duplicates = new.join(same_days, list(unique.columns), "semi").withColumn("reason", F.lit("duplicate"))
         new, rejected = new.join(same_days, list(unique.columns), "anti"), stack([rejected, duplicates])
+    rejected = _without_copies(rejected, table)
     if quarantine.exists():
-        rejected = rejected.distinct().join(quarantine.read(), table.key, "anti")
+        rejected = rejected.join(quarantine.read(), table.key, "anti")
     writes = [
         partial(append_clustered, stored, table, new.select(table.columns), estimated_bytes(arrived)),
-        partial(quarantine.append, rejected.distinct()),
+        partial(quarantine.append, rejected),
     ]
     run_together(warehouse.spark, writes)
 
 
+def _without_copies(rejected: DataFrame, table: Table) -> DataFrame:
+    """The distinct rows. A rejected store takes all of its facts along, so these get tasks sized by their number."""
+    return per_key(rejected, [table.key], lambda rows: rows.distinct()) if table in FACT_TABLES else rejected.distinct()
+
+
 def _sort_out(rows: DataFrame, table: Table, parents: Tables, profile: Profile) -> tuple[DataFrame, DataFrame]:
     """The rows that meet all constraints, and the others with their `reason`. Either may still hold exact copies."""
     # Both outputs screen the source for themselves. A second scan costs far less than a checked copy.

@@ -1,8 +1,9 @@
 """Starting a Spark session, and running independent Spark actions side by side."""
 
 import os
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -44,6 +45,10 @@ WIDEST_SHUFFLE = 200_000
 ROWS_PER_TASK = 1_000_000
 _FEWEST_ROWS_PER_TASK = 50_000
 
+_SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
+# This much Parquet is some three million facts, which a task buffers for a shuffle in a few hundred megabytes.
+SPLIT_BYTES = 16 * 2**20
+
 _ACTIONS_AT_ONCE = 8
 
 
@@ -89,6 +94,25 @@ def widen_shuffles(spark: SparkSession, n_bytes: int) -> None:
         spark.conf.set(_ADAPTIVE_WIDTH, max(width, spark.sparkContext.defaultParallelism))
 
 
+@contextmanager
+def _by_default(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Give `setting` a value inside the block, unless the session has one."""
+    with ExitStack() as restore:
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
+            restore.callback(spark.conf.unset, setting)
+        yield
+
+
+def small_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have the actions in the block read `SPLIT_BYTES` per task, unless the session was given a split size.
+
+    A task that feeds a shuffle of over 200 partitions holds all of its rows to sort them. Spark's own splits
+    grow to over twenty million facts, which take gigabytes there, or go to disk twice.
+    """
+    return _by_default(spark, _SPLIT_SIZE, str(SPLIT_BYTES))
+
+
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Run steps that do not depend on each other at the same time, and return their results in order.
 
