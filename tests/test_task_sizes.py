@@ -19,6 +19,7 @@ from tillbook.plans import queries as jobs
 from tillbook.quality import queries as checks
 from tillbook.quality import validations
 from tillbook.reports import queries as reports
+from tillbook.reports.sales import store_day_totals
 from tillbook.sql_text import sql_for
 from tillbook.streaming import queries as streams
 
@@ -258,3 +259,22 @@ def test_rejected_facts_lose_their_copies_in_small_tasks(spark, warehouse, tmp_p
     for table in FACT_TABLES:
         files = warehouse.quarantine(table.name).read().inputFiles()
         assert 0 < max(pq.read_metadata(file.removeprefix("file://")).num_rows for file in files) < 1.5 * TASK_ROWS
+
+
+def test_a_nightly_run_costs_the_sales_without_another_shuffle(spark, warehouse, even_dir, written):
+    with settings(spark, AS_IF_LARGE):
+        assert_equals_sql(jobs.nightly_load_and_report, spark, even_dir, warehouse.location.path)
+    (totals,) = [plan for path, plan in written.items() if "/nightly_totals/" in path]
+    assert shuffles_of([totals], "product_id") == 0
+    files = [pq.read_metadata(file.removeprefix("file://")) for file in warehouse.tables().sales.inputFiles()]
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+
+
+@pytest.mark.parametrize("folder", ["awkward_dir", "heaped_dir"])
+def test_costed_tallies_give_the_same_results_as_the_lines(spark, request, folder):
+    t = read_extracts(spark, request.getfixturevalue(folder))
+    shared = with_daily_tallies(t, costed=True)
+    for result in (store_day_totals, validations.duplicate_sales, validations.oversold_stock):
+        alone = result(t)
+        assert result(shared).dtypes == alone.dtypes
+        assert_same_rows(rows_of(result(shared)), rows_of(alone))

@@ -211,7 +211,8 @@ class Tables:
     """The rows of the chain's tables. A table is opened when it is first used.
 
     While several reports share them, `shelf_days` holds the facts summed per shelf and day, and `repeats`
-    the `cnt` of each value that is on several rows, for some keys of the facts.
+    the `cnt` of each value that is on several rows, for some keys of the facts. `costed_sales` are the totals
+    per shelf and day of the sales whose product exists, with its `cost_price`.
     """
 
     def __init__(
@@ -219,9 +220,11 @@ class Tables:
         open_table: Callable[[Table], DataFrame],
         shelf_days: DataFrame | None = None,
         repeats: Mapping[tuple[str, ...], DataFrame] | None = None,
+        costed_sales: DataFrame | None = None,
     ):
         self.shelf_days = shelf_days
         self.repeats = repeats or {}
+        self.costed_sales = costed_sales
         self._open_table = open_table
         self._opened: dict[str, DataFrame] = {}
 

@@ -48,24 +48,51 @@ def _day_measures() -> list[Column]:
     ]
 
 
-def with_daily_tallies(t: Tables) -> Tables:
-    """The tables with their `shelf_days`, revenue aside, and their `repeats` worked out now, in one shuffle."""
+def with_daily_tallies(t: Tables, costed: bool = False) -> Tables:
+    """The tables with their `shelf_days`, revenue aside, and their `repeats` worked out now, in one shuffle.
+
+    With `costed` they get their `costed_sales` too. The shuffle then goes by product, and so also serves that join.
+    """
     sold = t.sales.selectExpr(*SHELF, "sale_dt AS day", "qty", "sale_price", "promo_id", "false AS is_count")
     counted = t.snapshots.selectExpr(*SHELF, "snapshot_dt AS day", "stock_qty", "true AS is_count")
 
     def tally(events: DataFrame) -> DataFrame:
-        # A sale counts towards its day, and once more towards its business key.
+        # A sale counts towards its day, and once more, without its units, towards its business key.
         twice = events.withColumn("by_key", F.expr("explode(if(is_count, array(false), array(false, true)))"))
         details = [F.expr(f"if(by_key, {column}, NULL) AS {column}") for column in ("sale_price", "promo_id")]
-        groups = twice.groupBy(*SHELF, "day", "by_key", *details).agg(*_day_measures())
-        return groups.where("NOT by_key OR sales_rows > 1").drop("revenue")
-
-    tallies = materialize(per_key(stack([sold, counted]), SHELF, tally))
+        groups = (
+            twice.withColumn("qty", F.expr("if(by_key, NULL, qty)"))
+            .groupBy(*SHELF, "day", "by_key", *details)
+            .agg(*_day_measures(), F.expr("sum(if(sale_price IS NULL, qty, NULL)) AS unpriced_qty"))
+            .where("NOT by_key OR sales_rows > 1")
+        )
+        if not costed:
+            return groups.drop("revenue", "unpriced_qty")
+        costs = t.products.selectExpr("product_id", "cost_price", "true AS is_known")
+        return groups.join(costs.hint("shuffle_hash"), "product_id", "left")
+
+    tallies = materialize(per_key(stack([sold, counted]), ["product_id"] if costed else SHELF, tally))
     sales = tallies.where("by_key").withColumnsRenamed({"day": "sale_dt", "sales_rows": "cnt"})
     counts = tallies.where("snapshot_rows > 1").withColumnsRenamed({"day": "snapshot_dt", "snapshot_rows": "cnt"})
     repeats = {SALE_BUSINESS_KEY: sales, SNAPSHOTS.unique.columns: counts}
-    days = tallies.where("NOT by_key").dropna(subset=[*SHELF, "day"]).drop("by_key", "sale_price", "promo_id")
-    return Tables(lambda table: t[table], days, {key: rows.select(*key, "cnt") for key, rows in repeats.items()})
+    days = tallies.where("NOT by_key").dropna(subset=[*SHELF, "day"])
+    return Tables(
+        lambda table: t[table],
+        days.select(*SHELF, "day", "sales_rows", "sold_qty", "snapshot_rows", "stock_qty"),
+        {key: rows.select(*key, "cnt") for key, rows in repeats.items()},
+        _costed_sales(tallies) if costed else None,
+    )
+
+
+def _costed_sales(tallies: DataFrame) -> DataFrame:
+    return tallies.where("NOT by_key AND sales_rows > 0 AND is_known").selectExpr(
+        *SHELF,
+        "day AS sale_dt",
+        "sold_qty AS total_qty",
+        "sold_qty - ifnull(unpriced_qty, 0) AS priced_qty",
+        "revenue",
+        "cost_price",
+    )
 
 
 @contextmanager

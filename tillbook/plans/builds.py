@@ -22,7 +22,7 @@ from tillbook.plans.load import reload_tables
 from tillbook.plans.rollup import refresh_rollup
 from tillbook.quality import audits, validations
 from tillbook.reports import promotions, rankings, sales, slow_stock, stock, trends
-from tillbook.session import run_together, small_splits
+from tillbook.session import dense_files, run_together, small_splits
 from tillbook.sources.scratch import short_lived_scratch
 from tillbook.sources.warehouse import Warehouse
 
@@ -135,8 +135,9 @@ def full_build(source: Tables, warehouse: Warehouse, date_from: date, date_to: d
         catalog.publish_warehouse(warehouse)
         refresh_rollup(warehouse)
 
-    run_together(warehouse.spark, [publish, *_full_result_steps(warehouse, date_from, date_to)])
-    return refresh_rollup(warehouse)
+    with small_splits(warehouse.spark), dense_files(warehouse.spark):
+        run_together(warehouse.spark, [publish, *_full_result_steps(warehouse, date_from, date_to)])
+        return refresh_rollup(warehouse)
 
 
 def nightly_run(waiting: Tables, warehouse: Warehouse, date_from: date, date_to: date) -> DataFrame:
@@ -152,20 +153,25 @@ def nightly_run(waiting: Tables, warehouse: Warehouse, date_from: date, date_to:
     def insert(table: Table) -> InsertOutcome:
         return append_batches(warehouse, table, waiting[INCOMING[table]], FULL, parents)
 
-    def save_totals(new_sales: DataFrame) -> None:
+    def nightly_totals(t: Tables) -> DataFrame:
         store_day = ["sale_dt", "store_id"]
-        days = sales.store_day_totals(warehouse.tables()).join(new_sales.groupBy(store_day).count(), store_day, "left")
-        totals.replace(days.select(*store_day, or_zero("count").alias("new_rows"), *sales.MEASURES))
+        days = sales.store_day_totals(t).join(sold.appended.groupBy(store_day).count(), store_day, "left")
+        return days.select(*store_day, or_zero("count").alias("new_rows"), *sales.MEASURES)
 
-    totals = warehouse.result("nightly_totals")
-    sold, *_ = run_together(warehouse.spark, [partial(insert, table) for table in (SALES, SNAPSHOTS, PRODUCTS)])
-    steps = [partial(refresh_rollup, warehouse), partial(save_totals, sold.appended)]
-    run_together(warehouse.spark, [*steps, *_full_result_steps(warehouse, date_from, date_to)])
-    return totals.read()
+    with small_splits(warehouse.spark), dense_files(warehouse.spark):
+        sold, *_ = run_together(warehouse.spark, [partial(insert, table) for table in (SALES, SNAPSHOTS, PRODUCTS)])
+        steps = _full_result_steps(warehouse, date_from, date_to, costed=_named(nightly_totals))
+        run_together(warehouse.spark, [partial(refresh_rollup, warehouse), *steps])
+    return warehouse.result("nightly_totals").read()
 
 
-def _full_result_steps(warehouse: Warehouse, date_from: date, date_to: date) -> list[Callable[[], None]]:
-    """Independent steps that save `full_results`. Thirteen of them share three passes over the facts."""
+def _full_result_steps(
+    warehouse: Warehouse, date_from: date, date_to: date, costed: Reports | None = None
+) -> list[Callable[[], None]]:
+    """Independent steps that save `full_results`. Thirteen of them share three passes over the facts.
+
+    `costed` are further results, which get the tables' `costed_sales` from one of these passes.
+    """
     loaded = warehouse.tables()
 
     @short_lived_scratch()
@@ -174,7 +180,7 @@ def _full_result_steps(warehouse: Warehouse, date_from: date, date_to: date) ->
 
     @short_lived_scratch()
     def save_from_shelf_days() -> None:
-        save_results(with_daily_tallies(loaded), warehouse, _SHELF_DAY_REPORTS)
+        save_results(with_daily_tallies(loaded, bool(costed)), warehouse, _SHELF_DAY_REPORTS | (costed or {}))
 
     shared = _PRODUCT_REPORTS | _CITY_AND_PROMO_REPORTS | _SHELF_DAY_REPORTS
     others = {name: report for name, report in full_results(date_from, date_to).items() if name not in shared}

@@ -14,7 +14,7 @@ from tillbook.operators.skew import hot_keys
 from tillbook.plans.catalog import drop_views_and_functions
 from tillbook.plans.rollup import ROLLUP
 from tillbook.quality.screening import screen_rows
-from tillbook.session import run_together, small_splits
+from tillbook.session import dense_files, run_together, small_splits
 from tillbook.sources.csv_files import csv_path, read_csv, write_csv
 from tillbook.sources.layout import (
     LAYOUTS,
@@ -41,7 +41,7 @@ def reload_tables(source: Tables, warehouse: Warehouse, profile: Profile = FULL)
     for tables in (MASTER_TABLES, FACT_TABLES):
         parents = warehouse.tables()
         steps = [partial(_load, source, table, parents, warehouse, profile) for table in tables]
-        with small_splits(warehouse.spark):
+        with small_splits(warehouse.spark), dense_files(warehouse.spark):
             run_together(warehouse.spark, steps)
 
 

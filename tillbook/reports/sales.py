@@ -25,9 +25,13 @@ MEASURES = ("total_qty", "revenue", "gross_profit")
 
 def store_day_totals(t: Tables) -> DataFrame:
     """The rows of `daily_store_sales` in no particular order."""
-    # A shelf has only a line or two a day, so summing per product first would only add a shuffle.
-    costed = lookup(t.sales, t.products.select("product_id", "cost_price"), "product_id")
-    days = sales_totals(costed, "sale_dt", "store_id", gross_profit=amount("qty", "sale_price - cost_price"))
+    if t.costed_sales is None:
+        # A shelf has only a line or two a day, so summing per product first would only add a shuffle.
+        costed = lookup(t.sales, t.products.select("product_id", "cost_price"), "product_id")
+        days = sales_totals(costed, "sale_dt", "store_id", gross_profit=amount("qty", "sale_price - cost_price"))
+    else:
+        costed = t.costed_sales.withColumn("gross_profit", gross_profit())
+        days = costed.groupBy("sale_dt", "store_id").agg(*sums(*MEASURES))
     return days.join(t.stores, "store_id").select("sale_dt", "store_id", "store_name", "city", *MEASURES)
 
 

@@ -113,6 +113,11 @@ def small_splits(spark: SparkSession) -> AbstractContextManager[None]:
     return _by_default(spark, _SPLIT_SIZE, str(SPLIT_BYTES))
 
 
+def dense_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have the block write Parquet with Zstandard, unless the session was given a codec. Snappy hardly shrinks ids."""
+    return _by_default(spark, "spark.sql.parquet.compression.codec", "zstd")
+
+
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Run steps that do not depend on each other at the same time, and return their results in order.
 
