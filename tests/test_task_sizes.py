@@ -278,3 +278,15 @@ def test_costed_tallies_give_the_same_results_as_the_lines(spark, request, folde
         alone = result(t)
         assert result(shared).dtypes == alone.dtypes
         assert_same_rows(rows_of(result(shared)), rows_of(alone))
+
+
+def test_turnover_holds_no_sums_in_the_tasks_that_read_the_facts(spark, even_dir):
+    with settings(spark, AS_IF_LARGE):
+        plan = plan_of(reports.inventory_turnover(spark, even_dir))
+    assert not re.search(r"hashpartitioning\(month_dt#\d+, store_id#\w+, product_id#", plan)
+    assert max(map(int, re.findall(r"product_id#\w+, (\d+)\), REPARTITION_BY_NUM", plan))) >= 8
+
+
+def test_turnover_reads_small_splits(spark, even_dir, splits):
+    assert_equals_sql(reports.inventory_turnover, spark, even_dir)
+    assert splits == {str(SPLIT_BYTES)} and spark.conf.get(SPLIT_SIZE, None) is None

@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.model import SHELF
-from tillbook.operators.joins import lookup
+from tillbook.operators.joins import estimated_bytes, lookup
 from tillbook.operators.skew import key_hash, size_and_heaps
-from tillbook.session import task_count
+from tillbook.session import has_large_splits, small_splits, task_count
 from tillbook.sources.scratch import materialize
 
 Step = Callable[[DataFrame], DataFrame]
@@ -42,6 +42,18 @@ def aggregate(rows: DataFrame, keys: Sequence[str], *aggregates: Column, like: D
     return per_key(rows, _spread_by(keys), lambda part: part.groupBy(*keys).agg(*aggregates), like=like)
 
 
+def from_small_splits(result: DataFrame, *sources: DataFrame) -> DataFrame:
+    """A `result` that is far smaller than its `sources`, worked out now under `small_splits` if these are large.
+
+    Spark cuts the splits only when an action runs, so a result that is left to the caller would get large ones.
+    """
+    spark = result.sparkSession
+    if not has_large_splits(spark, max(map(estimated_bytes, sources))):
+        return result
+    with small_splits(spark):
+        return materialize(result)
+
+
 def with_group_values(
     rows: DataFrame, keys: Sequence[str], values: Mapping[str, Column], collapse: Step = lambda rows: rows.distinct()
 ) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import day_literal, month_of
 from tillbook.functions.money import MONEY, amount, or_zero, ratio
 from tillbook.model import SHELF, Tables
+from tillbook.operators.grouping import aggregate, from_small_splits, per_key
 from tillbook.operators.joins import lookup, stack
 from tillbook.operators.shelves import (
     along_shelf,
@@ -142,14 +143,19 @@ def inventory_turnover(t: Tables) -> DataFrame:
     """
     counts = counted_days(t.snapshots).select(month_of("day"), *SHELF, F.expr("greatest(stock_qty, 0) AS stock"))
     sales = t.sales.select(month_of("sale_dt"), *SHELF, "qty")
-    shelves = (
-        stack([counts, sales])
-        .groupBy("month_dt", *SHELF)
-        .agg(F.avg("stock").alias("mean_stock"), or_zero(F.sum("qty")).alias("sold_qty"))
-        .where("mean_stock IS NOT NULL")
+    shelves = aggregate(
+        stack([counts, sales]),
+        ["month_dt", *SHELF],
+        F.avg("stock").alias("mean_stock"),
+        or_zero(F.sum("qty")).alias("sold_qty"),
+        like=stack([t.snapshots, t.sales]),
     )
-    return (
-        shelves.join(t.products.where("cost_price > 0"), "product_id")
+
+    def costed(months: DataFrame) -> DataFrame:
+        return months.join(t.products.where("cost_price > 0"), "product_id")
+
+    turnover = (
+        per_key(shelves.where("mean_stock IS NOT NULL"), ["product_id"], costed, like=t.snapshots)
         .join(t.stores, "store_id")
         .groupBy("month_dt", "store_id", "category")
         .agg(
@@ -158,6 +164,7 @@ def inventory_turnover(t: Tables) -> DataFrame:
         )
         .withColumn("turnover", F.try_divide("cost_of_sales", "avg_stock_value"))
     )
+    return from_small_splits(turnover, t.sales, t.snapshots)
 
 
 def lost_sales_estimate(t: Tables) -> DataFrame:

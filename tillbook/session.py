@@ -113,6 +113,11 @@ def small_splits(spark: SparkSession) -> AbstractContextManager[None]:
     return _by_default(spark, _SPLIT_SIZE, str(SPLIT_BYTES))
 
 
+def has_large_splits(spark: SparkSession, n_bytes: int) -> bool:
+    """Whether `small_splits` can make a difference to a scan of `n_bytes` of Parquet."""
+    return n_bytes > SPLIT_BYTES and spark.conf.get(_SPLIT_SIZE, None) is None
+
+
 def dense_files(spark: SparkSession) -> AbstractContextManager[None]:
     """Have the block write Parquet with Zstandard, unless the session was given a codec. Snappy hardly shrinks ids."""
     return _by_default(spark, "spark.sql.parquet.compression.codec", "zstd")
