@@ -290,3 +290,12 @@ def test_turnover_holds_no_sums_in_the_tasks_that_read_the_facts(spark, even_dir
 def test_turnover_reads_small_splits(spark, even_dir, splits):
     assert_equals_sql(reports.inventory_turnover, spark, even_dir)
     assert splits == {str(SPLIT_BYTES)} and spark.conf.get(SPLIT_SIZE, None) is None
+
+
+def test_a_clustered_write_reads_small_splits_unless_the_session_has_a_size(spark, warehouse, even_dir, splits):
+    assert_equals_sql(jobs.write_clustered, spark, even_dir, warehouse.location.path)
+    assert splits == {str(SPLIT_BYTES)}
+    splits.clear()
+    with settings(spark, {SPLIT_SIZE: "64m"}):
+        jobs.write_clustered(spark, even_dir, warehouse.location.path)
+        assert splits == {"64m"} and spark.conf.get(SPLIT_SIZE) == "64m"
