@@ -19,6 +19,7 @@ from tillbook.plans import queries as jobs
 from tillbook.quality import queries as checks
 from tillbook.quality import validations
 from tillbook.reports import queries as reports
+from tillbook.reports.history import store_history
 from tillbook.reports.sales import store_day_totals
 from tillbook.sql_text import sql_for
 from tillbook.streaming import queries as streams
@@ -299,3 +300,10 @@ def test_a_clustered_write_reads_small_splits_unless_the_session_has_a_size(spar
     with settings(spark, {SPLIT_SIZE: "64m"}):
         jobs.write_clustered(spark, even_dir, warehouse.location.path)
         assert splits == {"64m"} and spark.conf.get(SPLIT_SIZE) == "64m"
+
+
+def test_the_days_of_a_whole_store_are_summed_in_small_tasks(spark, even_dir, heaped_dir):
+    t = read_extracts(spark, even_dir)
+    assert grouping_tasks(store_history(t, 1), "product_id") >= 4
+    assert grouping_tasks(store_history(t, 1, product_id=1), "product_id") == 0
+    assert_equals_sql(jobs.store_history_lookup, spark, heaped_dir)

@@ -9,6 +9,7 @@ from tillbook.functions.dates import day_literal
 from tillbook.functions.money import amount, or_zero, percentage
 from tillbook.model import SALES, Tables
 from tillbook.models.history import usable_sales
+from tillbook.operators.grouping import per_key
 from tillbook.operators.joins import stack
 from tillbook.operators.shelves import along_shelf, shelf_days, stock_ledger
 from tillbook.operators.totals import sums
@@ -33,19 +34,20 @@ def store_history(
             rows = rows.where(F.col(day) <= day_literal(date_to))
         return rows.withColumnRenamed(day, "day_dt")
 
-    sold = wanted(t.sales, "sale_dt").withColumn("is_sale", F.lit(True))
-    counted = wanted(t.snapshots, "snapshot_dt").withColumn("is_sale", F.lit(False))
-    return (
-        stack([sold, counted])
-        .groupBy("product_id", "day_dt")
-        .agg(
+    def by_day(events: DataFrame) -> DataFrame:
+        return events.groupBy("product_id", "day_dt").agg(
             F.expr("count_if(is_sale) AS sales_rows"),
             F.expr("count_if(NOT is_sale) AS snapshot_rows"),
             F.expr("sum(qty) AS units_sold"),
             amount("qty", "sale_price").alias("revenue"),
             F.expr("max(stock_qty) AS stock_qty"),
         )
-    )
+
+    sold = wanted(t.sales, "sale_dt").withColumn("is_sale", F.lit(True))
+    counted = wanted(t.snapshots, "snapshot_dt").withColumn("is_sale", F.lit(False))
+    events = stack([sold, counted])
+    # The calendar bounds the days of one product, but those of a whole store are nearly as many as its rows.
+    return per_key(events, ["product_id"], by_day) if product_id is None else by_day(events)
 
 
 def store_and_main_shelf(t: Tables, store_id: int, date_from: date, date_to: date) -> DataFrame:
