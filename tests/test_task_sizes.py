@@ -307,3 +307,9 @@ def test_the_days_of_a_whole_store_are_summed_in_small_tasks(spark, even_dir, he
     assert grouping_tasks(store_history(t, 1), "product_id") >= 4
     assert grouping_tasks(store_history(t, 1, product_id=1), "product_id") == 0
     assert_equals_sql(jobs.store_history_lookup, spark, heaped_dir)
+
+
+@pytest.mark.parametrize("check", [checks.check_unique, checks.check_primary_keys])
+def test_key_checks_read_small_splits(spark, even_dir, splits, check):
+    assert_equals_sql(check, spark, even_dir)
+    assert splits == {str(SPLIT_BYTES)}

@@ -21,7 +21,7 @@ from tillbook.model import (
     Tables,
     sent_as_text,
 )
-from tillbook.operators.grouping import aggregate
+from tillbook.operators.grouping import aggregate, from_small_splits
 from tillbook.operators.joins import stack
 from tillbook.quality.screening import (
     Faults,
@@ -51,12 +51,13 @@ def _counted(findings: Iterable[DataFrame]) -> DataFrame:
 def _null_or_repeated(rows: DataFrame, table: Table, rule: str, columns: Sequence[str]) -> DataFrame:
     present = F.col(columns[0]).isNotNull()
     counts = aggregate(rows, columns, F.count("*").alias("n_rows"))
-    return counts.where(~present | (F.col("n_rows") > 1)).select(
+    findings = counts.where(~present | (F.col("n_rows") > 1)).select(
         F.lit(table.name).alias("table_name"),
         F.lit(rule).alias("rule"),
         F.when(present, F.concat_ws("|", *columns)).alias("row_key"),
         "n_rows",
     )
+    return from_small_splits(findings, rows)
 
 
 def check_not_null(t: Tables) -> DataFrame:
