@@ -313,3 +313,9 @@ def test_the_days_of_a_whole_store_are_summed_in_small_tasks(spark, even_dir, he
 def test_key_checks_read_small_splits(spark, even_dir, splits, check):
     assert_equals_sql(check, spark, even_dir)
     assert splits == {str(SPLIT_BYTES)}
+
+
+@pytest.mark.parametrize("check", [checks.duplicate_snapshots, checks.duplicate_sales])
+def test_duplicate_checks_read_small_splits(spark, heaped_dir, splits, check):
+    assert_equals_sql(check, spark, heaped_dir)
+    assert splits == {str(SPLIT_BYTES)}

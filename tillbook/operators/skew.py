@@ -41,13 +41,17 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
 
 def size_and_heaps(rows: DataFrame, keys: Sequence[str]) -> tuple[int, DataFrame | None]:
     """About how many `rows` there are, and the `_key_hash` of each heap, or None. There are at most four per task."""
-    probed = rows.select(key_hash(rows, keys).alias("_key_hash")).sample(_PROBED_PART, seed=0)
+    hashes = rows.select(key_hash(rows, keys).alias("_key_hash"))
+    probed = hashes.sample(_PROBED_PART, seed=0)
     sizes = probed.groupBy("_key_hash").agg((F.count("*") / _PROBED_PART).alias("n_rows"))
     n_rows, largest = (int(size or 0) for size in sizes.agg(F.sum("n_rows"), F.max("n_rows")).first())
     limit = _HEAP_FROM_PART * max(ROWS_PER_TASK, n_rows / WIDEST_SHUFFLE)
     if largest < limit:
         return n_rows, None
-    return n_rows, rows.sparkSession.createDataFrame(sizes.where(F.col("n_rows") >= limit).drop("n_rows").toArrow())
+    # Chance can make an ordinary key look like a heap, so the suspects are counted in full.
+    suspects = hashes.join(F.broadcast(sizes.where(F.col("n_rows") >= limit)), "_key_hash", "semi")
+    found = suspects.groupBy("_key_hash").count().where(F.col("count") >= limit).drop("count").toArrow()
+    return n_rows, rows.sparkSession.createDataFrame(found) if found.num_rows else None
 
 
 def without_heaps(rows: DataFrame, key: str) -> DataFrame:

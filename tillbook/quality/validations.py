@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.model import FULL, SALE_BUSINESS_KEY, SALES, SHELF, SNAPSHOTS, Table, Tables
-from tillbook.operators.grouping import aggregate
+from tillbook.operators.grouping import aggregate, from_small_splits
 from tillbook.operators.joins import flag_unknown
 from tillbook.operators.shelves import paired_days
 from tillbook.quality.screening import any_of, broken_rules
@@ -13,7 +13,7 @@ from tillbook.quality.screening import any_of, broken_rules
 def _repeats(t: Tables, table: Table, key: tuple[str, ...]) -> DataFrame:
     if key in t.repeats:
         return t.repeats[key]
-    return aggregate(t[table], key, F.count("*").alias("cnt")).where("cnt > 1")
+    return from_small_splits(aggregate(t[table], key, F.count("*").alias("cnt")).where("cnt > 1"), t[table])
 
 
 def duplicate_sales(t: Tables) -> DataFrame:
